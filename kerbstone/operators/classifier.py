@@ -74,8 +74,8 @@ class Classifier:
         in_parallel(
             spark,
             lambda: self.preprocessor.save(spark, folder),
-            lambda: _layer_frame(spark, self.network).coalesce(1).write.parquet(f"{folder}/layers"),
-            lambda: classes.coalesce(1).write.parquet(f"{folder}/classes"),
+            lambda: _layer_frame(spark, self.network).write.parquet(f"{folder}/layers"),
+            lambda: classes.write.parquet(f"{folder}/classes"),
         )
         files.mark_finished(spark, folder)
 

@@ -160,7 +160,7 @@ class Preprocessor:
         return small_frame(spark, rows, SLOT_SCHEMA)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        writes = [lambda: self.to_frame(spark).coalesce(1).write.parquet(f"{folder}/slots")]
+        writes = [lambda: self.to_frame(spark).write.parquet(f"{folder}/slots")]
         if self.vocabulary:
             writes.append(lambda: self.vocabulary.table.write.parquet(f"{folder}/vocabulary"))
         in_parallel(spark, *writes)
