@@ -45,3 +45,12 @@ def number(name: str) -> str:
 
 def text(name: str) -> str:
     return f"string({quoted(name)})"
+
+
+def unfused(expression: str) -> str:
+    """The same value, in a projection that Spark compiles as many small methods instead of one.
+
+    Fused with its neighbours, a projection over dozens of columns outgrows the method size that the JVM
+    will optimise and runs several times slower. Spark does not fuse a projection that holds a lambda.
+    """
+    return f"if(exists(array(true), it -> it), {expression}, NULL)"

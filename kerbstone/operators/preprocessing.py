@@ -132,9 +132,9 @@ class Preprocessor:
         ]
         # array_contains is true for a NaN and null for a null, so only complete vectors give false.
         checked = "if(NOT array_contains(features, double('nan')), features, raise_error('A feature is missing.'))"
-        return rows.selectExpr(
-            *kept, f"{sql.array(features, 'double')} AS features", f"{' + '.join(['0', *unseen])} AS _unseen"
-        ).selectExpr(*kept, f"{checked} AS features", *(["_unseen AS n_unseen"] if count_unseen else []))
+        vector, n_unseen = sql.unfused(sql.array(features, "double")), " + ".join(["0", *unseen])
+        built = rows.selectExpr(*kept, f"{vector} AS features", f"{n_unseen} AS _unseen")
+        return built.selectExpr(*kept, f"{checked} AS features", *(["_unseen AS n_unseen"] if count_unseen else []))
 
     def _unseen_code(self, slot: Slot) -> int:
         return self.vocabulary.levels[slot.column_name].count if slot.coding == LOOKUP else len(slot.categories)

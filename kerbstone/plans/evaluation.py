@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions import vectors
 from kerbstone.operators import metrics
-from kerbstone.plans.register import SCENE_TEXTS, SEVERE, SEVERITIES, labelled_crashes
+from kerbstone.plans.inputs import labelled_crashes
+from kerbstone.plans.register import SCENE_TEXTS, SEVERE, SEVERITIES
 from kerbstone.sources.tables import Outputs, read_table
 
 _BY_MODEL = ["model_name"]

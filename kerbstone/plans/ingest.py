@@ -4,19 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbstone.plans.inputs import unpack_workbooks
 from kerbstone.plans.register import CRASH_SCHEMA
 from kerbstone.runtime import materialize, spread
 from kerbstone.sources import workbooks
 from kerbstone.sources.tables import Outputs, read_table
 
 
-def unpack_workbooks(spark: SparkSession, data_dir: str, outputs: Outputs) -> str:
-    """Write the archived files of ``crash_workbooks`` into a folder, unless these very files are there already."""
-    archive = read_table(spark, data_dir, "crash_workbooks")
-    tag = workbooks.fingerprint(archive, ["workbook_id", "file_bytes"])
-    return outputs.table("workbooks").publish(tag, lambda folder: workbooks.export_files(archive, folder))
-
-
 def load_folder(workbook_dir: str, outputs: Outputs) -> DataFrame:
     """Store a folder of crash workbooks as the typed table ``crashes``, with reports on all that did not fit.
 

@@ -10,7 +10,8 @@ from kerbstone.operators.imputation import Imputer
 from kerbstone.operators.pruning import PruningRules, prune_columns
 from kerbstone.operators.schema import CATEGORICAL, NUMERIC, columns_by_role, existing_columns, require_columns
 from kerbstone.plans import register
-from kerbstone.plans.register import MERGED_LABEL, STRICT_LABEL, labelled_crashes, read_crashes
+from kerbstone.plans.inputs import labelled_crashes, read_crashes
+from kerbstone.plans.register import MERGED_LABEL, STRICT_LABEL
 from kerbstone.runtime import in_parallel, small_frame, spread, union_all
 from kerbstone.sources.tables import Outputs, read_table
 

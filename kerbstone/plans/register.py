@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from kerbstone.operators.labels import LabelRule
 from kerbstone.operators.pruning import PruningRules
 from kerbstone.plans.classification import METHODS, Task
-from kerbstone.sources.tables import read_table
 
 # What is known at the scene.
 SCENE_NUMBERS = (
@@ -109,12 +107,3 @@ _ONE_HOT_COLUMNS = PruningRules(outcomes=CASUALTY_COUNTS, identity=("accident_id
 WEIGHTED_TASK = Task(METHODS["weighted"], KEYS, STANDARD_LABEL, _ORDINAL_COLUMNS)
 PRE_OUTCOME_TASK = Task(METHODS["pre_outcome"], KEYS, STANDARD_LABEL, _ORDINAL_COLUMNS)
 ONE_HOT_TASK = Task(METHODS["one_hot"], KEYS, STRICT_LABEL, _ONE_HOT_COLUMNS)
-
-
-def read_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "crashes")
-
-
-def labelled_crashes(spark: SparkSession, data_dir: str, rule: LabelRule = STANDARD_LABEL) -> DataFrame:
-    """The crashes to which ``rule`` gives a ``severity``. Double entries stay."""
-    return rule.labelled(read_crashes(spark, data_dir))

@@ -5,25 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.operators import arcs, cost_trees, estimates, regions
+from kerbstone.plans.inputs import parse_road_lines, read_estimates, read_road_map
 from kerbstone.runtime import in_parallel
-from kerbstone.sources.tables import Outputs, read_table
+from kerbstone.sources.tables import Outputs
 
-LINE_SCHEMA = "line_no bigint, entered_at timestamp_ntz, line_text string"
 ARC_KEY = ("src", "dst")
 
 
-def read_road_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "road_map")
-
-
-def read_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "goal_estimates")
-
-
-def parse_road_lines(spark: SparkSession, data_dir: str, road_map: DataFrame) -> arcs.Parsed:
-    return arcs.arcs_from_lines(read_table(spark, data_dir, "road_lines", LINE_SCHEMA), road_map)
-
-
 def road_arcs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten the adjacency lists into directed arcs, and set unusable entries aside with a reason."""
     parsed = arcs.arcs_from_adjacency(read_road_map(spark, data_dir))

@@ -9,7 +9,7 @@ from kerbstone.operators import requests
 from kerbstone.operators.arcs import arcs_from_adjacency, merge_arcs, short_routes
 from kerbstone.operators.regions import RegionalNetwork
 from kerbstone.operators.requests import ENDS, NO_ROUTE, route_text
-from kerbstone.plans.roads import parse_road_lines, read_estimates, read_road_map
+from kerbstone.plans.inputs import parse_road_lines, read_estimates, read_road_map
 from kerbstone.runtime import in_parallel, materialize
 from kerbstone.sources.tables import Outputs, read_table
 

@@ -7,21 +7,12 @@ from pyspark.sql import functions as F
 
 from kerbstone.operators import metrics
 from kerbstone.operators.arcs import arcs_from_adjacency, mark_known
-from kerbstone.operators.classifier import Classifier, classifiers_from_tables, probability_columns, score_with_all
+from kerbstone.operators.classifier import probability_columns, score_with_all
 from kerbstone.operators.cost_trees import nearest_goals
-from kerbstone.plans.register import SEVERE, SEVERITIES, labelled_crashes, read_crashes
+from kerbstone.plans.inputs import labelled_crashes, read_crashes, read_estimates, read_reports, read_road_map, stored_models
+from kerbstone.plans.register import SEVERE, SEVERITIES
 from kerbstone.runtime import in_parallel, materialize, spread
-from kerbstone.sources.tables import Outputs, read_table
-
-
-def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scene reports, each once however often it was delivered."""
-    return read_table(spark, data_dir, "scene_reports").distinct()
-
-
-def stored_models(spark: SparkSession, data_dir: str) -> dict[str, Classifier]:
-    inputs, layers = (read_table(spark, data_dir, name) for name in ("model_inputs", "model_layers"))
-    return classifiers_from_tables(inputs, layers, SEVERITIES)
+from kerbstone.sources.tables import Outputs
 
 
 def score_scene_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,7 +32,7 @@ def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dispatch_severe_crashes(spark: SparkSession, data_dir: str, model_name: str = "deep") -> DataFrame:
     """Send each crash that is predicted to be severe to its nearest usual goal, such as a hospital."""
-    road_map = read_table(spark, data_dir, "road_map")
+    road_map = read_road_map(spark, data_dir)
 
     def severe_reports() -> DataFrame:
         scored = stored_models(spark, data_dir)[model_name].score(read_reports(spark, data_dir))
@@ -51,7 +42,7 @@ def dispatch_severe_crashes(spark: SparkSession, data_dir: str, model_name: str
     reports, nearest = in_parallel(
         spark,
         severe_reports,
-        lambda: nearest_goals(arcs_from_adjacency(road_map).arcs, read_table(spark, data_dir, "goal_estimates")),
+        lambda: nearest_goals(arcs_from_adjacency(road_map).arcs, read_estimates(spark, data_dir)),
     )
     return reports.join(nearest, "place", "left").selectExpr(
         "report_id",

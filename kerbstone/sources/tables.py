@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbstone.runtime import in_parallel, shared_folder
 from kerbstone.sources import files
@@ -50,10 +51,13 @@ class StoredTable:
         full = [index for index, folder in enumerate(finished) if "-full-" in posixpath.basename(folder)]
         return finished[full[-1] :] if full else finished
 
-    def read(self) -> DataFrame:
+    def read(self, schema_if_new: StructType | str | None = None) -> DataFrame:
+        """The current rows. A table that was never written is an error, or empty if a schema is given for it."""
         folders = self.folders()
-        if not folders:
+        if not folders and schema_if_new is None:
             raise FileNotFoundError(f"No finished table at {self.path}.")
+        if not folders:
+            return self.spark.createDataFrame([], schema_if_new)
         rows = self.spark.read.parquet(*folders)
         if not self.key or len(folders) == 1:
             return rows

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -47,6 +48,12 @@ class Feed:
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
+    def keep_table(self, stream: DataFrame, outputs: Outputs, name: str, key: Sequence[str] = ()) -> DataFrame:
+        """Append the stream's rows to a table, or upsert them by ``key``, and return the table."""
+        table = outputs.table(name, key)
+        self.run(stream, outputs, partial(store_batch, table))
+        return table.read(stream.schema)
+
     def run(self, stream: DataFrame, outputs: Outputs, handle: Callable[[DataFrame, int], None]) -> None:
         """Pass each batch of new or updated rows to ``handle``, with its number.
 

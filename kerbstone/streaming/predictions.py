@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.plans.evaluation import well_formed
-from kerbstone.plans.register import labelled_crashes
+from kerbstone.plans.inputs import labelled_crashes
 from kerbstone.sources.tables import Outputs
-from kerbstone.streaming.feeds import Feed, store_batch
+from kerbstone.streaming.feeds import Feed
 
 LOG_SCHEMA = "prediction_id bigint, scored_at timestamp_ntz, model_name string, row_id bigint, probabilities array<double>"
 
@@ -23,6 +21,4 @@ def stream_confusion_matrix(spark: SparkSession, data_dir: str, output_dir: str
     severities = labelled_crashes(spark, data_dir).selectExpr("row_id", "severity AS actual")
     key = ["model_name", "actual", "predicted"]
     counts = usable.dropDuplicates(["prediction_id"]).join(severities, "row_id").groupBy(key).agg(F.count("*").alias("n"))
-    table = outputs.table("confusion_counts", key)
-    feed.run(counts, outputs, partial(store_batch, table))
-    return table.read()
+    return feed.keep_table(counts, outputs, "confusion_counts", key)

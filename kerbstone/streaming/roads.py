@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from kerbstone.operators.arcs import arcs_from_adjacency, arcs_from_lines
 from kerbstone.operators.regions import RegionalNetwork
 from kerbstone.operators.requests import ENDS, NO_ROUTE, cheapest_answers, route_text, validate_requests
-from kerbstone.plans.roads import ARC_KEY, LINE_SCHEMA, read_road_map
+from kerbstone.plans.inputs import LINE_SCHEMA, read_road_map
+from kerbstone.plans.roads import ARC_KEY
 from kerbstone.runtime import in_parallel, materialize
 from kerbstone.sources.tables import Outputs
 from kerbstone.streaming.feeds import Feed, store_batch
 
 REQUEST_SCHEMA = "request_id bigint, requested_at timestamp_ntz, start_place string, goal_place string"
+ANSWER_SCHEMA = "request_id bigint, status string, route string, total_cost double"
 
 
 def stream_route_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None) -> DataFrame:
@@ -28,7 +30,7 @@ def stream_route_requests(spark: SparkSession, data_dir: str, output_dir: str |
         store_batch(table, answers.withColumn("route", shown), number)
 
     feed.run(feed.read(spark, REQUEST_SCHEMA).dropDuplicates(["request_id"]), outputs, answer)
-    return table.read()
+    return table.read(ANSWER_SCHEMA)
 
 
 def stream_road_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None) -> DataFrame:

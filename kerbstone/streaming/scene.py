@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.operators.classifier import probability_columns
 from kerbstone.operators.novelty import Baseline
-from kerbstone.plans.register import SCENE_NUMBERS, SCENE_TEXTS, read_crashes
-from kerbstone.plans.scoring import stored_models
+from kerbstone.plans.inputs import read_crashes, stored_models
+from kerbstone.plans.register import SCENE_NUMBERS, SCENE_TEXTS
 from kerbstone.sources.tables import Outputs
-from kerbstone.streaming.feeds import Feed, store_batch
+from kerbstone.streaming.feeds import Feed
 
 REPORT_SCHEMA = ", ".join(
     [
@@ -31,9 +29,7 @@ def stream_score_scene_reports(
     feed = feed or Feed.replay(data_dir, "scene_reports", outputs)
     model = stored_models(spark, data_dir)[model_name]
     scores = model.score(_new_reports(spark, feed)).select("report_id", "place", *probability_columns(model.classes), "predicted")
-    table = outputs.table("scores")
-    feed.run(scores, outputs, partial(store_batch, table))
-    return table.read()
+    return feed.keep_table(scores, outputs, "scores")
 
 
 def stream_hourly_severity(
@@ -45,9 +41,7 @@ def stream_hourly_severity(
     scored = stored_models(spark, data_dir)[model_name].score(_new_reports(spark, feed).where("occurred_at IS NOT NULL"))
     hours = scored.groupBy(F.to_date("occurred_at").alias("occurred_on"), F.hour("occurred_at").alias("hour_of_day"), "predicted")
     counts = hours.agg(F.count("*").alias("n_reports"), F.expr("count_if(received_at > occurred_at + INTERVAL 1 HOUR) AS n_late"))
-    table = outputs.table("hourly_counts", ["occurred_on", "hour_of_day", "predicted"])
-    feed.run(counts, outputs, partial(store_batch, table))
-    return table.read()
+    return feed.keep_table(counts, outputs, "hourly_counts", ["occurred_on", "hour_of_day", "predicted"])
 
 
 def stream_input_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None) -> DataFrame:
@@ -57,9 +51,7 @@ def stream_input_quality(spark: SparkSession, data_dir: str, output_dir: str | N
     baseline = Baseline.fit(read_crashes(spark, data_dir), SCENE_NUMBERS, SCENE_TEXTS)
     reports = _new_reports(spark, feed).withColumn("received_on", F.to_date("received_at"))
     profile = baseline.compare(reports, ["received_on"]).withColumnRenamed("n_rows", "n_reports")
-    table = outputs.table("input_quality", ["received_on", "column_name"])
-    feed.run(profile, outputs, partial(store_batch, table))
-    return table.read()
+    return feed.keep_table(profile, outputs, "input_quality", ["received_on", "column_name"])
 
 
 def _new_reports(spark: SparkSession, feed: Feed) -> DataFrame:

@@ -13,6 +13,7 @@ from kerbstone.sources.tables import Outputs
 from kerbstone.streaming.feeds import Feed, store_batch
 
 WORKBOOK_SCHEMA = "workbook_id bigint, file_name string, received_at timestamp_ntz, file_bytes binary"
+LEDGER_SCHEMA = "workbook_id bigint, status string, n_columns int, n_records bigint"
 
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None) -> DataFrame:
@@ -31,4 +32,4 @@ def stream_workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str |
         in_parallel(spark, *[partial(store_batch, outputs.table(name), result, number) for name, result in results.items()])
 
     feed.run(feed.read(spark, WORKBOOK_SCHEMA).dropDuplicates(["workbook_id"]), outputs, load)
-    return outputs.read("ledger")
+    return outputs.table("ledger").read(LEDGER_SCHEMA)
