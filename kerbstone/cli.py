@@ -107,5 +107,6 @@ def _score(options: argparse.Namespace, outputs: Outputs) -> DataFrame:
 
 def _read(spark: SparkSession, path: str, table_format: str) -> DataFrame:
     if table_format == "xlsx":
-        return materialize(workbooks.inferred_records(materialize(workbooks.sheet_rows(workbooks.read_folder(spark, path)))))
+        rows = materialize(workbooks.sheet_rows(workbooks.read_folder(spark, path)))
+        return materialize(workbooks.inferred_records(rows))
     return normalize_names(spark.read.format(table_format).load(path, header=True, inferSchema=True))

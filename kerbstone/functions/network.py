@@ -30,6 +30,8 @@ NORM_MOMENTUM = 0.99
 PROBABILITY_FLOOR = 1e-7
 # The standard deviation of a unit normal distribution that is cut off at two deviations.
 _TRUNCATED_SD = 0.8796256610342398
+# Predicting this many rows at a time keeps the intermediate arrays in the processor's cache.
+_PREDICTION_ROWS = 256
 
 Tensors = list[dict[str, np.ndarray]]
 
@@ -94,7 +96,12 @@ class Network:
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """Class probabilities, without dropout and with the moving batch statistics."""
-        for layer, own in zip(self.layers, self.tensors(), strict=True):
+        tensors = self.tensors()
+        parts = np.array_split(x, len(x) // _PREDICTION_ROWS + 1)
+        return np.concatenate([self._forward(part, tensors) for part in parts])
+
+    def _forward(self, x: np.ndarray, tensors: Tensors) -> np.ndarray:
+        for layer, own in zip(self.layers, tensors, strict=True):
             if layer.kind == DENSE:
                 x = x @ own["kernel"] + own["bias"]
             elif layer.kind == BATCH_NORM:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,11 @@ def class_code(name: Column, classes: Sequence[str]) -> Column:
     return (F.array_position(F.expr(sql.text_array(classes)), name) - 1).cast("int")
 
 
+def flat_rows(table: pa.Table, *columns: str) -> Iterator[tuple]:
+    """Rows of plain Arrow columns as tuples; by way of NumPy this is many times faster than ``to_pylist``."""
+    return zip(*(table[name].to_numpy().tolist() for name in columns), strict=True)
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """View a non-empty Arrow column of equally long lists as a matrix."""
     return pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(len(vectors), -1)

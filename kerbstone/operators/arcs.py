@@ -70,7 +70,8 @@ def arcs_from_lines(lines: DataFrame, places: DataFrame) -> Parsed:
       WHEN NOT (knows_src AND knows_dst) THEN 'unknown_place'
       WHEN weight IS NULL OR weight IN (0, double('inf')) THEN 'bad_cost'
     END AS reason"""
-    checked = mark_known(mark_known(split, "src", places, "knows_src"), "dst", places, "knows_dst").selectExpr("*", reason)
+    marked = mark_known(mark_known(split, "src", places, "knows_src"), "dst", places, "knows_dst")
+    checked = marked.selectExpr("*", reason)
     arcs = (
         checked.where("reason IS NULL")
         .selectExpr(BOTH_DIRECTIONS, "weight", "line_no")

@@ -46,7 +46,13 @@ def grow_trees(network: RegionalNetwork, origins: DataFrame) -> DataFrame:
             return grown[0]
         crossing = grown[-1].join(network.crossings(), F.expr("place = src"))
         offers = crossing.selectExpr(
-            "tree", "dst_region AS region", "cost + weight AS cost", "origin", "src AS via", "dst AS place", "true AS is_new"
+            "tree",
+            "dst_region AS region",
+            "cost + weight AS cost",
+            "origin",
+            "src AS via",
+            "dst AS place",
+            "true AS is_new",
         )
         known = entries.selectExpr(*_LABEL.names, "false AS is_new")
         entries, improved = materialize_counted(_cheapest(known.unionByName(offers), "is_new"), "is_new")

@@ -50,7 +50,8 @@ class Vocabulary:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Vocabulary:
         ranked = running_totals(text_counts(rows, columns), ["column_name"], ["value"])
-        return cls.from_table(materialize(ranked.selectExpr("column_name", "value", "rows_before AS code", "n")), columns)
+        table = materialize(ranked.selectExpr("column_name", "value", "rows_before AS code", "n"))
+        return cls.from_table(table, columns)
 
     @classmethod
     def from_table(cls, table: DataFrame, columns: Sequence[str]) -> Vocabulary:
@@ -69,7 +70,8 @@ class Vocabulary:
         for name, count, size, rows, code_sum, square_sum in totals:
             variance = (rows * int(square_sum) - int(code_sum) ** 2) / rows**2
             commonest = tuple((entry.value, entry.code) for entry in top if entry.column_name == name)
-            levels[name] = Levels(count, size, commonest, Moments(rows, 0.0, count - 1.0, int(code_sum) / rows, variance))
+            moments = Moments(rows, 0.0, count - 1.0, int(code_sum) / rows, variance)
+            levels[name] = Levels(count, size, commonest, moments)
         return cls(table, {name: levels.get(name, Levels()) for name in columns})
 
     def with_codes(self, rows: DataFrame, targets: Mapping[str, str]) -> DataFrame:
@@ -83,7 +85,7 @@ class Vocabulary:
             code = f"try_element_at(map_from_arrays({values}, {numbers}), {sql.text(name)})"
             if not levels.is_complete:
                 rows, code = self._join_rare_codes(rows, name, code, f"_joined_{index}")
-            codes.append(f"{code} AS {sql.quoted(target)}")
+            codes.append(f"{code if codes else sql.unfused(code)} AS {sql.quoted(target)}")
         return rows.selectExpr(*original, *codes)
 
     def _join_rare_codes(self, rows: DataFrame, name: str, common_code: str, alias: str) -> tuple[DataFrame, str]:
@@ -120,15 +122,15 @@ class Vocabulary:
         """Replace the fitted columns by a sparse one-hot row: ``width``, ``positions``, ``indicator_names``."""
         targets = {name: f"_code_{index}" for index, name in enumerate(self.levels)}
         *offsets, width = self.indicator_offsets()
-        positions = [f"nullif({code}, 0) + {offset - 1}" for code, offset in zip(targets.values(), offsets, strict=True)]
-        names = [
-            f"if({code} > 0, concat({sql.literal(name + '_')}, {sql.text(name)}), NULL)" for name, code in targets.items()
-        ]
+        positions, names = [], []
+        for (name, code), offset in zip(targets.items(), offsets, strict=True):
+            positions.append(f"if({code} > 0, {offset} + {code} - 1, -1)")
+            names.append(f"if({code} > 0, concat({sql.literal(name + '_')}, {sql.text(name)}), '')")
         return self.with_codes(rows, targets).selectExpr(
             *[sql.quoted(name) for name in rows.columns if name not in targets],
             f"{sql.literal(width)} AS width",
-            f"array_compact({sql.array(positions, 'bigint')}) AS positions",
-            f"array_compact({sql.array(names, 'string')}) AS indicator_names",
+            f"array_remove({sql.unfused(sql.array(positions, 'bigint'))}, -1) AS positions",
+            f"array_remove({sql.array(names, 'string')}, '') AS indicator_names",
         )
 
 

@@ -32,7 +32,6 @@ MIN_SHARD_ROWS = 4096
 MAX_SHARD_VALUES = 16 << 20
 MERGE_FAN_IN = 64
 
-_VALIDATION_BATCH = 2048
 _TOTALS_SCHEMA = "shard int, totals binary"
 
 
@@ -129,7 +128,9 @@ def _unpack(packed: bytes, inputs: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return cells[:, :inputs], cells[:, inputs].astype(np.intp), cells[:, inputs + 1]
 
 
-def _sweep_shards(start: Optimizer, lesson: Lesson | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sweep_shards(
+    start: Optimizer, lesson: Lesson | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for shard in batch.to_pylist():
             totals = _validate(start.network, shard["validation"])
@@ -141,8 +142,7 @@ def _sweep_shards(start: Optimizer, lesson: Lesson | None, batches: Iterator[pa.
 def _validate(network: Network, packed: bytes) -> np.ndarray:
     """Rows, summed unweighted loss and hits."""
     features, labels, _ = _unpack(packed, network.inputs)
-    parts = np.array_split(features, len(features) // _VALIDATION_BATCH + 1)
-    return _tally(np.concatenate([network.predict(part) for part in parts]), labels, 1.0)
+    return _tally(network.predict(features), labels, 1.0)
 
 
 def _train(start: Optimizer, lesson: Lesson, shard: int, packed: bytes) -> np.ndarray:
@@ -158,16 +158,17 @@ def _train(start: Optimizer, lesson: Lesson, shard: int, packed: bytes) -> np.nd
 
     random = np.random.default_rng([lesson.seed, lesson.epoch, shard])
     order = random.permutation(len(labels))
+    features, labels, row_weights = features[order], labels[order], row_weights[order]
     outputs = []
     for step, first in enumerate(range(0, len(order), lesson.batch_size), start.steps + 1):
-        rows = order[first : first + lesson.batch_size]
+        rows = slice(first, first + lesson.batch_size)
         batch = features[rows], labels[rows], row_weights[rows]
         outputs.append(backpropagate(network.layers, tensors, gradients, batch, random))
         momentum += (1 - ADAM_MOMENTUM) * (gradient - momentum)
         energy += (1 - ADAM_DECAY) * (gradient * gradient - energy)
         step_size = lesson.learning_rate * math.sqrt(1 - ADAM_DECAY**step) / (1 - ADAM_MOMENTUM**step)
         weights -= step_size * momentum / (np.sqrt(energy) + ADAM_EPSILON)
-    tally = _tally(np.concatenate(outputs), labels[order], row_weights[order])
+    tally = _tally(np.concatenate(outputs), labels, row_weights)
     return np.concatenate([tally, state.ravel().astype(np.float64) * len(labels)])
 
 

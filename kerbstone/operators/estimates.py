@@ -36,7 +36,10 @@ def audit(estimates: DataFrame, arcs: DataFrame) -> DataFrame:
     """Per goal, how many estimates exceed the true cost. If none does, guided search cannot be misled by one."""
     true_costs = costs_to_goals(arcs, estimates.select("goal"))
     compared = estimates.join(true_costs, ["goal", "place"], "left").selectExpr(
-        "goal", f"{_IS_FINITE} AS is_finite", "remaining_cost", f"if({_IS_FINITE}, estimate - remaining_cost, NULL) AS excess"
+        "goal",
+        f"{_IS_FINITE} AS is_finite",
+        "remaining_cost",
+        f"if({_IS_FINITE}, estimate - remaining_cost, NULL) AS excess",
     )
     return compared.groupBy("goal").agg(
         F.expr("count_if(is_finite) AS n_estimates"),

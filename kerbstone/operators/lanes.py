@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kerbstone.runtime import materialize, task_count
+from kerbstone.runtime import materialize_counted, task_count
+
+# One task makes at most this many copies of a row before others take over.
+MAX_FAN_OUT = 1024
 
 
 class Lanes:
@@ -21,25 +24,35 @@ class Lanes:
     """
 
     def __init__(self, work: DataFrame, key: str, unit: str, rows_per_lane: int):
-        self.key = key
-        self._counts = materialize(work.groupBy(key).agg(F.expr(f"ceil(count(*) / {rows_per_lane}) AS lanes")))
-        self.work = work.join(self._counts, key).withColumn("lane", F.pmod(F.xxhash64(unit), "lanes")).drop("lanes")
-
-    def copied(self, shared: DataFrame) -> DataFrame:
-        """``shared`` with one copy of each row per ``lane`` of its key."""
-        lanes = self._counts.selectExpr(self.key, "explode(sequence(0, lanes - 1)) AS lane")
-        return shared.join(lanes, self.key)
-
-    def apply(
-        self, shared: DataFrame, task: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
-    ) -> DataFrame:
-        """Call ``task(work, shared)`` once per lane with work. ``shared`` must have the key and a ``lane``."""
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        counts = work.groupBy(key).agg(F.expr(f"ceil(count(*) / {rows_per_lane}) AS lanes"))
+        self._key = key
+        self._counts, self._very_hot_keys = materialize_counted(counts, f"lanes > {MAX_FAN_OUT}")
+        self._work = work.join(self._counts, key).withColumn("lane", F.pmod(F.xxhash64(unit), "lanes")).drop("lanes")
+
+    def copied(self, shared: DataFrame, only_for: str | None = None) -> DataFrame:
+        """``shared`` with a copy of each row per ``lane`` of its key.
+
+        ``only_for`` names a further column of both tables; a lane then gets just the rows that its work asks for.
+        """
+        on = [self._key, only_for] if only_for else [self._key]
+        if only_for:
+            lanes = self._work.select(*on, "lane").distinct()
+        else:
+            lanes = self._counts.selectExpr(self._key, "explode(sequence(0, lanes - 1)) AS lane")
+        if self._very_hot_keys:
+            lanes = lanes.withColumn("relay", F.col("lane") % MAX_FAN_OUT)
+            relayed = shared.join(lanes.select(*on, "relay").distinct(), on)
+            on = [*on, "relay"]
+            shared = relayed.repartition(task_count(shared.sparkSession), *on)
+        return shared.join(lanes, on).drop("relay")
+
+    def apply(self, shared: DataFrame, task: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType) -> DataFrame:
+        """Call ``task(work, copy)`` once per lane with work, for a ``shared`` table that was ``copied``."""
         nothing = to_arrow_schema(schema).empty_table()
         partitions = task_count(shared.sparkSession)
         # Fresh aliases tell the two sides' columns apart where both stem from one table.
         left, right = (
-            side.toDF(*side.columns).repartition(partitions, self.key, "lane").groupBy(self.key, "lane")
-            for side in (self.work, shared)
+            side.toDF(*side.columns).repartition(partitions, self._key, "lane").groupBy(self._key, "lane")
+            for side in (self._work, shared)
         )
         return left.cogroup(right).applyInArrow(lambda work, copy: task(work, copy) if len(work) else nothing, schema)

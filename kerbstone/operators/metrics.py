@@ -83,7 +83,9 @@ def per_class_scores(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def average_scores(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Precision, recall and F1 averaged over the classes: plainly (``macro``) and by support (``weighted``)."""
-    weighted = _per_class(counts, by).selectExpr("*", "stack(2, 'macro', 1L, 'weighted', support) AS (averaging, weight)")
+    weighted = _per_class(counts, by).selectExpr(
+        "*", "stack(2, 'macro', 1L, 'weighted', support) AS (averaging, weight)"
+    )
     means = [F.expr(f"sum(weight * {name}_score) / sum(weight) AS {name}_score") for name in _SCORES]
     return weighted.groupBy(*by, "averaging").agg(F.sum("support").alias("support"), *means)
 

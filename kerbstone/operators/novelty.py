@@ -43,7 +43,11 @@ class Baseline:
             self.vocabulary.with_codes(rows, codes)
             .selectExpr(*by, flags)
             .groupBy(*by, "position")
-            .agg(F.count("*").alias("n_rows"), F.count("is_unseen").alias("n_present"), F.count_if("is_unseen").alias("n_unseen"))
+            .agg(
+                F.count("*").alias("n_rows"),
+                F.count("is_unseen").alias("n_present"),
+                F.count_if("is_unseen").alias("n_unseen"),
+            )
         )
         named = counts.withColumn("column_name", name_at([*self.ranges, *codes]))
         return named.selectExpr(*by, "column_name", "n_rows", "n_rows - n_present AS n_missing", "n_unseen")

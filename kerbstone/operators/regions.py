@@ -1,7 +1,7 @@
 """Grouping places by contracting the network: into connected components, or into regions of bounded size.
 
 In each pass every group of places names a leader, itself or a near neighbour, by a hash that changes
-from pass to pass. Groups with the same leader merge, which about thirds their number (Lacki et al.,
+from pass to pass. Groups with the same leader merge, which leaves about a third of them (Lacki et al.,
 "Connected components at scale via local contractions", 2018). Passes are plain joins and aggregations.
 Once the links that are left have been counted to fit one task, that task finishes the merging.
 """
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbstone.functions.vectors import flat_rows
 from kerbstone.operators.arcs import list_places
 from kerbstone.runtime import materialize, materialize_counted
 
@@ -25,6 +26,8 @@ from kerbstone.runtime import materialize, materialize_counted
 REGION_ARCS = 50_000
 LINKS_PER_TASK = 250_000
 
+Roads = dict[str, list[tuple[str, float]]]
+
 
 @dataclass(frozen=True)
 class RegionalNetwork:
@@ -73,11 +76,11 @@ class RegionalNetwork:
         return self.arcs.where("region != dst_region").select("src", "dst", "weight", "dst_region")
 
 
-def read_interior(interior: pa.Table) -> tuple[dict[str, list[tuple[str, float]]], set[str]]:
+def read_interior(interior: pa.Table) -> tuple[Roads, set[str]]:
     """Inside a task: one region's adjacency lists, and the places at which it can be left."""
-    roads: dict[str, list[tuple[str, float]]] = {}
+    roads: Roads = {}
     exits = set()
-    for src, dst, weight in zip(*(values(interior[name]) for name in ("src", "dst", "weight")), strict=True):
+    for src, dst, weight in flat_rows(interior, "src", "dst", "weight"):
         if dst is None:
             exits.add(src)
         else:
@@ -85,11 +88,6 @@ def read_interior(interior: pa.Table) -> tuple[dict[str, list[tuple[str, float]]
     return roads, exits
 
 
-def values(column: pa.ChunkedArray) -> list:
-    """A flat Arrow column as a list; by way of NumPy this is many times faster than ``to_pylist``."""
-    return column.to_numpy().tolist()
-
-
 def connected_components(arcs: DataFrame, places: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each place with the smallest name in its ``component``, directions ignored, and the ``component_size``."""
     arcs, count = materialize_counted(arcs)
@@ -156,9 +154,8 @@ def _merge_cheapest_first(limit: float, batches: Iterator[pa.RecordBatch]) -> It
     if not (arrived := list(batches)):
         return
     links = pa.Table.from_batches(arrived).sort_by([(name, "ascending") for name in ("weight", "src", "dst")])
-    sources = values(links["src"])
     sizes: Counter[str] = Counter()
-    for src, arcs in zip(sources, values(links["arcs"]), strict=True):
+    for src, arcs in flat_rows(links, "src", "arcs"):
         sizes[src] += arcs
     parents: dict[str, str] = {}
 
@@ -167,7 +164,7 @@ def _merge_cheapest_first(limit: float, batches: Iterator[pa.RecordBatch]) -> It
             parents[member] = member = parents.get(parent, parent)
         return member
 
-    for src, dst in zip(sources, values(links["dst"]), strict=True):
+    for src, dst in flat_rows(links, "src", "dst"):
         first, second = sorted((group_of(src), group_of(dst)))
         if first != second and sizes[first] + sizes[second] <= limit:
             parents[second] = first

@@ -43,25 +43,29 @@ def cheapest_answers(requests: DataFrame, network: RegionalNetwork, slack: float
 
     An answer is a ``status`` (``ok``, ``invalid`` or ``unreachable``), a ``route`` and a ``total_cost``.
     """
-    return _answers(requests, find_routes(network, _searches(requests, False), slack=slack), False)
+    routes = find_routes(network, _searches(requests, guided=False), slack=slack)
+    return _with_answer(requests, routes, guided=False).select("request_id", *ENDS, "answer.*")
 
 
 def guided_answers(requests: DataFrame, network: RegionalNetwork, estimates: DataFrame) -> DataFrame:
     """Answer validated requests by guided search. A goal without estimates gives the status ``no_heuristic``."""
-    return _answers(requests, find_routes(network, _searches(requests, True), estimates), True)
+    routes = find_routes(network, _searches(requests, guided=True), estimates)
+    return _with_answer(requests, routes, guided=True).select("request_id", *ENDS, "answer.*")
 
 
 def both_answers(requests: DataFrame, network: RegionalNetwork, estimates: DataFrame) -> DataFrame:
     """The ``least_`` and the ``guided_`` answer side by side, from one run, and the ``gap`` between their costs."""
-    routes = find_routes(network, _searches(requests, False).unionByName(_searches(requests, True)), estimates)
-    least, guided = (
-        _answers(requests, routes, is_guided).selectExpr(
-            "request_id", *ENDS, f"status AS {name}_status", f"route AS {name}_route", f"total_cost AS {name}_cost"
-        )
-        for name, is_guided in (("least", False), ("guided", True))
+    searches = _searches(requests, guided=False).unionByName(_searches(requests, guided=True))
+    routes = find_routes(network, searches, estimates)
+    with_least = _with_answer(requests, routes, guided=False, name="least")
+    return _with_answer(with_least, routes, guided=True, name="guided").selectExpr(
+        "request_id",
+        *ENDS,
+        *[f"{name}.{part} AS {name}_{part}" for name in ("least", "guided") for part in ("status", "route")],
+        "least.total_cost AS least_cost",
+        "guided.total_cost AS guided_cost",
+        "if(guided.status = 'ok', guided.total_cost - least.total_cost, NULL) AS gap",
     )
-    gap = F.expr("if(guided_status = 'ok', guided_cost - least_cost, NULL)")
-    return least.join(guided.drop(*ENDS), "request_id").withColumn("gap", gap)
 
 
 def route_text(route: str, otherwise: str | None = None) -> Column:
@@ -83,13 +87,15 @@ def _searches(requests: DataFrame, guided: bool) -> DataFrame:
     return (valid.where("has_estimates") if guided else valid).select(*ENDS, F.lit(guided).alias("guided"))
 
 
-def _answers(requests: DataFrame, routes: DataFrame, guided: bool) -> DataFrame:
+def _with_answer(requests: DataFrame, routes: DataFrame, guided: bool, name: str = "answer") -> DataFrame:
     status = f"""CASE
       WHEN status != 'valid' THEN 'invalid'
       WHEN {"NOT has_estimates" if guided else "false"} THEN 'no_heuristic'
       WHEN route IS NULL THEN 'unreachable'
       ELSE 'ok'
     END"""
-    joined = requests.join(routes.where(F.col("guided") == guided), ENDS, "left").withColumn("status", F.expr(status))
-    total_cost = "if(status = 'unreachable', double('inf'), total_cost) AS total_cost"
-    return joined.selectExpr("request_id", *ENDS, "status", "route", total_cost)
+    total_cost = f"if({status} = 'unreachable', double('inf'), total_cost)"
+    joined = requests.join(routes.where(F.col("guided") == guided).drop("guided"), ENDS, "left")
+    return joined.selectExpr(
+        *requests.columns, f"struct({status} AS status, route, {total_cost} AS total_cost) AS {name}"
+    )

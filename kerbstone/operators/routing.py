@@ -5,8 +5,9 @@ list of places, and never settles a place twice. Without estimates that finds th
 estimates that are too high it may not, and then the answer depends on the exact order of settling.
 
 That order needs no central queue. A route's *turn* is the list of those keys along it that no later key
-on it exceeds, and best-first search settles routes in the order of their turns. A turn is known from the
-route alone, so each region can work by itself:
+on it exceeds, and best-first search settles routes in the order of their turns: of two branches, the one
+whose highest key is lower is finished first. A turn is known from the route alone, so each region can
+work by itself:
 
 1. Every region explores from the routes that enter it, and reports the goals and exits that it reaches.
 2. A join with the arcs between regions turns the exits into offers to the neighbouring regions.
@@ -22,6 +23,7 @@ import heapq
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
 import pyarrow as pa
@@ -30,13 +32,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kerbstone.functions.vectors import flat_rows
 from kerbstone.operators.lanes import Lanes
-from kerbstone.operators.regions import RegionalNetwork, read_interior, values
-from kerbstone.runtime import materialize, materialize_counted, union_all
+from kerbstone.operators.regions import RegionalNetwork, Roads, read_interior
+from kerbstone.runtime import in_parallel, materialize, materialize_counted, union_all
 
 ROWS_PER_LANE = 1000
 
 _TURN = "array<struct<priority: double, cost: double, place: string>>"
+# A search is its start and, if it is guided, the goal whose estimates guide it. It has ``goals`` goals.
 _REACHED = (
     "search struct<start: string, guide: string>, goals bigint, region string, place string, "
     f"cost double, route array<string>, turn {_TURN}, is_goal boolean"
@@ -59,46 +63,62 @@ def find_routes(
     infinite. The other rows get the cheapest route, and share one search per start. With ``slack``, they
     accept the first route proven to cost at most ``1 + slack`` times the least.
     """
-    pairs = wanted.selectExpr("struct(start_place AS start, if(guided, goal_place, NULL) AS guide) AS search", "goal_place")
-    goals = pairs.distinct().selectExpr("search", "goal_place AS place")
-    starts = goals.groupBy("search").count().selectExpr(
-        "search", "count AS goals", "search.start AS place", "0D AS cost", "array(search.start) AS route",
-        f"CAST(array() AS {_TURN}) AS turn",
+    ends, estimates = in_parallel(
+        wanted.sparkSession,
+        lambda: materialize(network.locate(_ends(wanted))),
+        lambda: None if estimates is None else materialize(_by_region(network, estimates)),
     )
-    visits = materialize(network.locate(starts.unionByName(goals, allowMissingColumns=True)))
-    explored, goals = visits.where("route IS NOT NULL"), visits.where("route IS NULL")
-    if estimates is not None:
-        estimates = network.locate(estimates.where("NOT isnan(estimate) AND estimate IS NOT NULL"))
-        estimates = materialize(estimates.selectExpr("region", "goal AS guide", "place", "estimate"))
+    explored, goals = ends.where("route IS NOT NULL"), ends.where("route IS NULL")
+    explore = partial(_explore, network, estimates, slack)
 
-    reached, exits = materialize_counted(_explore(network, visits, estimates, slack), "NOT is_goal")
+    reached, exits = materialize_counted(explore(explored, goals), "NOT is_goal")
     finished = []
     while exits:
         offers = _offers(network, reached, estimates)
         ledger, stale = materialize_counted(_compare_offers(offers, explored, reached), "is_stale")
         if not stale:
             break
-        revisits = materialize(ledger.where("is_stale").select(_VISIT).distinct())
+        revisits = ledger.where("is_stale").select(_VISIT)
         finished.append(reached.join(revisits, "search", "left_anti"))
         kept = reached.join(revisits, "search", "left_semi").join(revisits, _VISIT, "left_anti")
         explored = ledger.join(revisits, "search", "left_semi").where("if(is_stale, is_offered, was_explored)")
-        entering = ledger.where("is_stale AND is_offered").select(_OFFER)
-        visits = entering.unionByName(goals.join(revisits, _VISIT, "left_semi"))
-        reached = materialize(kept.unionByName(_explore(network, visits, estimates, slack)))
+        reached = materialize(kept.unionByName(explore(ledger.where("is_stale AND is_offered"), goals)))
     arrivals = union_all([*finished, reached]).where("is_goal")
     return arrivals.selectExpr(
-        "search.start AS start_place", "place AS goal_place", "search.guide IS NOT NULL AS guided", "route",
+        "search.start AS start_place",
+        "place AS goal_place",
+        "search.guide IS NOT NULL AS guided",
+        "route",
         "cost AS total_cost",
     )
 
 
-def _explore(network: RegionalNetwork, visits: DataFrame, estimates: DataFrame | None, slack: float) -> DataFrame:
-    """Step 1. ``visits`` has the entering routes and, with a null route, the goals of each search and region."""
+def _ends(wanted: DataFrame) -> DataFrame:
+    """Each search's start, as its first offer, and its goals, as rows without a route."""
+    search = "struct(start_place AS start, if(guided, goal_place, NULL) AS guide) AS search"
+    goals = wanted.selectExpr(search, "goal_place AS place").distinct()
+    searches = goals.groupBy("search").agg(F.count("*").alias("goals"))
+    starts = searches.selectExpr(
+        "*", "search.start AS place", "0D AS cost", "array(search.start) AS route", f"CAST(array() AS {_TURN}) AS turn"
+    )
+    return starts.unionByName(goals, allowMissingColumns=True)
+
+
+def _by_region(network: RegionalNetwork, estimates: DataFrame) -> DataFrame:
+    usable = estimates.where("estimate IS NOT NULL AND NOT isnan(estimate)")
+    return network.locate(usable).selectExpr("region", "goal AS guide", "place", "estimate")
+
+
+def _explore(
+    network: RegionalNetwork, estimates: DataFrame | None, slack: float, entering: DataFrame, goals: DataFrame
+) -> DataFrame:
+    """Step 1: bring the entering routes together with their region's goals, arcs and estimates."""
+    local_goals = goals.join(entering, _VISIT, "left_semi")
+    visits = entering.select(_OFFER).unionByName(local_goals).withColumn("guide", F.col("search.guide"))
     lanes = Lanes(visits, "region", "search", ROWS_PER_LANE)
     shared = lanes.copied(network.interior())
     if estimates is not None:
-        guides = lanes.work.selectExpr("region", "lane", "search.guide").distinct()
-        shared = shared.unionByName(estimates.join(guides, ["region", "guide"]), allowMissingColumns=True)
+        shared = shared.unionByName(lanes.copied(estimates, only_for="guide"), allowMissingColumns=True)
     schema = StructType.fromDDL(_REACHED)
     return lanes.apply(shared, partial(_explore_lane, to_arrow_schema(schema), slack), schema)
 
@@ -116,18 +136,20 @@ def _offers(network: RegionalNetwork, reached: DataFrame, estimates: DataFrame |
         "concat(route, array(dst)) AS route",
         "turn",
     )
-    remaining = "0"
+    estimate = "double('inf')"
     if estimates is not None:
         offers = offers.join(estimates.drop("region"), ["guide", "place"], "left")
-        remaining = "if(guide IS NULL, 0, coalesce(estimate, double('inf')))"
-    keyed = offers.withColumn("key", F.expr(f"struct(cost + {remaining} AS priority, cost, place)"))
-    return keyed.withColumn("turn", F.expr("concat(filter(turn, earlier -> earlier > key), array(key))")).select(_OFFER)
+        estimate = f"coalesce(estimate, {estimate})"
+    key = F.expr(f"struct(cost + if(guide IS NULL, 0, {estimate}) AS priority, cost, place)")
+    next_turn = F.expr("concat(filter(turn, earlier -> earlier > key), array(key))")
+    return offers.withColumn("key", key).withColumn("turn", next_turn).select(_OFFER)
 
 
 def _compare_offers(offers: DataFrame, explored: DataFrame, reached: DataFrame) -> DataFrame:
     """Step 3: the best offer for each place beside those last explored, and whether their region ``is_stale``."""
+    starts = explored.where("size(route) = 1").select(_OFFER)
     best = (
-        offers.unionByName(explored.where("size(route) = 1").select(_OFFER))
+        offers.unionByName(starts)
         .groupBy("search", "goals", "region", "place")
         .agg(F.min(F.struct("turn", "route", "cost")).alias("best"))
         .selectExpr("search", "goals", "region", "place", "best.*", "true AS is_current")
@@ -145,46 +167,54 @@ def _compare_offers(offers: DataFrame, explored: DataFrame, reached: DataFrame)
     return ledger.join(deadlines, "search", "left").withColumn("is_stale", is_stale).drop("deadline")
 
 
+@dataclass
+class _Visit:
+    """Inside a task: what one search brings into one region."""
+
+    entering: list[Event] = field(default_factory=list)
+    goals_here: set[str] = field(default_factory=set)
+    all_goals: int = 0
+
+
 def _explore_lane(schema: pa.Schema, slack: float, visits: pa.Table, shared: pa.Table) -> pa.Table:
     estimates: dict[str, dict[str, float]] = defaultdict(dict)
     if "guide" in shared.column_names:
         listed, shared = shared.filter(shared["guide"].is_valid()), shared.filter(shared["guide"].is_null())
-        for guide, place, estimate in zip(*(values(listed[name]) for name in ("guide", "place", "estimate")), strict=True):
+        for guide, place, estimate in flat_rows(listed, "guide", "place", "estimate"):
             estimates[guide][place] = estimate
     roads, exits = read_interior(shared)
 
-    entering, goals, goal_counts = defaultdict(list), defaultdict(set), {}
-    for visit in visits.to_pylist():
-        search = tuple(visit["search"].values())
-        if visit["route"] is None:
-            goals[search].add(visit["place"])
-        else:
-            turn = tuple(tuple(key.values()) for key in visit["turn"])
-            entering[search].append((turn, tuple(visit["route"]), visit["cost"], True))
-            goal_counts[search] = visit["goals"]
-
     region, rows = visits["region"][0].as_py(), []
-    for search, waiting in entering.items():
-        remaining = None if search[1] is None else estimates[search[1]]
-        pending, elsewhere = goals[search], goal_counts[search] - len(goals[search])
-        for turn, route, cost, settles in _in_turn(waiting, roads, remaining, pending, slack):
+    for (start, guide), visit in _read_visits(visits).items():
+        pending, has_all_goals = visit.goals_here, len(visit.goals_here) == visit.all_goals
+        remaining = None if guide is None else estimates[guide]
+        for turn, route, cost, settles in _in_turn(visit.entering, roads, remaining, pending, slack):
             place = route[-1]
             if settles and place in exits:
-                rows.append((search, goal_counts[search], region, place, cost, route, turn, False))
+                rows.append(((start, guide), visit.all_goals, region, place, cost, route, turn, False))
             if place in pending:
-                rows.append((search, goal_counts[search], region, place, cost, route, turn, True))
+                rows.append(((start, guide), visit.all_goals, region, place, cost, route, turn, True))
                 pending.remove(place)
-                if not pending and not elsewhere:
+                if has_all_goals and not pending:
                     break
     return pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
+def _read_visits(rows: pa.Table) -> dict[tuple[str, str | None], _Visit]:
+    visits: dict[tuple[str, str | None], _Visit] = defaultdict(_Visit)
+    for row in rows.to_pylist():
+        visit = visits[row["search"]["start"], row["search"]["guide"]]
+        if row["route"] is None:
+            visit.goals_here.add(row["place"])
+        else:
+            turn = tuple(tuple(key.values()) for key in row["turn"])
+            visit.entering.append((turn, tuple(row["route"]), row["cost"], True))
+            visit.all_goals = row["goals"]
+    return visits
+
+
 def _in_turn(
-    waiting: list[Event],
-    roads: Mapping[str, list[tuple[str, float]]],
-    remaining: Mapping[str, float] | None,
-    goals: set[str],
-    slack: float,
+    waiting: list[Event], roads: Roads, remaining: Mapping[str, float] | None, goals: set[str], slack: float
 ) -> Iterator[Event]:
     """The first route to each place of a region, in the order of their turns.
 
@@ -192,23 +222,25 @@ def _in_turn(
     that is cheaper by more than the slack can exist.
     """
     heapq.heapify(waiting)
-    settled = set()
+    # Per place, the cost above which a further route is useless; settled places accept none.
+    ceilings: dict[str, float] = {}
     while waiting:
         turn, route, cost, settles = event = heapq.heappop(waiting)
-        if route[-1] in settled:
+        if ceilings.get(route[-1]) == -math.inf:
             continue
         yield event
         if not settles:
             continue
-        settled.add(route[-1])
+        ceilings[route[-1]] = -math.inf
         for place, weight in roads.get(route[-1], ()):
-            if place in settled:
-                continue
-            total, longer = cost + weight, (*route, place)
-            priority = total if remaining is None else total + remaining.get(place, math.inf)
-            heapq.heappush(waiting, (_next_turn(turn, (priority, total, place)), longer, total, True))
-            if slack and remaining is None and place in goals:
-                heapq.heappush(waiting, (_next_turn(turn, (total / (1 + slack), total, place)), longer, total, False))
+            total = cost + weight
+            if total <= ceilings.get(place, total):
+                ceilings[place], longer = total, (*route, place)
+                priority = total if remaining is None else total + remaining.get(place, math.inf)
+                heapq.heappush(waiting, (_next_turn(turn, (priority, total, place)), longer, total, True))
+                if slack and remaining is None and place in goals:
+                    early = _next_turn(turn, (total / (1 + slack), total, place))
+                    heapq.heappush(waiting, (early, longer, total, False))
 
 
 def _next_turn(turn: Turn, key: Key) -> Turn:

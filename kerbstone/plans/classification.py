@@ -136,14 +136,16 @@ def feature_table(table: DataFrame, task: Task, outputs: Outputs) -> DataFrame:
     columns, decisions = choose_columns(labelled, task)
     preprocessor = _fit_preprocessor(labelled, columns, task)
     classes = task.label.classes or tuple(class_sizes(labelled, task.label.name))
-    return _store_features(_features(labelled, task, preprocessor, classes), preprocessor, outputs, column_decisions=decisions)
+    features = _features(labelled, task, preprocessor, classes)
+    return _store_features(features, preprocessor, outputs, column_decisions=decisions)
 
 
 def prepare(table: DataFrame, task: Task, outputs: Outputs, split: StratifiedSplit | None = None) -> Prepared:
     """Split the labelled rows and store their features. Rows without a usable label are set aside."""
     labelled = _labelled(table, task)
     if outputs.is_resumable and all(map(outputs.published, _PREPARED_RESULTS)):
-        return Prepared(task, outputs.read("features"), Preprocessor.load(outputs.spark, outputs.published("preprocessing")))
+        preprocessor = Preprocessor.load(outputs.spark, outputs.published("preprocessing"))
+        return Prepared(task, outputs.read("features"), preprocessor)
 
     fitted_split, (columns, decisions) = in_parallel(
         outputs.spark, lambda: split or fit_split(table, task), lambda: choose_columns(labelled, task)
@@ -162,7 +164,9 @@ def fit_split(table: DataFrame, task: Task) -> StratifiedSplit:
     return StratifiedSplit.fit(_labelled(table, task), task.label.name, task.keys, task.method.cuts, task.seed)
 
 
-def fit(prepared: Prepared, outputs: Outputs, rebalancing: str | None = None, stop_after: int | None = None) -> training.Progress:
+def fit(
+    prepared: Prepared, outputs: Outputs, rebalancing: str | None = None, stop_after: int | None = None
+) -> training.Progress:
     """Train on the rebalanced training rows, validating on real rows only.
 
     A resumable run stores its state after every epoch. ``rebalancing`` overrides the method's own.
@@ -170,7 +174,9 @@ def fit(prepared: Prepared, outputs: Outputs, rebalancing: str | None = None, st
     task = prepared.task
     rows = _rebalanced(prepared, rebalancing or task.method.rebalancing, outputs)
     state_dir = f"{outputs.folder}/training_state/{outputs.run_id}" if outputs.is_resumable else None
-    return training.train(rows, len(prepared.classes), task.method.plan, task.seed, state_dir=state_dir, stop_after=stop_after)
+    return training.train(
+        rows, len(prepared.classes), task.method.plan, task.seed, state_dir=state_dir, stop_after=stop_after
+    )
 
 
 def fit_and_save(prepared: Prepared, outputs: Outputs, rebalancing: str | None = None) -> Classifier:
@@ -196,8 +202,8 @@ def predict(prepared: Prepared, model: Classifier, outputs: Outputs) -> DataFram
 def grade(predictions: Mapping[str, DataFrame], prepared: Prepared, outputs: Outputs) -> None:
     """Store the test scores of one or more named sets of predictions, side by side."""
     named = union_all(rows.withColumn("model_name", F.lit(name)) for name, rows in predictions.items())
-    by = ["model_name"]
-    counts = materialize(metrics.tally(named.where(F.col("split_name") == TEST), prepared.task.label.name, prepared.classes, by))
+    held_out, by = named.where(F.col("split_name") == TEST), ["model_name"]
+    counts = materialize(metrics.tally(held_out, prepared.task.label.name, prepared.classes, by))
     outputs.write_all(
         test_scores=metrics.overall_scores(counts, by),
         test_class_scores=metrics.classification_report(counts, by),
@@ -232,7 +238,9 @@ def _features(labelled: DataFrame, task: Task, preprocessor: Preprocessor, class
     return transformed.select(*task.quoted_keys, task.label.name, code, "features")
 
 
-def _store_features(features: DataFrame, preprocessor: Preprocessor, outputs: Outputs, **reports: DataFrame) -> DataFrame:
+def _store_features(
+    features: DataFrame, preprocessor: Preprocessor, outputs: Outputs, **reports: DataFrame
+) -> DataFrame:
     spark = outputs.spark
     stored, _ = in_parallel(
         spark,
@@ -263,7 +271,8 @@ def _rebalanced(prepared: Prepared, rebalancing: str, outputs: Outputs) -> DataF
 
     real = rows.where("NOT is_validation")
     balanced = outputs.stage(
-        "oversampled", lambda: balancing.smote(real, "identity", name, seed=task.seed, exact_neighbors=task.exact_neighbors)
+        "oversampled",
+        lambda: balancing.smote(real, "identity", name, seed=task.seed, exact_neighbors=task.exact_neighbors),
     )
     counts = balanced.groupBy(name).agg(F.expr("count_if(NOT is_synthetic) AS n_before"), F.expr("count(*) AS n_after"))
     outputs.write("class_counts", counts)

@@ -42,8 +42,9 @@ scales AS (SELECT column_no, avg(x) AS center, if(min(x) = max(x), 1, stddev_pop
 
 def _ordinal_table(left_out: Sequence[str]) -> str:
     left_out = (*left_out, *UNUSED_COLUMNS, "victim_1_movement", "victim_2_movement", "victim_3_movement")
+    columns = [name for name in ("crash_time", "place", *ATTRIBUTES) if name not in left_out]
     return f"""
-WITH {LABELLED}, {_fitted("labelled", [name for name in ("crash_time", "place", *ATTRIBUTES) if name not in left_out], 7)}
+WITH {LABELLED}, {_fitted("labelled", columns, 7)}
 SELECT row_id, severity, list_position(['Fatal', 'Minor', 'PDO', 'Serious'], severity) - 1 AS label,
   list((x - center) / spread ORDER BY column_no) AS features
 FROM coded JOIN scales USING (column_no) JOIN labelled USING (row_id) GROUP BY row_id, severity

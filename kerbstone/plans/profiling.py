@@ -115,7 +115,9 @@ def publish_profile(crashes: DataFrame, outputs: Outputs) -> DataFrame:
     shape = [("crashes", "rows", gaps.rows), ("crashes", "columns", len(gaps.missing))]
     gap_figures = [(name, "count", count) for name, count in gaps.missing.items()]
     gap_figures += [(name, "percent", float(100 * gaps.share(name))) for name in gaps.missing]
-    labels = profiling.compare_distributions(crashes, {"raw": F.col(MERGED_LABEL.source), "standard": MERGED_LABEL.expression()})
+    labels = profiling.compare_distributions(
+        crashes, {"raw": F.col(MERGED_LABEL.source), "standard": MERGED_LABEL.expression()}
+    )
     bins_and_mean = "stack(2, string(bin_no), double(n), if(bin_no = 1, 'mean', NULL), column_mean) AS (item, figure)"
     reports = outputs.write_all(
         shape=small_frame(spark, shape, _FIGURES),

@@ -27,7 +27,9 @@ def expand_routes(spark: SparkSession, data_dir: str, max_hops: int = 3) -> Data
     """List all loop-free routes of up to three arcs from every start that was asked for."""
     road_map = read_road_map(spark, data_dir)
     starts = _validated(spark, data_dir, road_map).where("status = 'valid'").select("start_place").distinct()
-    starts, arcs = in_parallel(spark, lambda: materialize(starts), lambda: materialize(arcs_from_adjacency(road_map).arcs))
+    starts, arcs = in_parallel(
+        spark, lambda: materialize(starts), lambda: materialize(arcs_from_adjacency(road_map).arcs)
+    )
     return short_routes(starts, arcs, max_hops)
 
 
@@ -53,11 +55,14 @@ def answer_route_requests(spark: SparkSession, data_dir: str, output_dir: str |
     return publish_answers(read_road_map(spark, data_dir), read_estimates(spark, data_dir), typed, output_dir)
 
 
-def publish_answers(road_map: DataFrame, estimates: DataFrame, typed: DataFrame, output_dir: str | None = None) -> DataFrame:
+def publish_answers(
+    road_map: DataFrame, estimates: DataFrame, typed: DataFrame, output_dir: str | None = None
+) -> DataFrame:
     """Store and return both answers to typed requests, with the available places and all that was unusable."""
     outputs, parsed = Outputs(road_map.sparkSession, output_dir), arcs_from_adjacency(road_map)
     checked, network = _ready(requests.validate_requests(typed, road_map, estimates), parsed.arcs)
-    answers = requests.both_answers(checked, network, estimates).withColumn("is_valid", F.expr("least_status != 'invalid'"))
+    both = requests.both_answers(checked, network, estimates)
+    answers = both.withColumn("is_valid", F.col("least_status") != "invalid")
     shown = {name: F.when(F.col("is_valid"), route_text(name, NO_ROUTE)) for name in ("least_route", "guided_route")}
     columns = ["request_id", "is_valid", "least_route", "least_cost", "guided_route", "guided_cost"]
     written = outputs.write_all(
@@ -133,7 +138,9 @@ def reroute_after_updates(spark: SparkSession, data_dir: str, output_dir: str |
       WHEN total_cost > old_cost THEN 'dearer'
       ELSE 'same_cost'
     END AS change"""
-    return changed.selectExpr("request_id", "old_route", "old_cost", "route AS new_route", "total_cost AS new_cost", change)
+    return changed.selectExpr(
+        "request_id", "old_route", "old_cost", "route AS new_route", "total_cost AS new_cost", change
+    )
 
 
 def road_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,16 +148,20 @@ def road_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.arc_load(requests.cheapest_answers(*_on_road_map(spark, data_dir)))
 
 
-def _validated(spark: SparkSession, data_dir: str, road_map: DataFrame, estimates: DataFrame | None = None) -> DataFrame:
+def _validated(
+    spark: SparkSession, data_dir: str, road_map: DataFrame, estimates: DataFrame | None = None
+) -> DataFrame:
     return requests.validate_requests(read_table(spark, data_dir, "route_requests"), road_map, estimates)
 
 
-def _ready(validated: DataFrame, arcs: DataFrame) -> list:
+def _ready(validated: DataFrame, arcs: DataFrame) -> tuple[DataFrame, RegionalNetwork]:
     """The stored requests and the regional network, which do not depend on each other."""
     return in_parallel(arcs.sparkSession, lambda: materialize(validated), lambda: RegionalNetwork.build(arcs))
 
 
-def _on_road_map(spark: SparkSession, data_dir: str, estimates: DataFrame | None = None) -> list:
+def _on_road_map(
+    spark: SparkSession, data_dir: str, estimates: DataFrame | None = None
+) -> tuple[DataFrame, RegionalNetwork]:
     road_map = read_road_map(spark, data_dir)
     return _ready(_validated(spark, data_dir, road_map, estimates), arcs_from_adjacency(road_map).arcs)
 

@@ -9,7 +9,14 @@ from kerbstone.operators import metrics
 from kerbstone.operators.arcs import arcs_from_adjacency, mark_known
 from kerbstone.operators.classifier import probability_columns, score_with_all
 from kerbstone.operators.cost_trees import nearest_goals
-from kerbstone.plans.inputs import labelled_crashes, read_crashes, read_estimates, read_reports, read_road_map, stored_models
+from kerbstone.plans.inputs import (
+    labelled_crashes,
+    read_crashes,
+    read_estimates,
+    read_reports,
+    read_road_map,
+    stored_models,
+)
 from kerbstone.plans.register import SEVERE, SEVERITIES
 from kerbstone.runtime import in_parallel, materialize, spread
 from kerbstone.sources.tables import Outputs
@@ -70,6 +77,9 @@ def severity_risk_by_place(spark: SparkSession, data_dir: str, model_name: str =
     record = (
         read_crashes(spark, data_dir)
         .groupBy("place")
-        .agg(F.count("*").alias("n_past_crashes"), F.count_if(F.col("accident_type").isin(*SEVERE)).alias("n_past_severe"))
+        .agg(
+            F.count("*").alias("n_past_crashes"),
+            F.count_if(F.col("accident_type").isin(*SEVERE)).alias("n_past_severe"),
+        )
     )
     return expected.join(record, "place", "left").fillna(0, ["n_past_crashes", "n_past_severe"])

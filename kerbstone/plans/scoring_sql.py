@@ -47,7 +47,9 @@ scored AS (FROM ({_scored("reports", "report_id")}) JOIN reports USING (report_i
 CLASS_PROBABILITIES = """probabilities[1] AS p_fatal, probabilities[2] AS p_minor, probabilities[3] AS p_pdo,
   probabilities[4] AS p_serious"""
 
-SCORE_SCENE_REPORTS = f"WITH {SCORED_REPORTS} SELECT report_id, model_name, {CLASS_PROBABILITIES}, predicted FROM scored"
+SCORE_SCENE_REPORTS = f"""
+WITH {SCORED_REPORTS} SELECT report_id, model_name, {CLASS_PROBABILITIES}, predicted FROM scored
+"""
 
 EVALUATE_STORED_MODELS = f"""
 WITH {LABELLED}, graded AS (FROM ({_scored("labelled", "row_id")}) JOIN labelled USING (row_id))

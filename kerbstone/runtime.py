@@ -23,6 +23,7 @@ from kerbstone.sources.files import ScratchFolder
 
 # Spark's usual size of one task's share of a file.
 SPLIT_BYTES = 128 << 20
+SMALL_INPUT_BYTES = 16 << 20
 
 _scoped_scratch: contextvars.ContextVar[ScratchFolder | None] = contextvars.ContextVar("scratch", default=None)
 _application_scratch: dict[str, ScratchFolder] = {}
@@ -119,15 +120,15 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
     A small Parquet file is often a single row group, which only one task can read.
     """
-    if estimated_bytes(frame) >= SPLIT_BYTES:
+    if estimated_bytes(frame) >= SMALL_INPUT_BYTES:
         return frame
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
-def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any, ...]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [
             pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
         ]
-        return [future.result() for future in futures]
+        return tuple(future.result() for future in futures)

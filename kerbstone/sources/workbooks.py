@@ -39,30 +39,23 @@ _CELL = pa.struct(
     }
 )
 _SHEET_ROW = pa.struct(
-    {"workbook_id": pa.int64(), "file_name": pa.string(), "problem": pa.string(), "sheet_row": pa.int32(), "cells": pa.list_(_CELL)}
+    {
+        "workbook_id": pa.int64(),
+        "file_name": pa.string(),
+        "problem": pa.string(),
+        "sheet_row": pa.int32(),
+        "cells": pa.list_(_CELL),
+    }
 )
 _ROWS_PER_BATCH = 2000
 
-# What a column of each type takes from a cell. Any other cell is unfit and gives null.
-_IS_WHOLE = "{0}number_value = rint({0}number_value)"
-_READERS = {
-    "string": "{0}text_value",
-    "double": "{0}number_value",
-    "bigint": f"if({_IS_WHOLE}, try_cast({{0}}number_value AS bigint), NULL)",
-    "date": "{0}date_value",
-    "boolean": "{0}boolean_value",
-}
-_ANY_AS_TEXT = (
-    f"coalesce({{0}}text_value, string({_READERS['bigint']}), string({{0}}number_value), "
-    "string({0}date_value), string({0}boolean_value))"
-)
-
 
 def export_files(workbooks: DataFrame, folder: str) -> None:
     """Write each row's ``file_bytes`` to ``<folder>/<workbook_id>.xlsx``, from the executors."""
     system, path = _arrow_location(folder)
     system.create_dir(path)
-    written = workbooks.select("workbook_id", "file_bytes").mapInArrow(partial(_write_files, folder), "workbook_id bigint")
+    contents = workbooks.select("workbook_id", "file_bytes")
+    written = contents.mapInArrow(partial(_write_files, folder), "workbook_id bigint")
     written.write.format("noop").mode("append").save()
 
 
@@ -71,14 +64,14 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     A file named by a number has that id. Any other gets a hash of its name.
     """
-    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
+    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]").load(folder)
     filled = found.where("length > 0").selectExpr(
         "substring_index(path, '/', -1) AS file_name", "length", "modificationTime", "content AS file_bytes"
     )
     # Spark's file scans skip files of no length, but those too must be reported as unreadable.
     system, path = _arrow_location(folder)
     listing = system.get_file_info(pyarrow.fs.FileSelector(path))
-    empty = [(entry.base_name,) for entry in listing if entry.size == 0 and entry.extension == "xlsx"]
+    empty = [(entry.base_name,) for entry in listing if entry.size == 0 and entry.extension.lower() == "xlsx"]
     number = r"try_cast(regexp_extract(file_name, '^(0|-?[1-9][0-9]*)[.]xlsx$') AS bigint)"
     every_file = filled.unionByName(small_frame(spark, empty, "file_name string"), allowMissingColumns=True)
     return every_file.selectExpr(f"coalesce({number}, xxhash64(file_name)) AS workbook_id", "*")
@@ -112,8 +105,9 @@ def cells(rows: DataFrame) -> DataFrame:
 
 def ledger(rows: DataFrame) -> DataFrame:
     """Per file: its ``status`` and how many columns and records it has."""
+    status = "CASE WHEN count(problem) > 0 THEN 'unreadable' WHEN count(*) = 1 THEN 'empty' ELSE 'loaded' END"
     return rows.groupBy("workbook_id").agg(
-        F.expr("CASE WHEN count(problem) > 0 THEN 'unreadable' WHEN count(*) = 1 THEN 'empty' ELSE 'loaded' END AS status"),
+        F.expr(f"{status} AS status"),
         F.expr("max(if(sheet_row = 1, size(cells.column_no), 0)) AS n_columns"),
         F.expr("count_if(sheet_row > 1) AS n_records"),
     )
@@ -124,21 +118,24 @@ def typed_records(rows: DataFrame, schema: StructType, anything_as_text: bool =
 
     Text columns take only text cells, unless ``anything_as_text`` lets them spell out the others too.
     """
-    readers = _READERS | ({"string": _ANY_AS_TEXT} if anything_as_text else {})
     columns = []
     for field in schema:
-        cell = f"get(cells, int(array_position(fields, {sql.literal(field.name)})) - 1)."
-        columns.append(f"{readers[field.dataType.simpleString()].format(cell)} AS {sql.quoted(field.name)}")
+        kind = field.dataType.simpleString()
+        cell = f"get(cells, int(array_position(fields, {sql.literal(field.name)})) - 1)"
+        value = _read_as("anything" if anything_as_text and kind == "string" else kind, cell)
+        columns.append(f"{value} AS {sql.quoted(field.name)}")
     records = rows.where("sheet_row > 1").selectExpr("*", "cells.field AS fields")
-    return records.selectExpr("workbook_id", "sheet_row", *columns)
+    return records.selectExpr("workbook_id", f"{sql.unfused('sheet_row')} AS sheet_row", *columns)
 
 
 def unfit_cells(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The cells that ``typed_records`` cannot use because their column needs another ``expected_type``."""
-    types = sql.text_array(field.dataType.simpleString() for field in schema)
-    expected = f"try_element_at(map_from_arrays({sql.text_array(schema.names)}, {types}), field) AS expected_type"
-    unfit = " OR ".join(f"expected_type = '{name}' AND {reader.format('')} IS NULL" for name, reader in _READERS.items())
-    return cells(rows).selectExpr("*", expected).where(unfit)
+    """The cells that ``typed_records`` cannot use because their column needs another type."""
+    conditions = []
+    for kind in sorted({field.dataType.simpleString() for field in schema}):
+        fields = ", ".join(sql.literal(field.name) for field in schema if field.dataType.simpleString() == kind)
+        conditions.append(f"{_read_as(kind, 'cell')} IS NULL AND cell.field IN ({fields})")
+    every_cell = rows.where("sheet_row > 1").selectExpr("workbook_id", "sheet_row", "explode(cells) AS cell")
+    return every_cell.where(" OR ".join(conditions)).select("workbook_id", "sheet_row", "cell.*")
 
 
 def header_check(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -165,7 +162,7 @@ def infer_columns(rows: DataFrame, name: Column) -> DataFrame:
         .agg(
             F.expr("count_if(sheet_row > 1) AS n_values"),
             F.expr("count(date_value) AS dates"),
-            F.expr(f"count_if({_IS_WHOLE.format('')}) AS integers"),
+            F.expr("count_if(number_value = rint(number_value)) AS integers"),
             F.expr("count(number_value) AS numbers"),
             F.expr("count(boolean_value) AS booleans"),
         )
@@ -206,6 +203,21 @@ def inferred_records(rows: DataFrame) -> DataFrame:
     return typed_records(rows, StructType.fromDDL(f"struct<{', '.join(fields)}>"), anything_as_text=True)
 
 
+def _read_as(kind: str, cell: str) -> str:
+    """What a column of type ``kind`` takes from a cell. Any other cell is unfit and gives null."""
+    number = f"{cell}.number_value"
+    whole = f"if({number} = rint({number}), try_cast({number} AS bigint), NULL)"
+    spelled = [f"string({value})" for value in (whole, number, f"{cell}.date_value", f"{cell}.boolean_value")]
+    return {
+        "string": f"{cell}.text_value",
+        "double": number,
+        "bigint": whole,
+        "date": f"{cell}.date_value",
+        "boolean": f"{cell}.boolean_value",
+        "anything": f"coalesce({cell}.text_value, {', '.join(spelled)})",
+    }[kind]
+
+
 def _arrow_location(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
     if ":/" not in folder:
         return pyarrow.fs.LocalFileSystem(), folder

@@ -10,15 +10,20 @@ from kerbstone.plans.inputs import labelled_crashes
 from kerbstone.sources.tables import Outputs
 from kerbstone.streaming.feeds import Feed
 
-LOG_SCHEMA = "prediction_id bigint, scored_at timestamp_ntz, model_name string, row_id bigint, probabilities array<double>"
+LOG_SCHEMA = (
+    "prediction_id bigint, scored_at timestamp_ntz, model_name string, row_id bigint, probabilities array<double>"
+)
 
 
-def stream_confusion_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None) -> DataFrame:
+def stream_confusion_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None
+) -> DataFrame:
     """Keep each model's counts of actual against predicted severity current as its predictions arrive."""
     outputs = Outputs(spark, output_dir)
     feed = feed or Feed.replay(data_dir, "prediction_log", outputs)
     usable = well_formed(feed.read(spark, LOG_SCHEMA)).select("prediction_id", "model_name", "row_id", "predicted")
     severities = labelled_crashes(spark, data_dir).selectExpr("row_id", "severity AS actual")
     key = ["model_name", "actual", "predicted"]
-    counts = usable.dropDuplicates(["prediction_id"]).join(severities, "row_id").groupBy(key).agg(F.count("*").alias("n"))
+    graded = usable.dropDuplicates(["prediction_id"]).join(severities, "row_id")
+    counts = graded.groupBy(key).agg(F.count("*").alias("n"))
     return feed.keep_table(counts, outputs, "confusion_counts", key)

@@ -20,7 +20,9 @@ FROM scored WHERE model_name = 'compact' AND occurred_at IS NOT NULL GROUP BY 1,
 
 INPUT_QUALITY = f"""
 WITH reports AS (SELECT DISTINCT *, received_at::DATE AS received_on FROM scene_reports),
-ranges AS (SELECT column_name, min(value) AS low, max(value) AS high FROM ({cells("crashes", SCENE_NUMBERS)}) GROUP BY 1),
+ranges AS (
+  SELECT column_name, min(value) AS low, max(value) AS high FROM ({cells("crashes", SCENE_NUMBERS)}) GROUP BY 1
+),
 words AS (SELECT DISTINCT column_name, value, true AS is_known FROM ({cells("crashes", SCENE_TEXTS)}))
 SELECT received_on, column_name, count(*) AS n_reports, count(*) FILTER (is_missing) AS n_missing,
   count(*) FILTER (NOT is_missing AND is_known IS NOT TRUE) AS n_unseen

@@ -18,7 +18,9 @@ REQUEST_SCHEMA = "request_id bigint, requested_at timestamp_ntz, start_place str
 ANSWER_SCHEMA = "request_id bigint, status string, route string, total_cost double"
 
 
-def stream_route_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None) -> DataFrame:
+def stream_route_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None
+) -> DataFrame:
     """Answer route requests as they arrive, each once. The network is cut into regions only at the start."""
     outputs, road_map = Outputs(spark, output_dir), read_road_map(spark, data_dir)
     feed = feed or Feed.replay(data_dir, "route_requests", outputs)
@@ -33,7 +35,9 @@ def stream_route_requests(spark: SparkSession, data_dir: str, output_dir: str |
     return table.read(ANSWER_SCHEMA)
 
 
-def stream_road_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None) -> DataFrame:
+def stream_road_updates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None
+) -> DataFrame:
     """Keep the arc table current while road lines arrive out of order.
 
     The table lets the highest ``line_no`` win, so a batch is upserted without reading what is stored.

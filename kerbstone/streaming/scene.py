@@ -22,29 +22,45 @@ REPORT_SCHEMA = ", ".join(
 
 
 def stream_score_scene_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None, model_name: str = "deep"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed: Feed | None = None,
+    model_name: str = "deep",
 ) -> DataFrame:
     """Predict the severity of scene reports as they arrive, and append the scores to a table."""
     outputs = Outputs(spark, output_dir)
     feed = feed or Feed.replay(data_dir, "scene_reports", outputs)
     model = stored_models(spark, data_dir)[model_name]
-    scores = model.score(_new_reports(spark, feed)).select("report_id", "place", *probability_columns(model.classes), "predicted")
+    scored = model.score(_new_reports(spark, feed))
+    scores = scored.select("report_id", "place", *probability_columns(model.classes), "predicted")
     return feed.keep_table(scores, outputs, "scores")
 
 
 def stream_hourly_severity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None, model_name: str = "compact"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed: Feed | None = None,
+    model_name: str = "compact",
 ) -> DataFrame:
     """Keep hourly counts of predicted severity by the time of the crash, and of reports over an hour late."""
     outputs = Outputs(spark, output_dir)
     feed = feed or Feed.replay(data_dir, "scene_reports", outputs)
-    scored = stored_models(spark, data_dir)[model_name].score(_new_reports(spark, feed).where("occurred_at IS NOT NULL"))
-    hours = scored.groupBy(F.to_date("occurred_at").alias("occurred_on"), F.hour("occurred_at").alias("hour_of_day"), "predicted")
-    counts = hours.agg(F.count("*").alias("n_reports"), F.expr("count_if(received_at > occurred_at + INTERVAL 1 HOUR) AS n_late"))
+    model = stored_models(spark, data_dir)[model_name]
+    scored = model.score(_new_reports(spark, feed).where("occurred_at IS NOT NULL"))
+    hours = scored.groupBy(
+        F.to_date("occurred_at").alias("occurred_on"), F.hour("occurred_at").alias("hour_of_day"), "predicted"
+    )
+    counts = hours.agg(
+        F.count("*").alias("n_reports"), F.expr("count_if(received_at > occurred_at + INTERVAL 1 HOUR) AS n_late")
+    )
     return feed.keep_table(counts, outputs, "hourly_counts", ["occurred_on", "hour_of_day", "predicted"])
 
 
-def stream_input_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None) -> DataFrame:
+def stream_input_quality(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None
+) -> DataFrame:
     """Watch the scene feed, day by day, for gaps and for values that the training register never had."""
     outputs = Outputs(spark, output_dir)
     feed = feed or Feed.replay(data_dir, "scene_reports", outputs)

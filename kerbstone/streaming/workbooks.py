@@ -16,7 +16,9 @@ WORKBOOK_SCHEMA = "workbook_id bigint, file_name string, received_at timestamp_n
 LEDGER_SCHEMA = "workbook_id bigint, status string, n_columns int, n_records bigint"
 
 
-def stream_workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None) -> DataFrame:
+def stream_workbook_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None
+) -> DataFrame:
     """Append the crashes of arriving workbooks to a table, and keep a ledger of what each file gave."""
     outputs = Outputs(spark, output_dir)
     feed = feed or Feed.replay(data_dir, "crash_workbooks", outputs)
@@ -29,7 +31,9 @@ def stream_workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str |
             "unreadable_files": workbooks.unreadable_files(rows),
             "ledger": workbooks.ledger(rows),
         }
-        in_parallel(spark, *[partial(store_batch, outputs.table(name), result, number) for name, result in results.items()])
+        in_parallel(
+            spark, *[partial(store_batch, outputs.table(name), result, number) for name, result in results.items()]
+        )
 
     feed.run(feed.read(spark, WORKBOOK_SCHEMA).dropDuplicates(["workbook_id"]), outputs, load)
     return outputs.table("ledger").read(LEDGER_SCHEMA)

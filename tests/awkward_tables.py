@@ -21,7 +21,19 @@ LABELS = [
     *["PDO", "pdo", "Pdo", "P.D.O", "POD", "property damage only", "PDO ", " Minor\xa0", "minor"],
     *["Serious", "Serious", "Serious and Empty Ones", "Fatal", "\tFatal\n", "", None],
 ]
-TEXTS = ["Dry", "dry", " Dry", "", "it's", "a\\b", "${env:HOME}", "\xe9", "e\N{COMBINING ACUTE ACCENT}", "\N{BUS}", None]
+TEXTS = [
+    "Dry",
+    "dry",
+    " Dry",
+    "",
+    "it's",
+    "a\\b",
+    "${env:HOME}",
+    "\xe9",
+    "e\N{COMBINING ACUTE ACCENT}",
+    "\N{BUS}",
+    None,
+]
 NUMBERS = [0.0, -3.5, 0.1, 7.0, 7.0, 30.0, 150.0, 12345.678, NAN, None]
 TIMES = ["08:05", "8:05", "23:59:59", "24:00", "8.05", " 08:30", "08:05\n", "07:60", "evening", "", None]
 PLACES = ["A", "a", "B", "C", "C-1", "D", "E", "F", "G", "H", "\xc9cole", "\N{BUS}", "Hub", "Island"]
@@ -104,12 +116,21 @@ def _neighbors(chance: random.Random, place: str) -> list | None:
 
 
 def _line(chance: random.Random) -> str | None:
-    cost = chance.choice(["1", "2", "2.50", "03", "7", "0", "0.0", "-1", "1e2", "5.", ".5", "\N{ARABIC-INDIC DIGIT ONE}"])
-    parts = [chance.choice([*PLACES, "Yard"]), chance.choice(PLACES), cost, "extra"][: chance.choice([0, 2, 4, *[3] * 9])]
+    cost = chance.choice(
+        ["1", "2", "2.50", "03", "7", "0", "0.0", "-1", "1e2", "5.", ".5", "\N{ARABIC-INDIC DIGIT ONE}"]
+    )
+    parts = [chance.choice([*PLACES, "Yard"]), chance.choice(PLACES), cost, "extra"][
+        : chance.choice([0, 2, 4, *[3] * 9])
+    ]
     line = chance.choice(["", " "]) + chance.choice([" ", "\t", "\xa0 "]).join(parts) + chance.choice(["", "\n"])
     return chance.choice([line] * 15 + [None])
 
 
 def _request(chance: random.Random, number: int) -> dict:
     typed = [*PLACES, "Hub", "Hub", " C\t", "\xa0B\n", "hub", "Yard", "", " " * 5000 + "x", None]
-    return {"request_id": number, "requested_at": NOON, "start_place": chance.choice(typed), "goal_place": chance.choice(typed)}
+    return {
+        "request_id": number,
+        "requested_at": NOON,
+        "start_place": chance.choice(typed),
+        "goal_place": chance.choice(typed),
+    }

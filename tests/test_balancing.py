@@ -46,9 +46,13 @@ def test_exact_neighbors_through_a_deep_tree(spark, monkeypatch):
 
 
 def test_approximate_neighbors_are_mostly_the_true_ones(spark, medium_dir):
-    crashes = [(key, name, vector) for key, name, _, vector in tuples(run_sql(features_sql.PRE_OUTCOME_FEATURES, medium_dir))]
+    crashes = [
+        (key, name, vector) for key, name, _, vector in tuples(run_sql(features_sql.PRE_OUTCOME_FEATURES, medium_dir))
+    ]
     rows = [row for row in crashes if row[1] == "PDO"]
-    found = tuples(neighbors.class_neighbors(spark.createDataFrame(rows, POINTS), "id", "kind", exact=False, cell_rows=200))
+    found = tuples(
+        neighbors.class_neighbors(spark.createDataFrame(rows, POINTS), "id", "kind", exact=False, cell_rows=200)
+    )
     exact = nearest_neighbors(rows)
     fifth = {row[0]: row[4] for row in exact if row[1] == 5}
     vectors = {key: np.array(vector) for key, _, vector in rows}
@@ -61,7 +65,9 @@ def test_approximate_neighbors_are_mostly_the_true_ones(spark, medium_dir):
 
 
 def test_approximate_job_is_exact_on_classes_that_fit_one_cell(spark, awkward_dir):
-    crashes = [(key, name, vector) for key, name, _, vector in tuples(run_sql(features_sql.PRE_OUTCOME_FEATURES, awkward_dir))]
+    crashes = [
+        (key, name, vector) for key, name, _, vector in tuples(run_sql(features_sql.PRE_OUTCOME_FEATURES, awkward_dir))
+    ]
     minority = [row for row in crashes if row[1] != "Minor"]
     assert_rows(sampling.approx_class_neighbors(spark, awkward_dir), nearest_neighbors(minority))
 
@@ -105,7 +111,9 @@ def test_smote_leaves_balanced_classes_alone(spark):
 
 
 def test_smote_oversample(spark, small_dir):
-    crashes = [(key, name, vector) for key, name, _, vector in tuples(run_sql(features_sql.PRE_OUTCOME_FEATURES, small_dir))]
+    crashes = [
+        (key, name, vector) for key, name, _, vector in tuples(run_sql(features_sql.PRE_OUTCOME_FEATURES, small_dir))
+    ]
     balanced = tuples(sampling.smote_oversample(spark, small_dir))
     assert_balanced_by_interpolation(balanced, crashes)
     assert all(row[2] == row[3] and row[4:6] == (None, None) for row in balanced if not row[1])

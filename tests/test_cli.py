@@ -22,8 +22,14 @@ def test_running_a_job_stores_its_result(spark, small_dir, output_dir):
 
 def test_training_on_a_csv_file_and_scoring_it(spark, tmp_path, output_dir):
     table, config = tmp_path / "trips.csv", tmp_path / "task.json"
-    table.write_text("Trip No,Top Speed,Fined\n" + "".join(f"{n},{n % 2 * 50 + n % 9},{'ny'[n % 2]}\n" for n in range(2000)))
-    config.write_text(json.dumps({"method": "weighted", "keys": ["Trip_No"], "label": {"source": "Fined"}, "training": {"max_epochs": 4}}))
+    table.write_text(
+        "Trip No,Top Speed,Fined\n" + "".join(f"{n},{n % 2 * 50 + n % 9},{'ny'[n % 2]}\n" for n in range(2000))
+    )
+    config.write_text(
+        json.dumps(
+            {"method": "weighted", "keys": ["Trip_No"], "label": {"source": "Fined"}, "training": {"max_epochs": 4}}
+        )
+    )
     common = ["--table", str(table), "--format", "csv", "--output", output_dir]
     cli.main(["classify", "--config", str(config), *common])
     cli.main(["score", "--model", f"{output_dir}/model", *common])

@@ -25,7 +25,11 @@ def held_out_f1(rows, column: str = "predicted") -> float:
 
 @pytest.mark.parametrize(
     ("job", "test_tenths", "least_f1"),
-    [(models.weighted_severity_model, 3, 0.8), (models.pre_outcome_severity_model, 3, 0.35), (models.one_hot_severity_model, 2, 0.65)],
+    [
+        (models.weighted_severity_model, 3, 0.8),
+        (models.pre_outcome_severity_model, 3, 0.35),
+        (models.one_hot_severity_model, 2, 0.65),
+    ],
 )
 def test_severity_models(spark, medium_dir, output_dir, job, test_tenths, least_f1):
     result, outputs = job(spark, medium_dir, output_dir), Outputs(spark, output_dir)
@@ -44,7 +48,9 @@ def test_severity_models(spark, medium_dir, output_dir, job, test_tenths, least_
     assert set(tuples(rescored.select("row_id", "predicted"))) <= set(tuples(result.select("row_id", "predicted")))
 
 
-@pytest.mark.parametrize(("job", "plan"), [(models.deep_training_history, DEEP), (models.compact_training_history, COMPACT)])
+@pytest.mark.parametrize(
+    ("job", "plan"), [(models.deep_training_history, DEEP), (models.compact_training_history, COMPACT)]
+)
 def test_training_histories(spark, awkward_dir, job, plan):
     history = job(spark, awkward_dir).toPandas().sort_values("epoch")
     losses = list(history.val_loss)
@@ -57,7 +63,10 @@ def test_training_histories(spark, awkward_dir, job, plan):
 def test_rebalancing_finds_more_of_the_rare_classes(spark, medium_dir):
     rows = models.compare_rebalancing(spark, medium_dir).toPandas()
     rare = rows[(rows.split_name == "test") & rows.severity.isin(["Fatal", "Serious"])]
-    recall = {way: (rare[f"predicted_{way}"] == rare.severity).groupby(rare.severity).mean().mean() for way in ("plain", "weighted", "smote")}
+    recall = {
+        way: (rare[f"predicted_{way}"] == rare.severity).groupby(rare.severity).mean().mean()
+        for way in ("plain", "weighted", "smote")
+    }
     assert min(recall["weighted"], recall["smote"]) > recall["plain"]
     assert min(held_out_f1(rows, f"predicted_{way}") for way in recall) >= 0.33
 
@@ -69,14 +78,20 @@ def test_outcome_columns_flatter_the_scores(spark, small_dir):
 
 def test_a_reloaded_model_scores_crashes_and_reports(spark, awkward_dir):
     rows = models.save_and_reload_model(spark, awkward_dir).toPandas()
-    assert rows.groupby("source").size().to_dict() == {"crashes": labelled_crashes(spark, awkward_dir).count(), "scene_reports": 40}
+    assert rows.groupby("source").size().to_dict() == {
+        "crashes": labelled_crashes(spark, awkward_dir).count(),
+        "scene_reports": 40,
+    }
     assert rows.reload_gap.max() == 0
 
 
 def test_resumed_training_equals_the_unbroken_run(spark, awkward_dir):
     history = models.resume_training(spark, awkward_dir)
     unbroken = tuples(history.where("run_name = 'unbroken'"))
-    assert_rows(history.where("run_name = 'resumed'"), [("resumed", epoch, 1 + (epoch > 3), *rest) for _, epoch, _, *rest in unbroken])
+    assert_rows(
+        history.where("run_name = 'resumed'"),
+        [("resumed", epoch, 1 + (epoch > 3), *rest) for _, epoch, _, *rest in unbroken],
+    )
 
 
 def test_the_workbook_job_goes_on_after_a_stop(spark, medium_dir, output_dir, monkeypatch):

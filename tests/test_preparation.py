@@ -25,7 +25,19 @@ from tests.comparing import assert_rows, read_rows, tuples
 
 
 def test_literals_survive_the_parser(spark):
-    values = ["plain", "it's", "back\\slash", "${env:HOME}", "line\nbreak", "\N{BUS}", "", -(2**63), -1e-300, math.inf, None]
+    values = [
+        "plain",
+        "it's",
+        "back\\slash",
+        "${env:HOME}",
+        "line\nbreak",
+        "\N{BUS}",
+        "",
+        -(2**63),
+        -1e-300,
+        math.inf,
+        None,
+    ]
     assert list(spark.range(1).selectExpr(*map(sql.literal, values)).collect()[0]) == values
 
 
@@ -52,7 +64,9 @@ def test_column_names_and_roles(spark):
 
 
 def test_only_columns_strictly_above_the_limit_are_sparse(spark):
-    table = spark.range(10).selectExpr("id", "if(id < 7, NULL, 1) AS seven", "if(id < 8, double('nan'), 1) AS eight", "1 AS victim_movement")
+    table = spark.range(10).selectExpr(
+        "id", "if(id < 7, NULL, 1) AS seven", "if(id < 8, double('nan'), 1) AS eight", "1 AS victim_movement"
+    )
     rules = PruningRules(max_missing=0.7, tokens=("victim", "movement"), identity=("id",))
     assert prune_columns(table, rules, protected=["id"]).columns == ["id", "seven"]
     assert rules.decide("Victim_movement", Fraction(0)) == "kept"
@@ -67,7 +81,9 @@ def test_an_absent_label_column_fails_clearly(spark, output_dir):
 
 def test_profile_skips_absent_columns_and_a_rerun_replaces_it(spark, output_dir):
     for size in (5, 3):
-        report = profiling_jobs.publish_profile(spark.range(size).selectExpr("'pdo' AS accident_type"), Outputs(spark, output_dir))
+        report = profiling_jobs.publish_profile(
+            spark.range(size).selectExpr("'pdo' AS accident_type"), Outputs(spark, output_dir)
+        )
     assert {row[0] for row in tuples(report)} == {"shape", "missing", "labels"}
     assert_rows(Outputs(spark, output_dir).read("labels"), [("raw", "pdo", 3.0), ("standard", "PDO", 3.0)])
 
@@ -81,8 +97,19 @@ def test_histogram_edges_go_up_but_the_maximum_stays(spark):
     assert_rows(counts, [(number, 2 if number == 30 else 1) for number in range(1, 31)])
 
 
+def test_a_constant_column_has_no_correlation_across_partitions(spark):
+    table = spark.range(49 * 7 + 3, numPartitions=7).selectExpr("id", "2D AS two", "0.1D AS tenth")
+    assert [row[3] for row in tuples(profiling.correlation_pairs(table, table.columns))] == [None] * 3
+
+
 def test_filling_and_scaling(spark):
-    rows = [(1.0, "b", 5, None), (2.0, "a", 5, None), (3.0, "b", 5, None), (4.0, "a", 5, None), (math.nan, None, None, None)]
+    rows = [
+        (1.0, "b", 5, None),
+        (2.0, "a", 5, None),
+        (3.0, "b", 5, None),
+        (4.0, "a", 5, None),
+        (math.nan, None, None, None),
+    ]
     table = spark.createDataFrame(rows, "`a.x` double, word string, same int, nothing string")
     assert tuples(Imputer.fit(table, table.columns).transform(table))[-1] == (2.5, "a", 5.0, "Unknown")
     pair = spark.createDataFrame([(1.0, 0.1), (3.0, 0.1), (None, 0.1)], "x double, same double")
@@ -98,11 +125,16 @@ def test_long_vocabularies_are_joined(spark, monkeypatch, broadcast_bytes):
     codes = {word: code for code, word in enumerate(sorted(set(words) - {None}))}
     later = list(enumerate([*words, "unseen"]))
     assert not vocabulary.levels["word"].is_complete
-    assert_rows(vocabulary.encode(spark.createDataFrame(later, "id int, word string")), [(key, codes.get(word)) for key, word in later])
+    assert_rows(
+        vocabulary.encode(spark.createDataFrame(later, "id int, word string")),
+        [(key, codes.get(word)) for key, word in later],
+    )
 
 
 def test_a_saved_preprocessor_codes_gaps_and_unseen_values_alike(spark, tmp_path):
-    table = spark.range(200).selectExpr("id", "if(id < 50, 'hot', string(id)) AS place", "if(id < 150, 'b', 'a') AS kind")
+    table = spark.range(200).selectExpr(
+        "id", "if(id < 50, 'hot', string(id)) AS place", "if(id < 150, 'b', 'a') AS kind"
+    )
     fitted = Preprocessor.fit_ordinal(table, ["place", "kind"])
     fitted.save(spark, str(tmp_path))
     loaded = Preprocessor.load(spark, str(tmp_path))

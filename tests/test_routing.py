@@ -9,7 +9,7 @@ from collections import Counter
 
 import pytest
 
-from kerbstone.operators import cost_trees, routing
+from kerbstone.operators import cost_trees, lanes, routing
 from kerbstone.operators.arcs import arcs_from_adjacency, arcs_from_lines, reverse
 from kerbstone.operators.estimates import estimates_from_maps
 from kerbstone.operators.regions import RegionalNetwork, connected_components
@@ -26,7 +26,9 @@ ESTIMATES = "goal string, place string, estimate double"
 def grid_town(chance: random.Random, side: int, name: str = "t") -> list[tuple[str, str, float]]:
     """A grid with one-way streets, gaps and many equally cheap routes."""
     cells = list(itertools.product(range(side), repeat=2))
-    names = dict(zip(cells, chance.sample([f"{name}{number}" for number in range(len(cells))], len(cells)), strict=True))
+    names = dict(
+        zip(cells, chance.sample([f"{name}{number}" for number in range(len(cells))], len(cells)), strict=True)
+    )
     return [
         (names[a], names[b], float(chance.choice([1, 1, 2, 3])))
         for a, b in itertools.permutations(cells, 2)
@@ -41,6 +43,7 @@ def places_of(arcs) -> list[str]:
 @pytest.mark.parametrize(("seed", "region_arcs"), [(1, 1000), (2, 45), (3, 20)])
 def test_searches_equal_sequential_ones_across_regions(spark, monkeypatch, seed, region_arcs):
     monkeypatch.setattr(routing, "ROWS_PER_LANE", 50)
+    monkeypatch.setattr(lanes, "MAX_FAN_OUT", 8)
     chance = random.Random(seed)
     arcs = [*grid_town(chance, 6), ("out", "t0", 1.0), ("t1", "t1", 1.0)]
     places = places_of(arcs)
@@ -50,7 +53,9 @@ def test_searches_equal_sequential_ones_across_regions(spark, monkeypatch, seed,
 
     network = RegionalNetwork.build(spark.createDataFrame(arcs, ARCS), region_arcs)
     listed = [(goal, *entry) for goal, entries in estimates.items() for entry in entries.items()]
-    found = routing.find_routes(network, spark.createDataFrame(wanted, WANTED), spark.createDataFrame(listed, ESTIMATES))
+    found = routing.find_routes(
+        network, spark.createDataFrame(wanted, WANTED), spark.createDataFrame(listed, ESTIMATES)
+    )
 
     graph = adjacency(arcs)
     answers = [(*ask, *search(graph, *ask[:2], estimates.get(ask[1], {}) if ask[2] else None)) for ask in set(wanted)]
@@ -60,11 +65,17 @@ def test_searches_equal_sequential_ones_across_regions(spark, monkeypatch, seed,
 
 def test_a_high_estimate_leads_to_a_dearer_route(spark):
     arcs = spark.createDataFrame([("s", "g", 26.0), ("s", "m", 12.0), ("m", "g", 12.0)], ARCS)
-    estimates = estimates_from_maps(spark.createDataFrame([("g", {"g": 0.0, "m": 38.0})], "goal string, estimates map<string, double>"))
+    estimates = estimates_from_maps(
+        spark.createDataFrame([("g", {"g": 0.0, "m": 38.0})], "goal string, estimates map<string, double>")
+    )
     wanted = spark.createDataFrame([("s", "g", False), ("s", "g", True), ("lone", "lone", False)], WANTED)
     assert_rows(
         routing.find_routes(RegionalNetwork.build(arcs), wanted, estimates),
-        [("s", "g", False, ["s", "m", "g"], 24.0), ("s", "g", True, ["s", "g"], 26.0), ("lone", "lone", False, ["lone"], 0.0)],
+        [
+            ("s", "g", False, ["s", "m", "g"], 24.0),
+            ("s", "g", True, ["s", "g"], 26.0),
+            ("lone", "lone", False, ["lone"], 0.0),
+        ],
     )
 
 
@@ -82,7 +93,9 @@ def test_slack_gives_real_routes_within_its_bound(spark, region_arcs):
     arcs = [(src, dst, chance.uniform(1, 9)) for src, dst, _ in grid_town(chance, 8)]
     graph, pairs = adjacency(arcs), chance.sample(list(itertools.product(places_of(arcs), repeat=2)), 400)
     network = RegionalNetwork.build(spark.createDataFrame(arcs, ARCS), region_arcs)
-    found = tuples(routing.find_routes(network, spark.createDataFrame([(*pair, False) for pair in pairs], WANTED), slack=0.1))
+    found = tuples(
+        routing.find_routes(network, spark.createDataFrame([(*pair, False) for pair in pairs], WANTED), slack=0.1)
+    )
 
     least = {pair: cost for pair in pairs if (cost := search(graph, *pair)[1]) < math.inf}
     assert sorted(row[:2] for row in found) == sorted(least)
@@ -114,7 +127,9 @@ def test_components_by_contraction_passes(spark, towns_around_a_hub):
     for arc in arcs:
         touched = [piece for piece in pieces if piece & set(arc[:2])]
         pieces = [piece for piece in pieces if piece not in touched] + [set().union(*touched)]
-    found = connected_components(spark.createDataFrame(arcs, ARCS), spark.createDataFrame([("alone",)], "place string"), 30)
+    found = connected_components(
+        spark.createDataFrame(arcs, ARCS), spark.createDataFrame([("alone",)], "place string"), 30
+    )
     assert_rows(found, [(place, min(piece), len(piece)) for piece in pieces for place in piece])
 
 
@@ -127,7 +142,9 @@ def test_cost_trees_across_regions(spark):
 
     cost = {(place, goal): search(graph, place, goal)[1] for place in places_of(arcs) for goal in goals}
     expected = []
-    for place, (tree, among) in itertools.product(places_of(arcs), [("any", goals), *[(goal, [goal]) for goal in goals]]):
+    for place, (tree, among) in itertools.product(
+        places_of(arcs), [("any", goals), *[(goal, [goal]) for goal in goals]]
+    ):
         least, goal = min((cost[place, goal], goal) for goal in among)
         steps = [step for step, weight in graph[place].items() if weight + cost[step, goal] == least]
         if least < math.inf:
@@ -190,15 +207,22 @@ def test_both_answers_and_their_comparison(spark, data_dir, output_dir):
         _, status, route, cost = answer
         return None if status == "invalid" else " -> ".join(route or ["No path found."]), cost
 
-    expected = [(number, answer[1] != "invalid", *shown(answer), *shown(guided[number])) for number, answer in least.items()]
+    expected = [
+        (number, answer[1] != "invalid", *shown(answer), *shown(guided[number])) for number, answer in least.items()
+    ]
     assert_rows(routes.answer_route_requests(spark, data_dir, output_dir), expected)
     assert Outputs(spark, output_dir).read("invalid_requests").count() == sum(not row[1] for row in expected)
 
     by_goal = {}
     for number, (goal, status, route, cost) in guided.items():
         if status == "ok":
-            by_goal.setdefault(goal, []).append((1, cost > least[number][3], route != least[number][2], least[number][3], cost))
-    totals = [(goal, *map(sum, zip(*rows, strict=True)), max(row[4] - row[3] for row in rows)) for goal, rows in by_goal.items()]
+            by_goal.setdefault(goal, []).append(
+                (1, cost > least[number][3], route != least[number][2], least[number][3], cost)
+            )
+    totals = [
+        (goal, *map(sum, zip(*rows, strict=True)), max(row[4] - row[3] for row in rows))
+        for goal, rows in by_goal.items()
+    ]
     assert_rows(routes.compare_routes(spark, data_dir), totals)
 
 
@@ -206,7 +230,9 @@ def test_approx_routes(spark, data_dir):
     least = sequential_answers(data_dir, roads_sql.ROAD_ARCS, guided=False)
     found = tuples(routes.approx_routes(spark, data_dir))
     assert sorted(row[:2] for row in found) == sorted((number, answer[1]) for number, answer in least.items())
-    assert all(least[number][3] <= cost <= 1.1 * least[number][3] for number, status, _, cost in found if status == "ok")
+    assert all(
+        least[number][3] <= cost <= 1.1 * least[number][3] for number, status, _, cost in found if status == "ok"
+    )
 
 
 def test_merging_the_same_lines_again_changes_nothing(spark, awkward_dir, output_dir):
@@ -220,6 +246,8 @@ def test_merging_the_same_lines_again_changes_nothing(spark, awkward_dir, output
 def test_rerouting_upserts_the_changed_answers(spark, awkward_dir, output_dir):
     changed = {row[0]: row[3:5] for row in tuples(routes.reroute_after_updates(spark, awkward_dir, output_dir))}
     expected = sequential_answers(awkward_dir, roads_sql.MERGE_ROAD_UPDATES, guided=False)
-    stored = Outputs(spark, output_dir).table("answers", ["request_id"]).read().select("request_id", "route", "total_cost")
+    stored = Outputs(spark, output_dir).table("answers", ["request_id"]).read().select(
+        "request_id", "route", "total_cost"
+    )
     assert changed
     assert_rows(stored, [(number, *answer[2:]) for number, answer in expected.items() if answer[1] != "invalid"])

@@ -38,7 +38,11 @@ def test_quotas_are_exact_and_proportional(sizes):
 
 
 def test_split_ignores_partitioning_and_the_number_of_passes(spark, monkeypatch):
-    rows = spark.range(5000).selectExpr("id % 70 AS `key one`", "string(id div 70) AS other", "elt(int(log10(id + 1)) + 1, 'a', '', 'c''s', 'd') AS kind")
+    rows = spark.range(5000).selectExpr(
+        "id % 70 AS `key one`",
+        "string(id div 70) AS other",
+        "elt(int(log10(id + 1)) + 1, 'a', '', 'c''s', 'd') AS kind",
+    )
     keys = ["key one", "other"]
     assigned = tuples(splitting.stratified_split(rows, "kind", keys, THREE_WAY))
     assert Counter(row[2:] for row in assigned) == expected_counts([row[2] for row in assigned], THREE_WAY)

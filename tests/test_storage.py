@@ -35,7 +35,9 @@ def test_a_failed_write_leaves_the_old_table_readable(spark, output_dir):
         table.read()
     table.replace("old", spark.range(2))
     with pytest.raises(Exception, match="stopped midway"):
-        table.replace("new", spark.range(9, numPartitions=1).selectExpr("if(id = 7, raise_error('stopped midway'), id) AS id"))
+        table.replace(
+            "new", spark.range(9, numPartitions=1).selectExpr("if(id = 7, raise_error('stopped midway'), id) AS id")
+        )
     assert_rows(table.read(), [(0,), (1,)])
     table.replace("new", spark.range(5, 6))
     assert_rows(table.read(), [(5,)])

@@ -24,7 +24,9 @@ from tests.comparing import assert_matches_sql
     ],
     ids=["scores", "hourly", "quality", "confusion", "routes", "roads"],
 )
-def test_a_restart_loses_and_doubles_nothing(spark, awkward_dir, output_dir, monkeypatch, job, query, stop_after_writing):
+def test_a_restart_loses_and_doubles_nothing(
+    spark, awkward_dir, output_dir, monkeypatch, job, query, stop_after_writing
+):
     append = StoredTable.append
 
     def stop_in_second_batch(table, tag, rows):

@@ -23,7 +23,9 @@ def rings(spark):
     points = np.random.default_rng(0).standard_normal((6000, 2))
     labels = np.digitize(np.linalg.norm(points, axis=1), [0.9, 1.5])
     rows = [(number, point, int(labels[number]), 1.0, number < 1000) for number, point in enumerate(points.tolist())]
-    return spark.createDataFrame(rows, "identity int, features array<double>, label int, weight double, is_validation boolean")
+    return spark.createDataFrame(
+        rows, "identity int, features array<double>, label int, weight double, is_validation boolean"
+    )
 
 
 @pytest.mark.parametrize("plan", [DEEP, COMPACT])
@@ -35,7 +37,9 @@ def test_gradients_match_finite_differences(plan):
 
     def loss_at(point, gradient):
         same_dropout = np.random.default_rng(2)
-        output = backpropagate(network.layers, network.tensors(point.copy()), network.tensors(gradient), batch, same_dropout)
+        output = backpropagate(
+            network.layers, network.tensors(point.copy()), network.tensors(gradient), batch, same_dropout
+        )
         return np.mean(cross_entropy(output, batch[1]) * batch[2])
 
     gradient, unused = np.zeros_like(weights), np.zeros_like(weights)
@@ -57,13 +61,22 @@ def test_an_equal_loss_is_no_improvement():
 
 def test_the_rate_halves_on_a_plateau_down_to_its_floor():
     creeping = [1 - 1e-7 * epoch for epoch in range(99)]
-    assert [DEEP.next_rate(creeping[:count]) for count in (0, 7, 8, 14, 15, 99)] == [1e-3, 1e-3, 5e-4, 5e-4, 2.5e-4, 1e-6]
+    assert [DEEP.next_rate(creeping[:count]) for count in (0, 7, 8, 14, 15, 99)] == [
+        1e-3,
+        1e-3,
+        5e-4,
+        5e-4,
+        2.5e-4,
+        1e-6,
+    ]
     assert DEEP.next_rate([*creeping[:7], 0.5, 0.6]) == 1e-3
 
 
 def test_averaged_shards_learn_and_the_best_epoch_is_kept(rings):
     progress = train(rings, 3, replace(QUICK, max_epochs=15), shards=4)
-    features, labels = map(np.array, zip(*tuples(rings.where("is_validation").select("features", "label")), strict=True))
+    features, labels = map(
+        np.array, zip(*tuples(rings.where("is_validation").select("features", "label")), strict=True)
+    )
     probabilities = progress.best.predict(features)
     assert np.mean(probabilities.argmax(axis=1) == labels) > 0.85
     assert cross_entropy(probabilities, labels).mean() == pytest.approx(min(progress.val_losses), rel=1e-5)
@@ -86,7 +99,11 @@ def test_training_ignores_partitioning_and_the_depth_of_the_merge(rings, monkeyp
 
 def test_row_weights_shift_the_odds(spark):
     rows = spark.range(2000).selectExpr(
-        "id AS identity", "array(1D) AS features", "int(id % 2) AS label", "if(id % 2 = 1, 3D, 1D) AS weight", "id < 10 AS is_validation"
+        "id AS identity",
+        "array(1D) AS features",
+        "int(id % 2) AS label",
+        "if(id % 2 = 1, 3D, 1D) AS weight",
+        "id < 10 AS is_validation",
     )
     plan = TrainingPlan((Layer(DENSE, 4), Layer(RELU)), max_epochs=15, learning_rate=0.02, plateau_patience=None)
     history = train(rows, 2, plan).history
@@ -116,9 +133,14 @@ def test_training_without_validation_rows_is_refused(rings):
 
 
 def test_a_saved_model_scores_alike_and_an_incomplete_one_is_refused(spark, tmp_path):
-    model = Classifier(Preprocessor((Slot("id", NUMBER),)), Network.initial(1, COMPACT.hidden, 2, seed=3), ("no", "yes"))
+    model = Classifier(
+        Preprocessor((Slot("id", NUMBER),)), Network.initial(1, COMPACT.hidden, 2, seed=3), ("no", "yes")
+    )
     model.save(spark, str(tmp_path / "whole"))
-    assert_rows(Classifier.load(spark, str(tmp_path / "whole")).score(spark.range(-5, 5)), tuples(model.score(spark.range(-5, 5))))
+    assert_rows(
+        Classifier.load(spark, str(tmp_path / "whole")).score(spark.range(-5, 5)),
+        tuples(model.score(spark.range(-5, 5))),
+    )
 
     model.preprocessor.save(spark, str(tmp_path / "part"))
     with pytest.raises(FileNotFoundError, match="part is missing or incomplete"):

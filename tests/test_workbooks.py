@@ -26,19 +26,34 @@ NEW_YEAR = datetime.date(2024, 1, 1)
 
 def workbook(rows: dict[int, dict[str, str]], options: str = "") -> bytes:
     """A workbook whose first sheet is stored second. A cell is given as the XML that follows its address."""
-    cells = {number: "".join(f'<c r="{column}{number}" {cell}</c>' for column, cell in row.items()) for number, row in rows.items()}
+    cells = {
+        number: "".join(f'<c r="{column}{number}" {cell}</c>' for column, cell in row.items())
+        for number, row in rows.items()
+    }
     sheet = "".join(f'<row r="{number}">{row}</row>' for number, row in cells.items())
-    targets = [("worksheet", "/xl/sheets/b.xml"), ("worksheet", "sheets/a.xml"), ("styles", "styles.xml"), ("sharedStrings", "words.xml")]
-    links = "".join(f'<Relationship Id="r{number}" Type="{LINKS}/{kind}" Target="{path}"/>' for number, (kind, path) in enumerate(targets))
+    targets = [
+        ("worksheet", "/xl/sheets/b.xml"),
+        ("worksheet", "sheets/a.xml"),
+        ("styles", "styles.xml"),
+        ("sharedStrings", "words.xml"),
+    ]
+    links = "".join(
+        f'<Relationship Id="r{number}" Type="{LINKS}/{kind}" Target="{path}"/>'
+        for number, (kind, path) in enumerate(targets)
+    )
+    to_book = f'<Relationship Id="r" Type="{LINKS}/officeDocument" Target="xl/book.xml"/>'
+    sheets = '<sheets><sheet sheetId="9" r:id="r0"/><sheet sheetId="1" r:id="r1"/></sheets>'
     parts = {
-        "_rels/.rels": f'<Relationships><Relationship Id="r" Type="{LINKS}/officeDocument" Target="xl/book.xml"/></Relationships>',
+        "_rels/.rels": f"<Relationships>{to_book}</Relationships>",
         "xl/_rels/book.xml.rels": f"<Relationships>{links}</Relationships>",
-        "xl/book.xml": f'<workbook {MAIN} xmlns:r="{LINKS}">{options}<sheets><sheet sheetId="9" r:id="r0"/><sheet sheetId="1" r:id="r1"/></sheets></workbook>',
-        "xl/sheets/a.xml": f'<worksheet {MAIN}><sheetData><row r="2"><c r="A2"><v>99</v></c></row></sheetData></worksheet>',
+        "xl/book.xml": f'<workbook {MAIN} xmlns:r="{LINKS}">{options}{sheets}</workbook>',
+        "xl/sheets/a.xml": f'<worksheet {MAIN}><sheetData><row r="2"><c><v>99</v></c></row></sheetData></worksheet>',
         "xl/sheets/b.xml": f"<worksheet {MAIN}><sheetData>{sheet}</sheetData></worksheet>",
         "xl/words.xml": f"<sst {MAIN}><si><r><t>Min</t></r><r><t>or </t></r><rPh><t>hint</t></rPh></si><si><t/></si></sst>",
         "xl/styles.xml": f"""<styleSheet {MAIN}>
-          <numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/><numFmt numFmtId="165" formatCode='[Red]0 "days"'/></numFmts>
+          <numFmts>
+            <numFmt numFmtId="164" formatCode="dd/mm/yyyy"/><numFmt numFmtId="165" formatCode='[Red]0 "days"'/>
+          </numFmts>
           <cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>
         </styleSheet>""",
     }
@@ -69,7 +84,13 @@ HEADERS = {
 FULL = workbook(
     {
         1: HEADERS,
-        2: {"A": number(7), "B": number(45292.75, 1), "C": "><f>20+20</f><v>40</v>", "D": number(1.5), "AA": 't="s"><v>0</v>'},
+        2: {
+            "A": number(7),
+            "B": number(45292.75, 1),
+            "C": "><f>20+20</f><v>40</v>",
+            "D": number(1.5),
+            "AA": 't="s"><v>0</v>',
+        },
         3: {"A": 't="e"><v>#N/A</v>', "B": 't="s"><v>1</v>', "C": text("")},
         9: {"A": number(7.5), "B": number(45292, 2), "C": text("50"), "D": number(3, 3), "F": 't="b"><v>0</v>'},
     }
@@ -89,7 +110,12 @@ FILES = {
 
 def archive_in(folder, files: dict[int, bytes | None]) -> str:
     rows = [
-        {"workbook_id": key, "file_name": "same name.xlsx", "received_at": datetime.datetime(2026, 1, 1), "file_bytes": content}
+        {
+            "workbook_id": key,
+            "file_name": "same name.xlsx",
+            "received_at": datetime.datetime(2026, 1, 1),
+            "file_bytes": content,
+        }
         for key, content in files.items()
     ]
     pq.write_table(pa.Table.from_pylist(rows), folder / "crash_workbooks.parquet")
@@ -131,20 +157,26 @@ def test_schema(spark, data_dir, output_dir):
         ("Accident_Type", 2, 2, "string", "categorical"),
     ]
     assert_rows(ingest.workbook_schema(spark, data_dir, output_dir), expected)
-    assert_rows(Outputs(spark, output_dir).read("colliding_headers").drop("headers"), [(1, "driver_age"), (2, "driver_age")])
+    assert_rows(
+        Outputs(spark, output_dir).read("colliding_headers").drop("headers"), [(1, "driver_age"), (2, "driver_age")]
+    )
 
 
 def test_inferred_records(spark, data_dir):
     records = ingest.workbook_records(spark, data_dir)
     assert records.columns == ["workbook_id", "sheet_row", "accident_id", "accident_type", "crash_date", "driver_age"]
-    assert_rows(records.where("workbook_id = 1"), [(1, 2, 7.0, "Minor ", NEW_YEAR, "40"), (1, 9, 7.5, None, NEW_YEAR, "50")])
+    assert_rows(
+        records.where("workbook_id = 1"), [(1, 2, 7.0, "Minor ", NEW_YEAR, "40"), (1, 9, 7.5, None, NEW_YEAR, "50")]
+    )
 
 
 def test_ingest_sets_aside_what_does_not_fit_and_a_rerun_doubles_nothing(spark, data_dir, output_dir):
     outputs = Outputs(spark, output_dir)
     for _ in range(2):
         ingest.ingest_crash_workbooks(spark, data_dir, output_dir)
-    crashes = outputs.read("crashes").select("workbook_id", "sheet_row", "accident_id", "crash_date", "driver_age", "accident_type")
+    crashes = outputs.read("crashes").select(
+        "workbook_id", "sheet_row", "accident_id", "crash_date", "driver_age", "accident_type"
+    )
     records = [(2, 7, NEW_YEAR, 40.0, "Minor "), (9, None, NEW_YEAR, None, None)]
     assert_rows(crashes, [(key, *record) for key in (1, 2) for record in records])
     assert_rows(outputs.read("unreadable_files").select("workbook_id"), [(key,) for key in range(5, 10)])
@@ -172,8 +204,13 @@ def test_register_rows_come_back_unchanged_from_workbooks(spark, small_dir, tmp_
         return value in (None, "") or (isinstance(value, float) and math.isnan(value))
 
     letters = [first + second for first in "ABC" for second in "ABCDEFGHIJKLMNOPQR"]
-    crashes = [[None if is_empty(row[name]) else row[name] for name in CRASH_SCHEMA.names] for row in read_rows(small_dir, "crashes")]
-    sheets = {key: [[name.replace("_", " ").title() for name in CRASH_SCHEMA.names], *crashes[key::4]] for key in range(4)}
+    crashes = [
+        [None if is_empty(row[name]) else row[name] for name in CRASH_SCHEMA.names]
+        for row in read_rows(small_dir, "crashes")
+    ]
+    sheets = {
+        key: [[name.replace("_", " ").title() for name in CRASH_SCHEMA.names], *crashes[key::4]] for key in range(4)
+    }
     files = {
         key: workbook({
             row_no: {column: cell(value) for column, value in zip(letters, row, strict=True) if value is not None}
