@@ -26,6 +26,7 @@ from kerbstone.streaming.feeds import Feed
 
 _BATCH_MODULES = (ingest, cleaning, profiling, features, sampling, models, scoring, evaluation, roads, routes)
 _STREAM_MODULES = (workbook_streams, scene_streams, prediction_streams, road_streams)
+_RUN_ID_HELP = "name of a training run; repeating it continues that run instead of starting a new one"
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -69,10 +70,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--feed", help="for a stream: the folder that files arrive in; by default its table is replayed")
     run.add_argument("--interval", help="keep watching the feed at this interval, such as '1 minute'")
+    run.add_argument("--run-id", help=_RUN_ID_HELP)
     run.set_defaults(action=_run)
 
     train = commands.add_parser("classify", parents=[table], help="train, grade and save a classifier on any table")
     train.add_argument("--config", required=True, help="JSON file with the method, keys, label and column rules")
+    train.add_argument("--run-id", help=_RUN_ID_HELP)
     train.set_defaults(action=_classify)
 
     score = commands.add_parser("score", parents=[table], help="apply a saved classifier to raw rows")
@@ -84,16 +87,21 @@ def _parser() -> argparse.ArgumentParser:
 def _run(options: argparse.Namespace, outputs: Outputs) -> DataFrame:
     job = jobs()[options.job]
     accepted = inspect.signature(job).parameters
-    if (options.feed or options.interval) and not (options.feed and "feed" in accepted):
-        raise SystemExit("--feed applies to streams only, and --interval needs --feed.")
-    extras = {"output_dir": outputs.folder, "feed": options.feed and Feed(options.feed, interval=options.interval)}
-    result = job(outputs.spark, options.data, **{name: value for name, value in extras.items() if name in accepted})
-    return outputs.write("result", result)
+    if options.interval and not options.feed:
+        raise SystemExit("--interval needs --feed.")
+    given = {"feed": options.feed and Feed(options.feed, interval=options.interval), "run_id": options.run_id}
+    extras = {name: value for name, value in given.items() if value}
+    if refused := sorted(set(extras) - set(accepted)):
+        raise SystemExit(f"{options.job} takes no {' or '.join(refused)}.")
+    if "output_dir" in accepted:
+        extras["output_dir"] = outputs.folder
+    return outputs.write("result", job(outputs.spark, options.data, **extras))
 
 
 def _classify(options: argparse.Namespace, outputs: Outputs) -> DataFrame:
     task = Task.from_config(json.loads(Path(options.config).read_text(encoding="utf-8")))
-    classify(_read(outputs.spark, options.table, options.format), task, outputs)
+    table = _read(outputs.spark, options.table, options.format)
+    classify(table, task, Outputs(outputs.spark, outputs.folder, options.run_id))
     return outputs.read("test_scores")
 
 

@@ -12,7 +12,7 @@ from kerbstone.functions.draws import DEFAULT_SEED, draw, unit_draw
 from kerbstone.operators.labels import class_sizes
 from kerbstone.operators.neighbors import class_neighbors
 from kerbstone.operators.ranking import running_totals
-from kerbstone.runtime import in_parallel, small_frame, task_count
+from kerbstone.runtime import small_frame, task_count
 
 
 def balanced_weights(sizes: Mapping[str, int]) -> dict[str, float]:
@@ -59,11 +59,11 @@ def smote(
     real = rows.select(label, F.lit(False).alias("is_synthetic"), F.col(key).alias("base_id"), "features")
     growing, largest = minority_classes(rows, label)
     minority = real.where(F.col(label).isin(*growing))
-    neighbors, turns = in_parallel(
-        spark,
-        lambda: class_neighbors(minority, "base_id", label, k, exact_neighbors),
-        lambda: running_totals(minority.select(label, "base_id"), [label], [draw(seed, "base", "base_id"), "base_id"]),
-    )
+    turns = running_totals(minority.select(label, "base_id"), [label], [draw(seed, "base", "base_id"), "base_id"])
+    # In a class of more than half the largest, not every row gets a turn, and the rest need no neighbours.
+    has_idle_rows = any(2 * size > largest for size in growing.values())
+    bases = turns.where(f"rows_before < {largest} - group_weight") if has_idle_rows else None
+    neighbors = class_neighbors(minority, "base_id", label, k, exact_neighbors, only_for=bases)
 
     # Draws come from a range rather than from exploding the bases, so a tiny class is as parallel as any.
     classes = (f"struct({sql.literal(name)}, {sql.literal(size)})" for name, size in growing.items())

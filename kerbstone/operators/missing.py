@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from kerbstone.functions import sql
 
 # Decimal arithmetic keeps the ratio exact, so that halves really are halves when they go to even.
-_PERCENT = "double(bround(try_divide(100 * CAST({} AS decimal(16, 0)), n_rows), 2))"
+_PERCENT = "double(bround(100 * CAST({} AS decimal(16, 0)) / greatest(n_rows, 1), 2))"
 
 
 @dataclass(frozen=True)

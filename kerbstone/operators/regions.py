@@ -24,7 +24,7 @@ from kerbstone.runtime import materialize, materialize_counted
 
 # The arcs that leave the places of one region. A task holds one region in memory.
 REGION_ARCS = 50_000
-LINKS_PER_TASK = 250_000
+LINKS_PER_TASK = 1_000_000
 
 Roads = dict[str, list[tuple[str, float]]]
 

@@ -5,7 +5,7 @@ from kerbstone.plans.register import NUMERIC_ATTRIBUTES, SCENE_COLUMNS, SCENE_TE
 from kerbstone.plans.register_sql import CLASSES, LABELLED, MERGED, STRICT, cells, gaps
 
 # The missing share in hundredths of a percent, halves to even, in integer arithmetic.
-_HUNDREDTHS = """(10000 * n_missing // n_rows + CASE sign(2 * (10000 * n_missing % n_rows) - n_rows)
+_HUNDREDTHS = """if(n_rows = 0, 0, 10000 * n_missing // n_rows + CASE sign(2 * (10000 * n_missing % n_rows) - n_rows)
   WHEN 1 THEN 1 WHEN 0 THEN (10000 * n_missing // n_rows) % 2 ELSE 0 END)"""
 _PEARSON = "if(min(a.value) < max(a.value) AND min(b.value) < max(b.value), corr(a.value, b.value), NULL)"
 

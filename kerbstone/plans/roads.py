@@ -68,9 +68,10 @@ def estimate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def costs_to_goals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Precompute the exact remaining cost and next step towards every usual goal: perfect estimates."""
+    """Precompute the exact remaining cost and next step towards every usual goal, stored as perfect estimates."""
     costs = cost_trees.costs_to_goals(_map_arcs(spark, data_dir), read_estimates(spark, data_dir))
-    return Outputs(spark, output_dir).write("remaining_costs", costs)
+    stored = Outputs(spark, output_dir).write("estimates", costs.withColumnRenamed("remaining_cost", "estimate"))
+    return stored.withColumnRenamed("estimate", "remaining_cost")
 
 
 def _map_arcs(spark: SparkSession, data_dir: str) -> DataFrame:

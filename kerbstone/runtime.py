@@ -107,7 +107,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage that is bound by computation, which Spark would coalesce by its bytes."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0))
 
 
 def estimated_bytes(frame: DataFrame) -> int:

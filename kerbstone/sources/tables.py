@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import posixpath
+import re
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -101,6 +102,8 @@ class Outputs:
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, run_id: str | None = None):
+        if run_id is not None and not re.fullmatch(r"[\w.-]+", run_id):
+            raise ValueError("A run id may hold only letters, digits, dots, hyphens and underscores.")
         self.spark = spark
         self.folder = folder or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
         self.run_id = run_id or uuid.uuid4().hex[:12]

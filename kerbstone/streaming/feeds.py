@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kerbstone.runtime import SPLIT_BYTES, estimated_bytes, materialize, scratch_scope
+from kerbstone.runtime import SPLIT_BYTES, estimated_bytes, materialize, scratch_scope, task_count
 from kerbstone.sources import files
 from kerbstone.sources.tables import Outputs, StoredTable, read_table
 
@@ -19,8 +19,14 @@ REPLAY_BATCHES = 3
 # A table that takes upserts is compacted this often, which bounds the folders that a read must merge.
 COMPACT_EVERY = 100
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A repeated delivery may come at any time, so the ids seen so far cannot expire and are kept on disk.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _start_lock = threading.Lock()
 
 
@@ -88,15 +94,14 @@ def store_batch(table: StoredTable, rows: DataFrame, number: int) -> None:
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a query with its state on disk, unless the session names a state store of its own.
-
-    A repeated delivery may come at any time, so the ids seen so far cannot expire and would outgrow the heap.
-    """
+    """Start a query with the state settings that the session leaves open. The query keeps its own copy of them."""
+    wanted = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(task_count(spark))}
     with _start_lock:
-        if spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        spark.conf.set(_STATE_STORE, _ON_DISK)
+        added = [name for name in wanted if spark.conf.get(name, None) is None]
+        for name in added:
+            spark.conf.set(name, wanted[name])
         try:
             return writer.start()
         finally:
-            spark.conf.unset(_STATE_STORE)
+            for name in added:
+                spark.conf.unset(name)

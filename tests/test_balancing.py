@@ -94,7 +94,7 @@ def assert_balanced_by_interpolation(balanced: list[tuple], rows: list[tuple]) -
 
 def test_smote_handles_tiny_classes_and_ignores_row_order(spark):
     random = np.random.default_rng(2)
-    names = ["big"] * 400 + ["mid"] * 30 + ["pair"] * 2 + ["lone"]
+    names = ["big"] * 400 + ["near"] * 380 + ["mid"] * 30 + ["pair"] * 2 + ["lone"]
     rows = [(f"key {number}", name, random.standard_normal(3).tolist()) for number, name in enumerate(names)]
     schema = "id string, kind string, features array<double>"
     balanced = tuples(smote(spark.createDataFrame(rows, schema), "id", "kind"))

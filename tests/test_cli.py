@@ -16,7 +16,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_running_a_job_stores_its_result(spark, small_dir, output_dir):
     cli.main(["run", "class_weights", "--data", small_dir, "--output", output_dir])
     assert Outputs(spark, output_dir).read("result").count() == 4
-    with pytest.raises(SystemExit, match="streams only"):
+    with pytest.raises(SystemExit, match="takes no feed"):
         cli.main(["run", "class_weights", "--data", small_dir, "--output", output_dir, "--feed", small_dir])
 
 

@@ -97,6 +97,18 @@ def test_training_ignores_partitioning_and_the_depth_of_the_merge(rings, monkeyp
     assert train(rings.repartition(3), 3, plan, shards=7).val_losses == pytest.approx(flat.val_losses, rel=1e-4)
 
 
+def test_lost_shards_are_rebuilt_exactly(spark, rings, monkeypatch):
+    plan, sweep = replace(QUICK, max_epochs=2), epochs.Shards.sweep
+    cached = train(rings, 3, plan, shards=3)
+
+    def sweep_after_losing_the_cache(*arguments):
+        spark.catalog.clearCache()
+        return sweep(*arguments)
+
+    monkeypatch.setattr(epochs.Shards, "sweep", sweep_after_losing_the_cache)
+    assert train(rings, 3, plan, shards=3).history == cached.history
+
+
 def test_row_weights_shift_the_odds(spark):
     rows = spark.range(2000).selectExpr(
         "id AS identity",
