@@ -1,20 +1,24 @@
 """Grouping places by contracting the network: into connected components, or into regions of bounded size.
 
-In each pass every group of places names a leader, itself or a near neighbour, by a hash that changes
-from pass to pass. Groups with the same leader merge, which leaves about a third of them (Lacki et al.,
-"Connected components at scale via local contractions", 2018). Passes are plain joins and aggregations.
-Once the links that are left have been counted to fit one task, that task finishes the merging.
+In each pass every group of places names a leader, itself or a well-linked neighbour, by a hash that
+changes from pass to pass. Groups with the same leader merge, which leaves about a third of them (Lacki et
+al., "Connected components at scale via local contractions", 2018). Passes are plain joins and
+aggregations. Once the links that are left have been counted to fit one task, that task finishes the merging.
+
+A group's size is the number of arc ends in it. A link's strength is the sum of ``1 / weight`` over its arcs,
+so groups joined by many short roads merge first: towns stay whole, and borders fall on few, long roads.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +26,8 @@ from kerbstone.functions.vectors import flat_rows
 from kerbstone.operators.arcs import list_places
 from kerbstone.runtime import materialize, materialize_counted
 
-# The arcs that leave the places of one region. A task holds one region in memory.
-REGION_ARCS = 50_000
+# The arc ends in one region. A task holds one region in memory.
+REGION_SIZE = 100_000
 LINKS_PER_TASK = 1_000_000
 
 Roads = dict[str, list[tuple[str, float]]]
@@ -31,10 +35,7 @@ Roads = dict[str, list[tuple[str, float]]]
 
 @dataclass(frozen=True)
 class RegionalNetwork:
-    """A network cut into regions, so that a search needs a shuffle per region it crosses, not per arc.
-
-    Places joined by cheap arcs are grouped first, so towns stay whole and borders fall on long roads.
-    """
+    """A network cut into regions, so that a search needs a shuffle per region it crosses, not per arc."""
 
     regions: DataFrame
     arcs: DataFrame
@@ -42,14 +43,19 @@ class RegionalNetwork:
 
     @classmethod
     def build(
-        cls, arcs: DataFrame, region_arcs: int = REGION_ARCS, links_per_task: int = LINKS_PER_TASK
+        cls, arcs: DataFrame, region_size: int = REGION_SIZE, links_per_task: int = LINKS_PER_TASK
     ) -> RegionalNetwork:
         arcs, count = materialize_counted(arcs.select("src", "dst", "weight").where("src != dst"))
-        regions = _contract(arcs, count, region_arcs, links_per_task)
+        regions = _contract(arcs, count, region_size, links_per_task)
         located = _with_group(_with_group(arcs, "dst", regions, "dst_region"), "src", regions, "region")
         located, crossings = materialize_counted(located, "region != dst_region")
         return cls(regions, located, crossings > 0)
 
+    def reversed(self) -> RegionalNetwork:
+        """The same regions with every arc turned around."""
+        swapped = ["dst AS src", "src AS dst", "weight", "region AS dst_region", "dst_region AS region"]
+        return replace(self, arcs=self.arcs.selectExpr(swapped))
+
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add the ``region`` of each row's ``place``."""
         return _with_group(rows, "place", self.regions, "region")
@@ -105,8 +111,8 @@ def _with_group(rows: DataFrame, column: str, groups: DataFrame, name: str) -> D
 
 
 def _contract(arcs: DataFrame, count: int, limit: float, links_per_task: int) -> DataFrame:
-    """``(member, group)`` for groups with at most ``limit`` outgoing arcs, each named by its smallest place."""
-    links = arcs.selectExpr("src", "dst", "weight", "1L AS arcs")
+    """``(member, group)`` for groups up to the size ``limit``, each named by its smallest place."""
+    links = arcs.selectExpr("src", "dst", "1 / weight AS strength", "1L AS arcs")
     passes = []
     while count > links_per_task:
         groups, merges = materialize_counted(_merge_by_leader(links, limit, len(passes)), "member != group")
@@ -116,7 +122,7 @@ def _contract(arcs: DataFrame, count: int, limit: float, links_per_task: int) ->
             break
         links, count = materialize_counted(_relink(links, groups))
     else:
-        finish = partial(_merge_cheapest_first, limit)
+        finish = partial(_merge_in_one_task, limit)
         passes.append(materialize(links.coalesce(1).mapInArrow(finish, "member string, group string")))
 
     # Going from the last pass to the first touches the largest table only once.
@@ -128,9 +134,9 @@ def _contract(arcs: DataFrame, count: int, limit: float, links_per_task: int) ->
 
 def _merge_by_leader(links: DataFrame, limit: float, salt: int) -> DataFrame:
     """One pass. Groups without neighbours are finished and drop out."""
-    ends = links.selectExpr("stack(2, src, dst, arcs, dst, src, 0L) AS (member, other, arcs)", "weight")
-    # Under a size limit, only the neighbours in the cheapest band of weights are eligible.
-    band = "0" if limit == math.inf else f"floor(log(4, weight) + {salt * 0.618 % 1}D)"
+    ends = links.selectExpr("stack(2, src, dst, dst, src) AS (member, other)", "strength", "arcs")
+    # Under a size limit, only neighbours in the strongest band are eligible. Band edges shift with the pass.
+    band = "0" if limit == math.inf else f"rint({salt * 0.618 % 1}D - log(4, strength))"
     nearest = f"min(struct({band} AS band, xxhash64({salt}, other) AS rank, other)) FILTER (WHERE other != member)"
     choices = materialize(
         ends.groupBy("member")
@@ -147,28 +153,46 @@ def _relink(links: DataFrame, groups: DataFrame) -> DataFrame:
     """The links between the new groups. A group's link to itself keeps count of the arcs inside it."""
     renamed = links.join(groups.toDF("src", "new_src"), "src").join(groups.toDF("dst", "new_dst"), "dst")
     pairs = renamed.groupBy(F.col("new_src").alias("src"), F.col("new_dst").alias("dst"))
-    return pairs.agg(F.min("weight").alias("weight"), F.sum("arcs").alias("arcs"))
+    return pairs.agg(F.sum("strength").alias("strength"), F.sum("arcs").alias("arcs"))
 
 
-def _merge_cheapest_first(limit: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_in_one_task(limit: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge every group along its best link, the strongest for the size it gives, until no merge is allowed."""
     if not (arrived := list(batches)):
         return
-    links = pa.Table.from_batches(arrived).sort_by([(name, "ascending") for name in ("weight", "src", "dst")])
-    sizes: Counter[str] = Counter()
-    for src, arcs in flat_rows(links, "src", "arcs"):
-        sizes[src] += arcs
-    parents: dict[str, str] = {}
-
-    def group_of(member: str) -> str:
-        while (parent := parents.get(member)) is not None:
-            parents[member] = member = parents.get(parent, parent)
+    links = pa.Table.from_batches(arrived)
+    names = pa.chunked_array(links["src"].chunks + links["dst"].chunks).unique().sort()
+    src, dst = (pc.index_in(links[end], names).to_numpy().astype(np.int64) for end in ("src", "dst"))
+    strength, groups = links["strength"].to_numpy(), np.arange(len(names))
+    sizes = sum(np.bincount(end, links["arcs"].to_numpy(), len(names)) for end in (src, dst))
+    tie_breaker = np.random.default_rng(0)
+    while (allowed := (src != dst) & (sizes[src] + sizes[dst] <= limit)).any():
+        pair_codes = np.minimum(src, dst) * len(names) + np.maximum(src, dst)
+        pairs, pair_of = np.unique(pair_codes[allowed], return_inverse=True)
+        (src, dst), strength = np.divmod(pairs, len(names)), np.bincount(pair_of, strength[allowed])
+        order = np.lexsort((tie_breaker.random(len(pairs)), (sizes[src] + sizes[dst]) / strength))
+        _, first_mentions = np.unique(np.column_stack([src, dst])[order], return_index=True)
+        best = order[np.unique(first_mentions // 2)]
+        groups, sizes = _unite(groups.tolist(), sizes.tolist(), np.column_stack([src, dst])[best].tolist(), limit)
+        src, dst = groups[src], groups[dst]
+    yield pa.record_batch({"member": names, "group": names.take(groups)})
+
+
+def _unite(parents: list[int], sizes: list[float], pairs: list[list[int]], limit: float) -> tuple[np.ndarray, ...]:
+    """Merge pairs in order where the result fits. Returns each member's lowest fellow member, and the sizes."""
+
+    def root(member: int) -> int:
+        while parents[member] != member:
+            parents[member] = parents[parents[member]]
+            member = parents[member]
         return member
 
-    for src, dst in flat_rows(links, "src", "dst"):
-        first, second = sorted((group_of(src), group_of(dst)))
+    for pair in pairs:
+        first, second = sorted(map(root, pair))
         if first != second and sizes[first] + sizes[second] <= limit:
             parents[second] = first
             sizes[first] += sizes[second]
-    members = list(parents)
-    columns = [pa.array(names, pa.string()) for names in (members, [group_of(member) for member in members])]
-    yield pa.record_batch(columns, names=["member", "group"])
+    groups = np.array(parents)
+    while (groups != groups[groups]).any():
+        groups = groups[groups]
+    return groups, np.array(sizes)

@@ -1,57 +1,18 @@
-"""Many route searches at once, on a network of any size: least-cost and estimate-guided (A*).
-
-A search settles routes in the order of their key, ``(cost + estimate, cost, end place)`` and then the
-list of places, and never settles a place twice. Without estimates that finds the cheapest route. With
-estimates that are too high it may not, and then the answer depends on the exact order of settling.
-
-That order needs no central queue. A route's *turn* is the list of those keys along it that no later key
-on it exceeds, and best-first search settles routes in the order of their turns: of two branches, the one
-whose highest key is lower is finished first. A turn is known from the route alone, so each region can
-work by itself:
-
-1. Every region explores from the routes that enter it, and reports the goals and exits that it reaches.
-2. A join with the arcs between regions turns the exits into offers to the neighbouring regions.
-3. A region whose offers changed, at a turn before the search's last goal, explores again.
-
-When no region has to, the result equals that of one sequential search. All state lives in written tables
-keyed by search and region, so neither a long search nor a popular region can overload a task.
-"""
+"""Finding many routes at once: least-cost and estimate-guided (A*)."""
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
-from functools import partial
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from kerbstone.functions.vectors import flat_rows
-from kerbstone.operators.lanes import Lanes
-from kerbstone.operators.regions import RegionalNetwork, Roads, read_interior
-from kerbstone.runtime import in_parallel, materialize, materialize_counted, union_all
+from pyspark.sql import DataFrame
 
-ROWS_PER_LANE = 1000
+from kerbstone.operators.regions import RegionalNetwork
+from kerbstone.operators.search import RegionalSearch
+from kerbstone.runtime import materialize, materialize_counted, union_all
 
-_TURN = "array<struct<priority: double, cost: double, place: string>>"
-# A search is its start and, if it is guided, the goal whose estimates guide it. It has ``goals`` goals.
-_REACHED = (
-    "search struct<start: string, guide: string>, goals bigint, region string, place string, "
-    f"cost double, route array<string>, turn {_TURN}, is_goal boolean"
-)
-_OFFER = ["search", "goals", "region", "place", "cost", "route", "turn"]
-_VISIT = ["search", "region"]
-
-Key = tuple[float, float, str]
-Turn = tuple[Key, ...]
-# A route's turn, its places, its cost, and whether taking it settles its end.
-Event = tuple[Turn, tuple[str, ...], float, bool]
+# The places that a search may settle per region, attempt by attempt. Most trips are short and end in the
+# first attempt, which keeps them from exploring whole regions that they merely touch.
+BUDGETS = (1024, math.inf)
 
 
 def find_routes(
@@ -63,28 +24,23 @@ def find_routes(
     infinite. The other rows get the cheapest route, and share one search per start. With ``slack``, they
     accept the first route proven to cost at most ``1 + slack`` times the least.
     """
-    ends, estimates = in_parallel(
-        wanted.sparkSession,
-        lambda: materialize(network.locate(_ends(wanted))),
-        lambda: None if estimates is None else materialize(_by_region(network, estimates)),
-    )
-    explored, goals = ends.where("route IS NOT NULL"), ends.where("route IS NULL")
-    explore = partial(_explore, network, estimates, slack)
+    if estimates is not None:
+        usable = network.locate(estimates.where("estimate IS NOT NULL AND NOT isnan(estimate)"))
+        located = usable.selectExpr("region", "goal AS guide", "place", "estimate")
+        estimates = materialize(located) if network.has_crossings else located
+    search = "struct(start_place AS start, if(guided, goal_place, NULL) AS guide) AS search"
+    goals = wanted.selectExpr(search, "goal_place AS place").distinct()
 
-    reached, exits = materialize_counted(explore(explored, goals), "NOT is_goal")
-    finished = []
-    while exits:
-        offers = _offers(network, reached, estimates)
-        ledger, stale = materialize_counted(_compare_offers(offers, explored, reached), "is_stale")
-        if not stale:
+    arrivals = []
+    for budget in BUDGETS:
+        found, undecided = RegionalSearch(network, estimates, slack, budget).run(goals)
+        arrivals.append(found)
+        if undecided is None:
             break
-        revisits = ledger.where("is_stale").select(_VISIT)
-        finished.append(reached.join(revisits, "search", "left_anti"))
-        kept = reached.join(revisits, "search", "left_semi").join(revisits, _VISIT, "left_anti")
-        explored = ledger.join(revisits, "search", "left_semi").where("if(is_stale, is_offered, was_explored)")
-        reached = materialize(kept.unionByName(explore(ledger.where("is_stale AND is_offered"), goals)))
-    arrivals = union_all([*finished, reached]).where("is_goal")
-    return arrivals.selectExpr(
+        goals, any_left = materialize_counted(_not_shut_off(network, undecided, budget))
+        if not any_left:
+            break
+    return union_all(arrivals).selectExpr(
         "search.start AS start_place",
         "place AS goal_place",
         "search.guide IS NOT NULL AS guided",
@@ -93,157 +49,15 @@ def find_routes(
     )
 
 
-def _ends(wanted: DataFrame) -> DataFrame:
-    """Each search's start, as its first offer, and its goals, as rows without a route."""
-    search = "struct(start_place AS start, if(guided, goal_place, NULL) AS guide) AS search"
-    goals = wanted.selectExpr(search, "goal_place AS place").distinct()
-    searches = goals.groupBy("search").agg(F.count("*").alias("goals"))
-    starts = searches.selectExpr(
-        "*", "search.start AS place", "0D AS cost", "array(search.start) AS route", f"CAST(array() AS {_TURN}) AS turn"
-    )
-    return starts.unionByName(goals, allowMissingColumns=True)
-
-
-def _by_region(network: RegionalNetwork, estimates: DataFrame) -> DataFrame:
-    usable = estimates.where("estimate IS NOT NULL AND NOT isnan(estimate)")
-    return network.locate(usable).selectExpr("region", "goal AS guide", "place", "estimate")
-
-
-def _explore(
-    network: RegionalNetwork, estimates: DataFrame | None, slack: float, entering: DataFrame, goals: DataFrame
-) -> DataFrame:
-    """Step 1: bring the entering routes together with their region's goals, arcs and estimates."""
-    local_goals = goals.join(entering, _VISIT, "left_semi")
-    visits = entering.select(_OFFER).unionByName(local_goals).withColumn("guide", F.col("search.guide"))
-    lanes = Lanes(visits, "region", "search", ROWS_PER_LANE)
-    shared = lanes.copied(network.interior())
-    if estimates is not None:
-        shared = shared.unionByName(lanes.copied(estimates, only_for="guide"), allowMissingColumns=True)
-    schema = StructType.fromDDL(_REACHED)
-    return lanes.apply(shared, partial(_explore_lane, to_arrow_schema(schema), slack), schema)
-
-
-def _offers(network: RegionalNetwork, reached: DataFrame, estimates: DataFrame | None) -> DataFrame:
-    """Step 2: the exits, each extended by the arcs that leave its region there."""
-    onward = reached.where("NOT is_goal").join(network.crossings(), F.expr("place = src"))
-    offers = onward.where("NOT array_contains(route, dst)").selectExpr(
-        "search",
-        "search.guide",
-        "goals",
-        "dst_region AS region",
-        "dst AS place",
-        "cost + weight AS cost",
-        "concat(route, array(dst)) AS route",
-        "turn",
-    )
-    estimate = "double('inf')"
-    if estimates is not None:
-        offers = offers.join(estimates.drop("region"), ["guide", "place"], "left")
-        estimate = f"coalesce(estimate, {estimate})"
-    key = F.expr(f"struct(cost + if(guide IS NULL, 0, {estimate}) AS priority, cost, place)")
-    next_turn = F.expr("concat(filter(turn, earlier -> earlier > key), array(key))")
-    return offers.withColumn("key", key).withColumn("turn", next_turn).select(_OFFER)
-
-
-def _compare_offers(offers: DataFrame, explored: DataFrame, reached: DataFrame) -> DataFrame:
-    """Step 3: the best offer for each place beside those last explored, and whether their region ``is_stale``."""
-    starts = explored.where("size(route) = 1").select(_OFFER)
-    best = (
-        offers.unionByName(starts)
-        .groupBy("search", "goals", "region", "place")
-        .agg(F.min(F.struct("turn", "route", "cost")).alias("best"))
-        .selectExpr("search", "goals", "region", "place", "best.*", "true AS is_current")
-    )
-    ledger = (
-        best.unionByName(explored.selectExpr(*_OFFER, "false AS is_current"))
-        .repartition(*_VISIT)
-        .groupBy(_OFFER)
-        .agg(F.bool_or("is_current").alias("is_offered"), F.expr("bool_or(NOT is_current) AS was_explored"))
-    )
-    arrivals = reached.where("is_goal").groupBy("search")
-    deadlines = arrivals.agg(F.expr("if(count(*) = max(goals), max(turn), NULL) AS deadline"))
-    matters = F.expr("is_offered != was_explored AND (deadline IS NULL OR turn <= deadline)")
-    is_stale = F.bool_or(matters).over(Window.partitionBy(_VISIT))
-    return ledger.join(deadlines, "search", "left").withColumn("is_stale", is_stale).drop("deadline")
-
-
-@dataclass
-class _Visit:
-    """Inside a task: what one search brings into one region."""
+def _not_shut_off(network: RegionalNetwork, goals: DataFrame, budget: float) -> DataFrame:
+    """Drop the goals from which a backward search runs out of places without meeting the start.
 
-    entering: list[Event] = field(default_factory=list)
-    goals_here: set[str] = field(default_factory=set)
-    all_goals: int = 0
-
-
-def _explore_lane(schema: pa.Schema, slack: float, visits: pa.Table, shared: pa.Table) -> pa.Table:
-    estimates: dict[str, dict[str, float]] = defaultdict(dict)
-    if "guide" in shared.column_names:
-        listed, shared = shared.filter(shared["guide"].is_valid()), shared.filter(shared["guide"].is_null())
-        for guide, place, estimate in flat_rows(listed, "guide", "place", "estimate"):
-            estimates[guide][place] = estimate
-    roads, exits = read_interior(shared)
-
-    region, rows = visits["region"][0].as_py(), []
-    for (start, guide), visit in _read_visits(visits).items():
-        pending, has_all_goals = visit.goals_here, len(visit.goals_here) == visit.all_goals
-        remaining = None if guide is None else estimates[guide]
-        for turn, route, cost, settles in _in_turn(visit.entering, roads, remaining, pending, slack):
-            place = route[-1]
-            if settles and place in exits:
-                rows.append(((start, guide), visit.all_goals, region, place, cost, route, turn, False))
-            if place in pending:
-                rows.append(((start, guide), visit.all_goals, region, place, cost, route, turn, True))
-                pending.remove(place)
-                if has_all_goals and not pending:
-                    break
-    return pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))
-
-
-def _read_visits(rows: pa.Table) -> dict[tuple[str, str | None], _Visit]:
-    visits: dict[tuple[str, str | None], _Visit] = defaultdict(_Visit)
-    for row in rows.to_pylist():
-        visit = visits[row["search"]["start"], row["search"]["guide"]]
-        if row["route"] is None:
-            visit.goals_here.add(row["place"])
-        else:
-            turn = tuple(tuple(key.values()) for key in row["turn"])
-            visit.entering.append((turn, tuple(row["route"]), row["cost"], True))
-            visit.all_goals = row["goals"]
-    return visits
-
-
-def _in_turn(
-    waiting: list[Event], roads: Roads, remaining: Mapping[str, float] | None, goals: set[str], slack: float
-) -> Iterator[Event]:
-    """The first route to each place of a region, in the order of their turns.
-
-    With ``slack``, a route to a goal is also announced early, without settling it: as soon as no route
-    that is cheaper by more than the slack can exist.
+    Searching forward for an isolated goal would visit the whole network to learn the same.
     """
-    heapq.heapify(waiting)
-    # Per place, the cost above which a further route is useless; settled places accept none.
-    ceilings: dict[str, float] = {}
-    while waiting:
-        turn, route, cost, settles = event = heapq.heappop(waiting)
-        if ceilings.get(route[-1]) == -math.inf:
-            continue
-        yield event
-        if not settles:
-            continue
-        ceilings[route[-1]] = -math.inf
-        for place, weight in roads.get(route[-1], ()):
-            total = cost + weight
-            if total <= ceilings.get(place, total):
-                ceilings[place], longer = total, (*route, place)
-                priority = total if remaining is None else total + remaining.get(place, math.inf)
-                heapq.heappush(waiting, (_next_turn(turn, (priority, total, place)), longer, total, True))
-                if slack and remaining is None and place in goals:
-                    early = _next_turn(turn, (total / (1 + slack), total, place))
-                    heapq.heappush(waiting, (early, longer, total, False))
-
-
-def _next_turn(turn: Turn, key: Key) -> Turn:
-    while turn and turn[-1] <= key:
-        turn = turn[:-1]
-    return (*turn, key)
+    turned = ["struct(place AS start, string(NULL) AS guide) AS back_search", "search.start AS back_place"]
+    both_ways = goals.selectExpr("*", *turned)
+    backward = both_ways.selectExpr("back_search AS search", "back_place AS place").distinct()
+    outcome = RegionalSearch(network.reversed(), budget=budget).run(backward)
+    possible = union_all(rows.select("search", "place") for rows in outcome if rows is not None)
+    keys = ["back_search", "back_place"]
+    return both_ways.join(possible.toDF(*keys), keys, "left_semi").select(goals.columns)

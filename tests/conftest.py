@@ -11,7 +11,8 @@ from tests.awkward_tables import write_awkward_tables
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.default.parallelism": "3",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         # Any join without a usable condition, in any job, fails its test.

@@ -40,9 +40,10 @@ def places_of(arcs) -> list[str]:
     return sorted({place for arc in arcs for place in arc[:2]})
 
 
-@pytest.mark.parametrize(("seed", "region_arcs"), [(1, 1000), (2, 45), (3, 20)])
-def test_searches_equal_sequential_ones_across_regions(spark, monkeypatch, seed, region_arcs):
-    monkeypatch.setattr(routing, "ROWS_PER_LANE", 50)
+@pytest.mark.parametrize(("seed", "region_size", "budget"), [(1, 2000, 10), (2, 90, 9), (3, 40, 1000)])
+def test_searches_equal_sequential_ones_across_regions(spark, monkeypatch, seed, region_size, budget):
+    monkeypatch.setattr(routing, "BUDGETS", (budget, math.inf))
+    monkeypatch.setattr("kerbstone.operators.search.ROWS_PER_LANE", 50)
     monkeypatch.setattr(lanes, "MAX_FAN_OUT", 8)
     chance = random.Random(seed)
     arcs = [*grid_town(chance, 6), ("out", "t0", 1.0), ("t1", "t1", 1.0)]
@@ -51,7 +52,7 @@ def test_searches_equal_sequential_ones_across_regions(spark, monkeypatch, seed,
     estimates = {goal: {place: chance.choice(guesses) for place in places[1:]} for goal in chance.sample(places, 8)}
     wanted = list(itertools.product(places, [*estimates, "out"], [False, True]))
 
-    network = RegionalNetwork.build(spark.createDataFrame(arcs, ARCS), region_arcs)
+    network = RegionalNetwork.build(spark.createDataFrame(arcs, ARCS), region_size)
     listed = [(goal, *entry) for goal, entries in estimates.items() for entry in entries.items()]
     found = routing.find_routes(
         network, spark.createDataFrame(wanted, WANTED), spark.createDataFrame(listed, ESTIMATES)
@@ -59,7 +60,7 @@ def test_searches_equal_sequential_ones_across_regions(spark, monkeypatch, seed,
 
     graph = adjacency(arcs)
     answers = [(*ask, *search(graph, *ask[:2], estimates.get(ask[1], {}) if ask[2] else None)) for ask in set(wanted)]
-    assert network.has_crossings == (region_arcs < len(arcs))
+    assert network.has_crossings == (region_size < 2 * len(arcs))
     assert_rows(found, [answer for answer in answers if answer[3]])
 
 
@@ -83,16 +84,16 @@ def test_a_route_of_thousands_of_arcs(spark):
     places = [f"p{number}" for number in range(3000)]
     arcs = spark.createDataFrame([(a, b, 1.0 + index) for index, (a, b) in enumerate(itertools.pairwise(places))], ARCS)
     wanted = spark.createDataFrame([("p0", "p2999", False), ("p2999", "p0", False)], WANTED)
-    found = routing.find_routes(RegionalNetwork.build(arcs, region_arcs=1100), wanted)
+    found = routing.find_routes(RegionalNetwork.build(arcs, region_size=2200), wanted)
     assert_rows(found, [("p0", "p2999", False, places, 2999 * 3000 / 2)])
 
 
-@pytest.mark.parametrize("region_arcs", [1000, 100])
-def test_slack_gives_real_routes_within_its_bound(spark, region_arcs):
+@pytest.mark.parametrize("region_size", [2000, 200])
+def test_slack_gives_real_routes_within_its_bound(spark, region_size):
     chance = random.Random(4)
     arcs = [(src, dst, chance.uniform(1, 9)) for src, dst, _ in grid_town(chance, 8)]
     graph, pairs = adjacency(arcs), chance.sample(list(itertools.product(places_of(arcs), repeat=2)), 400)
-    network = RegionalNetwork.build(spark.createDataFrame(arcs, ARCS), region_arcs)
+    network = RegionalNetwork.build(spark.createDataFrame(arcs, ARCS), region_size)
     found = tuples(
         routing.find_routes(network, spark.createDataFrame([(*pair, False) for pair in pairs], WANTED), slack=0.1)
     )
@@ -114,10 +115,12 @@ def towns_around_a_hub():
 
 
 def test_contraction_passes_keep_regions_bounded(spark, towns_around_a_hub):
-    network = RegionalNetwork.build(spark.createDataFrame(towns_around_a_hub, ARCS), region_arcs=60, links_per_task=100)
+    network = RegionalNetwork.build(
+        spark.createDataFrame(towns_around_a_hub, ARCS), region_size=120, links_per_task=100
+    )
     located = tuples(network.arcs.select("src", "dst", "weight", "region", "dst_region"))
     assert sorted(row[:3] for row in located) == sorted(towns_around_a_hub)
-    assert max(Counter(row[3] for row in located).values()) <= 60
+    assert max(Counter(region for row in located for region in row[3:]).values()) <= 120
     assert {row[1] for row in located if row[3] != row[4]} == {"hub"}
 
 
@@ -137,7 +140,7 @@ def test_cost_trees_across_regions(spark):
     arcs = grid_town(random.Random(6), 6)
     graph, goals = adjacency(arcs), ["t3", "t17", "t30"]
     origins = [(goal, goal) for goal in goals] + [("any", goal) for goal in goals]
-    network = RegionalNetwork.build(reverse(spark.createDataFrame(arcs, ARCS)), region_arcs=30)
+    network = RegionalNetwork.build(reverse(spark.createDataFrame(arcs, ARCS)), region_size=60)
     trees = cost_trees.grow_trees(network, spark.createDataFrame(origins, "tree string, place string"))
 
     cost = {(place, goal): search(graph, place, goal)[1] for place in places_of(arcs) for goal in goals}
