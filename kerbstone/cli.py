@@ -67,7 +67,8 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[common], help="run one job")
     run.add_argument("job", choices=jobs(), metavar="JOB")
-    run.add_argument("--data", required=True, help="folder of the input tables")
+    run.add_argument("--data", default=".", help="folder of the input tables")
+    run.add_argument("--workbooks", help="for a job that loads a folder of spreadsheets: that folder")
     run.add_argument("--feed", help="for a stream: the folder that files arrive in; by default its table is replayed")
     run.add_argument("--interval", help="keep watching the feed at this interval, such as '1 minute'")
     run.add_argument("--run-id", help=_RUN_ID_HELP)
@@ -89,7 +90,8 @@ def _run(options: argparse.Namespace, outputs: Outputs) -> DataFrame:
     accepted = inspect.signature(job).parameters
     if options.interval and not options.feed:
         raise SystemExit("--interval needs --feed.")
-    given = {"feed": options.feed and Feed(options.feed, interval=options.interval), "run_id": options.run_id}
+    feed = options.feed and Feed(options.feed, interval=options.interval)
+    given = {"feed": feed, "run_id": options.run_id, "workbook_dir": options.workbooks}
     extras = {name: value for name, value in given.items() if value}
     if refused := sorted(set(extras) - set(accepted)):
         raise SystemExit(f"{options.job} takes no {' or '.join(refused)}.")

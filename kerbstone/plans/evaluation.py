@@ -1,4 +1,8 @@
-"""Grading the predictions in the log against the severities in the register."""
+"""Grading the predictions in the log against the severities in the register.
+
+A prediction counts once however often it was logged, if it is well formed and its crash has a severity.
+A crash that a model scored several times counts each time.
+"""
 
 from __future__ import annotations
 
@@ -24,7 +28,10 @@ def well_formed(log: DataFrame) -> DataFrame:
 
 
 def predicted_classes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn logged probabilities into predicted classes, and set malformed ones aside with a reason."""
+    """Read off the class, and the confidence in it, that each logged prediction stands for.
+
+    A prediction needs four numbers from 0 to 1. The others are stored in ``malformed`` with a reason.
+    """
     log = read_table(spark, data_dir, "prediction_log")
     checked = log.withColumn("reason", metrics.probability_problem("probabilities", len(SEVERITIES)))
     Outputs(spark, output_dir).write("malformed", checked.where("reason IS NOT NULL").distinct())
@@ -33,39 +40,45 @@ def predicted_classes(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def loss_and_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade each model by cross-entropy and accuracy, beside always guessing the commonest class."""
+    """Tell whether each logged model beats a constant guess: log loss, accuracy and ``majority_share``."""
     return metrics.overall_scores(_tally(spark, data_dir), _BY_MODEL).drop("macro_f1", "weighted_f1")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count actual against predicted severity for each model, also as a share of the actual class."""
+    """Show which severities each logged model mixes up: all sixteen cells, as counts and as shares."""
     return metrics.confusion_matrix(_tally(spark, data_dir), SEVERITIES, _BY_MODEL)
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each model's precision, recall, F1 and support per severity."""
+    """Show how well each logged model does on each severity, where accuracy would hide the rare ones."""
     return metrics.classification_report(_tally(spark, data_dir), _BY_MODEL).withColumnRenamed("class_name", "severity")
 
 
 def average_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each model's macro and support-weighted precision, recall and F1."""
+    """Condense each logged model's class scores, counting classes alike (``macro``) or by their size."""
     return metrics.average_scores(_tally(spark, data_dir), _BY_MODEL)
 
 
 def per_class_scores_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each model's per-class scores from day to day."""
+    """Watch the logged models for drift: a row per model, day, severity and metric."""
     by = ["model_name", "scored_on"]
     return metrics.per_class_scores(_tally(spark, data_dir, by), by).withColumnRenamed("class_name", "severity")
 
 
 def errors_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the conditions under which each model errs, or takes a severe crash for a mild one."""
+    """Look for blind spots: each logged model's error rate under every scene condition.
+
+    ``n_severe_missed`` counts the costly errors, in which a Fatal or Serious crash was taken for a milder one.
+    """
     graded = _graded(spark, data_dir, [], SCENE_TEXTS)
     return metrics.errors_by_condition(graded, "severity", SCENE_TEXTS, SEVERE, _BY_MODEL)
 
 
 def model_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the models in pairs on the crashes that both scored, by each one's latest prediction."""
+    """Settle which of two logged models is better, on just the crashes that both have scored.
+
+    Each model is held to its latest prediction for a crash.
+    """
     latest = (
         well_formed(read_table(spark, data_dir, "prediction_log"))
         .groupBy("row_id", "model_name")

@@ -26,24 +26,36 @@ def load_folder(workbook_dir: str, outputs: Outputs) -> DataFrame:
     return written["crashes"]
 
 
-def ingest_crash_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the crash workbooks into one table typed like the register.
-
-    Unreadable files and cells of the wrong kind are set aside. A rerun replaces the table.
+def ingest_crash_workbooks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, workbook_dir: str | None = None
+) -> DataFrame:
+    """Turn the offices' spreadsheets into rows typed like the register.
+
+    A row is one line of a first sheet, keyed by ``workbook_id`` and ``sheet_row``. Headers are matched whatever
+    their case and punctuation. A cell of the wrong kind, such as the text '50' in a number column, becomes null
+    and is recorded in ``unfit_cells``. Without a ``workbook_dir``, the files come from the table
+    ``crash_workbooks``. A rerun replaces the result.
     """
     outputs = Outputs(spark, output_dir)
-    return load_folder(unpack_workbooks(spark, data_dir, outputs), outputs)
+    return load_folder(workbook_dir or unpack_workbooks(spark, data_dir, outputs), outputs)
 
 
 def workbook_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land every non-empty cell with its header and kind, assuming no schema."""
+    """Keep every filled cell of the spreadsheets as it is, for files whose layout is unknown.
+
+    A row has the cell's position, its header, its ``cell_kind`` and the value in the column for that kind.
+    """
     rows = _decoded(spark, data_dir)
     Outputs(spark, output_dir).write("unreadable_files", workbooks.unreadable_files(rows))
     return workbooks.cells(rows).drop("field")
 
 
 def workbook_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Infer the name, type and feature role of each column over all workbooks."""
+    """Work out which columns the spreadsheets have and what they hold, before a schema is fixed.
+
+    A row is one header, with spaces as underscores, and the narrowest type that fits all cells below it in any
+    file. Headers of one file that end up with the same name are stored in ``colliding_headers``.
+    """
     rows, name = _decoded(spark, data_dir), workbooks.underscored_header()
     Outputs(spark, output_dir).write("colliding_headers", workbooks.colliding_headers(rows, name))
     return workbooks.infer_columns(rows, name)

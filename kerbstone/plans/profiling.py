@@ -31,12 +31,12 @@ _FIGURES = "subject string, item string, figure double"
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the register's columns by how much of them is missing."""
+    """Show where the register's gaps are: the count and percentage per column, emptiest first."""
     return missing.missing_profile(read_crashes(spark, data_dir))
 
 
 def missing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the size and completeness of the register and of the scene feed, a line each."""
+    """Sum up the register and the scene feed in a line each: rows, columns and how many have gaps."""
     return union_all(
         missing.missing_summary(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
         for name in ("crashes", "scene_reports")
@@ -44,28 +44,41 @@ def missing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the labels as typed and after each cleaning, to show what a cleaning merges or loses."""
+    """Count the labels as typed and after each cleaning, to show what a cleaning merges or loses.
+
+    The stages are ``raw``, ``standard`` (spellings of PDO merged) and ``strict`` (four classes only).
+    """
     stages = {"raw": F.col("accident_type"), "standard": MERGED_LABEL.expression(), "strict": STRICT_LABEL.expression()}
     return profiling.compare_distributions(read_crashes(spark, data_dir), stages)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how imbalanced the cleaned classes are, and what weight balances each."""
+    """Measure the class imbalance under the strict labels, with the weight that would offset it.
+
+    A class's count times its weight is the same for every class.
+    """
     return balancing.class_balance(labelled_crashes(spark, data_dir, STRICT_LABEL), "severity")
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each numeric attribute overall and per severity, to see how far the classes overlap."""
+    """Set the severities side by side on every numeric attribute, to see which ones tell them apart.
+
+    A row has the count, range, mean, exact median and deviation for one column and one severity, or ``all``.
+    """
     return profiling.numeric_summary(labelled_crashes(spark, data_dir), register.NUMERIC_ATTRIBUTES, "severity")
 
 
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give 30-bin histograms and the means of the key numbers."""
+    """Show how the key numbers are distributed, in 30 equal bins each and with their means."""
     return _histograms(read_crashes(spark, data_dir))
 
 
 def correlation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the key numbers pair by pair, each pair on the crashes that have both."""
+    """Show which key numbers move together in the raw register.
+
+    Each pair comes once, and is measured on the crashes that have both values, so gaps elsewhere cost it
+    nothing.
+    """
     return _correlations(read_crashes(spark, data_dir))
 
 
@@ -77,17 +90,23 @@ def filled_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and rank the places and the values of every scene text."""
+    """Show how often each place and each scene condition occurs, with its share and its rank.
+
+    Values count exactly as spelled, so stray spellings show up as rare categories.
+    """
     return profiling.categorical_profile(read_crashes(spark, data_dir), ["place", *register.SCENE_TEXTS])
 
 
 def severity_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how severity varies with the time of day."""
+    """Give the mix of severities for each hour of the day. Hour -1 holds the unreadable times."""
     return profiling.label_by_hour(labelled_crashes(spark, data_dir), "severity", register.SEVERITIES, "crash_time")
 
 
 def severity_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the conditions at the scene under which each severity is over-represented."""
+    """Point out the scene conditions that go with each severity, as a guide for prevention.
+
+    ``lift`` is the severity's share under a condition over its usual share; above 1, it is more common there.
+    """
     return profiling.label_by_condition(labelled_crashes(spark, data_dir), "severity", register.SCENE_TEXTS)
 
 

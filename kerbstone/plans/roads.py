@@ -13,13 +13,19 @@ ARC_KEY = ("src", "dst")
 
 
 def road_arcs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Flatten the adjacency lists into directed arcs, and set unusable entries aside with a reason."""
+    """Store the road map as one row per directed arc, the form that every search reads.
+
+    Entries without a neighbour or a finite, positive weight are stored in ``unusable_entries`` with a reason.
+    """
     parsed = arcs.arcs_from_adjacency(read_road_map(spark, data_dir))
     return Outputs(spark, output_dir).write_all(arcs=parsed.arcs, unusable_entries=parsed.rejected)["arcs"]
 
 
 def arcs_from_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse typed road lines into two-way arcs, the latest valid line for a road winning."""
+    """Read the typed road lines as arcs in both directions, each with the line that last set it.
+
+    Lines that are not two known places and a positive cost are stored in ``invalid_lines`` with a reason.
+    """
     parsed = parse_road_lines(spark, data_dir, read_road_map(spark, data_dir))
     Outputs(spark, output_dir).write("invalid_lines", parsed.rejected)
     return parsed.arcs
@@ -45,30 +51,39 @@ def merge_road_updates(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def list_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every location with its degrees, isolated ones and those known only as a neighbour included."""
+    """Give the directory of the network: each name, whether it can be asked for, and its arcs in and out."""
     road_map = read_road_map(spark, data_dir)
     return arcs.list_places(arcs.arcs_from_adjacency(road_map).arcs, road_map)
 
 
 def road_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the separate pieces of the network, between which no route can exist."""
+    """Reveal where the network falls apart: each place with its connected piece and that piece's size.
+
+    Directions are ignored, and a piece is named after its smallest place.
+    """
     road_map = read_road_map(spark, data_dir)
     return regions.connected_components(arcs.arcs_from_adjacency(road_map).arcs, road_map)
 
 
 def estimate_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the estimate lookup for guided search, flagging estimates that a neighbour's contradicts."""
+    """Store the usable estimates for guided search, each checked against those one arc further on."""
     checked = estimates.check_consistency(read_estimates(spark, data_dir), _map_arcs(spark, data_dir))
     return Outputs(spark, output_dir).write("estimates", checked)
 
 
 def estimate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each goal's estimates against the true costs, to tell where guided search may go astray."""
+    """Tell for which goals guided search can be trusted, by holding their estimates against true costs.
+
+    A goal ``is_admissible`` if none of its estimates is too high.
+    """
     return estimates.audit(read_estimates(spark, data_dir), _map_arcs(spark, data_dir))
 
 
 def costs_to_goals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Precompute the exact remaining cost and next step towards every usual goal, stored as perfect estimates."""
+    """Give every place its true cost and its next step towards each goal that it can reach.
+
+    The goals are those of ``goal_estimates``, and the stored table can take that table's place.
+    """
     costs = cost_trees.costs_to_goals(_map_arcs(spark, data_dir), read_estimates(spark, data_dir))
     stored = Outputs(spark, output_dir).write("estimates", costs.withColumnRenamed("remaining_cost", "estimate"))
     return stored.withColumnRenamed("estimate", "remaining_cost")

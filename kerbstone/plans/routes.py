@@ -18,13 +18,16 @@ APPROXIMATE_SLACK = 0.1
 
 
 def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean the typed ends of each request, and store those that can be searched apart from the rest."""
+    """Sort out the requests that name two places of the map, once padding is stripped.
+
+    ``status`` is ``valid`` or says which end is unknown. Each status is stored in a folder of its own.
+    """
     checked = _validated(spark, data_dir, read_road_map(spark, data_dir), read_estimates(spark, data_dir))
     return Outputs(spark, output_dir).write("requests", checked, partition_by=["status"])
 
 
 def expand_routes(spark: SparkSession, data_dir: str, max_hops: int = 3) -> DataFrame:
-    """List all loop-free routes of up to three arcs from every start that was asked for."""
+    """Show the surroundings of every requested start: each route of up to ``max_hops`` arcs without a loop."""
     road_map = read_road_map(spark, data_dir)
     starts = _validated(spark, data_dir, road_map).where("status = 'valid'").select("start_place").distinct()
     starts, arcs = in_parallel(
@@ -34,23 +37,34 @@ def expand_routes(spark: SparkSession, data_dir: str, max_hops: int = 3) -> Data
 
 
 def least_cost_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the cheapest route for every request; of equally cheap ones, the first in the order of their places."""
+    """Give each request its cheapest route and what that costs.
+
+    ``status`` is ``ok``, ``invalid`` for an unknown end, or ``unreachable``, which costs infinity. Of equally
+    cheap routes, the one whose list of places sorts first is taken.
+    """
     return requests.cheapest_answers(*_on_road_map(spark, data_dir)).drop(*ENDS)
 
 
 def approx_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every request with a route at most a tenth dearer than the cheapest, which ends searches sooner."""
+    """Give each request a route within 10% of the cheapest, which lets its search end sooner.
+
+    The statuses are as exact as those of ``least_cost_routes``.
+    """
     return requests.cheapest_answers(*_on_road_map(spark, data_dir), slack=APPROXIMATE_SLACK).drop(*ENDS)
 
 
 def guided_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every request by A* search on the given estimates, even where they lead to a dearer route."""
+    """Give each request the route that A* search finds with the stored estimates.
+
+    An estimate that is too high can make that dearer than the cheapest. A goal without estimates gets the
+    status ``no_heuristic``.
+    """
     estimates = read_estimates(spark, data_dir)
     return requests.guided_answers(*_on_road_map(spark, data_dir, estimates), estimates).drop(*ENDS)
 
 
 def answer_route_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Validate every request and present its least-cost and its guided answer side by side."""
+    """Publish both answers to every request, the cheapest and the guided one, as text for people."""
     typed = read_table(spark, data_dir, "route_requests")
     return publish_answers(read_road_map(spark, data_dir), read_estimates(spark, data_dir), typed, output_dir)
 
@@ -75,7 +89,7 @@ def publish_answers(
 
 
 def typed_network_routes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build a two-way network from the typed road lines alone and find the cheapest routes on it."""
+    """Find the cheapest routes using only the roads that were typed in; the map just names the places."""
     outputs, road_map = Outputs(spark, output_dir), read_road_map(spark, data_dir)
     lines = parse_road_lines(spark, data_dir, road_map)
     answers = requests.cheapest_answers(*_ready(_validated(spark, data_dir, road_map), lines.arcs))
@@ -83,7 +97,7 @@ def typed_network_routes(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def typed_network_guided_routes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the guided search on the network of the typed road lines alone."""
+    """Find the A* routes using only the roads that were typed in; the map just names the places."""
     outputs, road_map = Outputs(spark, output_dir), read_road_map(spark, data_dir)
     lines, estimates = parse_road_lines(spark, data_dir, road_map), read_estimates(spark, data_dir)
     answers = requests.guided_answers(*_ready(_validated(spark, data_dir, road_map, estimates), lines.arcs), estimates)
@@ -91,7 +105,10 @@ def typed_network_guided_routes(spark: SparkSession, data_dir: str, output_dir:
 
 
 def compare_routes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Measure per goal how often, and by how much, guided search does worse than the cheapest route."""
+    """Show what poor estimates cost travellers: per goal, the guided answers against the cheapest.
+
+    Only requests that both searches answer are counted. The gap for each request is stored in ``answers``.
+    """
     estimates = read_estimates(spark, data_dir)
     both = requests.both_answers(*_on_road_map(spark, data_dir, estimates), estimates)
     answered = Outputs(spark, output_dir).write("answers", both).where("guided_status = 'ok'")
@@ -106,9 +123,10 @@ def compare_routes(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def reroute_after_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Refresh the stored answers after road updates, and list the requests whose answer changed.
+    """Tell who is affected by the typed road updates, and bring their stored answers up to date.
 
-    A request is searched again only if its start's region has a changed arc or a way out.
+    A row is a request whose route or cost changed. A request is searched again only if its start's region has a
+    changed arc or a way out.
     """
     outputs, road_map = Outputs(spark, output_dir), read_road_map(spark, data_dir)
     old_arcs = arcs_from_adjacency(road_map).arcs
@@ -144,7 +162,7 @@ def reroute_after_updates(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def road_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the trips that each road carries when every request takes its cheapest route."""
+    """Find the busy roads: the requests and distinct trips on each arc if all travel at least cost."""
     return requests.arc_load(requests.cheapest_answers(*_on_road_map(spark, data_dir)))
 
 

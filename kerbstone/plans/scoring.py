@@ -23,14 +23,17 @@ from kerbstone.sources.tables import Outputs
 
 
 def score_scene_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give each scene report every stored model's class probabilities and predicted severity."""
+    """Ask every stored model how severe each newly reported crash is.
+
+    A row is one report and model, with the four class probabilities and the likeliest class.
+    """
     scored = score_with_all(read_reports(spark, data_dir), stored_models(spark, data_dir), ["report_id"])
     scores = scored.select("report_id", "model_name", *probability_columns(SEVERITIES), "predicted")
     return Outputs(spark, output_dir).write("scores", scores, partition_by=["model_name"])
 
 
 def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the whole labelled register with each stored model and grade it."""
+    """Check the stored models against the known severities: log loss, accuracy and F1 for each."""
     crashes = spread(labelled_crashes(spark, data_dir), "row_id")
     scored = score_with_all(crashes, stored_models(spark, data_dir), ["severity"])
     counts = metrics.tally(scored, "severity", SEVERITIES, ["model_name"])
@@ -38,7 +41,11 @@ def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dispatch_severe_crashes(spark: SparkSession, data_dir: str, model_name: str = "deep") -> DataFrame:
-    """Send each crash that is predicted to be severe to its nearest usual goal, such as a hospital."""
+    """Name the nearest destination, such as a hospital, for each report that looks severe.
+
+    The destinations are the goals of ``goal_estimates``. ``status`` is ``invalid`` for a place that is not on
+    the map, and ``unreachable`` where no road leads to any destination.
+    """
     road_map = read_road_map(spark, data_dir)
 
     def severe_reports() -> DataFrame:
@@ -61,7 +68,10 @@ def dispatch_severe_crashes(spark: SparkSession, data_dir: str, model_name: str
 
 
 def severity_risk_by_place(spark: SparkSession, data_dir: str, model_name: str = "deep") -> DataFrame:
-    """Total the predicted severity of new reports per place, beside the place's crash record."""
+    """Show which places need attention: expected severe crashes in the new reports, and past ones.
+
+    ``expected_severe`` adds up the reports' probabilities of Fatal and Serious.
+    """
     reports = read_reports(spark, data_dir).where("place IS NOT NULL")
     severe_probability = sum(F.col("probabilities")[SEVERITIES.index(name)] for name in SEVERE)
     expected = (

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from kerbstone.functions import sql
 from kerbstone.runtime import collect_bounded, small_frame
-from kerbstone.sources import xlsx
+from kerbstone.sources import files, xlsx
 
 # A sheet has at most this many columns, and so may a table inferred from sheets.
 MAX_COLUMNS = 16_384
@@ -52,6 +52,7 @@ _ROWS_PER_BATCH = 2000
 
 def export_files(workbooks: DataFrame, folder: str) -> None:
     """Write each row's ``file_bytes`` to ``<folder>/<workbook_id>.xlsx``, from the executors."""
+    folder = files.qualified(workbooks.sparkSession, folder)
     system, path = _arrow_location(folder)
     system.create_dir(path)
     contents = workbooks.select("workbook_id", "file_bytes")
@@ -69,7 +70,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
         "substring_index(path, '/', -1) AS file_name", "length", "modificationTime", "content AS file_bytes"
     )
     # Spark's file scans skip files of no length, but those too must be reported as unreadable.
-    system, path = _arrow_location(folder)
+    system, path = _arrow_location(files.qualified(spark, folder))
     listing = system.get_file_info(pyarrow.fs.FileSelector(path))
     empty = [(entry.base_name,) for entry in listing if entry.size == 0 and entry.extension.lower() == "xlsx"]
     number = r"try_cast(regexp_extract(file_name, '^(0|-?[1-9][0-9]*)[.]xlsx$') AS bigint)"
@@ -219,8 +220,8 @@ def _read_as(kind: str, cell: str) -> str:
 
 
 def _arrow_location(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    if ":/" not in folder:
-        return pyarrow.fs.LocalFileSystem(), folder
+    if folder.startswith("file:"):
+        return pyarrow.fs.LocalFileSystem(), folder.removeprefix("file:")
     return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))
 
 

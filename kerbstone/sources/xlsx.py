@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import functools
 import io
+import lzma
 import math
 import posixpath
 import re
@@ -17,7 +18,18 @@ from xml.etree.ElementTree import Element
 Value = str | bool | float | datetime.date
 
 # What a damaged or foreign file can raise while it is unzipped and decoded.
-UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, ValueError)
+UNREADABLE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 
 # The built-in number formats that show a calendar date (ECMA-376, part 1, 18.8.30).
 _DATE_FORMAT_IDS = frozenset([*range(14, 18), 22, *range(27, 32), *range(34, 37), *range(50, 59)])

@@ -18,7 +18,7 @@ LOG_SCHEMA = (
 def stream_confusion_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None
 ) -> DataFrame:
-    """Keep each model's counts of actual against predicted severity current as its predictions arrive."""
+    """Grade predictions as they are logged: running counts of actual against predicted severity."""
     outputs = Outputs(spark, output_dir)
     feed = feed or Feed.replay(data_dir, "prediction_log", outputs)
     usable = well_formed(feed.read(spark, LOG_SCHEMA)).select("prediction_id", "model_name", "row_id", "predicted")

@@ -21,7 +21,7 @@ ANSWER_SCHEMA = "request_id bigint, status string, route string, total_cost doub
 def stream_route_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None
 ) -> DataFrame:
-    """Answer route requests as they arrive, each once. The network is cut into regions only at the start."""
+    """Give each incoming request its cheapest route, once. The network is prepared only at the start."""
     outputs, road_map = Outputs(spark, output_dir), read_road_map(spark, data_dir)
     feed = feed or Feed.replay(data_dir, "route_requests", outputs)
     network, table = RegionalNetwork.build(arcs_from_adjacency(road_map).arcs), outputs.table("answers")
@@ -38,7 +38,7 @@ def stream_route_requests(
 def stream_road_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None
 ) -> DataFrame:
-    """Keep the arc table current while road lines arrive out of order.
+    """Apply incoming road lines to the stored arcs, in whatever order they come.
 
     The table lets the highest ``line_no`` win, so a batch is upserted without reading what is stored.
     """

@@ -28,7 +28,7 @@ def stream_score_scene_reports(
     feed: Feed | None = None,
     model_name: str = "deep",
 ) -> DataFrame:
-    """Predict the severity of scene reports as they arrive, and append the scores to a table."""
+    """Give each incoming scene report its class probabilities and likeliest severity, in ``scores``."""
     outputs = Outputs(spark, output_dir)
     feed = feed or Feed.replay(data_dir, "scene_reports", outputs)
     model = stored_models(spark, data_dir)[model_name]
@@ -44,7 +44,10 @@ def stream_hourly_severity(
     feed: Feed | None = None,
     model_name: str = "compact",
 ) -> DataFrame:
-    """Keep hourly counts of predicted severity by the time of the crash, and of reports over an hour late."""
+    """Count predicted severities by the hour in which the crash happened, as reports come in.
+
+    A late report updates its old hour. ``n_late`` counts those that took more than an hour to arrive.
+    """
     outputs = Outputs(spark, output_dir)
     feed = feed or Feed.replay(data_dir, "scene_reports", outputs)
     model = stored_models(spark, data_dir)[model_name]
@@ -61,7 +64,10 @@ def stream_hourly_severity(
 def stream_input_quality(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None
 ) -> DataFrame:
-    """Watch the scene feed, day by day, for gaps and for values that the training register never had."""
+    """Warn when incoming reports stop resembling the register that the models learned from.
+
+    A row is one day and column, with its gaps and its ``n_unseen`` new texts or out-of-range numbers.
+    """
     outputs = Outputs(spark, output_dir)
     feed = feed or Feed.replay(data_dir, "scene_reports", outputs)
     baseline = Baseline.fit(read_crashes(spark, data_dir), SCENE_NUMBERS, SCENE_TEXTS)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime
 import io
 import math
+import random
 import zipfile
 from xml.sax.saxutils import escape
 
@@ -132,6 +134,15 @@ def test_the_other_date_system_and_escaped_text():
     assert dict(xlsx.first_sheet(content)) == {1: {1: datetime.date(1904, 1, 2), 2: "a\rb"}}
 
 
+def test_random_damage_raises_only_errors_that_mark_a_file_unreadable():
+    chance = random.Random(1)
+    for _ in range(3000):
+        damaged = bytearray(FULL)
+        damaged[-chance.randrange(1, 500)] = chance.choice([0, 8, 12, 14, 255])
+        with contextlib.suppress(*xlsx.UNREADABLE):
+            list(xlsx.first_sheet(bytes(damaged)))
+
+
 def test_cells(spark, data_dir):
     cells = [
         (2, 1, "Accident ID", "number", None, None, None, 7.0),
