@@ -68,10 +68,11 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[common], help="run one job")
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("--data", default=".", help="folder of the input tables")
-    run.add_argument("--workbooks", help="for a job that loads a folder of spreadsheets: that folder")
+    run.add_argument("--workbooks", dest="workbook_dir", help="for a job that loads spreadsheets: their folder")
     run.add_argument("--feed", help="for a stream: the folder that files arrive in; by default its table is replayed")
     run.add_argument("--interval", help="keep watching the feed at this interval, such as '1 minute'")
     run.add_argument("--run-id", help=_RUN_ID_HELP)
+    run.add_argument("--exact-neighbors", action=argparse.BooleanOptionalAction, help="how SMOTE finds neighbours")
     run.set_defaults(action=_run)
 
     train = commands.add_parser("classify", parents=[table], help="train, grade and save a classifier on any table")
@@ -91,8 +92,8 @@ def _run(options: argparse.Namespace, outputs: Outputs) -> DataFrame:
     if options.interval and not options.feed:
         raise SystemExit("--interval needs --feed.")
     feed = options.feed and Feed(options.feed, interval=options.interval)
-    given = {"feed": feed, "run_id": options.run_id, "workbook_dir": options.workbooks}
-    extras = {name: value for name, value in given.items() if value}
+    given = {name: getattr(options, name) for name in ("run_id", "workbook_dir", "exact_neighbors")} | {"feed": feed}
+    extras = {name: value for name, value in given.items() if value is not None}
     if refused := sorted(set(extras) - set(accepted)):
         raise SystemExit(f"{options.job} takes no {' or '.join(refused)}.")
     if "output_dir" in accepted:

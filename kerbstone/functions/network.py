@@ -131,6 +131,14 @@ def cross_entropy(probabilities: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return -np.log(np.clip(right, PROBABILITY_FLOOR, 1 - PROBABILITY_FLOOR))
 
 
+def _dropout_mask(random: np.random.Generator, x: np.ndarray, rate: float) -> np.ndarray:
+    """0 for a dropped value, and for the others the factor that keeps the mean. One draw serves four values."""
+    draws = random.bit_generator.random_raw(x.size // 4 + 1).view(np.uint16)[: x.size].reshape(x.shape)
+    mask = (draws >= int(rate * 2**16)).astype(x.dtype)
+    mask *= 1 / (1 - rate)
+    return mask
+
+
 def backpropagate(
     layers: Sequence[Layer],
     tensors: Tensors,
@@ -146,24 +154,26 @@ def backpropagate(
     x, labels, row_weights = batch
     rows = len(x)
     ones = np.ones(rows, dtype=x.dtype)
+    average = ones / rows
     saved = []
     for layer, own in zip(layers[:-1], tensors, strict=False):
         if layer.kind == DENSE:
             saved.append(x)
-            x = x @ own["kernel"] + own["bias"]
+            x = x @ own["kernel"]
+            x += own["bias"]
         elif layer.kind == BATCH_NORM:
-            mean = ones @ x / rows
+            mean = average @ x
             x = x - mean
-            variance = ones @ (x * x) / rows
-            inverse_sd = 1 / np.sqrt(variance + NORM_EPSILON)
+            variance = average @ (x * x)
+            inverse_sd = (variance + NORM_EPSILON) ** -0.5
             x *= inverse_sd
             saved.append((x, inverse_sd))
-            x = x * own["gamma"] + own["beta"]
+            x = x * own["gamma"]
+            x += own["beta"]
             own["moving_mean"] += (1 - NORM_MOMENTUM) * (mean - own["moving_mean"])
             own["moving_variance"] += (1 - NORM_MOMENTUM) * (variance - own["moving_variance"])
         else:
-            passes = x > 0 if layer.kind == RELU else random.random(x.shape, dtype=np.float32) >= layer.rate
-            saved.append(passes.astype(x.dtype) * (1 / (1 - layer.rate)))
+            saved.append((x > 0).astype(x.dtype) if layer.kind == RELU else _dropout_mask(random, x, layer.rate))
             x = x * saved[-1]
 
     probabilities = _softmax(x)

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbstone.operators.regions import RegionalNetwork
 from kerbstone.operators.search import RegionalSearch
 from kerbstone.runtime import materialize, materialize_counted, union_all
 
-# The places that a search may settle per region, attempt by attempt. Most trips are short and end in the
-# first attempt, which keeps them from exploring whole regions that they merely touch.
-BUDGETS = (1024, math.inf)
+# The places that a search may settle per region in its first attempt. Most trips are short and need no
+# second one, so they never explore the whole of a region that they merely touch.
+LOCAL_BUDGET = 1024
+
+_PAIR = ["search", "place"]
 
 
 def find_routes(
@@ -22,25 +23,32 @@ def find_routes(
 
     Guided rows use ``estimates``, a table of ``goal``, ``place`` and ``estimate`` in which a gap counts as
     infinite. The other rows get the cheapest route, and share one search per start. With ``slack``, they
-    accept the first route proven to cost at most ``1 + slack`` times the least.
+    accept the first route proven to cost at most ``1 + slack`` times the least; since ties then no longer
+    matter, long trips to a popular goal also share one backward search from it.
     """
     if estimates is not None:
         usable = network.locate(estimates.where("estimate IS NOT NULL AND NOT isnan(estimate)"))
         located = usable.selectExpr("region", "goal AS guide", "place", "estimate")
         estimates = materialize(located) if network.has_crossings else located
     search = "struct(start_place AS start, if(guided, goal_place, NULL) AS guide) AS search"
-    goals = wanted.selectExpr(search, "goal_place AS place").distinct()
-
-    arrivals = []
-    for budget in BUDGETS:
-        found, undecided = RegionalSearch(network, estimates, slack, budget).run(goals)
-        arrivals.append(found)
-        if undecided is None:
-            break
-        goals, any_left = materialize_counted(_not_shut_off(network, undecided, budget))
-        if not any_left:
-            break
-    return union_all(arrivals).selectExpr(
+    pairs = wanted.selectExpr(search, "goal_place AS place").distinct()
+
+    near, far = RegionalSearch(network, estimates, slack, LOCAL_BUDGET).run(pairs)
+    routes = [_as_routes(near)]
+    if far is not None:
+        far, any_left = materialize_counted(_not_shut_off(network, far))
+        if any_left and slack:
+            inbound = _to_popular_goals(far)
+            found = RegionalSearch(network.reversed(), slack=slack).run(_turned(inbound)).arrivals
+            routes.append(_as_routes(_turned(found, "reverse(route) AS route", "cost")))
+            far = far.join(inbound, _PAIR, "left_anti")
+        if any_left:
+            routes.append(_as_routes(RegionalSearch(network, estimates, slack).run(far).arrivals))
+    return union_all(routes)
+
+
+def _as_routes(arrivals: DataFrame) -> DataFrame:
+    return arrivals.selectExpr(
         "search.start AS start_place",
         "place AS goal_place",
         "search.guide IS NOT NULL AS guided",
@@ -49,15 +57,25 @@ def find_routes(
     )
 
 
-def _not_shut_off(network: RegionalNetwork, goals: DataFrame, budget: float) -> DataFrame:
-    """Drop the goals from which a backward search runs out of places without meeting the start.
+def _turned(pairs: DataFrame, *others: str) -> DataFrame:
+    """Each pair as an unguided search from its goal to its start."""
+    return pairs.selectExpr("struct(place AS start, string(NULL) AS guide) AS search", "search.start AS place", *others)
+
+
+def _not_shut_off(network: RegionalNetwork, pairs: DataFrame) -> DataFrame:
+    """Drop the pairs for which a backward search runs out of places without meeting the start.
 
     Searching forward for an isolated goal would visit the whole network to learn the same.
     """
-    turned = ["struct(place AS start, string(NULL) AS guide) AS back_search", "search.start AS back_place"]
-    both_ways = goals.selectExpr("*", *turned)
-    backward = both_ways.selectExpr("back_search AS search", "back_place AS place").distinct()
-    outcome = RegionalSearch(network.reversed(), budget=budget).run(backward)
-    possible = union_all(rows.select("search", "place") for rows in outcome if rows is not None)
-    keys = ["back_search", "back_place"]
-    return both_ways.join(possible.toDF(*keys), keys, "left_semi").select(goals.columns)
+    outcome = RegionalSearch(network.reversed(), budget=LOCAL_BUDGET).run(_turned(pairs).distinct())
+    possible = union_all(rows.select(_PAIR) for rows in outcome if rows is not None)
+    return _turned(pairs, "struct(search, place) AS forward").join(possible, _PAIR, "left_semi").select("forward.*")
+
+
+def _to_popular_goals(pairs: DataFrame) -> DataFrame:
+    """The unguided pairs whose goal is in more pairs than their start."""
+    unguided = pairs.where("search.guide IS NULL")
+    per_goal = materialize(unguided.groupBy("place").agg(F.count("*").alias("to_goal")))
+    per_start = materialize(unguided.groupBy("search").agg(F.count("*").alias("from_start")))
+    counted = unguided.join(per_goal, "place").join(per_start, "search")
+    return materialize(counted.where("to_goal > from_start").select(_PAIR))

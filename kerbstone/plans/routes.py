@@ -48,7 +48,7 @@ def least_cost_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each request a route within 10% of the cheapest, which lets its search end sooner.
 
-    The statuses are as exact as those of ``least_cost_routes``.
+    Long trips to one goal also share a search. The statuses are as exact as those of ``least_cost_routes``.
     """
     return requests.cheapest_answers(*_on_road_map(spark, data_dir), slack=APPROXIMATE_SLACK).drop(*ENDS)
 

@@ -42,7 +42,7 @@ def places_of(arcs) -> list[str]:
 
 @pytest.mark.parametrize(("seed", "region_size", "budget"), [(1, 2000, 10), (2, 90, 9), (3, 40, 1000)])
 def test_searches_equal_sequential_ones_across_regions(spark, monkeypatch, seed, region_size, budget):
-    monkeypatch.setattr(routing, "BUDGETS", (budget, math.inf))
+    monkeypatch.setattr(routing, "LOCAL_BUDGET", budget)
     monkeypatch.setattr("kerbstone.operators.search.ROWS_PER_LANE", 50)
     monkeypatch.setattr(lanes, "MAX_FAN_OUT", 8)
     chance = random.Random(seed)
@@ -88,8 +88,9 @@ def test_a_route_of_thousands_of_arcs(spark):
     assert_rows(found, [("p0", "p2999", False, places, 2999 * 3000 / 2)])
 
 
-@pytest.mark.parametrize("region_size", [2000, 200])
-def test_slack_gives_real_routes_within_its_bound(spark, region_size):
+@pytest.mark.parametrize(("region_size", "budget"), [(2000, 1000), (2000, 12), (200, 1000)])
+def test_slack_gives_real_routes_within_its_bound(spark, monkeypatch, region_size, budget):
+    monkeypatch.setattr(routing, "LOCAL_BUDGET", budget)
     chance = random.Random(4)
     arcs = [(src, dst, chance.uniform(1, 9)) for src, dst, _ in grid_town(chance, 8)]
     graph, pairs = adjacency(arcs), chance.sample(list(itertools.product(places_of(arcs), repeat=2)), 400)
