@@ -84,6 +84,7 @@ def smote(
         draws.join(turns, [label, "rows_before"])
         .join(neighbors.select("base_id", "neighbor_rank", "neighbor_id"), ["base_id", "neighbor_rank"], "left")
         .withColumn("neighbor_id", F.coalesce("neighbor_id", "base_id"))
+        .repartition(task_count(spark), "base_id")
         .join(minority.selectExpr("base_id", "features AS base"), "base_id")
         .join(minority.selectExpr("base_id AS neighbor_id", "features AS neighbor"), "neighbor_id")
         .selectExpr(

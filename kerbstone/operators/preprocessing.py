@@ -107,7 +107,9 @@ class Preprocessor:
         """The same filling and coding, standardised by ``rows`` alone, such as the training rows."""
         unscaled = [slot._replace(center=0.0, spread=1.0) for slot in self.slots]
         features = replace(self, slots=tuple(unscaled)).transform(rows)
-        moments = statistics.moments_by_position(features.selectExpr("posexplode(features) AS (position, value)"))
+        # For an inner explode, Spark would add a filter on empty arrays that builds every vector again.
+        cells = features.selectExpr("posexplode_outer(features) AS (position, value)")
+        moments = statistics.moments_by_position(cells)
         return replace(self, slots=tuple(slot.scaled(moments.get(index)) for index, slot in enumerate(unscaled)))
 
     def transform(self, rows: DataFrame, count_unseen: bool = False) -> DataFrame:
