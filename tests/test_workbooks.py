@@ -45,13 +45,14 @@ def workbook(rows: dict[int, dict[str, str]], options: str = "") -> bytes:
     )
     to_book = f'<Relationship Id="r" Type="{LINKS}/officeDocument" Target="xl/book.xml"/>'
     sheets = '<sheets><sheet sheetId="9" r:id="r0"/><sheet sheetId="1" r:id="r1"/></sheets>'
+    rich_text = "<r><t>Min</t></r><r><t>or </t></r><rPh><t>hint</t></rPh>"
     parts = {
         "_rels/.rels": f"<Relationships>{to_book}</Relationships>",
         "xl/_rels/book.xml.rels": f"<Relationships>{links}</Relationships>",
         "xl/book.xml": f'<workbook {MAIN} xmlns:r="{LINKS}">{options}{sheets}</workbook>',
         "xl/sheets/a.xml": f'<worksheet {MAIN}><sheetData><row r="2"><c><v>99</v></c></row></sheetData></worksheet>',
         "xl/sheets/b.xml": f"<worksheet {MAIN}><sheetData>{sheet}</sheetData></worksheet>",
-        "xl/words.xml": f"<sst {MAIN}><si><r><t>Min</t></r><r><t>or </t></r><rPh><t>hint</t></rPh></si><si><t/></si></sst>",
+        "xl/words.xml": f"<sst {MAIN}><si>{rich_text}</si><si><t/></si></sst>",
         "xl/styles.xml": f"""<styleSheet {MAIN}>
           <numFmts>
             <numFmt numFmtId="164" formatCode="dd/mm/yyyy"/><numFmt numFmtId="165" formatCode='[Red]0 "days"'/>
