@@ -6,7 +6,7 @@ import contextvars
 import functools
 import tempfile
 import threading
-import uuid
+import weakref
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -24,10 +24,12 @@ from kerbstone.sources.files import ScratchFolder
 # Spark's usual size of one task's share of a file.
 SPLIT_BYTES = 128 << 20
 SMALL_INPUT_BYTES = 16 << 20
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scoped_scratch: contextvars.ContextVar[ScratchFolder | None] = contextvars.ContextVar("scratch", default=None)
 _application_scratch: dict[str, ScratchFolder] = {}
 _scratch_lock = threading.Lock()
+_removers: weakref.WeakKeyDictionary[DataFrame, Callable[[], None]] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -74,9 +76,29 @@ def materialize(frame: DataFrame) -> DataFrame:
     has a true size and can be read column by column, so later joins are planned on facts.
     """
     spark = frame.sparkSession
-    path = f"{_scratch(spark).path}/{uuid.uuid4().hex}"
+    path, remove = _scratch(spark).new_table()
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    saved = spark.read.schema(frame.schema).parquet(path)
+    _removers[saved] = remove
+    return saved
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again. Other frames are ignored."""
+    for frame in frames:
+        if remove := _removers.pop(frame, None):
+            remove()
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each action in the block free its shuffle files as it ends, not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def materialize_counted(frame: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:

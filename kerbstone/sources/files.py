@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -78,6 +79,11 @@ class ScratchFolder:
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
+    def new_table(self) -> tuple[str, Callable[[], None]]:
+        """An unused path inside the folder, and a function that removes what was written there."""
+        name = f"/{uuid.uuid4().hex}"
+        return self.path + name, lambda: self._system.delete(self._location.suffix(name), True)
+
     def discard(self) -> None:
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)
