@@ -26,10 +26,22 @@ SPLIT_BYTES = 128 << 20
 SMALL_INPUT_BYTES = 16 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_scoped_scratch: contextvars.ContextVar[ScratchFolder | None] = contextvars.ContextVar("scratch", default=None)
-_application_scratch: dict[str, ScratchFolder] = {}
-_scratch_lock = threading.Lock()
-_removers: weakref.WeakKeyDictionary[DataFrame, Callable[[], None]] = weakref.WeakKeyDictionary()
+
+class _ScratchState:
+    """The scratch folders in use, and how to remove each table in them."""
+
+    def __init__(self) -> None:
+        self.scoped: contextvars.ContextVar[ScratchFolder | None] = contextvars.ContextVar("scratch", default=None)
+        self.by_application: dict[str, ScratchFolder] = {}
+        self.lock = threading.Lock()
+        self.removers: weakref.WeakKeyDictionary[DataFrame, Callable[[], None]] = weakref.WeakKeyDictionary()
+
+    def __reduce__(self) -> tuple:
+        """A fitted model takes the code that fitted it along into tasks, where none of this state applies."""
+        return object, ()
+
+
+_state = _ScratchState()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,24 +60,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _scratch(spark: SparkSession) -> ScratchFolder:
-    if scoped := _scoped_scratch.get():
+    if scoped := _state.scoped.get():
         return scoped
     application = spark.sparkContext.applicationId
-    with _scratch_lock:
-        if application not in _application_scratch:
-            _application_scratch[application] = ScratchFolder(spark, shared_folder(spark))
-        return _application_scratch[application]
+    with _state.lock:
+        if application not in _state.by_application:
+            _state.by_application[application] = ScratchFolder(spark, shared_folder(spark))
+        return _state.by_application[application]
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Drop the tables materialized inside the block when it ends, so that a stream leaves none behind."""
     folder = ScratchFolder(spark, shared_folder(spark))
-    token = _scoped_scratch.set(folder)
+    token = _state.scoped.set(folder)
     try:
         yield
     finally:
-        _scoped_scratch.reset(token)
+        _state.scoped.reset(token)
         folder.discard()
 
 
@@ -79,14 +91,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     path, remove = _scratch(spark).new_table()
     frame.write.parquet(path)
     saved = spark.read.schema(frame.schema).parquet(path)
-    _removers[saved] = remove
+    _state.removers[saved] = remove
     return saved
 
 
 def release(*frames: DataFrame) -> None:
     """Remove tables that ``materialize`` returned, once nothing will read them again. Other frames are ignored."""
     for frame in frames:
-        if remove := _removers.pop(frame, None):
+        if remove := _state.removers.pop(frame, None):
             remove()
 
 
