@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -39,6 +40,15 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return np.compress(run_starts(ordered), ordered)
 
 
+def rank_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A position of each distinct value, in ascending order of the values, and every value's place in that order."""
+    order = np.argsort(values)
+    is_new = run_starts(values.take(order))
+    ranks = np.empty(len(values), np.int64)
+    ranks[order] = np.cumsum(is_new) - 1
+    return np.compress(is_new, order), ranks
+
+
 def bounded_runs(offsets: np.ndarray, max_values: int, max_rows: int) -> Iterator[tuple[int, int]]:
     """Cut rows into consecutive ``(first, end)`` runs of bounded size. A longer row is a run by itself."""
     first = 0
@@ -61,3 +71,14 @@ def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A binary column whose rows are the raw bytes of a ragged array's rows."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def compress(values: np.ndarray) -> bytes:
+    """Integers as compressed byte planes, in which the high bytes of small numbers take no room."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def decompress(data: bytes, dtype: type[np.integer]) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.stack(planes, axis=1).view(dtype).ravel()

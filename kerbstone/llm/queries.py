@@ -7,14 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.llm import mixing, packing, token_files, warc
+from kerbstone.llm import jaccard, language_model, mixing, packing, token_files, warc
+from kerbstone.llm.language_id import LanguageIdentifier
+from kerbstone.llm.quality import QualityFilter
 from kerbstone.llm.tokenizing import TOKEN_TYPE
+from kerbstone.llm.toxicity import ToxicityClassifier
+from kerbstone.llm.vector_search import PartitionIndex, usable_vectors
 from kerbstone.sources.tables import Outputs, read_table
 
 END_ID = 2
 STORAGE_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
+NEIGHBORS = 20
+QUERY_EVERY = 20
 RECIPE = mixing.Recipe(weights=(1, 2, 3), budget=1.0, max_epochs=3)
 
 
@@ -31,6 +37,17 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document against the corpus's own languages, and say whether it is worth keeping."""
+    docs = read_table(spark, data_dir, "documents")
+    return QualityFilter.fit(docs).transform(docs.select("doc_id", "text")).drop("text")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model of four fifths of the corpus."""
+    return language_model.score_documents(read_table(spark, data_dir, "documents"), ~_in_fold(1, 5))
+
+
 def token_file_digests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -62,12 +79,40 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing nine tenths of their three-word shingles."""
+    return jaccard.jaccard_components(read_table(spark, data_dir, "documents"), width=3, threshold=0.9)
+
+
+def embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 20 largest inner products for every twentieth embedding, with the recall measured on a sample."""
+    vectors = usable_vectors(read_table(spark, data_dir, "embeddings"))
+    index = PartitionIndex.build(vectors)
+    queries = index.rows.where(F.col("id") % QUERY_EVERY == 0).select("id", "vector")
+    probes, recall = index.calibrate(queries, NEIGHBORS)
+    found = index.search(queries, NEIGHBORS, probes).withColumnRenamed("id", "vec_id")
+    return found.withColumns({"probes": F.lit(probes), "sample_recall": F.lit(recall)})
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, having learned from the labels of four fifths of the corpus."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", _in_fold(0, 5).alias("held_out"), "text", "lang")
+    return LanguageIdentifier.fit(docs.where("NOT held_out")).transform(docs).drop("text", "lang")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words of each document go into a mix that weighs the sources 1, 2, 3 in turn."""
     report = mixing.mix_report(read_table(spark, data_dir, "documents"), RECIPE)
     return report.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, having learned from two thirds of the labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", _in_fold(1, 3).alias("held_out"), "text")
+    labels = read_table(spark, data_dir, "labels").where(~_in_fold(1, 3))
+    return ToxicityClassifier.fit(docs, labels).transform(docs).drop("text")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack the corpus into sequences of 1,024 tokens, and give the place and checksum of every piece."""
     docs, vocabulary = read_table(spark, data_dir, "documents"), tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)

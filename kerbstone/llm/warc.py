@@ -74,7 +74,7 @@ def write_warc(
     )
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = (row for batch in batches for at in range(0, len(batch), 64) for row in batch.slice(at, 64).to_pylist())
+        entries = (row.as_py() for batch in batches for row in batch.to_struct_array())
         if (first := next(entries, None)) is None:
             return
         name = f"part-{TaskContext.get().partitionId():08d}.warc.gz"

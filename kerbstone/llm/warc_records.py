@@ -44,8 +44,8 @@ def records_in_range(source: BinaryIO, size: int, start: int, end: int) -> Itera
     Damage raises ``ValueError``. A range also vouches for the record after its last, so that the range
     which owns that one cannot pass over it unnoticed.
     """
-    offset = next((at for at in _candidates(source, start, end) if _is_boundary(source, size, at)), None) if start else 0
-    if offset is None:
+    boundaries = (at for at in _candidates(source, start, end) if _is_boundary(source, size, at))
+    if (offset := next(boundaries, None) if start else 0) is None:
         return
     while offset < min(end, size):
         if (record := _decode(source, offset)) is None:
