@@ -5,26 +5,29 @@ from __future__ import annotations
 import itertools
 import os
 import string
+import unicodedata
 from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from kerbstone.llm.arrays import binary_column, bounded_runs, bytes_of, offsets_of, spans
+from kerbstone.llm.arrays import binary_column, bytes_of, offsets_of, spans
 
 # Columns of token ids are binary, with each id in this form.
 TOKEN_TYPE = np.dtype("<u4")
+# The ids of several texts or words, and the offset at which each starts.
+Ragged = tuple[np.ndarray, np.ndarray]
 
 MAX_VOCABULARY_BYTES = 64 << 20
-CACHED_WORDS = 600_000
-MAX_CACHED_WORD_BYTES = 48
-CALL_BYTES = 8 << 10
+CACHE_SLOTS = 1 << 22
+CACHE_BYTES = 48 << 20
 
 # Has every kind of cut that the encoder makes, and the white space that it must not cut.
-_PROBE = "one of the  Rules, it's said:\n\n in 2024 (été) \t x y  z!! end.\nNext\n\nline "
+_PROBE = "one of the  Rules, it's said:\n\n in 2024 (été) Été 中文 \t x y  z!! end.\nNext\n\nline "
 
 
 def _byte_set(members: Iterable[int]) -> np.ndarray:
@@ -35,9 +38,61 @@ def _byte_set(members: Iterable[int]) -> np.ndarray:
 _OPENS_WORD = ~_byte_set([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _PRINTABLE = _byte_set(range(0x21, 0x7F))
 _LETTER = _byte_set(string.ascii_letters.encode())
+_ACCENTED_LEAD = 0xC3
+_ACCENTED_TAIL = _byte_set(chr(point).encode()[1] for point in range(0xC0, 0x100) if chr(point).isalpha())
 _PUNCTUATION = _byte_set(b'!"#$%&()*+,.')
 
 
+class _WordCache:
+    """The ids of words, in a table of fixed size where a word's 128-bit hash gives it one slot and one tag."""
+
+    def __init__(self) -> None:
+        self._slots = np.zeros(CACHE_SLOTS, [("tag", "u8"), ("start", "i4"), ("length", "i4")])
+        self._ids = bytearray()
+
+    def ids_of(self, words: pa.DictionaryArray, encode: Callable[[list[str]], Ragged]) -> Ragged:
+        """The ids of every word. ``encode`` gets the distinct words that the cache lacks."""
+        if len(self._ids) > CACHE_BYTES:
+            self._slots.fill(0)
+            self._ids.clear()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        hashes, tags = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, distinct)), np.uint64).reshape(-1, 2).T
+        slots = (hashes % len(self._slots)).astype(np.int64)
+        entries = self._slots.take(slots)
+        missing = np.flatnonzero(entries["tag"] != tags)
+        fresh, offsets = encode(list(map(bytes.decode, distinct[missing])))
+        starts = len(self._ids) // TOKEN_TYPE.itemsize + offsets[:-1]
+        added = np.rec.fromarrays([tags[missing], starts, np.diff(offsets)], dtype=entries.dtype)
+        self._slots[slots[missing]] = entries[missing] = added
+        self._ids += fresh.tobytes()
+
+        entries = entries.take(words.indices.to_numpy())
+        ids = np.frombuffer(self._ids, TOKEN_TYPE).take(spans(entries["start"], entries["length"]))
+        return ids, offsets_of(entries["length"])
+
+
+class _Spelling(dict):
+    """A table for ``str.translate``: each letter as the merges see it, after normalizing and splitting.
+
+    A letter that would split a word becomes ``SPLITS``.
+    """
+
+    SPLITS = "\0"
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self[ord(" ")] = self._pieces(" a")[-1].removesuffix("a")
+
+    def __missing__(self, point: int) -> str:
+        first, *more = self._pieces(f"a{chr(point)}a")
+        self[point] = self.SPLITS if more else first[1:-1]
+        return self[point]
+
+    def _pieces(self, text: str) -> list[str]:
+        text = self._normalizer.normalize_str(text) if self._normalizer else text
+        return [piece for piece, _ in self._splitter.pre_tokenize_str(text)] if self._splitter else [text]
+
+
 class WordEncoder:
     """Gives the ids that the tokenizer gives for whole texts, several times faster.
 
@@ -49,62 +104,39 @@ class WordEncoder:
 
     def __init__(self, definition: str, end_id: int):
         self._end_id = end_id
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = _WordCache()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        splitter = self._tokenizer.pre_tokenizer
-        self._space = splitter.pre_tokenize_str(" a")[-1][0].removesuffix("a") if splitter else " "
+        self._spelling = _Spelling(self._tokenizer)
         probe = pa.array([_PROBE])
         self.goes_by_word = np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Ragged:
         """The ids of all texts, each followed by the end id, and the offset at which each text starts."""
         ids, offsets = self._encode_words(texts) if self.goes_by_word else self._encode_whole(texts)
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_whole(self, texts: pa.Array) -> Ragged:
         return _flatten([self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()])
 
-    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(self, texts: pa.Array) -> Ragged:
         data, text_offsets = bytes_of(texts)
         cuts = _cuts(data, text_offsets)
-        words = binary_column(data, cuts).dictionary_encode()
-        id_bytes, byte_offsets = bytes_of(pa.array(self._look_up(_values(words.dictionary)), pa.large_binary()))
-        codes = words.indices.to_numpy()
-        word_offsets = byte_offsets // TOKEN_TYPE.itemsize
-        lengths = np.diff(word_offsets).take(codes)
-        ids = id_bytes.view(TOKEN_TYPE).take(spans(word_offsets.take(codes), lengths))
-        return ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        cached = list(map(self._cache.get, words))
-        plain, others = [], []
-        for word, ids in zip(words, cached, strict=True):
-            if ids is None:
-                (plain if word.islower() and word.removeprefix(b" ").isalpha() else others).append(word)
-        fresh = dict(zip(plain + others, self._merge_only(plain) + self._tokenize(others), strict=True))
-        # Common words turn up early, so the latest entries are the ones that make room.
-        for _ in range(min(len(self._cache) + len(fresh) - CACHED_WORDS, len(self._cache))):
-            self._cache.popitem()
-        self._cache.update(entry for entry in fresh.items() if len(entry[0]) <= MAX_CACHED_WORD_BYTES)
-        return [fresh[word] if ids is None else ids for word, ids in zip(words, cached, strict=True)]
-
-    def _merge_only(self, words: list[bytes]) -> list[bytes]:
-        """Words of lower-case ASCII letters need no normalizing or splitting, which cost more than the merges."""
-        merge, space = self._tokenizer.model.tokenize, self._space
-        ids = [[token.id for token in merge(word.decode().replace(" ", space))] for word in words]
-        return _values(binary_column(*_flatten(ids)))
-
-    def _tokenize(self, words: list[bytes]) -> list[bytes]:
-        encoded = []
-        for first, end in bounded_runs(offsets_of(np.fromiter(map(len, words), np.int64)), CALL_BYTES, CALL_BYTES):
-            chosen = [word.decode() for word in words[first:end]]
-            encoding = self._tokenizer.encode(chosen, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(chosen) + 1))
-            encoded += _values(binary_column(np.array(encoding.ids, TOKEN_TYPE), offsets))
-        return encoded
+        ids, offsets = self._cache.ids_of(binary_column(data, cuts).dictionary_encode(), self._encode_new)
+        return ids, offsets[np.searchsorted(cuts, text_offsets)]
+
+    def _encode_new(self, words: list[str]) -> Ragged:
+        """Words of letters go straight to the merges, since normalizing and splitting cost far more than those."""
+        merge, encoded = self._tokenizer.model.tokenize, []
+        for word in words:
+            is_plain = word.removeprefix(" ").isalpha() and unicodedata.is_normalized("NFKC", word)
+            if is_plain and _Spelling.SPLITS not in (spelled := word.translate(self._spelling)):
+                encoded.append([token.id for token in merge(spelled)])
+            else:
+                encoded.append(self._tokenizer.encode(word, add_special_tokens=False).ids)
+        return _flatten(encoded)
 
 
 def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
@@ -112,20 +144,17 @@ def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, bool)
     at = np.flatnonzero(data[1:-1] <= ord(".")) + 1
     before, here, opens_word = data.take(at - 1), data.take(at), _OPENS_WORD.take(data.take(at + 1))
-    is_cut[at] = ((here == ord(" ")) & opens_word) | (_PUNCTUATION.take(here) & _LETTER.take(before))
+    follows_letter = _LETTER.take(before) | ((data.take(at - 2) == _ACCENTED_LEAD) & _ACCENTED_TAIL.take(before))
+    is_cut[at] = ((here == ord(" ")) & opens_word) | (_PUNCTUATION.take(here) & follows_letter)
     is_cut[at[(here == ord("\n")) & opens_word & _PRINTABLE.take(before)] + 1] = True
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
 
 
-def _flatten(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+def _flatten(ids: list[list[int]]) -> Ragged:
     return np.fromiter(itertools.chain.from_iterable(ids), TOKEN_TYPE), offsets_of(np.fromiter(map(len, ids), np.int64))
 
 
-def _values(column: pa.Array) -> list[bytes]:
-    return column.to_numpy(zero_copy_only=False).tolist()
-
-
 def task_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Callable[[], WordEncoder]:
     """Send a local vocabulary file to the executors, and return the function that gives a task its encoder."""
     if os.path.getsize(tokenizer_file) > MAX_VOCABULARY_BYTES:
