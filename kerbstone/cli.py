@@ -8,15 +8,12 @@ import json
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from kerbstone.operators.classifier import Classifier
-from kerbstone.operators.schema import normalize_names
 from kerbstone.plans import cleaning, evaluation, features, ingest, models, profiling, roads, routes, sampling, scoring
 from kerbstone.plans.classification import Task, classify
-from kerbstone.runtime import materialize
 from kerbstone.session import build_session
-from kerbstone.sources import workbooks
 from kerbstone.sources.tables import Outputs, StoredTable
 from kerbstone.streaming import predictions as prediction_streams
 from kerbstone.streaming import roads as road_streams
@@ -57,8 +54,9 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--output", required=True, help="folder for the results")
     common.add_argument("--master", help="Spark master, if spark-submit does not set it")
+    common.add_argument("--aliases", type=_read_json, help="JSON file that maps headers to the columns they stand for")
     table = argparse.ArgumentParser(add_help=False, parents=[common])
-    table.add_argument("--table", required=True, help="input file or folder; always a folder for xlsx")
+    table.add_argument("--table", required=True, help="input file or folder")
     table.add_argument("--format", default="parquet", choices=["parquet", "csv", "xlsx"])
 
     parser = argparse.ArgumentParser(prog="kerbstone", description=__doc__)
@@ -68,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[common], help="run one job")
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("--data", default=".", help="folder of the input tables")
-    run.add_argument("--workbooks", dest="workbook_dir", help="for a job that loads spreadsheets: their folder")
+    run.add_argument("--workbooks", dest="workbook_dir", help="for a job that loads spreadsheets: a file or folder")
     run.add_argument("--feed", help="for a stream: the folder that files arrive in; by default its table is replayed")
     run.add_argument("--interval", help="keep watching the feed at this interval, such as '1 minute'")
     run.add_argument("--run-id", help=_RUN_ID_HELP)
@@ -92,7 +90,8 @@ def _run(options: argparse.Namespace, outputs: Outputs) -> DataFrame:
     if options.interval and not options.feed:
         raise SystemExit("--interval needs --feed.")
     feed = options.feed and Feed(options.feed, interval=options.interval)
-    given = {name: getattr(options, name) for name in ("run_id", "workbook_dir", "exact_neighbors")} | {"feed": feed}
+    given = {name: getattr(options, name) for name in ("run_id", "workbook_dir", "aliases", "exact_neighbors")}
+    given["feed"] = feed
     extras = {name: value for name, value in given.items() if value is not None}
     if refused := sorted(set(extras) - set(accepted)):
         raise SystemExit(f"{options.job} takes no {' or '.join(refused)}.")
@@ -102,8 +101,8 @@ def _run(options: argparse.Namespace, outputs: Outputs) -> DataFrame:
 
 
 def _classify(options: argparse.Namespace, outputs: Outputs) -> DataFrame:
-    task = Task.from_config(json.loads(Path(options.config).read_text(encoding="utf-8")))
-    table = _read(outputs.spark, options.table, options.format)
+    task = Task.from_config(_read_json(options.config))
+    table = ingest.load_table(options.table, options.format, outputs, options.aliases)
     classify(table, task, Outputs(outputs.spark, outputs.folder, options.run_id))
     return outputs.read("test_scores")
 
@@ -113,11 +112,9 @@ def _score(options: argparse.Namespace, outputs: Outputs) -> DataFrame:
     if not versions:
         raise SystemExit(f"No finished model in {options.model}.")
     model = Classifier.load(outputs.spark, versions[0])
-    return outputs.write("scores", model.score(_read(outputs.spark, options.table, options.format)))
+    table = ingest.load_table(options.table, options.format, outputs, options.aliases)
+    return outputs.write("scores", model.score(table))
 
 
-def _read(spark: SparkSession, path: str, table_format: str) -> DataFrame:
-    if table_format == "xlsx":
-        rows = materialize(workbooks.sheet_rows(workbooks.read_folder(spark, path)))
-        return materialize(workbooks.inferred_records(rows))
-    return normalize_names(spark.read.format(table_format).load(path, header=True, inferSchema=True))
+def _read_json(path: str) -> dict:
+    return json.loads(Path(path).read_text(encoding="utf-8"))

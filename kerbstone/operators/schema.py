@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, NumericType, StringType
 
 from kerbstone.functions import sql
+from kerbstone.functions.names import column_names
 
 NUMERIC = "numeric"
 CATEGORICAL = "categorical"
@@ -52,10 +52,9 @@ def replace_columns(table: DataFrame, expressions: dict[str, str]) -> DataFrame:
     )
 
 
-def normalize_names(table: DataFrame) -> DataFrame:
-    """Turn each space in a column name into an underscore."""
-    names = [name.replace(" ", "_") for name in table.columns]
-    collisions = sorted(name for name, count in Counter(names).items() if count > 1)
-    if collisions:
-        raise ValueError(f"Columns collide after normalising: {', '.join(collisions)}.")
-    return table.toDF(*names)
+def normalize_names(
+    table: DataFrame, aliases: Mapping[str, str] | None = None, headers: Sequence[str | None] | None = None
+) -> DataFrame:
+    """Name the columns by the rule of ``column_names``, from their present names or from the ``headers`` of a file."""
+    positioned = dict(enumerate(headers or table.columns, 1))
+    return table.toDF(*column_names(positioned, (aliases or {}).items(), ignore_case=True).values())

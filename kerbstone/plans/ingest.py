@@ -2,21 +2,61 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kerbstone.plans.inputs import unpack_workbooks
+from kerbstone.operators.schema import normalize_names
+from kerbstone.plans.inputs import unpack_files, unpack_workbooks
 from kerbstone.plans.register import CRASH_SCHEMA
-from kerbstone.runtime import materialize, spread
-from kerbstone.sources import workbooks
+from kerbstone.runtime import materialize, small_frame, spread
+from kerbstone.sources import folders, returns, workbooks
 from kerbstone.sources.tables import Outputs, read_table
 
+SENDERS_SCHEMA = "file_name string, return_id bigint, header_aliases array<struct<header: string, column_name: string>>"
+
+
+def load_table(path: str, table_format: str, outputs: Outputs, aliases: Mapping[str, str] | None = None) -> DataFrame:
+    """Any table in a file or folder of ``parquet``, ``csv`` or ``xlsx``, with the same column names in each format."""
+    spark = outputs.spark
+    if table_format == "xlsx":
+        return materialize(_inferred(workbooks.read_workbooks(spark, path), outputs, aliases))
+    if table_format == "csv":
+        reader = spark.read.options(multiLine=True, escape='"')
+        # Spark has its own way with repeated and absent headers, so they are read as they were typed.
+        headers = reader.csv(path, header=False).first()
+        return normalize_names(reader.csv(path, header=True, inferSchema=True), aliases, headers)
+    return normalize_names(spark.read.format(table_format).load(path), aliases)
+
+
+def load_returns(
+    path: str, outputs: Outputs, aliases: Mapping[str, str] | None = None, senders: DataFrame | None = None
+) -> DataFrame:
+    """Store one office's file, or a folder of them, as the table ``crashes``, after checking that no cell is lost.
+
+    ``aliases`` apply to all files. ``senders``, a table of ``SENDERS_SCHEMA``, gives single files an id and
+    aliases of their own; any other file's id is a hash of its name. What cannot be read, whatever it is
+    called, is stored in ``unreadable_files`` with a reason.
+    """
+    senders = small_frame(outputs.spark, [], SENDERS_SCHEMA) if senders is None else senders
+    found = folders.read_files(outputs.spark, path, senders)
+    identified = found.withColumn("return_id", F.coalesce("return_id", F.xxhash64("file_name")))
+    rows = materialize(returns.return_rows(identified, aliases))
+    outputs.write("unreadable_files", returns.unreadable_files(rows))
+
+    records = materialize(returns.typed_records(rows, CRASH_SCHEMA))
+    returns.verify_complete(rows, records, CRASH_SCHEMA)
+    return outputs.write("crashes", records)
 
-def load_folder(workbook_dir: str, outputs: Outputs) -> DataFrame:
-    """Store a folder of crash workbooks as the typed table ``crashes``, with reports on all that did not fit.
+
+def load_folder(workbook_dir: str, outputs: Outputs, aliases: Mapping[str, str] | None = None) -> DataFrame:
+    """Store one or a folder of crash workbooks as the typed table ``crashes``, with reports on all that did not fit.
 
     Each file is decoded once, into ``sheet_rows``; everything else is derived from that table.
     """
-    rows = outputs.stage("sheet_rows", lambda: workbooks.sheet_rows(workbooks.read_folder(outputs.spark, workbook_dir)))
+    found = workbooks.read_workbooks(outputs.spark, workbook_dir)
+    rows = outputs.stage("sheet_rows", lambda: workbooks.sheet_rows(found, aliases=aliases))
     written = outputs.write_all(
         crashes=workbooks.typed_records(rows, CRASH_SCHEMA),
         header_check=workbooks.header_check(rows, CRASH_SCHEMA),
@@ -27,17 +67,21 @@ def load_folder(workbook_dir: str, outputs: Outputs) -> DataFrame:
 
 
 def ingest_crash_workbooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, workbook_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    workbook_dir: str | None = None,
+    aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Turn the offices' spreadsheets into rows typed like the register.
 
     A row is one line of a first sheet, keyed by ``workbook_id`` and ``sheet_row``. Headers are matched whatever
-    their case and punctuation. A cell of the wrong kind, such as the text '50' in a number column, becomes null
-    and is recorded in ``unfit_cells``. Without a ``workbook_dir``, the files come from the table
-    ``crash_workbooks``. A rerun replaces the result.
+    their case and punctuation, or by ``aliases`` from header to column. A cell of the wrong kind, such as the text
+    '50' in a number column, becomes null and is recorded in ``unfit_cells``. ``workbook_dir`` may be a single file;
+    without it, the files come from the table ``crash_workbooks``. A rerun replaces the result.
     """
     outputs = Outputs(spark, output_dir)
-    return load_folder(workbook_dir or unpack_workbooks(spark, data_dir, outputs), outputs)
+    return load_folder(workbook_dir or unpack_workbooks(spark, data_dir, outputs), outputs, aliases)
 
 
 def workbook_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,9 +106,55 @@ def workbook_schema(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def workbook_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the workbooks as one wide table whose columns and types are inferred, so that no value is unfit."""
-    return Outputs(spark, output_dir).write("records", workbooks.inferred_records(_decoded(spark, data_dir)))
+    """Load the workbooks as one wide table whose columns and types are inferred, so that no value is unfit.
+
+    Every cell below the headers is kept, also under a header that is repeated, reserved or absent.
+    """
+    outputs = Outputs(spark, output_dir)
+    return outputs.write("records", _inferred(_archived_workbooks(spark, data_dir), outputs))
+
+
+def consolidate_office_returns(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    workbook_dir: str | None = None,
+    aliases: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Merge the workbooks and CSV files of offices that keep to their own forms into the register's columns.
+
+    A row is one row of a file. Times of day are kept, and a cell that has no column or does not fit it goes
+    into ``other_names`` and ``other_values``. ``workbook_dir`` may be a single file; without it, the files
+    and their senders' aliases come from the table ``office_returns``. A rerun replaces the result.
+    """
+    outputs = Outputs(spark, output_dir)
+    if workbook_dir:
+        return load_returns(workbook_dir, outputs, aliases)
+    unique_name = F.expr("concat(return_id, regexp_extract(file_name, '[.][A-Za-z0-9]{1,8}(?!(?s:.))', 0))")
+    archive = read_table(spark, data_dir, "office_returns").withColumn("file_name", unique_name)
+    senders = archive.select("file_name", "return_id", "header_aliases")
+    return load_returns(unpack_files(archive, outputs), outputs, aliases, senders)
+
+
+def office_return_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show what each column of each office's file is called once its sender's aliases are applied.
+
+    A row is a column that has any cell, with its header as typed, its unique name and its number of values.
+    """
+    rows = materialize(returns.return_rows(spread(read_table(spark, data_dir, "office_returns"), "return_id")))
+    Outputs(spark, output_dir).write("unreadable_files", returns.unreadable_files(rows))
+    return returns.columns(rows)
+
+
+def _archived_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "crash_workbooks"), "workbook_id")
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(workbooks.sheet_rows(spread(read_table(spark, data_dir, "crash_workbooks"), "workbook_id")))
+    return materialize(workbooks.sheet_rows(_archived_workbooks(spark, data_dir)))
+
+
+def _inferred(found: DataFrame, outputs: Outputs, aliases: Mapping[str, str] | None = None) -> DataFrame:
+    rows = materialize(workbooks.sheet_rows(found, workbooks.table_fields, aliases))
+    outputs.write("unreadable_files", workbooks.unreadable_files(rows))
+    return workbooks.inferred_records(rows)

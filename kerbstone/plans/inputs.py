@@ -8,7 +8,7 @@ from kerbstone.operators.arcs import Parsed, arcs_from_lines
 from kerbstone.operators.classifier import Classifier, classifiers_from_tables
 from kerbstone.operators.labels import LabelRule
 from kerbstone.plans.register import SEVERITIES, STANDARD_LABEL
-from kerbstone.sources import workbooks
+from kerbstone.sources import folders, workbooks
 from kerbstone.sources.tables import Outputs, read_table
 
 LINE_SCHEMA = "line_no bigint, entered_at timestamp_ntz, line_text string"
@@ -24,10 +24,15 @@ def labelled_crashes(spark: SparkSession, data_dir: str, rule: LabelRule = STAND
 
 
 def unpack_workbooks(spark: SparkSession, data_dir: str, outputs: Outputs) -> str:
-    """Write the archived files of ``crash_workbooks`` into a folder, unless these very files are there already."""
+    """Write the archived files of ``crash_workbooks`` into a folder, each named by its id."""
     archive = read_table(spark, data_dir, "crash_workbooks")
-    tag = workbooks.fingerprint(archive, ["workbook_id", "file_bytes"])
-    return outputs.table("workbooks").publish(tag, lambda folder: workbooks.export_files(archive, folder))
+    return unpack_files(archive.selectExpr("concat(workbook_id, '.xlsx') AS file_name", "file_bytes"), outputs)
+
+
+def unpack_files(archive: DataFrame, outputs: Outputs) -> str:
+    """Write ``file_bytes`` by ``file_name`` into a folder, unless these very files are there already."""
+    tag = workbooks.fingerprint(archive, ["file_name", "file_bytes"])
+    return outputs.table("files").publish(tag, lambda folder: folders.write_files(archive, folder))
 
 
 def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:

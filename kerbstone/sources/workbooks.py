@@ -8,20 +8,22 @@ files are all DataFrame queries on those rows, and typing them needs no shuffle.
 from __future__ import annotations
 
 import datetime
+import itertools
 import re
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from kerbstone.functions import sql
-from kerbstone.runtime import collect_bounded, small_frame
-from kerbstone.sources import files, xlsx
+from kerbstone.functions.names import column_names
+from kerbstone.runtime import collect_bounded
+from kerbstone.sources import folders, xlsx
 
 # A sheet has at most this many columns, and so may a table inferred from sheets.
 MAX_COLUMNS = 16_384
@@ -48,51 +50,68 @@ _SHEET_ROW = pa.struct(
     }
 )
 _ROWS_PER_BATCH = 2000
+_COLUMN_TYPES = {
+    "integer": LongType(),
+    "double": DoubleType(),
+    "date": DateType(),
+    "boolean": BooleanType(),
+    "string": StringType(),
+}
 
+# The row 1 cell of each column that is in use, by position.
+Headers = Mapping[int, xlsx.Value | None]
+Naming = Callable[[Headers, Mapping[str, str]], dict[int, str]]
 
-def export_files(workbooks: DataFrame, folder: str) -> None:
-    """Write each row's ``file_bytes`` to ``<folder>/<workbook_id>.xlsx``, from the executors."""
-    folder = files.qualified(workbooks.sparkSession, folder)
-    system, path = _arrow_location(folder)
-    system.create_dir(path)
-    contents = workbooks.select("workbook_id", "file_bytes")
-    written = contents.mapInArrow(partial(_write_files, folder), "workbook_id bigint")
-    written.write.format("noop").mode("append").save()
 
-
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``workbook_id``, ``file_name``, ``length``, ``modificationTime`` and ``file_bytes`` of each ``.xlsx`` file.
+def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    """One workbook, or every ``.xlsx`` file of a folder, as ``folders.read_files`` gives it, with a ``workbook_id``.
 
     A file named by a number has that id. Any other gets a hash of its name.
     """
-    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]").load(folder)
-    filled = found.where("length > 0").selectExpr(
-        "substring_index(path, '/', -1) AS file_name", "length", "modificationTime", "content AS file_bytes"
-    )
-    # Spark's file scans skip files of no length, but those too must be reported as unreadable.
-    system, path = _arrow_location(files.qualified(spark, folder))
-    listing = system.get_file_info(pyarrow.fs.FileSelector(path))
-    empty = [(entry.base_name,) for entry in listing if entry.size == 0 and entry.extension.lower() == "xlsx"]
+    found = folders.read_files(spark, path).where("lower(file_name) LIKE '%.xlsx'")
     number = r"try_cast(regexp_extract(file_name, '^(0|-?[1-9][0-9]*)[.]xlsx$') AS bigint)"
-    every_file = filled.unionByName(small_frame(spark, empty, "file_name string"), allowMissingColumns=True)
-    return every_file.selectExpr(f"coalesce({number}, xxhash64(file_name)) AS workbook_id", "*")
+    return found.selectExpr(f"coalesce({number}, xxhash64(file_name)) AS workbook_id", "*")
 
 
-def fingerprint(workbooks: DataFrame, columns: Sequence[str] = ("file_name", "length", "modificationTime")) -> str:
+def fingerprint(workbooks: DataFrame, columns: Sequence[str] = ("file_name", "length", "modified")) -> str:
     """A short text that changes when any file does. The default columns need no file to be opened."""
     digest = workbooks.select(F.hex(F.coalesce(F.bit_xor(F.xxhash64(*columns)), F.lit(0))))
     return digest.collect()[0][0].lower()
 
 
-def sheet_rows(workbooks: DataFrame) -> DataFrame:
+def folded_fields(headers: Headers, aliases: Mapping[str, str]) -> dict[int, str]:
+    """For a known schema: a header's alias, or else its lower-case words joined by underscores.
+
+    Only the leftmost column that spells a field gets it, and a header that is no text gets none.
+    """
+
+    def folded(header: str) -> str:
+        return re.sub("[^a-z0-9]+", "_", header.lower()).strip("_")
+
+    texts = {position: header for position, header in headers.items() if isinstance(header, str)}
+    fields: dict[str, int] = {}
+    for position, header in sorted(texts.items()):
+        fields.setdefault(folded(column_names({position: header}, aliases.items())[position]), position)
+    return {position: field for field, position in fields.items() if field}
+
+
+def table_fields(headers: Headers, aliases: Mapping[str, str]) -> dict[int, str]:
+    """For an inferred schema: a unique name for every column, as in tables of any other format."""
+    spelled = {position: None if header is None else xlsx.spelled(header) for position, header in headers.items()}
+    return column_names(spelled, aliases.items(), reserved=("workbook_id", "sheet_row"), ignore_case=True)
+
+
+def sheet_rows(
+    workbooks: DataFrame, naming: Naming = folded_fields, aliases: Mapping[str, str] | None = None
+) -> DataFrame:
     """Decode ``workbook_id``, ``file_name`` and ``file_bytes`` into sheet rows.
 
     Every file gives a row 1, even an empty one. An unreadable file gives only that, with its ``problem``.
-    A cell's ``field`` is its header in lower-case words joined by underscores, and is null for all but
-    the leftmost column that spells it.
+    A cell's ``field`` is what ``naming`` calls its column. ``aliases`` maps headers to the names they stand for.
     """
     inputs = workbooks.select("workbook_id", "file_name", "file_bytes")
-    return inputs.mapInArrow(_decode_files, from_arrow_schema(pa.schema(_SHEET_ROW)))
+    decode = partial(_decode_files, partial(naming, aliases=dict(aliases or {})))
+    return inputs.mapInArrow(decode, from_arrow_schema(pa.schema(_SHEET_ROW)))
 
 
 def unreadable_files(rows: DataFrame) -> DataFrame:
@@ -156,9 +175,16 @@ def underscored_header() -> Column:
 
 def infer_columns(rows: DataFrame, name: Column) -> DataFrame:
     """One schema for all files: per ``name`` of a cell's column, its counts, narrowest type and feature role."""
+    return _column_facts(rows, name).drop("is_huge")
+
+
+def _column_facts(rows: DataFrame, name: Column) -> DataFrame:
     named = rows.selectExpr("workbook_id", "sheet_row", "inline(cells)").withColumn("column_name", name)
+    slots = ("date_value", "number_value", "boolean_value")
+    below = {slot: F.when(F.col("sheet_row") > 1, F.col(slot)) for slot in slots}
     per_file = (
         named.where("column_name IS NOT NULL")
+        .withColumns(below)
         .groupBy("column_name", "workbook_id")
         .agg(
             F.expr("count_if(sheet_row > 1) AS n_values"),
@@ -166,6 +192,7 @@ def infer_columns(rows: DataFrame, name: Column) -> DataFrame:
             F.expr("count_if(number_value = rint(number_value)) AS integers"),
             F.expr("count(number_value) AS numbers"),
             F.expr("count(boolean_value) AS booleans"),
+            F.expr("max(abs(number_value)) AS largest"),
         )
     )
     inferred_type = """CASE sum(n_values)
@@ -182,7 +209,8 @@ def infer_columns(rows: DataFrame, name: Column) -> DataFrame:
       ELSE 'none'
     END AS column_role"""
     totals = [F.count("*").alias("n_workbooks"), F.sum("n_values").alias("n_values"), F.expr(inferred_type)]
-    return per_file.groupBy("column_name").agg(*totals).selectExpr("*", role)
+    is_huge = F.expr(f"sum(numbers) = sum(n_values) AND max(largest) >= {2.0**63}D AS is_huge")
+    return per_file.groupBy("column_name").agg(*totals, is_huge).selectExpr("*", role)
 
 
 def colliding_headers(rows: DataFrame, name: Column) -> DataFrame:
@@ -193,15 +221,24 @@ def colliding_headers(rows: DataFrame, name: Column) -> DataFrame:
 
 
 def inferred_records(rows: DataFrame) -> DataFrame:
-    """All records as one table whose columns and types come from the files. Mixed columns become text."""
-    columns = sorted(collect_bounded(infer_columns(rows, F.col("field")), MAX_COLUMNS, "distinct headers"))
-    types = {"integer": "bigint", "empty": "string"}
-    fields = [
-        f"{sql.quoted(column.column_name)} {types.get(column.inferred_type, column.inferred_type)}"
-        for column in columns
-        if column.column_name not in ("workbook_id", "sheet_row")
-    ]
-    return typed_records(rows, StructType.fromDDL(f"struct<{', '.join(fields)}>"), anything_as_text=True)
+    """Sheet rows named by ``table_fields`` as one table that holds every cell, with the types that the files show.
+
+    Names that differ only in case are one column, spelled as in most files. Mixed columns become text, and
+    whole numbers beyond 64 bits make theirs a double.
+    """
+    spellings = defaultdict(list)
+    for column in collect_bounded(_column_facts(rows, F.col("field")), MAX_COLUMNS, "distinct headers"):
+        spellings[column.column_name.casefold()].append(column)
+    fields, renames = [], {}
+    for _, alike in sorted(spellings.items()):
+        name = min(alike, key=lambda column: (-column.n_workbooks, column.column_name)).column_name
+        kinds = {"double" if column.is_huge else column.inferred_type for column in alike} - {"empty"}
+        kinds = {"double"} if kinds == {"integer", "double"} else kinds
+        fields.append(StructField(name, _COLUMN_TYPES[kinds.pop() if len(kinds) == 1 else "string"]))
+        renames |= {column.column_name: name for column in alike}
+    lookup = f"map_from_arrays({sql.text_array(renames)}, {sql.text_array(renames.values())})"
+    renamed = F.transform("cells", lambda cell: cell.withField("field", F.expr(lookup)[cell["field"]]))
+    return typed_records(rows.withColumn("cells", renamed), StructType(fields), anything_as_text=True)
 
 
 def _read_as(kind: str, cell: str) -> str:
@@ -219,31 +256,16 @@ def _read_as(kind: str, cell: str) -> str:
     }[kind]
 
 
-def _arrow_location(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    if folder.startswith("file:"):
-        return pyarrow.fs.LocalFileSystem(), folder.removeprefix("file:")
-    return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))
-
-
-def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, path = _arrow_location(folder)
-    for batch in batches:
-        for workbook in batch.to_pylist():
-            with system.open_output_stream(f"{path}/{workbook['workbook_id']}.xlsx") as stream:
-                stream.write(workbook["file_bytes"] or b"")
-        yield batch.select(["workbook_id"])
-
-
-def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for workbook_id, file_name, content in zip(*batch.columns, strict=True):
-            file = (workbook_id.as_py(), file_name.as_py())
-            rows = [(*file, *row) for row in _decode_file(content.as_py())]
-            for start in range(0, len(rows), _ROWS_PER_BATCH):
-                yield pa.RecordBatch.from_struct_array(pa.array(rows[start : start + _ROWS_PER_BATCH], _SHEET_ROW))
+def _decode_files(
+    naming: Callable[[Headers], dict[int, str]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    files = (file.as_py().values() for batch in batches for file in batch.to_struct_array())
+    rows = ((key, name, *row) for key, name, content in files for row in _decode_file(content, naming))
+    for some in itertools.batched(rows, _ROWS_PER_BATCH):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, _SHEET_ROW))
 
 
-def _decode_file(content: bytes | None) -> list[tuple]:
+def _decode_file(content: bytes | None, naming: Callable[[Headers], dict[int, str]]) -> list[tuple]:
     """``(problem, sheet_row, cells)`` per row. A file that breaks halfway gives none of its rows."""
     if not content:
         return [("The file is empty.", 1, [])]
@@ -251,14 +273,10 @@ def _decode_file(content: bytes | None) -> list[tuple]:
         sheet = {1: {}} | dict(xlsx.first_sheet(content))
     except xlsx.UNREADABLE as error:
         return [(f"{type(error).__name__}: {error}", 1, [])]
-    names, taken = {}, {""}
-    for column_no, header in sorted(sheet[1].items()):
-        if isinstance(header, str):
-            field = re.sub("[^a-z0-9]+", "_", header.lower()).strip("_")
-            names[column_no] = (header, None if field in taken else field)
-            taken.add(field)
+    fields = naming({position: sheet[1].get(position) for position in set().union(*sheet.values())})
+    headers = {position: header for position, header in sheet[1].items() if isinstance(header, str)}
     return [
-        (None, row_no, [(number, *names.get(number, (None, None)), *_spread(value)) for number, value in row.items()])
+        (None, row_no, [(at, headers.get(at), fields.get(at), *_spread(value)) for at, value in row.items()])
         for row_no, row in sheet.items()
     ]
 

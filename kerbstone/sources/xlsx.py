@@ -12,10 +12,11 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
-Value = str | bool | float | datetime.date
+Value = str | bool | float | datetime.date | datetime.time
 
 # What a damaged or foreign file can raise while it is unzipped and decoded.
 UNREADABLE = (
@@ -31,18 +32,23 @@ UNREADABLE = (
     ValueError,
 )
 
-# The built-in number formats that show a calendar date (ECMA-376, part 1, 18.8.30).
+# The built-in number formats that show a calendar date, and those that show only a time of day
+# (ECMA-376, part 1, 18.8.30).
 _DATE_FORMAT_IDS = frozenset([*range(14, 18), 22, *range(27, 32), *range(34, 37), *range(50, 59)])
+_TIME_FORMAT_IDS = frozenset([*range(18, 22), 32, 33, 45, 47])
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
-_DAY_ZERO = datetime.date(1899, 12, 30)
-_DAY_ZERO_1904 = datetime.date(1904, 1, 1)
+_DAY_ZERO = datetime.datetime(1899, 12, 30)
+_DAY_ZERO_1904 = datetime.datetime(1904, 1, 1)
+_SECONDS_PER_DAY = 86_400
+_DATE, _TIME = "date", "time"
 
 
-def first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, Value]]]:
+def first_sheet(content: bytes, keep_time: bool = False) -> Iterator[tuple[int, dict[int, Value]]]:
     """Each row that has a non-empty cell, as its number and its values by column number, both from 1.
 
-    Formulas give their stored value. Errors and empty text count as empty.
+    Formulas give their stored value. Errors and empty text count as empty. A date is just its day and a
+    time of day a number, unless ``keep_time`` asks for both to the nearest second.
     """
     archive = zipfile.ZipFile(io.BytesIO(content))
     book_path = _links(archive, "")["officeDocument"]
@@ -50,7 +56,7 @@ def first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, Value]]]:
     sheet = book.findall("{*}sheets/{*}sheet")[0]
     sheet_path = links[{_local(name): value for name, value in sheet.items()}["id"]]
     strings = [_text(item) for item in _elements(archive, links.get("sharedStrings"), "si")]
-    date_styles = _date_styles(archive, links.get("styles"))
+    temporal_styles = _temporal_styles(archive, links.get("styles"))
     is_1904 = any(options.get("date1904") in ("1", "true") for options in book.findall("{*}workbookPr"))
 
     row_no = 0
@@ -61,8 +67,10 @@ def first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, Value]]]:
             address = cell.get("r")
             column_no = _column_number(address.rstrip("0123456789")) if address else column_no + 1
             value = _value(cell, strings)
-            if isinstance(value, float) and cell.get("s", "0") in date_styles:
-                value = _date(value, _DAY_ZERO_1904 if is_1904 else _DAY_ZERO)
+            if isinstance(value, float) and (shown := temporal_styles.get(cell.get("s", "0"))):
+                value = _temporal(value, shown, _DAY_ZERO_1904 if is_1904 else _DAY_ZERO, keep_time)
+            elif isinstance(value, datetime.datetime) and not keep_time:
+                value = value.date()
             if value is not None and value != "":
                 values[column_no] = value
         if not 0 < row_no < 2**31 or max(values, default=0) >= 2**31:
@@ -71,6 +79,13 @@ def first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, Value]]]:
             yield row_no, values
 
 
+def spelled(value: Value) -> str:
+    """A value as text: a number in the fewest digits and without an exponent, and dates and times in ISO form."""
+    if isinstance(value, float):
+        return format(Decimal(repr(value + 0.0)).normalize(), "f")
+    return value.isoformat(" ", "seconds") if isinstance(value, datetime.datetime) else str(value)
+
+
 def _local(tag: str) -> str:
     return tag.rpartition("}")[2]
 
@@ -100,17 +115,20 @@ def _elements(archive: zipfile.ZipFile, path: str | None, name: str) -> Iterator
                 element.clear()
 
 
-def _date_styles(archive: zipfile.ZipFile, path: str | None) -> set[str]:
+def _temporal_styles(archive: zipfile.ZipFile, path: str | None) -> dict[str, str | None]:
+    """What each cell style shows: a date, only a time, or neither."""
     if path is None:
-        return set()
+        return {}
     styles = ElementTree.fromstring(archive.read(path))
-    is_date = {str(number): True for number in _DATE_FORMAT_IDS}
+    shown = dict.fromkeys(map(str, _DATE_FORMAT_IDS), _DATE) | dict.fromkeys(map(str, _TIME_FORMAT_IDS), _TIME)
     for custom in styles.findall("{*}numFmts/{*}numFmt"):
         letters = set(_FORMAT_DECORATION.sub("", custom.get("formatCode", "")).lower())
+        has_clock = bool(letters & {"h", "s"})
         # Beside hours or seconds, an m stands for minutes.
-        is_date[custom.attrib["numFmtId"]] = bool(letters & {"d", "y"} or ("m" in letters and not letters & {"h", "s"}))
+        has_day = bool(letters & {"d", "y"}) or ("m" in letters and not has_clock)
+        shown[custom.attrib["numFmtId"]] = _DATE if has_day else _TIME if has_clock else None
     formats = styles.findall("{*}cellXfs/{*}xf")
-    return {str(index) for index, style in enumerate(formats) if is_date.get(style.get("numFmtId", "0"))}
+    return {str(index): shown.get(style.get("numFmtId", "0")) for index, style in enumerate(formats)}
 
 
 def _text(item: Element) -> str:
@@ -139,12 +157,15 @@ def _value(cell: Element, strings: list[str]) -> Value | None:
         return float(stored)
     if kind == "b":
         return stored.strip() in ("1", "true")
-    return datetime.datetime.fromisoformat(stored).date() if kind == "d" else _unescape(stored)
+    return datetime.datetime.fromisoformat(stored) if kind == "d" else _unescape(stored)
 
 
-def _date(serial: float, day_zero: datetime.date) -> datetime.date | float:
-    """The day of a date serial. One beyond the calendar stays a number."""
+def _temporal(serial: float, shown: str, day_zero: datetime.datetime, keep_time: bool) -> Value:
+    """A number of days as what its format shows. One beyond the calendar stays a number."""
     try:
-        return day_zero + datetime.timedelta(days=math.floor(serial))
+        if keep_time:
+            moment = day_zero + datetime.timedelta(seconds=math.floor(serial * _SECONDS_PER_DAY + 0.5))
+            return moment if shown == _DATE else moment.time()
+        return (day_zero + datetime.timedelta(days=math.floor(serial))).date() if shown == _DATE else serial
     except OverflowError:
         return serial

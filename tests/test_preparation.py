@@ -59,8 +59,8 @@ def test_column_names_and_roles(spark):
     assert schema.columns_by_role(table, schema.NUMERIC, exclude=["Age"]) == ["a.b"]
     assert schema.existing_columns(table, ["Age", "absent", "day"]) == ["Age", "day"]
     assert schema.drop_columns(table, ["age", "a.b", "absent"]).columns == ["Road Type", "day", "Age"]
-    with pytest.raises(ValueError, match="Road_Type"):
-        schema.normalize_names(table.withColumn("Road_Type", F.lit(1)))
+    renamed = schema.normalize_names(table.withColumn("road_type", F.lit(1)), {"day": "Age"})
+    assert renamed.columns == ["Road_Type", "a.b", "Age", "Age.1", "road_type.1"]
 
 
 def test_only_columns_strictly_above_the_limit_are_sparse(spark):

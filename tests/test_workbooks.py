@@ -57,7 +57,8 @@ def workbook(rows: dict[int, dict[str, str]], options: str = "") -> bytes:
           <numFmts>
             <numFmt numFmtId="164" formatCode="dd/mm/yyyy"/><numFmt numFmtId="165" formatCode='[Red]0 "days"'/>
           </numFmts>
-          <cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>
+          <cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/>
+            <xf numFmtId="20"/></cellXfs>
         </styleSheet>""",
     }
     content = io.BytesIO()
@@ -174,12 +175,41 @@ def test_schema(spark, data_dir, output_dir):
     )
 
 
-def test_inferred_records(spark, data_dir):
-    records = ingest.workbook_records(spark, data_dir)
-    assert records.columns == ["workbook_id", "sheet_row", "accident_id", "accident_type", "crash_date", "driver_age"]
-    assert_rows(
-        records.where("workbook_id = 1"), [(1, 2, 7.0, "Minor ", NEW_YEAR, "40"), (1, 9, 7.5, None, NEW_YEAR, "50")]
+def test_inferred_records_keep_every_cell(spark, tmp_path, output_dir):
+    headers = ["ቦታ", "Cost ($)", "Cost (%)", "Serial", "Sheet Row", "ACCIDENT ID"]
+    awkward = workbook(
+        {
+            1: dict(zip("ABCDEG", map(text, headers), strict=True)),
+            2: dict(zip("ABCDEGH", map(number, [1, 2, 3, 1e20, 5, 6, 7]), strict=True)),
+        }
     )
+    data_dir = archive_in(tmp_path, FILES | {10: awkward})
+    records = {
+        (row.pop("workbook_id"), row.pop("sheet_row")): {name: cell for name, cell in row.items() if cell is not None}
+        for row in ingest.workbook_records(spark, data_dir, output_dir).toArrow().to_pylist()
+    }
+    assert sum(map(len, records.values())) == ingest.workbook_cells(spark, data_dir).count()
+    names = ["ቦታ", "Cost_($)", "Cost_(%)", "Serial", "Sheet_Row.1", "Accident_ID", "Unnamed:_7"]
+    assert records[10, 2] == dict(zip(names, [1, 2, 3, 1e20, 5, 6, 7], strict=True))
+    names = ["Accident_ID", "Crash_Date", "_Driver-AGE_", "driver_age", "2024"]
+    assert records[1, 9] == dict(zip(names, [7.5, NEW_YEAR, "50", 3, False], strict=True))
+    assert Outputs(spark, output_dir).read("unreadable_files").count() == 5
+
+
+def test_hidden_names_single_files_and_aliases(spark, tmp_path, output_dir):
+    folder, content = tmp_path / "50% in", workbook({1: {"A": text("ቦታ"), "B": text("Age (y)")}, 2: {"B": number(30)}})
+    folder.mkdir()
+    delivered = {"_north.xlsx": content, ".south.XLSX": content, "_cut.xlsx": content[:99], "notes.txt": b""}
+    for name, data in delivered.items():
+        (folder / name).write_bytes(data)
+
+    def ages(path) -> list:
+        crashes = ingest.ingest_crash_workbooks(spark, "", output_dir, str(path), {"Age_(y)": "driver_age"})
+        return [row.driver_age for row in crashes.collect()]
+
+    assert ages(folder / "_north.xlsx") == [30]
+    assert ages(folder) == [30, 30]
+    assert_rows(Outputs(spark, output_dir).read("unreadable_files").select("file_name"), [("_cut.xlsx",)])
 
 
 def test_ingest_sets_aside_what_does_not_fit_and_a_rerun_doubles_nothing(spark, data_dir, output_dir):
