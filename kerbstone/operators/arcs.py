@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions import text
+from kerbstone.operators.joins import salted_lookup
 from kerbstone.runtime import union_all
 
 BOTH_DIRECTIONS = "inline(array(struct(src, dst), struct(dst AS src, src AS dst)))"
@@ -48,9 +49,8 @@ def arcs_from_adjacency(places: DataFrame, place: str = "place", neighbors: str
 
 def mark_known(rows: DataFrame, column: str, places: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: whether ``column`` is one of ``places``, a table with a unique ``place``."""
-    known = places.select(F.col("place").alias("_known"))
-    joined = rows.join(known, F.col(column) == F.col("_known"), "left")
-    return joined.withColumn(flag, F.col("_known").isNotNull()).drop("_known")
+    known = places.select(F.col("place").alias(column), F.lit(True).alias(flag))
+    return salted_lookup(rows, known, [column], rows.columns).select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
 def arcs_from_lines(lines: DataFrame, places: DataFrame) -> Parsed:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.operators.cost_trees import costs_to_goals
+from kerbstone.operators.joins import salted_lookup
 
 # Spark sorts NaN above infinity, so this is false for NaN too.
 _IS_FINITE = "abs(estimate) < double('inf')"
@@ -23,9 +24,9 @@ def check_consistency(estimates: DataFrame, arcs: DataFrame) -> DataFrame:
     """
     finite = estimates.where(_IS_FINITE).selectExpr("goal", "place", "estimate AS h")
     onward = finite.selectExpr("goal", "place AS dst", "h AS onward_h")
+    steps = finite.join(arcs.selectExpr("src AS place", "dst", "weight"), "place", "left")
     return (
-        finite.join(arcs.selectExpr("src AS place", "dst", "weight"), "place", "left")
-        .join(onward, ["goal", "dst"], "left")
+        salted_lookup(steps, onward, ["goal", "dst"], ["place"])
         .groupBy("goal", "place", "h")
         .agg(F.expr("coalesce(min(weight + onward_h), double('inf')) AS best_via_neighbor"))
         .withColumn("is_consistent", F.expr("if(place = goal, h = 0, h <= best_via_neighbor)"))

@@ -7,18 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.runtime import task_count
+from kerbstone.runtime import estimated_bytes, task_count
 
 
 def salted_lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], salt_by: Sequence[Column | str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per key, without gathering a key's rows in one task.
+    """Join ``rows`` to a ``table`` that has few rows per key, without gathering a key's rows in one task.
 
     Rows are salted by a hash of ``salt_by``, which should tell them apart. A row of the table is copied
     once for each salt that asks for it, so a rare key costs one copy and a hot key one per task.
     ``rows`` is read twice, the second time for its keys only. ``how`` is ``left`` or ``inner``.
+    A table within the session's broadcast threshold needs none of this.
     """
+    if estimated_bytes(table) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return rows.join(table, list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.lit(task_count(rows.sparkSession))))
     copies = salted.select(*on, "_salt").distinct().join(table, list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")

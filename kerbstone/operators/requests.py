@@ -23,7 +23,7 @@ def validate_requests(requests: DataFrame, places: DataFrame, estimates: DataFra
 
     Given ``estimates``, it also tells whether the goal ``has_estimates``.
     """
-    typed = requests.select("request_id", *[text.strip(end).alias(end) for end in ENDS]).distinct()
+    typed = materialize(requests.select("request_id", *[text.strip(end).alias(end) for end in ENDS]).distinct())
     checked = mark_known(mark_known(typed, "start_place", places, "knows_start"), "goal_place", places, "knows_goal")
     status = """CASE
       WHEN knows_start AND knows_goal THEN 'valid'

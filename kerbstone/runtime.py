@@ -81,7 +81,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``frame`` once into the shared folder and return a scan of the result.
 
     This cuts the lineage and survives the loss of executors. Unlike a checkpoint, the written table
@@ -89,7 +89,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path, remove = _scratch(spark).new_table()
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=list(partition_by))
     saved = spark.read.schema(frame.schema).parquet(path)
     _state.removers[saved] = remove
     return saved
@@ -150,13 +150,14 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small input out to all cores before heavy work per row. A large one is left alone.
+    """Deal a few small files out to all cores before heavy work per row. Any other input is left alone.
 
     A small Parquet file is often a single row group, which only one task can read.
     """
-    if estimated_bytes(frame) >= SMALL_INPUT_BYTES:
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(frame) >= SMALL_INPUT_BYTES or len(frame.inputFiles()) >= cores:
         return frame
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+    return frame.repartition(cores, *keys)
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any, ...]:
