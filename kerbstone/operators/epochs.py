@@ -1,9 +1,9 @@
-"""One pass over the training data as a Spark job: local mini-batch Adam, then model averaging.
+"""One pass over the training data on Spark: local mini-batch Adam, then model averaging.
 
-A job per batch of 64 rows would never finish. Instead the rows are hashed into shards of bounded size.
-In an epoch, every shard starts from the same state and trains on its own rows, and the resulting
-states are averaged by row count (McMahan et al., 2017). The averaging is a tree of shuffles, so only a
-few vectors of the network's size are ever collected.
+A job per batch of 64 rows would never finish. Instead the rows are hashed into shards of bounded size, and an
+epoch is one or more rounds. In a round, several replicas start from the same state, each trains on a shard of its
+own, and their states are averaged by row count (McMahan et al., 2017). The averaging is a tree of shuffles, so
+only a few vectors of the network's size are ever collected.
 """
 
 from __future__ import annotations
@@ -22,16 +22,15 @@ from pyspark.sql import functions as F
 from kerbstone.functions.draws import draw
 from kerbstone.functions.network import Network, backpropagate, cross_entropy
 from kerbstone.functions.vectors import to_matrix
+from kerbstone.runtime import materialize, release
 
 ADAM_MOMENTUM = 0.9
 ADAM_DECAY = 0.999
 ADAM_EPSILON = 1e-7
 
-# Spare cores get a shard of their own only if it is long enough for an epoch to make headway.
-MIN_SHARD_ROWS = 4096
-MAX_SHARD_VALUES = 16 << 20
 MERGE_FAN_IN = 64
 
+_SHARD_SCHEMA = "shard int, training binary, validation binary"
 _TOTALS_SCHEMA = "shard int, totals binary"
 
 
@@ -51,6 +50,10 @@ class Score(NamedTuple):
     loss: float
     accuracy: float
 
+    @classmethod
+    def of(cls, tally: np.ndarray) -> Score:
+        return cls(*(tally[1:] / tally[0]).tolist())
+
 
 class Lesson(NamedTuple):
     """The settings of one training epoch."""
@@ -67,52 +70,66 @@ class Trained(NamedTuple):
     score: Score
 
 
+class Layout(NamedTuple):
+    """The models that train side by side, and how often in an epoch they are averaged."""
+
+    replicas: int
+    rounds: int
+
+
 @dataclass(frozen=True)
 class Shards:
-    """Training and validation rows packed into one cached matrix pair per shard.
+    """Training and validation rows packed into one matrix pair per shard, stored, and cached round by round.
 
-    A shard's content and order follow from row identities alone, so a lost executor's shards are rebuilt
-    exactly and training repeats bit for bit.
+    A shard's content and order follow from row identities alone, so training repeats bit for bit on any
+    cluster, and also after the loss of an executor.
     """
 
-    packed: DataFrame
-    count: int
+    stored: DataFrame
+    rounds: list[DataFrame]
+    replicas: int
 
     @classmethod
-    def pack(cls, rows: DataFrame, count: int, seed: int) -> Shards:
+    def pack(cls, rows: DataFrame, layout: Layout, seed: int) -> Shards:
         """``rows`` needs ``identity``, ``features``, ``label``, ``weight`` and ``is_validation``."""
+        count = layout.replicas * layout.rounds
         drawn = rows.withColumn("draw", draw(seed, "shard", "identity")).selectExpr(
             f"int(pmod(draw, {count})) AS shard",
             "draw",
             "is_validation",
             "CAST(concat(features, array(double(label), double(weight))) AS array<float>) AS cells",
         )
-        dealt = drawn.repartitionById(count, "shard")
-        return cls(dealt.mapInArrow(_pack, "shard int, training binary, validation binary").persist(), count)
+        packed = drawn.repartitionById(count, "shard").mapInArrow(_pack, _SHARD_SCHEMA)
+        stored = materialize(packed.selectExpr("*", f"shard div {layout.replicas} AS round"), partition_by=["round"])
+        rounds = (stored.where(F.col("round") == number) for number in range(layout.rounds))
+        return cls(stored, [own.repartitionById(layout.replicas, "shard").persist() for own in rounds], layout.replicas)
 
     def release(self) -> None:
-        self.packed.unpersist()
+        for shards in self.rounds:
+            shards.unpersist()
+        release(self.stored)
 
     def sweep(self, start: Optimizer, lesson: Lesson | None) -> tuple[Score, Trained | None]:
         """Score ``start`` on the validation rows and, given a ``lesson``, train one epoch on from it."""
-        totals = self.packed.mapInArrow(partial(_sweep_shards, start, lesson), _TOTALS_SCHEMA)
-        count = self.count
+        optimizer, validation, training = start, np.zeros(3), np.zeros(3)
+        for shards in self.rounds:
+            totals = shards.mapInArrow(partial(_sweep_shards, start.network, optimizer, lesson), _TOTALS_SCHEMA)
+            validated, trained, state = np.split(self._summed(totals), [3, 6])
+            validation += validated
+            if trained.any():
+                training += trained
+                weights, *moments = (state / trained[0]).astype(np.float32).reshape(3, -1)
+                steps = optimizer.steps + math.ceil(trained[0] / self.replicas / lesson.batch_size)
+                optimizer = Optimizer(replace(start.network, weights=weights), np.array(moments), steps)
+        return Score.of(validation), lesson and Trained(lesson, optimizer, Score.of(training))
+
+    def _summed(self, totals: DataFrame) -> np.ndarray:
+        count = self.replicas
         while count > MERGE_FAN_IN:
             totals = totals.groupBy(F.expr(f"shard div {MERGE_FAN_IN}")).applyInArrow(_merge, _TOTALS_SCHEMA)
             count = math.ceil(count / MERGE_FAN_IN)
-        validation, training, state = np.split(_add_up(totals.toArrow()), [3, 6])
-        score = Score(*(validation[1:] / validation[0]).tolist())
-        if lesson is None:
-            return score, None
-        weights, *moments = (state / training[0]).astype(np.float32).reshape(3, -1)
-        steps = start.steps + math.ceil(training[0] / self.count / lesson.batch_size)
-        optimizer = Optimizer(replace(start.network, weights=weights), np.array(moments), steps)
-        return score, Trained(lesson, optimizer, Score(*(training[1:] / training[0]).tolist()))
-
-
-def shard_count(training_rows: int, all_rows: int, width: int, cores: int) -> int:
-    """As many shards as the cores can use well, and at least enough to keep each one small."""
-    return max(min(cores, math.ceil(training_rows / MIN_SHARD_ROWS)), math.ceil(all_rows * width / MAX_SHARD_VALUES))
+        parts = totals.toArrow()
+        return _add_up(parts) if len(parts) else np.zeros(3)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,11 +146,11 @@ def _unpack(packed: bytes, inputs: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def _sweep_shards(
-    start: Optimizer, lesson: Lesson | None, batches: Iterator[pa.RecordBatch]
+    judged: Network, start: Optimizer, lesson: Lesson | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for shard in batch.to_pylist():
-            totals = _validate(start.network, shard["validation"])
+            totals = _validate(judged, shard["validation"])
             if lesson:
                 totals = np.concatenate([totals, _train(start, lesson, shard["shard"], shard["training"])])
             yield _totals_row(shard["shard"], totals)

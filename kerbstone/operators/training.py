@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.functions.draws import DEFAULT_SEED
 from kerbstone.functions.network import BATCH_NORM, DENSE, DROPOUT, RELU, Layer, Network
-from kerbstone.operators.epochs import Lesson, Optimizer, Shards, shard_count
+from kerbstone.operators.epochs import Layout, Lesson, Optimizer, Shards
 from kerbstone.runtime import small_frame
 from kerbstone.sources import files
 
+# The feature values that one task holds.
+MAX_SHARD_VALUES = 16 << 20
+
 HISTORY_SCHEMA = (
     "epoch int, attempt int, loss double, accuracy double, val_loss double, val_accuracy double, "
     "learning_rate double, is_best boolean"
@@ -28,11 +31,15 @@ HISTORY_SCHEMA = (
 
 @dataclass(frozen=True)
 class TrainingPlan:
-    """The hidden layers and the schedule.
+    """The hidden layers, the schedule, and how the work is shared. The cluster has no say in any of them.
 
     Training stops ``patience`` epochs after the lowest validation loss. If ``plateau_patience`` is set,
     the rate is multiplied by ``plateau_factor`` whenever that many epochs in a row fail to lower the
     validation loss by more than ``plateau_delta``.
+
+    ``replicas`` copies of the model train side by side, and are averaged after at most about ``local_steps``
+    batches each. More replicas mean shorter epochs with fewer steps. Unless their number is given, it
+    is two and doubles while each copy would still get ``replica_rows`` rows for every copy there is.
     """
 
     hidden: tuple[Layer, ...]
@@ -44,6 +51,14 @@ class TrainingPlan:
     plateau_factor: float = 0.5
     plateau_delta: float = 1e-4
     min_learning_rate: float = 1e-6
+    replicas: int | None = None
+    replica_rows: int = 768
+    local_steps: int = 1024
+
+    def layout(self, training_rows: int, all_rows: int, width: int) -> Layout:
+        replicas = self.replicas or 1 << max(math.isqrt(training_rows // self.replica_rows).bit_length() - 1, 1)
+        shards = max(training_rows / (self.local_steps * self.batch_size), all_rows * width / MAX_SHARD_VALUES)
+        return Layout(replicas, math.ceil(shards / replicas))
 
     def next_rate(self, val_losses: Sequence[float]) -> float | None:
         """The learning rate of the epoch after these, or None if training is over."""
@@ -94,7 +109,6 @@ class Progress:
 
     optimizer: Optimizer
     best: Network
-    shards: int
     history: tuple[Epoch, ...] = ()
 
     @property
@@ -105,7 +119,7 @@ class Progress:
         if not math.isfinite(epoch.val_loss):
             raise FloatingPointError(f"The validation loss of epoch {epoch.epoch} is not finite.")
         best = optimizer.network if epoch.val_loss < min(self.val_losses, default=math.inf) else self.best
-        return Progress(optimizer, best, self.shards, (*self.history, epoch))
+        return Progress(optimizer, best, (*self.history, epoch))
 
     def history_frame(self, spark: SparkSession) -> DataFrame:
         best = min(self.history, key=lambda epoch: epoch.val_loss, default=None)
@@ -117,23 +131,20 @@ def train(
     classes: int,
     plan: TrainingPlan = DEEP,
     seed: int = DEFAULT_SEED,
-    shards: int | None = None,
     state_dir: str | None = None,
     stop_after: int | None = None,
 ) -> Progress:
     """Train on rows with a unique ``identity``, ``features``, a ``label`` from 0, ``weight`` and ``is_validation``.
 
     With a ``state_dir`` the full state is stored there after each epoch, and a later call goes on from
-    the last finished one. ``stop_after`` ends the call at that epoch. The result depends on the number of
-    ``shards``, which by default follows from the rows and the cluster's cores.
+    the last finished one. ``stop_after`` ends the call at that epoch.
     """
     spark = rows.sparkSession
     total, held_out, width = rows.selectExpr("count(*)", "count_if(is_validation)", "max(size(features))").collect()[0]
     if not 0 < held_out < total or not width:
         raise ValueError("Training needs at least one feature, one training row and one validation row.")
     network = Network.initial(width, plan.hidden, classes, seed)
-    shards = shards or shard_count(total - held_out, total, width, spark.sparkContext.defaultParallelism)
-    progress = Progress(Optimizer.start(network), network, shards)
+    progress = Progress(Optimizer.start(network), network)
     store = _StateStore(spark, state_dir, repr((plan, seed, classes, total, held_out, width))) if state_dir else None
     if store:
         progress = store.latest(progress)
@@ -145,7 +156,7 @@ def train(
             return None
         return Lesson(len(val_losses) + 1, rate, plan.batch_size, seed)
 
-    data = Shards.pack(rows, progress.shards, seed)
+    data = Shards.pack(rows, plan.layout(total - held_out, total, width), seed)
     try:
         ahead = None
         while lesson := lesson_after(progress.val_losses):
@@ -172,7 +183,7 @@ class _StateStore:
 
     def add(self, progress: Progress) -> None:
         network, moments, steps = progress.optimizer
-        facts = {"setup": self.setup, "steps": steps, "shards": progress.shards, "history": progress.history}
+        facts = {"setup": self.setup, "steps": steps, "history": progress.history}
         archive = io.BytesIO()
         np.savez(archive, weights=network.weights, moments=moments, best=progress.best.weights, facts=json.dumps(facts))
         name = f"epoch-{len(progress.history):05d}-{uuid.uuid4().hex[:8]}.npz"
@@ -190,5 +201,5 @@ class _StateStore:
                 raise ValueError(f"{self.folder} holds the state of a run with other rows or settings.")
             optimizer = Optimizer(replace(fresh.best, weights=stored["weights"]), stored["moments"], facts["steps"])
             history = tuple(Epoch(*epoch) for epoch in facts["history"])
-            return Progress(optimizer, replace(fresh.best, weights=stored["best"]), facts["shards"], history)
+            return Progress(optimizer, replace(fresh.best, weights=stored["best"]), history)
         return fresh

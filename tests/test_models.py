@@ -49,11 +49,13 @@ def test_severity_models(spark, medium_dir, output_dir, job, test_tenths, least_
 
 
 @pytest.mark.parametrize(
-    ("job", "plan"), [(models.deep_training_history, DEEP), (models.compact_training_history, COMPACT)]
+    ("job", "plan", "highest_loss"),
+    [(models.deep_training_history, DEEP, 0.5), (models.compact_training_history, COMPACT, 0.7)],
 )
-def test_training_histories(spark, awkward_dir, job, plan):
-    history = job(spark, awkward_dir).toPandas().sort_values("epoch")
+def test_training_histories(spark, medium_dir, job, plan, highest_loss):
+    history = job(spark, medium_dir).toPandas().sort_values("epoch")
     losses = list(history.val_loss)
+    assert min(losses) < highest_loss
     assert list(history.epoch) == list(range(1, len(history) + 1))
     assert list(history.epoch[history.is_best]) == [losses.index(min(losses)) + 1]
     assert [*history.learning_rate, None] == [plan.next_rate(losses[:count]) for count in range(len(losses) + 1)]
@@ -71,8 +73,9 @@ def test_rebalancing_finds_more_of_the_rare_classes(spark, medium_dir):
     assert min(held_out_f1(rows, f"predicted_{way}") for way in recall) >= 0.33
 
 
-def test_outcome_columns_flatter_the_scores(spark, small_dir):
-    rows = models.outcome_leakage_effect(spark, small_dir).toPandas()
+def test_outcome_columns_flatter_the_scores(spark, medium_dir):
+    rows = models.outcome_leakage_effect(spark, medium_dir).toPandas()
+    assert held_out_f1(rows, "predicted_without") >= 0.33
     assert held_out_f1(rows, "predicted_with") >= held_out_f1(rows, "predicted_without") + 0.2
 
 
@@ -85,6 +88,12 @@ def test_a_reloaded_model_scores_crashes_and_reports(spark, awkward_dir):
     assert rows.reload_gap.max() == 0
 
 
+def test_a_reloaded_model_has_learned_from_the_scene(spark, medium_dir):
+    scored = models.save_and_reload_model(spark, medium_dir).where("source = 'crashes'")
+    rows = scored.join(labelled_crashes(spark, medium_dir).selectExpr("row_id AS record_id", "severity"), "record_id")
+    assert macro_f1(*zip(*tuples(rows.select("severity", "predicted")), strict=True)) >= 0.33
+
+
 def test_resumed_training_equals_the_unbroken_run(spark, awkward_dir):
     history = models.resume_training(spark, awkward_dir)
     unbroken = tuples(history.where("run_name = 'unbroken'"))
@@ -108,11 +117,12 @@ def test_the_workbook_job_goes_on_after_a_stop(spark, medium_dir, output_dir, mo
     assert not list(Path(output_dir).rglob("00000002-*"))
 
 
-def test_every_method_runs_from_configuration(spark, small_dir):
-    runs = [(table, config | {"training": {"max_epochs": 2}}) for table, config in models.CONFIGURED_RUNS]
-    scores = models.classify_any_table(spark, small_dir, runs=runs).toPandas()
-    assert sorted(scores.method) == sorted(classification.METHODS)
-    assert scores.accuracy.between(0, 1).all()
+def test_every_method_runs_from_configuration_and_learns_what_can_be_learned(spark, medium_dir):
+    scores = models.classify_any_table(spark, medium_dir).toPandas().set_index("table_name")
+    methods = {Task.from_config(config).method for _, config in models.CONFIGURED_RUNS}
+    assert methods == set(classification.METHODS.values())
+    assert sorted(scores.index) == ["crashes", "orders", "vehicle_inspections"]
+    assert ((scores.accuracy - scores.majority_share).drop("orders") > 0.05).all()
 
 
 def test_a_foreign_table_with_clashing_names_and_a_compound_key(spark, output_dir):

@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kerbstone.functions.network import DENSE, RELU, Layer, Network, backpropagate, cross_entropy
 from kerbstone.operators import epochs
@@ -73,7 +74,7 @@ def test_the_rate_halves_on_a_plateau_down_to_its_floor():
 
 
 def test_averaged_shards_learn_and_the_best_epoch_is_kept(rings):
-    progress = train(rings, 3, replace(QUICK, max_epochs=15), shards=4)
+    progress = train(rings, 3, replace(QUICK, max_epochs=15, replicas=4))
     features, labels = map(
         np.array, zip(*tuples(rings.where("is_validation").select("features", "label")), strict=True)
     )
@@ -84,29 +85,51 @@ def test_averaged_shards_learn_and_the_best_epoch_is_kept(rings):
 
 def test_history_follows_the_schedule_although_epochs_are_trained_ahead(rings):
     plan = replace(QUICK, max_epochs=14, learning_rate=0.3, plateau_patience=1, patience=4)
-    progress = train(rings, 3, plan, shards=2)
+    progress = train(rings, 3, plan)
     rates = [epoch.learning_rate for epoch in progress.history]
     assert [*rates, None] == [plan.next_rate(progress.val_losses[:count]) for count in range(len(rates) + 1)]
     assert len(set(rates)) > 1
 
 
 def test_training_ignores_partitioning_and_the_depth_of_the_merge(rings, monkeypatch):
-    plan = replace(QUICK, max_epochs=2)
-    flat = train(rings, 3, plan, shards=7)
+    plan = replace(QUICK, max_epochs=2, replicas=7)
+    flat = train(rings, 3, plan)
     monkeypatch.setattr(epochs, "MERGE_FAN_IN", 2)
-    assert train(rings.repartition(3), 3, plan, shards=7).val_losses == pytest.approx(flat.val_losses, rel=1e-4)
+    assert train(rings.repartition(3), 3, plan).val_losses == pytest.approx(flat.val_losses, rel=1e-4)
+
+
+def test_the_layout_follows_from_the_plan_and_the_rows():
+    layouts = [DEEP.layout(rows, rows, 40) for rows in (1, 10_000, 60_000, 10**9)]
+    assert layouts == [(2, 1), (2, 1), (8, 1), (1024, 15)]
+    assert replace(DEEP, replicas=3).layout(60_000, 60_000, 4000) == (3, 5)
+
+
+def test_the_number_of_cores_changes_nothing(spark, rings, monkeypatch):
+    many = rings.withColumn("identity", F.expr("explode(sequence(identity, 17999, 6000))"))
+    runs = []
+    for cores in (1, 16):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        runs.append(train(many.repartition(cores), 3, replace(QUICK, max_epochs=2)))
+    assert runs[0].history == runs[1].history
+    assert np.array_equal(runs[0].best.weights, runs[1].best.weights)
+
+
+def test_an_epoch_of_several_rounds_takes_the_steps_of_all(rings):
+    progress = train(rings, 3, replace(QUICK, max_epochs=3, local_steps=10))
+    assert progress.optimizer.steps == pytest.approx(3 * 5000 / 2 / 64, abs=12)
+    assert progress.history[-1].accuracy > 0.7
 
 
 def test_lost_shards_are_rebuilt_exactly(spark, rings, monkeypatch):
     plan, sweep = replace(QUICK, max_epochs=2), epochs.Shards.sweep
-    cached = train(rings, 3, plan, shards=3)
+    cached = train(rings, 3, plan)
 
     def sweep_after_losing_the_cache(*arguments):
         spark.catalog.clearCache()
         return sweep(*arguments)
 
     monkeypatch.setattr(epochs.Shards, "sweep", sweep_after_losing_the_cache)
-    assert train(rings, 3, plan, shards=3).history == cached.history
+    assert train(rings, 3, plan).history == cached.history
 
 
 def test_row_weights_shift_the_odds(spark):
@@ -125,8 +148,8 @@ def test_row_weights_shift_the_odds(spark):
 
 
 def test_a_continued_run_ends_where_an_unbroken_one_does(rings, tmp_path):
-    unbroken = train(rings, 3, QUICK, shards=3)
-    train(rings, 3, QUICK, shards=3, state_dir=str(tmp_path), stop_after=3)
+    unbroken = train(rings, 3, QUICK)
+    train(rings, 3, QUICK, state_dir=str(tmp_path), stop_after=3)
     # Made-up remains of attempts that died while they stored epoch 4.
     (tmp_path / "epoch-00004-cut.npz").write_bytes(next(tmp_path.glob("epoch-00003-*")).read_bytes()[:5000])
     (tmp_path / "epoch-00004-empty.npz").write_bytes(b"")
