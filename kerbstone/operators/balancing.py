@@ -7,12 +7,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions import sql
+from kerbstone.functions import sql, vectors
 from kerbstone.functions.draws import DEFAULT_SEED, draw, unit_draw
+from kerbstone.operators.joins import salted_lookup
 from kerbstone.operators.labels import class_sizes
 from kerbstone.operators.neighbors import class_neighbors
 from kerbstone.operators.ranking import running_totals
-from kerbstone.runtime import small_frame, task_count
+from kerbstone.runtime import materialize, small_frame, spread, task_count
+
+# A base that gets more turns than this has them shared among several tasks.
+TURNS_PER_SALT = 64
 
 
 def balanced_weights(sizes: Mapping[str, int]) -> dict[str, float]:
@@ -44,14 +48,15 @@ def minority_classes(rows: DataFrame, label: str) -> tuple[dict[str, int], int]:
 
 
 def smote(
-    rows: DataFrame, key: str, label: str, k: int = 5, seed: int = DEFAULT_SEED, exact_neighbors: bool = True
+    rows: DataFrame, key: str, label: str, k: int = 5, seed: int = DEFAULT_SEED, exact_neighbors: bool = False
 ) -> DataFrame:
     """Grow every class to the size of the largest with rows between near neighbours.
 
     A synthetic row is ``base + gap * (neighbour - base)`` for one of the base's ``k`` nearest rows of
     its class; a lone row is its own neighbour. The rows of a class take turns as the base, in random
     order. Returns ``label``, ``is_synthetic``, ``sample_id`` (from 1 per class), ``base_id``,
-    ``neighbor_id``, ``gap`` and ``features``. Real rows are included, as their own base.
+    ``neighbor_id``, ``gap`` and ``features``. Real rows are included, as their own base. The
+    neighbours come from the approximate search unless ``exact_neighbors`` is set.
 
     ``rows`` is read several times and should be a stored table.
     """
@@ -65,10 +70,18 @@ def smote(
     bases = turns.where(f"rows_before < {largest} - group_weight") if has_idle_rows else None
     neighbors = class_neighbors(minority, "base_id", label, k, exact_neighbors, only_for=bases)
 
-    # Draws come from a range rather than from exploding the bases, so a tiny class is as parallel as any.
+    # Draws come from a range rather than from exploding the bases, and each meets the copy of its base that
+    # has its salt. So a class of one row is as parallel as any, and a large class is not copied at all.
+    tasks = task_count(spark)
+    salts = [min(tasks, -(-largest // (size * TURNS_PER_SALT))) for size in growing.values()]
+    salts_of_class = F.get(F.lit(salts).cast("array<int>"), vectors.class_code(F.col(label), list(growing)))
+
+    def salted(table: DataFrame, *columns: str) -> DataFrame:
+        return table.select(*columns, F.explode(F.sequence(F.lit(0), salts_of_class - 1)).alias("salt"))
+
     classes = (f"struct({sql.literal(name)}, {sql.literal(size)})" for name, size in growing.items())
     draws = (
-        spark.range(largest - min(growing.values(), default=largest), numPartitions=task_count(spark))
+        spark.range(largest - min(growing.values(), default=largest), numPartitions=tasks)
         .selectExpr("id + 1 AS sample_id", f"inline({sql.array(classes, f'struct<{label}: string, size: bigint>')})")
         .where(f"sample_id <= {largest} - size")
         .withColumn("choice", draw(seed, "neighbor", label, "sample_id"))
@@ -76,17 +89,21 @@ def smote(
             label,
             "sample_id",
             F.expr("(sample_id - 1) % size AS rows_before"),
+            (F.expr("(sample_id - 1) div size") % salts_of_class).cast("int").alias("salt"),
             F.expr(f"int(1 + pmod(choice, greatest(least({k}, size - 1), 1))) AS neighbor_rank"),
             unit_draw(seed, "gap", label, "sample_id").alias("gap"),
         )
     )
-    synthetic = (
-        draws.join(turns, [label, "rows_before"])
-        .join(neighbors.select("base_id", "neighbor_rank", "neighbor_id"), ["base_id", "neighbor_rank"], "left")
+    choices = salted(neighbors, "base_id", "neighbor_rank", "neighbor_id")
+    pairs = materialize(
+        draws.join(salted(turns, label, "rows_before", "base_id"), [label, "rows_before", "salt"])
+        .join(choices, ["base_id", "neighbor_rank", "salt"], "left")
         .withColumn("neighbor_id", F.coalesce("neighbor_id", "base_id"))
-        .repartition(task_count(spark), "base_id")
-        .join(minority.selectExpr("base_id", "features AS base"), "base_id")
-        .join(minority.selectExpr("base_id AS neighbor_id", "features AS neighbor"), "neighbor_id")
+    )
+    far_ends = minority.selectExpr("base_id AS neighbor_id", "features AS neighbor")
+    synthetic = (
+        salted_lookup(spread(pairs, "sample_id"), far_ends, ["neighbor_id"], ["sample_id"])
+        .join(salted(minority, "base_id", "features"), ["base_id", "salt"], "left")
         .selectExpr(
             label,
             "true AS is_synthetic",
@@ -94,7 +111,7 @@ def smote(
             "base_id",
             "neighbor_id",
             "gap",
-            "zip_with(base, neighbor, (from, to) -> from + gap * (to - from)) AS features",
+            "zip_with(features, neighbor, (from, to) -> from + gap * (to - from)) AS features",
         )
     )
     return synthetic.unionByName(real, allowMissingColumns=True)

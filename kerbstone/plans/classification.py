@@ -60,6 +60,7 @@ class Task:
     ``keys`` identify a row and are never features. ``columns`` names the other columns to leave out; the
     method sets how sparse a column may be and whether outcome columns are allowed. With ``fit_on_train``,
     fill values, codes and scales are learned from the training rows rather than from all labelled rows.
+    With ``exact_neighbors``, SMOTE compares all rows of a class instead of a bounded number per row.
     """
 
     method: Method
@@ -68,7 +69,7 @@ class Task:
     columns: PruningRules = PruningRules()
     seed: int = DEFAULT_SEED
     fit_on_train: bool = False
-    exact_neighbors: bool = True
+    exact_neighbors: bool = False
 
     @classmethod
     def from_config(cls, config: Mapping[str, Any]) -> Task:

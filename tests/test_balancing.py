@@ -8,11 +8,14 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from kerbstone.functions import geometry
-from kerbstone.operators import neighbors
+from kerbstone.operators import neighbor_blocks, neighbor_cells, neighbors
 from kerbstone.operators.balancing import balanced_weights, smote
 from kerbstone.plans import features_sql, sampling
+from kerbstone.runtime import materialize
+from kerbstone.sources.tables import Outputs
 from tests.brute_force import nearest_neighbors
 from tests.comparing import assert_rows, run_sql, tuples
 
@@ -31,45 +34,68 @@ def test_block_search_is_exact_at_any_magnitude(seed, count, width, scale):
         assert found[asking == index].tolist() == expected.tolist()
 
 
-def test_exact_neighbors_through_a_deep_tree(spark, monkeypatch):
-    monkeypatch.setattr(neighbors, "MAX_CHILDREN", 6)
-    monkeypatch.setattr(neighbors, "PROBES_PER_LANE", 200)
+def tied_and_piled_points() -> list[tuple]:
     random = np.random.default_rng(1)
     tied = [("tied", point) for point in random.integers(0, 7, (500, 3)).astype(float).tolist()]
     smooth = [("smooth", point) for point in random.standard_normal((300, 3)).tolist()]
     pile = [("tied", [1.0, 2.0, 3.0])] * 300
     few = [("three", [0.0, 0.0, float(step)]) for step in range(3)] + [("", [5.0, 5.0, 5.0])]
     points = tied + smooth + pile + few
-    rows = [(number, *point) for number, point in zip(random.permutation(len(points)).tolist(), points, strict=True)]
-    found = neighbors.class_neighbors(spark.createDataFrame(rows, POINTS), "id", "kind", cell_rows=60)
-    assert_rows(found, nearest_neighbors(rows))
-
-
-def test_approximate_neighbors_are_mostly_the_true_ones(spark, medium_dir):
-    crashes = [
-        (key, name, vector) for key, name, _, vector in tuples(run_sql(features_sql.PRE_OUTCOME_FEATURES, medium_dir))
-    ]
-    rows = [row for row in crashes if row[1] == "PDO"]
-    found = tuples(
-        neighbors.class_neighbors(spark.createDataFrame(rows, POINTS), "id", "kind", exact=False, cell_rows=200)
-    )
-    exact = nearest_neighbors(rows)
-    fifth = {row[0]: row[4] for row in exact if row[1] == 5}
-    vectors = {key: np.array(vector) for key, _, vector in rows}
-
-    assert sorted(row[:2] for row in found) == sorted(row[:2] for row in exact)
-    assert len({(row[0], row[3]) for row in found if row[0] != row[3]}) == len(found)
-    assert all(row[4] == pytest.approx(np.linalg.norm(vectors[row[0]] - vectors[row[3]])) for row in found)
-    assert np.mean([row[4] <= fifth[row[0]] + 1e-9 for row in found]) >= 0.9
-    assert np.mean([row[4] for row in found]) <= 1.02 * np.mean([row[4] for row in exact])
-
-
-def test_approximate_job_is_exact_on_classes_that_fit_one_cell(spark, awkward_dir):
-    crashes = [
-        (key, name, vector) for key, name, _, vector in tuples(run_sql(features_sql.PRE_OUTCOME_FEATURES, awkward_dir))
-    ]
-    minority = [row for row in crashes if row[1] != "Minor"]
-    assert_rows(sampling.approx_class_neighbors(spark, awkward_dir), nearest_neighbors(minority))
+    return [(number, *point) for number, point in zip(random.permutation(len(points)).tolist(), points, strict=True)]
+
+
+def test_exact_neighbors_across_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbor_blocks, "BLOCK_ROWS", 60)
+    rows = tied_and_piled_points()
+    assert_rows(neighbors.class_neighbors(spark.createDataFrame(rows, POINTS), "id", "kind"), nearest_neighbors(rows))
+
+
+def assert_mostly_true(found: list[tuple], rows: list[tuple], recall: float, excess: float) -> None:
+    """Checks a sample of each class against all its rows."""
+    by_row = defaultdict(list)
+    for key, _, _, neighbor, distance in sorted(found):
+        by_row[key].append((neighbor, distance))
+    for name in {row[1] for row in rows}:
+        position = {key: index for index, key in enumerate(row[0] for row in rows if row[1] == name)}
+        points, count = np.array([row[2] for row in rows if row[1] == name]), min(len(position) - 1, 5)
+        assert all(len(dict(by_row[key]).keys() - {key}) == len(by_row[key]) == count for key in position)
+        given, true = [], []
+        for key in list(position)[:: len(position) // 400 + 1] if count else []:
+            distances = np.linalg.norm(points - points[position[key]], axis=1)
+            given.append([distance for _, distance in by_row[key]])
+            true.append(np.sort(distances)[1 : count + 1])
+            assert given[-1] == pytest.approx(sorted(distances[position[other]] for other, _ in by_row[key]))
+        if given:
+            assert np.mean(given <= np.array(true)[:, -1:] + 1e-9) >= recall
+            assert np.mean(given) <= excess * np.mean(true)
+
+
+def test_approximate_neighbors_through_a_deep_tree(spark, monkeypatch):
+    monkeypatch.setattr(neighbor_cells, "CELL_ROWS", 40)
+    monkeypatch.setattr(neighbor_cells, "MAX_CHILDREN", 8)
+    monkeypatch.setattr(neighbor_cells, "PROBES_PER_LANE", 200)
+    rows = tied_and_piled_points()
+    found = neighbors.class_neighbors(spark.createDataFrame(rows, POINTS), "id", "kind", exact=False)
+    assert_mostly_true(tuples(found), rows, recall=0.9, excess=1.02)
+
+
+def test_approximate_comparisons_grow_linearly(spark, monkeypatch):
+    monkeypatch.setattr(neighbor_cells, "CELL_ROWS", 200)
+    comparisons = []
+    for size in (1500, 6000):
+        vector = "transform(sequence(1, 20), axis -> xxhash64(id, axis) / 1e19) AS features"
+        points = materialize(spark.range(size).selectExpr("id", "'a' AS class", vector, "true AS asks"))
+        probes = neighbor_cells.probed_cells(points, neighbor_cells.PROBES)
+        per_cell = probes.groupBy("cell").agg(F.expr("count(*) * count_if(is_home)"))
+        comparisons.append(sum(count for _, count in per_cell.collect()))
+    assert comparisons[1] < 4.6 * comparisons[0]
+
+
+@pytest.mark.parametrize(("tables", "recall", "excess"), [("medium_dir", 0.9, 1.02), ("large_dir", 0.8, 1.05)])
+def test_approximate_neighbors_are_mostly_the_true_ones(spark, request, output_dir, tables, recall, excess):
+    found = tuples(sampling.approx_class_neighbors(spark, request.getfixturevalue(tables), output_dir))
+    minority = Outputs(spark, output_dir).read("features").where("severity != 'Minor'")
+    assert_mostly_true(found, tuples(minority.select("row_id", "severity", "features")), recall, excess)
 
 
 def assert_balanced_by_interpolation(balanced: list[tuple], rows: list[tuple]) -> None:
