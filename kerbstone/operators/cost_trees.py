@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from kerbstone.operators.arcs import reverse
 from kerbstone.operators.lanes import Lanes
 from kerbstone.operators.regions import RegionalNetwork, read_interior
-from kerbstone.runtime import materialize, materialize_counted, union_all
+from kerbstone.runtime import materialize, materialize_counted, release, union_all
 
 ENTRIES_PER_LANE = 64
 
@@ -37,27 +37,30 @@ def grow_trees(network: RegionalNetwork, origins: DataFrame) -> DataFrame:
     only when a cheaper entry arrives.
     """
     roots = origins.distinct().selectExpr("tree", "0D AS cost", "place AS origin", "place AS via", "place")
-    entries = fresh = materialize(network.locate(roots))
+    entries = fresh = materialize(network.cover(roots).drop("is_own"))
     grown = []
     while True:
         lanes = Lanes(fresh, "region", "tree", ENTRIES_PER_LANE)
         grown.append(materialize(lanes.apply(lanes.copied(network.interior()), _grow_lane, from_arrow_schema(_LABEL))))
         if not network.has_crossings:
             return grown[0]
-        crossing = grown[-1].join(network.crossings(), F.expr("place = src"))
-        offers = crossing.selectExpr(
+        offers = network.onward(grown[-1]).selectExpr(
             "tree",
-            "dst_region AS region",
+            "territory AS region",
             "cost + weight AS cost",
             "origin",
-            "src AS via",
+            "place AS via",
             "dst AS place",
             "true AS is_new",
         )
         known = entries.selectExpr(*_LABEL.names, "false AS is_new")
-        entries, improved = materialize_counted(_cheapest(known.unionByName(offers), "is_new"), "is_new")
+        best = _cheapest(known.unionByName(offers), ["tree", "region", "place"], "is_new")
+        before, (entries, improved) = entries, materialize_counted(best, "is_new")
+        release(before)
         if not improved:
-            return _cheapest(union_all(grown))
+            trees = materialize(_cheapest(union_all(grown), ["tree", "place"]))
+            release(entries, *grown)
+            return trees
         fresh = entries.join(entries.where("is_new").select("tree", "region"), ["tree", "region"], "left_semi")
 
 
@@ -76,9 +79,9 @@ def nearest_goals(arcs: DataFrame, goals: DataFrame) -> DataFrame:
     return trees.selectExpr("place", "origin AS destination", "cost AS total_cost")
 
 
-def _cheapest(labels: DataFrame, *tie_breakers: str) -> DataFrame:
+def _cheapest(labels: DataFrame, by: list[str], *tie_breakers: str) -> DataFrame:
     best = F.min(F.struct("cost", "origin", "via", *tie_breakers)).alias("best")
-    return labels.groupBy("tree", "region", "place").agg(best).select("tree", "region", "place", "best.*")
+    return labels.groupBy(by).agg(best).select(*by, "best.*")
 
 
 def _grow_lane(entries: pa.Table, interior: pa.Table) -> pa.Table:

@@ -1,9 +1,9 @@
-"""Grouping places by contracting the network: into connected components, or into regions of bounded size.
+"""Grouping places: into connected components, or into overlapping regions of bounded size.
 
-In each pass every group of places names a leader, itself or a well-linked neighbour, by a hash that
-changes from pass to pass. Groups with the same leader merge, which leaves about a third of them (Lacki et
-al., "Connected components at scale via local contractions", 2018). Passes are plain joins and
-aggregations. Once the links that are left have been counted to fit one task, that task finishes the merging.
+A component that fits is a region as it stands, and a larger one is contracted. In each pass every group of
+places names a leader, itself or a well-linked neighbour, by a hash that changes from pass to pass. Groups with
+the same leader merge, which leaves about a third of them (Lacki et al., "Connected components at scale via local
+contractions", 2018). Passes are plain joins and aggregations, so regions depend on the network alone.
 
 A group's size is the number of arc ends in it. A link's strength is the sum of ``1 / weight`` over its arcs,
 so groups joined by many short roads merge first: towns stay whole, and borders fall on few, long roads.
@@ -11,75 +11,108 @@ so groups joined by many short roads merge first: towns stay whole, and borders
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.functions.vectors import flat_rows
 from kerbstone.operators.arcs import list_places
-from kerbstone.runtime import materialize, materialize_counted
+from kerbstone.operators.components import component_labels
+from kerbstone.operators.joins import salted_lookup
+from kerbstone.runtime import materialize, materialize_counted, release, union_all
 
-# The arc ends in one region. A task holds one region in memory.
+# The arc ends in one region. A task holds one region in memory, with its halo.
 REGION_SIZE = 100_000
-LINKS_PER_TASK = 1_000_000
+# A halo reaches this many arcs beyond the border, but not to places with many neighbours.
+HALO_HOPS = 16
+HOPS_PER_JOB = 4
+MAX_HALO_DEGREE = 16
 
 Roads = dict[str, list[tuple[str, float]]]
 
+_ARC = ["src", "dst", "weight", "region", "dst_region"]
+
 
 @dataclass(frozen=True)
 class RegionalNetwork:
-    """A network cut into regions, so that a search needs a shuffle per region it crosses, not per arc."""
+    """A network cut into regions, so that a search needs a shuffle per region it crosses, not per arc.
+
+    A region's *territory* is its own places and a ``halo`` of those just beyond, so a route that weaves
+    along a border stays within one territory. ``spans`` lists each arc, with the regions of its ends,
+    once for every ``territory`` that ``has_src`` or ``has_dst``.
+    """
 
     regions: DataFrame
-    arcs: DataFrame
-    has_crossings: bool
+    spans: DataFrame
+    halo: DataFrame | None
 
     @classmethod
-    def build(
-        cls, arcs: DataFrame, region_size: int = REGION_SIZE, links_per_task: int = LINKS_PER_TASK
-    ) -> RegionalNetwork:
-        arcs, count = materialize_counted(arcs.select("src", "dst", "weight").where("src != dst"))
-        regions = _contract(arcs, count, region_size, links_per_task)
-        located = _with_group(_with_group(arcs, "dst", regions, "dst_region"), "src", regions, "region")
-        located, crossings = materialize_counted(located, "region != dst_region")
-        return cls(regions, located, crossings > 0)
+    def build(cls, arcs: DataFrame, region_size: int = REGION_SIZE) -> RegionalNetwork:
+        arcs = materialize(arcs.select("src", "dst", "weight").where("src != dst"))
+        components = component_labels(arcs)
+        labelled = materialize(_with_group(arcs, "src", components, "region"))
+        release(arcs)
+        oversized = labelled.groupBy("region").count().where(2 * F.col("count") > region_size)
+        oversized, any_oversized = materialize_counted(oversized)
+        if not any_oversized:
+            whole = ["region AS dst_region", "region AS territory", "true AS has_src", "true AS has_dst"]
+            return cls(components, labelled.selectExpr("*", *whole), None)
+
+        cut = _contract(salted_lookup(labelled, oversized, ["region"], ["src", "dst"], "inner"), region_size)
+        sized = salted_lookup(components.toDF("member", "region"), oversized, ["region"], ["member"])
+        regions = materialize(sized.where("count IS NULL").select("member", "region").union(cut))
+        located = _with_group(_with_group(labelled, "src", regions, "region"), "dst", regions, "dst_region")
+        located = materialize(located)
+        halo = _halo(located, 2 * region_size // MAX_HALO_DEGREE)
+        spans = materialize(_spans(located, halo))
+        release(components, labelled, cut, located)
+        return cls(regions, spans, halo)
+
+    @property
+    def has_crossings(self) -> bool:
+        return self.halo is not None
 
     def reversed(self) -> RegionalNetwork:
         """The same regions with every arc turned around."""
-        swapped = ["dst AS src", "src AS dst", "weight", "region AS dst_region", "dst_region AS region"]
-        return replace(self, arcs=self.arcs.selectExpr(swapped))
+        pairs = {"src": "dst", "region": "dst_region", "has_src": "has_dst"}
+        swaps = pairs | {other: name for name, other in pairs.items()}
+        return replace(self, spans=self.spans.toDF(*[swaps.get(name, name) for name in self.spans.columns]))
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add the ``region`` of each row's ``place``."""
         return _with_group(rows, "place", self.regions, "region")
 
+    def cover(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every ``region`` whose territory has its ``place``, and whether that ``is_own``."""
+        own = self.locate(rows).withColumn("is_own", F.lit(True))
+        if self.halo is None:
+            return own
+        beyond = salted_lookup(rows, self.halo.select("place", "region"), ["place"], rows.columns, "inner")
+        return own.unionByName(beyond.withColumn("is_own", F.lit(False)))
+
     def may_reach(self, rows: DataFrame, targets: DataFrame) -> DataFrame:
         """Drop the rows whose ``place`` is shut inside a region that has no ``place`` of ``targets``."""
-        ways_out = self.arcs.where("region != dst_region").select("region")
+        ways_out = self.spans.where("region != dst_region").select("region")
         open_regions = self.locate(targets).select("region").union(ways_out).distinct()
-        return self.locate(rows).join(open_regions, "region", "left_semi").select(rows.columns)
+        return salted_lookup(self.locate(rows), open_regions, ["region"], rows.columns, "inner").select(rows.columns)
 
     def interior(self) -> DataFrame:
-        """``region``, ``src``, ``dst`` and ``weight`` of the arcs inside regions.
+        """``region``, ``src``, ``dst`` and ``weight`` of the arcs inside territories.
 
-        A place from which arcs leave its region also gets one row with a null ``dst``, however many they are.
+        A region's own place from which arcs enter another territory also gets one row with a null ``dst``.
         """
-        inner = self.arcs.where("region = dst_region").select("region", "src", "dst", "weight")
+        inner = self.spans.where("has_src AND has_dst").selectExpr("territory AS region", "src", "dst", "weight")
         if not self.has_crossings:
             return inner
-        exits = self.arcs.where("region != dst_region").select("region", "src").distinct()
+        exits = self.spans.where("NOT has_src").select("region", "src").distinct()
         return inner.unionByName(exits, allowMissingColumns=True)
 
-    def crossings(self) -> DataFrame:
-        """``src``, ``dst``, ``weight`` and ``dst_region`` of the arcs between regions."""
-        return self.arcs.where("region != dst_region").select("src", "dst", "weight", "dst_region")
+    def onward(self, rows: DataFrame) -> DataFrame:
+        """Each row with the ``dst``, ``weight`` and ``territory`` of every arc that enters one from its ``place``."""
+        entering = self.spans.where("NOT has_src").selectExpr("src AS place", "dst", "weight", "territory")
+        return salted_lookup(entering, rows, ["place"], ["dst"], "inner")
 
 
 def read_interior(interior: pa.Table) -> tuple[Roads, set[str]]:
@@ -94,49 +127,47 @@ def read_interior(interior: pa.Table) -> tuple[Roads, set[str]]:
     return roads, exits
 
 
-def connected_components(arcs: DataFrame, places: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(arcs: DataFrame, places: DataFrame) -> DataFrame:
     """Each place with the smallest name in its ``component``, directions ignored, and the ``component_size``."""
-    arcs, count = materialize_counted(arcs)
-    groups = _contract(arcs, count, math.inf, links_per_task)
-    members = materialize(_with_group(list_places(arcs, places).select("place"), "place", groups, "component"))
-    # Stored sizes can be broadcast or have a giant component split; a join on a fresh aggregate cannot.
-    sizes = materialize(members.groupBy("component").agg(F.count("*").alias("component_size")))
-    return members.join(sizes, "component").select("place", "component", "component_size")
+    arcs = materialize(arcs)
+    members = _with_group(list_places(arcs, places).select("place"), "place", component_labels(arcs), "label")
+    members = materialize(members)
+    named = members.groupBy("label").agg(F.min("place").alias("component"), F.count("*").alias("component_size"))
+    return salted_lookup(members, materialize(named), ["label"], ["place"], "inner").drop("label")
 
 
 def _with_group(rows: DataFrame, column: str, groups: DataFrame, name: str) -> DataFrame:
     """Look ``column`` up in ``(member, group)``. Whatever is not listed is a group of its own."""
-    joined = rows.join(groups.toDF("_member", "_group"), F.col(column) == F.col("_member"), "left")
-    return joined.withColumn(name, F.coalesce("_group", column)).drop("_member", "_group")
+    joined = salted_lookup(rows, groups.toDF(column, "_group"), [column], rows.columns)
+    return joined.select(*rows.columns, "_group").withColumn(name, F.coalesce("_group", column)).drop("_group")
 
 
-def _contract(arcs: DataFrame, count: int, limit: float, links_per_task: int) -> DataFrame:
+def _contract(arcs: DataFrame, limit: int) -> DataFrame:
     """``(member, group)`` for groups up to the size ``limit``, each named by its smallest place."""
-    links = arcs.selectExpr("src", "dst", "1 / weight AS strength", "1L AS arcs")
+    links, count = materialize_counted(arcs.selectExpr("src", "dst", "1 / weight AS strength", "1L AS arcs"))
     passes = []
-    while count > links_per_task:
-        groups, merges = materialize_counted(_merge_by_leader(links, limit, len(passes)), "member != group")
+    while True:
+        groups, merges = _merge_by_leader(links, limit, len(passes))
         passes.append(groups)
         # Regions need not be maximal, so they are done once the size limit blocks nearly every merge.
-        if limit < math.inf and merges * 1000 < count:
+        if merges * 1000 <= count:
             break
-        links, count = materialize_counted(_relink(links, groups))
-    else:
-        finish = partial(_merge_in_one_task, limit)
-        passes.append(materialize(links.coalesce(1).mapInArrow(finish, "member string, group string")))
+        before, (links, count) = links, materialize_counted(_relink(links, groups))
+        release(before)
 
     # Going from the last pass to the first touches the largest table only once.
     groups = passes.pop()
     for earlier in reversed(passes):
-        groups = materialize(_with_group(earlier, "group", groups, "group"))
+        later, groups = groups, materialize(_with_group(earlier, "group", groups, "group"))
+        release(earlier, later)
     return groups
 
 
-def _merge_by_leader(links: DataFrame, limit: float, salt: int) -> DataFrame:
-    """One pass. Groups without neighbours are finished and drop out."""
+def _merge_by_leader(links: DataFrame, limit: int, salt: int) -> tuple[DataFrame, int]:
+    """One pass: the stored ``(member, group)``, and how many members joined another."""
     ends = links.selectExpr("stack(2, src, dst, dst, src) AS (member, other)", "strength", "arcs")
-    # Under a size limit, only neighbours in the strongest band are eligible. Band edges shift with the pass.
-    band = "0" if limit == math.inf else f"rint({salt * 0.618 % 1}D - log(4, strength))"
+    # Only neighbours in the strongest band are eligible. Band edges shift with the pass.
+    band = f"rint({salt * 0.618 % 1}D - log(4, strength))"
     nearest = f"min(struct({band} AS band, xxhash64({salt}, other) AS rank, other)) FILTER (WHERE other != member)"
     choices = materialize(
         ends.groupBy("member")
@@ -145,54 +176,46 @@ def _merge_by_leader(links: DataFrame, limit: float, salt: int) -> DataFrame:
         .selectExpr("member", "size", f"if(pick.rank < xxhash64({salt}, member), pick.other, member) AS leader")
     )
     merged = choices.groupBy("leader").agg(F.min("member").alias("name"), F.sum("size").alias("total"))
-    allowed = materialize(merged.where(F.col("total") <= float(limit)))
-    return choices.join(allowed, "leader", "left").selectExpr("member", "coalesce(name, member) AS group")
+    joined = salted_lookup(choices, merged.where(F.col("total") <= limit), ["leader"], ["member"])
+    outcome = materialize_counted(joined.selectExpr("member", "coalesce(name, member) AS group"), "member != group")
+    release(choices)
+    return outcome
 
 
 def _relink(links: DataFrame, groups: DataFrame) -> DataFrame:
     """The links between the new groups. A group's link to itself keeps count of the arcs inside it."""
-    renamed = links.join(groups.toDF("src", "new_src"), "src").join(groups.toDF("dst", "new_dst"), "dst")
-    pairs = renamed.groupBy(F.col("new_src").alias("src"), F.col("new_dst").alias("dst"))
+    pairs = _with_group(_with_group(links, "src", groups, "src"), "dst", groups, "dst").groupBy("src", "dst")
     return pairs.agg(F.sum("strength").alias("strength"), F.sum("arcs").alias("arcs"))
 
 
-def _merge_in_one_task(limit: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge every group along its best link, the strongest for the size it gives, until no merge is allowed."""
-    if not (arrived := list(batches)):
-        return
-    links = pa.Table.from_batches(arrived)
-    names = pa.chunked_array(links["src"].chunks + links["dst"].chunks).unique().sort()
-    src, dst = (pc.index_in(links[end], names).to_numpy().astype(np.int64) for end in ("src", "dst"))
-    strength, groups = links["strength"].to_numpy(), np.arange(len(names))
-    sizes = sum(np.bincount(end, links["arcs"].to_numpy(), len(names)) for end in (src, dst))
-    tie_breaker = np.random.default_rng(0)
-    while (allowed := (src != dst) & (sizes[src] + sizes[dst] <= limit)).any():
-        pair_codes = np.minimum(src, dst) * len(names) + np.maximum(src, dst)
-        pairs, pair_of = np.unique(pair_codes[allowed], return_inverse=True)
-        (src, dst), strength = np.divmod(pairs, len(names)), np.bincount(pair_of, strength[allowed])
-        order = np.lexsort((tie_breaker.random(len(pairs)), (sizes[src] + sizes[dst]) / strength))
-        _, first_mentions = np.unique(np.column_stack([src, dst])[order], return_index=True)
-        best = order[np.unique(first_mentions // 2)]
-        groups, sizes = _unite(groups.tolist(), sizes.tolist(), np.column_stack([src, dst])[best].tolist(), limit)
-        src, dst = groups[src], groups[dst]
-    yield pa.record_batch({"member": names, "group": names.take(groups)})
-
-
-def _unite(parents: list[int], sizes: list[float], pairs: list[list[int]], limit: float) -> tuple[np.ndarray, ...]:
-    """Merge pairs in order where the result fits. Returns each member's lowest fellow member, and the sizes."""
-
-    def root(member: int) -> int:
-        while parents[member] != member:
-            parents[member] = parents[parents[member]]
-            member = parents[member]
-        return member
-
-    for pair in pairs:
-        first, second = sorted(map(root, pair))
-        if first != second and sizes[first] + sizes[second] <= limit:
-            parents[second] = first
-            sizes[first] += sizes[second]
-    groups = np.array(parents)
-    while (groups != groups[groups]).any():
-        groups = groups[groups]
-    return groups, np.array(sizes)
+def _halo(arcs: DataFrame, limit: int) -> DataFrame:
+    """For each ``region``, up to ``limit`` of the nearest ``place``s outside it, directions ignored."""
+    ends = arcs.selectExpr(
+        "stack(2, src, region, dst, dst_region, dst, dst_region, src, region) AS (place, region, other, other_region)"
+    ).distinct()
+    quiet = ends.groupBy("place").count().where(F.col("count") <= MAX_HALO_DEGREE).selectExpr("place AS other")
+    steps = materialize(salted_lookup(ends, quiet, ["other"], ["place"], "inner"))
+    nearest_first = F.row_number().over(Window.partitionBy("region").orderBy("hops", "place"))
+    halo, size = steps.where("region != other_region").selectExpr("region", "other AS place", "1 AS hops"), None
+    for first in range(1, HALO_HOPS, HOPS_PER_JOB):
+        rings = [halo.where(F.col("hops") == first)]
+        for _ in range(first, min(first + HOPS_PER_JOB, HALO_HOPS)):
+            onward = rings[-1].join(steps.drop("region"), "place").where("region != other_region")
+            rings.append(onward.selectExpr("region", "other AS place", "hops + 1 AS hops").distinct())
+        grown = union_all([halo, *rings[1:]]).groupBy("region", "place").agg(F.min("hops").alias("hops"))
+        ranked = grown.withColumn("rank", nearest_first)
+        grown, count = materialize_counted(ranked.where(F.col("rank") <= limit).drop("rank"))
+        release(halo)
+        if count == size:
+            return grown
+        halo, size = grown, count
+    return halo
+
+
+def _spans(arcs: DataFrame, halo: DataFrame) -> DataFrame:
+    holders = []
+    for end, owner in (("src", "region"), ("dst", "dst_region")):
+        near = arcs.join(halo.selectExpr(f"place AS {end}", "region AS territory"), end)
+        holders += [rows.withColumn("end", F.lit(end)) for rows in (arcs.withColumn("territory", F.col(owner)), near)]
+    has_ends = [F.bool_or(F.col("end") == end).alias(f"has_{end}") for end in ("src", "dst")]
+    return union_all(holders).groupBy(*_ARC, "territory").agg(*has_ends)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbstone.operators.joins import salted_lookup
 from kerbstone.operators.regions import RegionalNetwork
 from kerbstone.operators.search import RegionalSearch
-from kerbstone.runtime import materialize, materialize_counted, union_all
+from kerbstone.runtime import in_parallel, materialize, materialize_counted, union_all
 
 # The places that a search may settle per region in its first attempt. Most trips are short and need no
-# second one, so they never explore the whole of a region that they merely touch.
+# second one, so they never explore the whole of a region that they merely touch. No answer depends on it.
 LOCAL_BUDGET = 1024
 
 _PAIR = ["search", "place"]
@@ -24,27 +25,35 @@ def find_routes(
     Guided rows use ``estimates``, a table of ``goal``, ``place`` and ``estimate`` in which a gap counts as
     infinite. The other rows get the cheapest route, and share one search per start. With ``slack``, they
     accept the first route proven to cost at most ``1 + slack`` times the least; since ties then no longer
-    matter, long trips to a popular goal also share one backward search from it.
+    matter, trips whose goal is asked for more often than their start share one backward search from it.
     """
     if estimates is not None:
-        usable = network.locate(estimates.where("estimate IS NOT NULL AND NOT isnan(estimate)"))
-        located = usable.selectExpr("region", "goal AS guide", "place", "estimate")
+        usable = estimates.where("estimate IS NOT NULL AND NOT isnan(estimate)")
+        located = network.cover(usable.selectExpr("goal AS guide", "place", "estimate"))
         estimates = materialize(located) if network.has_crossings else located
     search = "struct(start_place AS start, if(guided, goal_place, NULL) AS guide) AS search"
     pairs = wanted.selectExpr(search, "goal_place AS place").distinct()
+    if not slack:
+        return _as_routes(_arrivals(network, pairs, estimates, slack))
+
+    pairs = _with_direction(materialize(pairs))
+    forward, backward = in_parallel(
+        pairs.sparkSession,
+        lambda: _arrivals(network, pairs.where("NOT is_backward").select(_PAIR), estimates, slack),
+        lambda: _arrivals(network.reversed(), _turned(pairs.where("is_backward")), None, slack),
+    )
+    return _as_routes(forward).unionByName(_as_routes(_turned(backward, "reverse(route) AS route", "cost")))
+
 
+def _arrivals(network: RegionalNetwork, pairs: DataFrame, estimates: DataFrame | None, slack: float) -> DataFrame:
+    """Search nearby first, and without a budget for those that gave up and may have a route."""
     near, far = RegionalSearch(network, estimates, slack, LOCAL_BUDGET).run(pairs)
-    routes = [_as_routes(near)]
+    found = [near]
     if far is not None:
         far, any_left = materialize_counted(_not_shut_off(network, far))
-        if any_left and slack:
-            inbound = _to_popular_goals(far)
-            found = RegionalSearch(network.reversed(), slack=slack).run(_turned(inbound)).arrivals
-            routes.append(_as_routes(_turned(found, "reverse(route) AS route", "cost")))
-            far = far.join(inbound, _PAIR, "left_anti")
         if any_left:
-            routes.append(_as_routes(RegionalSearch(network, estimates, slack).run(far).arrivals))
-    return union_all(routes)
+            found.append(RegionalSearch(network, estimates, slack).run(far).arrivals)
+    return union_all(rows.select(*_PAIR, "route", "cost") for rows in found)
 
 
 def _as_routes(arrivals: DataFrame) -> DataFrame:
@@ -72,10 +81,9 @@ def _not_shut_off(network: RegionalNetwork, pairs: DataFrame) -> DataFrame:
     return _turned(pairs, "struct(search, place) AS forward").join(possible, _PAIR, "left_semi").select("forward.*")
 
 
-def _to_popular_goals(pairs: DataFrame) -> DataFrame:
-    """The unguided pairs whose goal is in more pairs than their start."""
-    unguided = pairs.where("search.guide IS NULL")
-    per_goal = materialize(unguided.groupBy("place").agg(F.count("*").alias("to_goal")))
-    per_start = materialize(unguided.groupBy("search").agg(F.count("*").alias("from_start")))
-    counted = unguided.join(per_goal, "place").join(per_start, "search")
-    return materialize(counted.where("to_goal > from_start").select(_PAIR))
+def _with_direction(pairs: DataFrame) -> DataFrame:
+    """A pair ``is_backward`` if it is unguided and its goal is in more pairs than its start."""
+    counted = pairs
+    for end, name in (("place", "to_goal"), ("search", "from_start")):
+        counted = salted_lookup(counted, pairs.groupBy(end).agg(F.count("*").alias(name)), [end], _PAIR)
+    return materialize(counted.selectExpr(*_PAIR, "search.guide IS NULL AND to_goal > from_start AS is_backward"))

@@ -9,8 +9,8 @@ on it exceeds, and best-first search settles routes in the order of their turns:
 whose highest key is lower is finished first. A turn is known from the route alone, so each region can
 work by itself:
 
-1. Every region explores from the routes that enter it, and reports the goals and exits that it reaches.
-2. A join with the arcs between regions turns the exits into offers to the neighbouring regions.
+1. Every region explores its territory from the routes that enter it, and reports its own goals and exits.
+2. A join with the arcs that enter territories turns the exits into offers to the neighbouring regions.
 3. A region whose offers changed, at a turn before the search ends, explores again.
 
 When no region has to, the search is over. All state lives in written tables keyed by search and region,
@@ -34,9 +34,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kerbstone.functions.vectors import flat_rows
+from kerbstone.operators.joins import salted_lookup
 from kerbstone.operators.lanes import Lanes
 from kerbstone.operators.regions import RegionalNetwork, Roads, read_interior
-from kerbstone.runtime import materialize, materialize_counted, union_all
+from kerbstone.runtime import materialize, materialize_counted, release
 
 ROWS_PER_LANE = 1000
 
@@ -65,9 +66,9 @@ class Outcome(NamedTuple):
 
 @dataclass(frozen=True)
 class RegionalSearch:
-    """Searches that end at their last goal, or as soon as one region has used up its ``budget`` of places.
+    """Searches that end at their last goal, or give up as soon as one region has used its ``budget`` of places.
 
-    ``estimates`` has ``region``, ``guide``, ``place`` and ``estimate``.
+    ``estimates`` has ``guide``, ``place`` and ``estimate``, as the network ``cover``s them.
     """
 
     network: RegionalNetwork
@@ -77,33 +78,39 @@ class RegionalSearch:
 
     def run(self, goals: DataFrame) -> Outcome:
         """Search for distinct rows of ``search`` and ``place``."""
-        ends = materialize(self.network.locate(_starts(goals).unionByName(goals, allowMissingColumns=True)))
-        starts, goals = ends.where("route IS NOT NULL"), ends.where("route IS NULL")
+        ends = materialize(self.network.cover(_starts(goals).unionByName(goals, allowMissingColumns=True)))
+        starts, goals = ends.where("route IS NOT NULL"), ends.where("route IS NULL AND is_own").drop("is_own")
         reached, loose_ends = materialize_counted(self._explore(starts, goals), "kind != 'goal'")
         if not loose_ends:
             return Outcome(reached, None)
 
-        results, halts = materialize_counted(self._follow_exits(reached, starts, goals), "kind = 'halt'")
+        results = self._follow_exits(reached, starts, goals) if self.network.has_crossings else reached
+        halted, halts = materialize_counted(_searches(results.where("kind = 'halt'"), "has_halted"))
         if not halts:
             return Outcome(results, None)
-        halted = results.where("kind = 'halt'").groupBy("search").agg(F.min("turn").alias("halt"))
-        arrivals = results.where("kind = 'goal'").join(halted, "search", "left").where("halt IS NULL OR turn < halt")
-        undecided = goals.join(halted, "search", "left_semi").join(arrivals, ["search", "place"], "left_anti")
-        undecided, any_left = materialize_counted(undecided.select("search", "place"))
-        return Outcome(arrivals.drop("halt"), undecided if any_left else None)
+        arrivals = _with_search(results, halted).where("has_halted IS NULL")
+        return Outcome(arrivals, materialize(_with_search(goals, halted).where("has_halted").select("search", "place")))
 
     def _follow_exits(self, reached: DataFrame, explored: DataFrame, goals: DataFrame) -> DataFrame:
-        """Repeat the three steps for the searches that are not over, and return everyone's goals and halts."""
-        finished = []
+        """Repeat the three steps for the searches that are not over, and return everyone's goals and halts.
+
+        Only the tables of the latest round are kept.
+        """
+        spent: list[DataFrame] = []
         while True:
             ledger, stale = materialize_counted(_compare_offers(self._offers(reached), explored, reached), "is_stale")
+            release(*spent)
             if not stale:
-                return union_all([*finished, reached]).where("kind != 'exit'")
-            revisits = ledger.where("is_stale").select(_VISIT)
-            finished.append(reached.join(revisits, "search", "left_anti"))
-            kept = reached.join(revisits, "search", "left_semi").join(revisits, _VISIT, "left_anti")
-            explored = ledger.join(revisits, "search", "left_semi").where("if(is_stale, is_offered, was_explored)")
-            reached = materialize(kept.unionByName(self._explore(ledger.where("is_stale AND is_offered"), goals)))
+                results = materialize(reached.where("kind != 'exit'"))
+                release(ledger, reached)
+                return results
+            revisits = materialize(ledger.where("is_stale").select(_VISIT).distinct())
+            running = _searches(revisits, "is_running")
+            kept = _with_search(reached, running).where("is_running OR kind != 'exit'").drop("is_running")
+            explored = _with_search(ledger, running).where("is_running AND if(is_stale, is_offered, was_explored)")
+            fresh = self._explore(ledger.where("is_stale AND is_offered"), goals)
+            spent = [ledger, revisits, reached]
+            reached = materialize(kept.join(revisits, _VISIT, "left_anti").unionByName(fresh))
 
     def _explore(self, entering: DataFrame, goals: DataFrame) -> DataFrame:
         """Step 1: bring the entering routes together with their region's goals, arcs and estimates."""
@@ -117,13 +124,13 @@ class RegionalSearch:
         return lanes.apply(shared, partial(_explore_lane, to_arrow_schema(schema), self.slack, self.budget), schema)
 
     def _offers(self, reached: DataFrame) -> DataFrame:
-        """Step 2: the exits, each extended by the arcs that leave its region there."""
-        onward = reached.where("kind = 'exit'").join(self.network.crossings(), F.expr("place = src"))
+        """Step 2: the exits, each extended by the arcs that enter a territory from there."""
+        onward = self.network.onward(reached.where("kind = 'exit'"))
         offers = onward.where("NOT array_contains(route, dst)").selectExpr(
             "search",
             "search.guide",
             "goals",
-            "dst_region AS region",
+            "territory AS region",
             "dst AS place",
             "cost + weight AS cost",
             "concat(route, array(dst)) AS route",
@@ -131,7 +138,8 @@ class RegionalSearch:
         )
         estimate = "double('inf')"
         if self.estimates is not None:
-            offers = offers.join(self.estimates.drop("region"), ["guide", "place"], "left")
+            known = self.estimates.where("is_own").select("guide", "place", "estimate")
+            offers = salted_lookup(offers, known, ["guide", "place"], ["search"])
             estimate = f"coalesce(estimate, {estimate})"
         key = F.expr(f"struct(cost + if(guide IS NULL, 0, {estimate}) AS priority, cost, place)")
         next_turn = F.expr("concat(filter(turn, earlier -> earlier > key), array(key))")
@@ -162,11 +170,20 @@ def _compare_offers(offers: DataFrame, explored: DataFrame, reached: DataFrame)
         .agg(F.bool_or("is_current").alias("is_offered"), F.expr("bool_or(NOT is_current) AS was_explored"))
     )
     last_goal = "if(count_if(kind = 'goal') = max(goals), max(turn) FILTER (WHERE kind = 'goal'), NULL)"
-    first_halt = "min(turn) FILTER (WHERE kind = 'halt')"
-    ends = reached.where("kind != 'exit'").groupBy("search").agg(F.expr(f"least({last_goal}, {first_halt}) AS ending"))
-    matters = F.expr("is_offered != was_explored AND (ending IS NULL OR turn <= ending)")
+    per_search = reached.where("kind != 'exit'").groupBy("search")
+    ends = per_search.agg(F.expr(f"{last_goal} AS ending"), F.expr("bool_or(kind = 'halt') AS has_halted"))
+    matters = F.expr("is_offered != was_explored AND has_halted IS NOT TRUE AND (ending IS NULL OR turn <= ending)")
     is_stale = F.bool_or(matters).over(Window.partitionBy(_VISIT))
-    return ledger.join(ends, "search", "left").withColumn("is_stale", is_stale).drop("ending")
+    return _with_search(ledger, ends).withColumn("is_stale", is_stale).drop("ending", "has_halted")
+
+
+def _searches(rows: DataFrame, flag: str) -> DataFrame:
+    return rows.select("search").distinct().withColumn(flag, F.lit(True))
+
+
+def _with_search(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add what is known of each row's search. One search may span the network, so its rows are salted."""
+    return salted_lookup(rows, facts, ["search"], ["region"])
 
 
 @dataclass

@@ -88,16 +88,17 @@ def test_a_route_of_thousands_of_arcs(spark):
     assert_rows(found, [("p0", "p2999", False, places, 2999 * 3000 / 2)])
 
 
-@pytest.mark.parametrize(("region_size", "budget"), [(2000, 1000), (2000, 12), (200, 1000)])
-def test_slack_gives_real_routes_within_its_bound(spark, monkeypatch, region_size, budget):
-    monkeypatch.setattr(routing, "LOCAL_BUDGET", budget)
+@pytest.mark.parametrize("region_size", [2000, 200])
+def test_slack_gives_real_routes_within_its_bound_whatever_the_budget(spark, monkeypatch, region_size):
     chance = random.Random(4)
     arcs = [(src, dst, chance.uniform(1, 9)) for src, dst, _ in grid_town(chance, 8)]
     graph, pairs = adjacency(arcs), chance.sample(list(itertools.product(places_of(arcs), repeat=2)), 400)
     network = RegionalNetwork.build(spark.createDataFrame(arcs, ARCS), region_size)
-    found = tuples(
-        routing.find_routes(network, spark.createDataFrame([(*pair, False) for pair in pairs], WANTED), slack=0.1)
-    )
+    wanted = spark.createDataFrame([(*pair, False) for pair in pairs], WANTED)
+    found = tuples(routing.find_routes(network, wanted, slack=0.1))
+    if not network.has_crossings:
+        monkeypatch.setattr(routing, "LOCAL_BUDGET", 12)
+        assert_rows(routing.find_routes(network, wanted, slack=0.1), found)
 
     least = {pair: cost for pair in pairs if (cost := search(graph, *pair)[1]) < math.inf}
     assert sorted(row[:2] for row in found) == sorted(least)
@@ -116,24 +117,22 @@ def towns_around_a_hub():
 
 
 def test_contraction_passes_keep_regions_bounded(spark, towns_around_a_hub):
-    network = RegionalNetwork.build(
-        spark.createDataFrame(towns_around_a_hub, ARCS), region_size=120, links_per_task=100
-    )
-    located = tuples(network.arcs.select("src", "dst", "weight", "region", "dst_region"))
+    network = RegionalNetwork.build(spark.createDataFrame(towns_around_a_hub, ARCS), region_size=120)
+    located = tuples(network.spans.where("territory = region").select("src", "dst", "weight", "region", "dst_region"))
     assert sorted(row[:3] for row in located) == sorted(towns_around_a_hub)
     assert max(Counter(region for row in located for region in row[3:]).values()) <= 120
     assert {row[1] for row in located if row[3] != row[4]} == {"hub"}
 
 
-def test_components_by_contraction_passes(spark, towns_around_a_hub):
-    arcs = [*towns_around_a_hub, ("loop", "loop", 1.0)]
+def test_components_by_contraction_passes(spark, settings_of, towns_around_a_hub):
+    settings_of({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"})
+    scattered_chain = itertools.pairwise(map(str, random.Random(8).sample(range(300), 300)))
+    arcs = [*towns_around_a_hub, ("loop", "loop", 1.0), *[(*ends, 1.0) for ends in scattered_chain]]
     pieces = [{place} for place in [*places_of(arcs), "alone"]]
     for arc in arcs:
         touched = [piece for piece in pieces if piece & set(arc[:2])]
         pieces = [piece for piece in pieces if piece not in touched] + [set().union(*touched)]
-    found = connected_components(
-        spark.createDataFrame(arcs, ARCS), spark.createDataFrame([("alone",)], "place string"), 30
-    )
+    found = connected_components(spark.createDataFrame(arcs, ARCS), spark.createDataFrame([("alone",)], "place string"))
     assert_rows(found, [(place, min(piece), len(piece)) for piece in pieces for place in piece])
 
 
