@@ -49,7 +49,11 @@ class Vocabulary:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Vocabulary:
-        ranked = running_totals(text_counts(rows, columns), ["column_name"], ["value"])
+        return cls.from_counts(text_counts(rows, columns), columns)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, columns: Sequence[str]) -> Vocabulary:
+        ranked = running_totals(counts, ["column_name"], ["value"])
         table = materialize(ranked.selectExpr("column_name", "value", "rows_before AS code", "n"))
         return cls.from_table(table, columns)
 

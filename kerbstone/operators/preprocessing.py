@@ -71,30 +71,26 @@ class Preprocessor:
         """One standardised feature per column, with text coded in code-point order.
 
         The scale of a filled, coded column follows from the raw column's moments and its fill value,
-        so the rows need not be transformed to measure it.
+        and all of those follow from value counts, so the rows are read only once.
         """
-        numeric = existing_columns(rows, columns, NUMERIC)
-        total, medians, moments, vocabulary = in_parallel(
-            rows.sparkSession,
-            rows.count,
-            lambda: statistics.medians(rows, numeric),
-            lambda: statistics.column_moments(rows, numeric),
-            lambda: Vocabulary.fit(rows, existing_columns(rows, columns, CATEGORICAL)),
+        numeric, texts = (existing_columns(rows, columns, role) for role in (NUMERIC, CATEGORICAL))
+        counts = statistics.count_values(rows, numeric, texts)
+        filled, vocabulary = in_parallel(
+            rows.sparkSession, lambda: _number_slots(counts), lambda: Vocabulary.from_counts(counts.texts, texts)
         )
-        slots = {name: Slot(name, NUMBER) for name in numeric}
-        for name, median in medians.items():
-            slots[name] = Slot(name, NUMBER, median).scaled(moments[name].filled(median, total))
-        slots |= {name: _ordinal_slot(name, levels, total) for name, levels in vocabulary.levels.items()}
+        slots = {name: Slot(name, NUMBER) for name in numeric} | filled
+        slots |= {name: _ordinal_slot(name, levels, counts.rows) for name, levels in vocabulary.levels.items()}
         return cls(tuple(slots[name] for name in columns if name in slots), vocabulary)
 
     @classmethod
     def fit_one_hot(cls, rows: DataFrame, columns: Sequence[str]) -> Preprocessor:
         """Unscaled numbers first, then an indicator for each text value but a column's first."""
-        numeric = existing_columns(rows, columns, NUMERIC)
+        numeric, texts = (existing_columns(rows, columns, role) for role in (NUMERIC, CATEGORICAL))
+        counts = statistics.count_values(rows, numeric, texts)
         medians, vocabulary = in_parallel(
             rows.sparkSession,
-            lambda: statistics.medians(rows, numeric),
-            lambda: Vocabulary.fit(rows, existing_columns(rows, columns, CATEGORICAL)),
+            lambda: statistics.medians_of_counts(counts.numbers),
+            lambda: Vocabulary.from_counts(counts.texts, texts),
         )
         indicators = collect_bounded(vocabulary.indicators(), MAX_FEATURES, "indicators for a dense feature vector")
         slots = [Slot(name, NUMBER, medians.get(name, 0.0)) for name in numeric]
@@ -178,6 +174,14 @@ class Preprocessor:
         return cls(slots, Vocabulary.from_table(read_finished(spark, f"{folder}/vocabulary"), texts))
 
 
+def _number_slots(counts: statistics.ValueCounts) -> dict[str, Slot]:
+    medians = statistics.medians_of_counts(counts.numbers)
+    return {
+        name: Slot(name, NUMBER, medians[name]).scaled(moments.filled(medians[name], counts.rows))
+        for name, moments in statistics.moments_of_counts(counts.numbers, medians).items()
+    }
+
+
 def _ordinal_slot(name: str, levels: Levels, total: int) -> Slot:
     if not levels.count:
         return Slot(name, ORDINAL, fill_text=UNKNOWN_TEXT, categories=(UNKNOWN_TEXT,))

@@ -7,14 +7,16 @@ hot value costs nothing, and no task ever holds all values of a column as ``medi
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions import sql
 from kerbstone.operators.ranking import running_totals
+from kerbstone.runtime import materialize
 
 
 def melt_numbers(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -58,11 +60,37 @@ def medians(table: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The exact median of each column that has values."""
     if not columns:
         return {}
-    counts = value_counts(present(melt_numbers(table, columns)), columns)
+    return medians_of_counts(value_counts(present(melt_numbers(table, columns)), columns))
+
+
+def medians_of_counts(counts: DataFrame) -> dict[str, float]:
     ranked = running_totals(counts, ["column_name"], ["value"], "n")
     return dict(ranked.groupBy("column_name").agg(median_of_ranked()).collect())
 
 
+class ValueCounts(NamedTuple):
+    """A table's number of rows, and ``column_name``, ``value`` and ``n`` of the numbers and texts in it."""
+
+    rows: int
+    numbers: DataFrame
+    texts: DataFrame
+
+
+def count_values(table: DataFrame, numeric: Sequence[str], texts: Sequence[str]) -> ValueCounts:
+    """Count the values of numeric and text columns together, in one scan."""
+    numbers = sql.array([*["NULL"] * len(texts), *map(sql.number, numeric)], "double")
+    cells = table.selectExpr(f"{sql.array(map(sql.text, texts), 'string')} AS texts", f"{numbers} AS numbers")
+    counted = (
+        cells.selectExpr("texts", "posexplode_outer(numbers) AS (position, number)")
+        .groupBy("position", "number", F.get("texts", "position").alias("text"))
+        .agg(F.count("*").alias("n"))
+    )
+    stored = materialize(counted.withColumn("column_name", name_at([*texts, *numeric])))
+    by_kind = (present(stored.selectExpr("column_name", f"{kind} AS value", "n")) for kind in ("number", "text"))
+    (rows,) = stored.where("coalesce(position, 0) = 0").agg(F.sum("n")).first()
+    return ValueCounts(rows or 0, *by_kind)
+
+
 def modes(table: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """The commonest text of each column that has values; the smallest on ties."""
     if not columns:
@@ -110,3 +138,15 @@ def column_moments(table: DataFrame, columns: Sequence[str]) -> dict[str, Moment
     """The moments of each column that has values, in the order of ``columns``."""
     found = moments_by_position(melt_numbers(table, columns)) if columns else {}
     return {columns[position]: found[position] for position in sorted(found)}
+
+
+def moments_of_counts(counts: DataFrame, centres: Mapping[str, float]) -> dict[str, Moments]:
+    """The moments of counted numbers. Sums run around a central value of each column, which keeps them precise."""
+    lookup = f"map_from_arrays({sql.text_array(centres)}, {sql.array(map(sql.literal, centres.values()), 'double')})"
+    shifted = counts.withColumn("offset", F.expr(f"value - {lookup}[column_name]")).groupBy("column_name")
+    means = [F.expr(f"sum(n * {power}) / sum(n)") for power in ("offset", "offset * offset")]
+    rows = shifted.agg(F.sum("n"), F.min("value"), F.max("value"), *means).collect()
+    return {
+        name: Moments(count, low, high, centres[name] + offset, max(square - offset * offset, 0.0))
+        for name, count, low, high, offset, square in rows
+    }

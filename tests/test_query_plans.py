@@ -8,8 +8,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from kerbstone.cli import jobs
+from kerbstone.functions import sql
 from kerbstone.operators.classifier import score_with_all
+from kerbstone.plans.classification import feature_table
 from kerbstone.plans.inputs import read_crashes, stored_models
+from kerbstone.plans.register import WEIGHTED_TASK
+from kerbstone.sources.tables import Outputs
 
 
 def executed_plan(result: DataFrame, capsys) -> str:
@@ -50,3 +54,20 @@ def test_each_model_is_called_once_even_under_a_filter(spark, small_dir, capsys)
     plan = executed_plan(scored, capsys)
     assert plan.count("ArrowEvalPython") == len(models)
     assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
+def test_an_unfused_projection_is_compiled_by_itself(spark, capsys):
+    assert "*(1) Project" in executed_plan(spark.range(3).selectExpr("id + 1"), capsys)
+    assert "*(1) Project" not in executed_plan(spark.range(3).selectExpr(sql.unfused("id + 1")), capsys)
+
+
+def test_features_take_three_scans_of_the_register(spark, small_dir):
+    crashes, rows_read = read_crashes(spark, small_dir), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    feature_table(crashes.mapInArrow(count_rows, crashes.schema), WEIGHTED_TASK, Outputs(spark))
+    assert rows_read.value == 3 * crashes.count()
