@@ -32,6 +32,7 @@ class StoredTable:
     """A Parquet table kept as numbered, write-once folders.
 
     ``00000003-full-<tag>`` holds the whole table and ``00000004-more-<tag>`` rows that came after it.
+    A ``merged`` folder takes the place of the ``more`` folders just before it.
     A folder counts only once it is marked finished, so a stop midway leaves the table as it was.
     Writing under a tag that has finished does nothing, which makes retries safe.
 
@@ -46,11 +47,18 @@ class StoredTable:
         self.newest = newest
 
     def folders(self) -> list[str]:
-        """The finished folders that make up the table now: the last full one and all after it."""
+        """The finished folders that make up the table now, oldest first."""
         markers = files.glob(self.spark, f"{self.path}/*/{files.FINISHED_MARKER}")
-        finished = [posixpath.dirname(marker) for marker in markers]
-        full = [index for index, folder in enumerate(finished) if "-full-" in posixpath.basename(folder)]
-        return finished[full[-1] :] if full else finished
+        settled, added = [], []
+        for folder in map(posixpath.dirname, markers):
+            match posixpath.basename(folder).split("-")[1:2]:
+                case ["full"]:
+                    settled, added = [folder], []
+                case ["merged"]:
+                    settled, added = [*settled, folder], []
+                case ["more"]:
+                    added.append(folder)
+        return settled + added
 
     def read(self, schema_if_new: StructType | str | None = None) -> DataFrame:
         """The current rows. A table that was never written is an error, or empty if a schema is given for it."""
@@ -82,8 +90,11 @@ class StoredTable:
             self._add(f"more-{tag}", rows.write.parquet)
 
     def compact(self, tag: str) -> None:
-        """Fold the additions into one full folder, so that reads have nothing left to merge."""
-        self.replace(tag, self.read())
+        """Fold the additions into one folder. Without a key, rows that were folded before are not written again."""
+        if self.key:
+            self.replace(tag, self.read())
+        elif added := [folder for folder in self.folders() if re.match(r"\d+-more-", posixpath.basename(folder))]:
+            self._add(f"merged-{tag}", self.spark.read.parquet(*added).write.parquet)
 
     def _add(self, name: str, write: Callable[[str], None]) -> str:
         started = files.glob(self.spark, f"{self.path}/[0-9]*-*")

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kerbstone.runtime import SPLIT_BYTES, estimated_bytes, materialize, scratch_scope, task_count
+from kerbstone.runtime import SPLIT_BYTES, estimated_bytes, materialize, release, scratch_scope, task_count
 from kerbstone.sources import files
 from kerbstone.sources.tables import Outputs, StoredTable, read_table
 
 REPLAY_BATCHES = 3
-# A table that takes upserts is compacted this often, which bounds the folders that a read must merge.
+# A table is compacted after this many batches, so that a read meets few small files.
 COMPACT_EVERY = 100
 
 # A repeated delivery may come at any time, so the ids seen so far cannot expire and are kept on disk.
@@ -86,10 +87,22 @@ class Feed:
             query.stop()
 
 
+@contextmanager
+def static_side(table: DataFrame, key: str) -> Iterator[DataFrame]:
+    """A table that every batch joins on ``key``: read and stored once, and cached in partitions by that key."""
+    stored = materialize(table)
+    cached = stored.repartition(task_count(table.sparkSession), key).sortWithinPartitions(key).persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+        release(stored)
+
+
 def store_batch(table: StoredTable, rows: DataFrame, number: int) -> None:
     """Append or upsert a batch's rows, unless that batch is in the table already."""
     table.append(f"batch{number}", rows)
-    if table.key and (number + 1) % COMPACT_EVERY == 0:
+    if (number + 1) % COMPACT_EVERY == 0:
         table.compact(f"batch{number}")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbstone.plans.evaluation import well_formed
 from kerbstone.plans.inputs import labelled_crashes
 from kerbstone.sources.tables import Outputs
-from kerbstone.streaming.feeds import Feed
+from kerbstone.streaming.feeds import Feed, static_side
 
 LOG_SCHEMA = (
     "prediction_id bigint, scored_at timestamp_ntz, model_name string, row_id bigint, probabilities array<double>"
@@ -22,8 +22,7 @@ def stream_confusion_matrix(
     outputs = Outputs(spark, output_dir)
     feed = feed or Feed.replay(data_dir, "prediction_log", outputs)
     usable = well_formed(feed.read(spark, LOG_SCHEMA)).select("prediction_id", "model_name", "row_id", "predicted")
-    severities = labelled_crashes(spark, data_dir).selectExpr("row_id", "severity AS actual")
     key = ["model_name", "actual", "predicted"]
-    graded = usable.dropDuplicates(["prediction_id"]).join(severities, "row_id")
-    counts = graded.groupBy(key).agg(F.count("*").alias("n"))
-    return feed.keep_table(counts, outputs, "confusion_counts", key)
+    with static_side(labelled_crashes(spark, data_dir).selectExpr("row_id", "severity AS actual"), "row_id") as actual:
+        graded = usable.dropDuplicates(["prediction_id"]).join(actual, "row_id")
+        return feed.keep_table(graded.groupBy(key).agg(F.count("*").alias("n")), outputs, "confusion_counts", key)

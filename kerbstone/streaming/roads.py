@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from kerbstone.plans.inputs import LINE_SCHEMA, read_road_map
 from kerbstone.plans.roads import ARC_KEY
 from kerbstone.runtime import in_parallel, materialize
 from kerbstone.sources.tables import Outputs
-from kerbstone.streaming.feeds import Feed, store_batch
+from kerbstone.streaming.feeds import Feed, static_side, store_batch
 
 REQUEST_SCHEMA = "request_id bigint, requested_at timestamp_ntz, start_place string, goal_place string"
 ANSWER_SCHEMA = "request_id bigint, status string, route string, total_cost double"
@@ -26,12 +28,13 @@ def stream_route_requests(
     feed = feed or Feed.replay(data_dir, "route_requests", outputs)
     network, table = RegionalNetwork.build(arcs_from_adjacency(road_map).arcs), outputs.table("answers")
 
-    def answer(batch: DataFrame, number: int) -> None:
-        answers = cheapest_answers(materialize(validate_requests(batch, road_map)), network).drop(*ENDS)
+    def answer(places: DataFrame, batch: DataFrame, number: int) -> None:
+        answers = cheapest_answers(materialize(validate_requests(batch, places)), network).drop(*ENDS)
         shown = F.when(F.col("status") != "invalid", route_text("route", NO_ROUTE))
         store_batch(table, answers.withColumn("route", shown), number)
 
-    feed.run(feed.read(spark, REQUEST_SCHEMA).dropDuplicates(["request_id"]), outputs, answer)
+    with static_side(road_map.select("place"), "place") as places:
+        feed.run(feed.read(spark, REQUEST_SCHEMA).dropDuplicates(["request_id"]), outputs, partial(answer, places))
     return table.read(ANSWER_SCHEMA)
 
 
@@ -48,13 +51,14 @@ def stream_road_updates(
     if not table.folders():
         table.replace("map", arcs_from_adjacency(road_map).arcs.selectExpr("*", "bigint(NULL) AS line_no"))
 
-    def upsert(batch: DataFrame, number: int) -> None:
-        parsed = arcs_from_lines(batch, road_map)
+    def upsert(places: DataFrame, batch: DataFrame, number: int) -> None:
+        parsed = arcs_from_lines(batch, places)
         in_parallel(
             spark,
             lambda: store_batch(table, parsed.arcs, number),
             lambda: store_batch(outputs.table("invalid_lines"), parsed.rejected, number),
         )
 
-    feed.run(feed.read(spark, LINE_SCHEMA), outputs, upsert)
+    with static_side(road_map.select("place"), "place") as places:
+        feed.run(feed.read(spark, LINE_SCHEMA), outputs, partial(upsert, places))
     return table.read()

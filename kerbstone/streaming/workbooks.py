@@ -19,7 +19,10 @@ LEDGER_SCHEMA = "workbook_id bigint, status string, n_columns int, n_records big
 def stream_workbook_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None
 ) -> DataFrame:
-    """Append the crashes of arriving workbooks to a table, and keep a ledger of what each file gave."""
+    """Append the crashes of arriving workbooks to a table, and keep a ledger of what each file gave.
+
+    Every delivery has a new ``workbook_id``, so the files' bytes are never shuffled to look for repeats.
+    """
     outputs = Outputs(spark, output_dir)
     feed = feed or Feed.replay(data_dir, "crash_workbooks", outputs)
 
@@ -35,5 +38,5 @@ def stream_workbook_ingest(
             spark, *[partial(store_batch, outputs.table(name), result, number) for name, result in results.items()]
         )
 
-    feed.run(feed.read(spark, WORKBOOK_SCHEMA).dropDuplicates(["workbook_id"]), outputs, load)
+    feed.run(feed.read(spark, WORKBOOK_SCHEMA), outputs, load)
     return outputs.table("ledger").read(LEDGER_SCHEMA)

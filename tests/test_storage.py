@@ -66,3 +66,22 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_drops_only_its_own(spark)
 def test_collecting_too_much_is_refused(spark):
     with pytest.raises(ValueError, match="More than 3 things"):
         runtime.collect_bounded(spark.range(4), 3, "things")
+
+
+def test_appended_rows_are_merged_once(spark, output_dir):
+    table = StoredTable(spark, output_dir)
+    for number in range(5):
+        table.append(f"batch{number}", rows(spark, ("a", number)))
+        if number % 2:
+            table.compact(f"batch{number}")
+            table.compact(f"batch{number}")
+    table.append("batch0", rows(spark, ("a", 0)))
+    assert [Path(folder).name[9:] for folder in table.folders()] == ["merged-batch1", "merged-batch3", "more-batch4"]
+    assert_rows(table.read(), [("a", number) for number in range(5)])
+
+
+def test_only_materialized_tables_can_be_released(spark, output_dir):
+    own, given = runtime.materialize(spark.range(1)), Outputs(spark, output_dir).write("result", spark.range(1))
+    paths = [frame.inputFiles()[0] for frame in (own, given)]
+    runtime.release(own, given)
+    assert [files.exists(spark, path) for path in paths] == [False, True]
