@@ -103,6 +103,31 @@ def overall_scores(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def threshold_curve(scored: DataFrame, score: str, positive: str, by: Sequence[str]) -> DataFrame:
+    """For each distinct ``score`` as the ``threshold``: what flagging all rows from there up catches, and the ROC area.
+
+    Rows are counted per score first, so a group's window is as long as its distinct scores; round them to bound it.
+    """
+    counts = scored.groupBy(*by, F.col(score).alias("threshold")).agg(
+        F.count_if(positive).alias("positives"), F.count_if(~F.col(positive)).alias("negatives")
+    )
+    group = Window.partitionBy(*by)
+    caught, false_alarms = (F.sum(kind).over(group.orderBy(F.desc("threshold"))) for kind in ("positives", "negatives"))
+    positives, negatives = (F.sum(kind).over(group).cast("double") for kind in ("positives", "negatives"))
+    # A negative is outranked by the positives above it, and by half of those that tie with it.
+    ordered_pairs = F.sum(F.col("negatives") * (F.col("n_caught") - F.col("positives") / 2)).over(group)
+    return counts.withColumns({"n_caught": caught, "false_alarms": false_alarms}).select(
+        *by,
+        "threshold",
+        F.expr("n_caught + false_alarms AS n_flagged"),
+        "n_caught",
+        F.expr("n_caught / (n_caught + false_alarms) AS precision_score"),
+        F.try_divide("n_caught", positives).alias("recall_score"),
+        F.try_divide("false_alarms", negatives).alias("false_alarm_rate"),
+        F.try_divide(ordered_pairs, positives * negatives).alias("roc_auc"),
+    )
+
+
 def errors_by_condition(
     predictions: DataFrame, actual: str, conditions: Sequence[str], severe: Sequence[str], by: Sequence[str]
 ) -> DataFrame:

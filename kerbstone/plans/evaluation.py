@@ -17,6 +17,9 @@ from kerbstone.plans.inputs import labelled_crashes
 from kerbstone.plans.register import SCENE_TEXTS, SEVERE, SEVERITIES
 from kerbstone.sources.tables import Outputs, read_table
 
+# A risk is a probability in these units, rounded.
+RISK_SCALE = 10_000
+
 _BY_MODEL = ["model_name"]
 
 
@@ -74,6 +77,18 @@ def errors_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.errors_by_condition(graded, "severity", SCENE_TEXTS, SEVERE, _BY_MODEL)
 
 
+def severe_risk_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Help to choose an alert level: the severe crashes caught and the false alarms raised at every threshold.
+
+    A prediction's risk is its probability of Fatal or Serious, in ten-thousandths.
+    """
+    probability = sum(F.col("probabilities")[SEVERITIES.index(name)] for name in SEVERE)
+    scored = _graded(spark, data_dir, ["probabilities"]).withColumns(
+        {"risk": F.round(RISK_SCALE * probability).cast("int"), "is_severe": F.col("severity").isin(*SEVERE)}
+    )
+    return metrics.threshold_curve(scored, "risk", "is_severe", _BY_MODEL)
+
+
 def model_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settle which of two logged models is better, on just the crashes that both have scored.
 

@@ -89,3 +89,23 @@ SELECT a.model_name AS model_a, b.model_name AS model_b, count(*) AS n_shared,
   count(*) FILTER (b.is_right AND NOT a.is_right) AS n_only_b
 FROM latest a JOIN latest b ON a.row_id = b.row_id AND a.model_name < b.model_name GROUP BY 1, 2
 """
+
+SEVERE_RISK_THRESHOLDS = f"""
+WITH {GRADED},
+risks AS (
+  SELECT model_name, round(10000 * (probabilities[1] + probabilities[4]))::INT AS risk,
+    severity IN ('Fatal', 'Serious') AS is_severe
+  FROM graded
+),
+areas AS (
+  SELECT model_name, avg((sign(severe.risk - other.risk) + 1) / 2) AS roc_auc
+  FROM risks severe JOIN risks other USING (model_name) WHERE severe.is_severe AND NOT other.is_severe GROUP BY 1
+)
+SELECT model_name, threshold, count(*) FILTER (risk >= threshold) AS n_flagged,
+  count(*) FILTER (risk >= threshold AND is_severe) AS n_caught, n_caught / n_flagged AS precision_score,
+  avg((risk >= threshold)::INT) FILTER (is_severe) AS recall_score,
+  avg((risk >= threshold)::INT) FILTER (NOT is_severe) AS false_alarm_rate, roc_auc
+FROM (SELECT DISTINCT model_name, risk AS threshold FROM risks)
+JOIN risks USING (model_name) LEFT JOIN areas USING (model_name)
+GROUP BY model_name, threshold, roc_auc
+"""

@@ -9,6 +9,8 @@ from kerbstone.operators import metrics
 from kerbstone.operators.arcs import arcs_from_adjacency, mark_known
 from kerbstone.operators.classifier import probability_columns, score_with_all
 from kerbstone.operators.cost_trees import nearest_goals
+from kerbstone.operators.importance import permutation_importance
+from kerbstone.operators.joins import salted_lookup
 from kerbstone.plans.inputs import (
     labelled_crashes,
     read_crashes,
@@ -17,7 +19,7 @@ from kerbstone.plans.inputs import (
     read_road_map,
     stored_models,
 )
-from kerbstone.plans.register import SEVERE, SEVERITIES
+from kerbstone.plans.register import KEYS, SEVERE, SEVERITIES
 from kerbstone.runtime import in_parallel, materialize, spread
 from kerbstone.sources.tables import Outputs
 
@@ -40,6 +42,14 @@ def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.overall_scores(counts, ["model_name"]).drop("majority_share")
 
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the scene conditions on which each stored model relies, by shuffling one column at a time.
+
+    ``importance`` is the factor by which the log loss then grows; it is 1 for a column that makes no difference.
+    """
+    return permutation_importance(labelled_crashes(spark, data_dir), stored_models(spark, data_dir), "severity", KEYS)
+
+
 def dispatch_severe_crashes(spark: SparkSession, data_dir: str, model_name: str = "deep") -> DataFrame:
     """Name the nearest destination, such as a hospital, for each report that looks severe.
 
@@ -58,7 +68,7 @@ def dispatch_severe_crashes(spark: SparkSession, data_dir: str, model_name: str
         severe_reports,
         lambda: nearest_goals(arcs_from_adjacency(road_map).arcs, read_estimates(spark, data_dir)),
     )
-    return reports.join(nearest, "place", "left").selectExpr(
+    return salted_lookup(reports, nearest, ["place"], ["report_id"]).selectExpr(
         "report_id",
         "predicted",
         "CASE WHEN NOT is_known THEN 'invalid' WHEN destination IS NULL THEN 'unreachable' ELSE 'ok' END AS status",
