@@ -7,6 +7,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -27,10 +28,14 @@ _RUN_ID_HELP = "name of a training run; repeating it continues that run instead
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions of the job modules that take a ``data_dir``."""
+    return jobs_in(*_BATCH_MODULES, *_STREAM_MODULES)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Jobs by name: the public functions of ``modules`` that take a ``data_dir``."""
     return {
         name: function
-        for module in (*_BATCH_MODULES, *_STREAM_MODULES)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -57,7 +57,7 @@ def columns(rows: DataFrame) -> DataFrame:
 
 
 def typed_records(rows: DataFrame, schema: StructType) -> DataFrame:
-    """``return_id``, ``row_no``, the columns of ``schema``, and every other cell in ``other_names`` and ``other_values``.
+    """The keys, the columns of ``schema``, and all other cells as ``other_names`` and ``other_values``.
 
     A column takes the cell of exactly its name if the whole spelling fits its type.
     """

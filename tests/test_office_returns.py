@@ -18,10 +18,11 @@ from tests.comparing import assert_rows
 from tests.test_workbooks import number, text, workbook
 
 RETURNS = f"{ingest.SENDERS_SCHEMA}, file_bytes binary"
+TRUE = 't="b"><v>1</v>'
 SHEET = workbook(
     {
         1: {"A": text("Day"), "B": text("crash time"), "C": text("accident_id"), "D": number(2024), "F": text("Idle")},
-        4: {"A": number(1.5, 2), "B": number(0.33680555, 4), "C": number(1e20), "D": number(0.25), "E": 't="b"><v>1</v>'},
+        4: {"A": number(1.5, 2), "B": number(0.33680555, 4), "C": number(1e20), "D": number(0.25), "E": TRUE},
     },
     '<workbookPr date1904="true"/>',
 )
@@ -50,7 +51,8 @@ def filled_cells(records) -> list[dict]:
 
 def test_a_taken_name_gets_the_first_free_suffix():
     headers = {1: "a b", 2: "a_b.1", 3: "a_b", 5: None, 6: "A b", 7: "c"}
-    assert list(column_names(headers, [("c", "a_b")]).values()) == ["a_b", "a_b.1", "a_b.2", "Unnamed:_4", "A_b", "a_b.3"]
+    names = column_names(headers, [("c", "a_b")])
+    assert list(names.values()) == ["a_b", "a_b.1", "a_b.2", "Unnamed:_4", "A_b", "a_b.3"]
 
 
 def test_columns(spark, data_dir, output_dir):
@@ -116,8 +118,9 @@ def test_all_formats_get_the_same_names(spark, tmp_path, output_dir):
     headers, values = ["Top Speed", "top_speed", "Météo"], [1, 2, 3]
     pq.write_table(pa.table([[value] for value in values], headers), tmp_path / "trips.parquet")
     (tmp_path / "trips.csv").write_text(f"{','.join(headers)}\n1,2,3\n", encoding="utf-8")
-    cells = {1: dict(zip("ABC", map(text, headers), strict=True)), 2: dict(zip("ABC", map(number, values), strict=True))}
-    (tmp_path / "trips.xlsx").write_bytes(workbook(cells))
+    sheet = (dict(zip("ABC", row, strict=True)) for row in (map(text, headers), map(number, values)))
+    (tmp_path / "trips.xlsx").write_bytes(workbook(dict(enumerate(sheet, 1))))
     for kind in ("parquet", "csv", "xlsx"):
         table = ingest.load_table(f"{tmp_path}/trips.{kind}", kind, Outputs(spark, output_dir), {"Météo": "weather"})
-        assert table.drop("workbook_id", "sheet_row").first().asDict() == {"Top_Speed": 1, "top_speed.1": 2, "weather": 3}
+        row = table.drop("workbook_id", "sheet_row").first()
+        assert row.asDict() == {"Top_Speed": 1, "top_speed.1": 2, "weather": 3}
