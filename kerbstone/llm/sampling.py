@@ -23,9 +23,10 @@ def balanced_sample(rows: DataFrame, identity: str, size: int, seed: int) -> Dat
     quota = max(size // max(len(classes), 1), 1)
     # Drawing with a margin makes up for chance and for the error of the estimated counts.
     generous = int(1.2 * quota) + 20
-    spark, label = rows.sparkSession, f"label {rows.schema['label'].dataType.simpleString()}"
-    rates = small_frame(spark, [(name, generous / count) for name, count in classes], f"{label}, rate double")
-    lucky = drawn.join(F.broadcast(rates), "label").where("draw < rate").drop("rate")
+    label_type = rows.schema["label"].dataType.simpleString()
+    names = F.lit([name for name, _ in classes]).cast(f"array<{label_type}>")
+    rates = F.map_from_arrays(names, F.lit([generous / count for _, count in classes]).cast("array<double>"))
+    lucky = drawn.where(F.col("draw") < rates[F.col("label")])
     candidates = materialize(lucky.dropDuplicates(["label", "draw"]))
 
     ranks, taken = [], dict.fromkeys((name for name, _ in classes), 0)
@@ -33,5 +34,5 @@ def balanced_sample(rows: DataFrame, identity: str, size: int, seed: int) -> Dat
         if taken[name] < quota:
             ranks.append((name, draw, taken[name]))
             taken[name] += 1
-    chosen = small_frame(spark, ranks, f"{label}, draw double, rank int")
+    chosen = small_frame(rows.sparkSession, ranks, f"label {label_type}, draw double, rank int")
     return candidates.join(F.broadcast(chosen), ["label", "draw"]).drop("draw")

@@ -5,13 +5,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from kerbstone.sources import files
+from kerbstone.sources.folders import locate
 
 BUFFER_BYTES = 1 << 20
 
@@ -30,7 +29,7 @@ def create_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     An attempt that is lost leaves a hidden file at worst, and a repeated attempt writes the same content
     under the same name, so nothing is ever read twice or in part.
     """
-    system, path = _locate(folder)
+    system, path = locate(folder)
     system.create_dir(path)
     draft = f"{path}/_{uuid.uuid4().hex}.draft"
     with system.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES) as sink:
@@ -39,10 +38,5 @@ def create_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
 
 
 def open_file(address: str) -> pa.NativeFile:
-    system, path = _locate(address)
+    system, path = locate(address)
     return system.open_input_file(path)
-
-
-def _locate(address: str) -> tuple[fs.FileSystem, str]:
-    # Hadoop spells addresses without escapes, while PyArrow expects them.
-    return fs.FileSystem.from_uri(quote(address.replace("s3a://", "s3://", 1), safe="/:@"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.draws import DEFAULT_SEED
 from kerbstone.functions.sql import quoted
-from kerbstone.llm.arrays import owners_of, run_starts, sorted_distinct
+from kerbstone.llm.arrays import run_starts, sorted_distinct
 from kerbstone.llm.batches import annotate, text_of
 from kerbstone.llm.logistic import SparseRows, fit_monotone_logistic, sigmoid
 from kerbstone.llm.sampling import balanced_sample

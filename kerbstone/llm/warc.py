@@ -28,7 +28,9 @@ from kerbstone.operators.joins import salted_lookup
 from kerbstone.runtime import materialize, release, task_count
 from kerbstone.sources import files
 
-SPLIT_BYTES = 32 << 20
+MIN_SPLIT_BYTES = 128 << 10
+MAX_SPLIT_BYTES = 64 << 20
+SPLITS_PER_TASK = 4
 RECORD_SCHEMA = (
     "file string, offset long, record_type string, url string, headers map<string, string>, "
     "payload binary, payload_digest string"
@@ -140,17 +142,23 @@ def _escaped(value: object) -> str | None:
     return None if value is None else _UNFIT_FOR_HEADER.sub(lambda found: quote(found[0]), str(value))
 
 
-def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, split_bytes: int | None = None) -> DataFrame:
     """A row per record of the ``.warc.gz`` files at or below ``path``, read in ranges of ``split_bytes``.
 
     No index is needed: a task scans its range for the gzip magic, takes the first candidate that decodes
-    as records, and owns the records that start inside the range. ``headers`` has lower-case names.
-    ``payload_digest`` is the base32 SHA-1 of the payload as read, or as declared by a revisit, which has
-    none. A damaged archive fails the job, and a folder without archives gives no rows.
+    as records, and owns the records that start inside the range. By default each task gets a few ranges.
+
+    ``headers`` has lower-case names. ``payload_digest`` is the base32 SHA-1 of the payload as read, or as
+    declared by a revisit, which has none. A damaged archive fails the job, and a folder without archives
+    gives no rows.
     """
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    archives = reader.load(path).where("length > 0").select("path", "length")
+    if split_bytes is None:
+        share = (archives.agg(F.sum("length")).first()[0] or 0) // (SPLITS_PER_TASK * task_count(spark))
+        split_bytes = min(max(share, MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes))).alias("start")
-    ranges = reader.load(path).where("length > 0").select("path", "length", starts)
+    ranges = archives.select("*", starts)
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
     def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
