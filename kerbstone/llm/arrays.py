@@ -40,12 +40,24 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return np.compress(run_starts(ordered), ordered)
 
 
-def rank_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A position of each distinct value, in ascending order of the values, and every value's place in that order."""
-    order = np.argsort(values)
-    is_new = run_starts(values.take(order))
-    ranks = np.empty(len(values), np.int64)
-    ranks[order] = np.cumsum(is_new) - 1
+def rank_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first position of each distinct 64-bit hash, in ascending order of the hashes, and every hash's place there.
+
+    Positions ride in the low bits of a plain sort, which is several times faster than ``argsort``. A
+    second sort, of all but sorted values, settles the rare hashes that differ only in those bits.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = np.arange(len(hashes), dtype=np.uint64)
+    order |= hashes & ~low_bits
+    order.sort()
+    order = np.bitwise_and(order, low_bits, out=order).view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order.take(mended), ordered.take(mended)
+    is_new = run_starts(ordered)
+    ranks = np.empty(len(hashes), np.int32)
+    ranks[order] = np.cumsum(is_new, dtype=np.int32) - 1
     return np.compress(is_new, order), ranks
 
 
@@ -74,11 +86,12 @@ def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def compress(values: np.ndarray) -> bytes:
-    """Integers as compressed byte planes, in which the high bytes of small numbers take no room."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-    return zstandard.compress(planes.tobytes(), 1)
+    """Integers from 0 up as compressed byte planes, after the number of planes that the largest needs."""
+    narrow = np.ascontiguousarray(values, np.min_scalar_type(values.max(initial=0)))
+    planes = np.ascontiguousarray(narrow.view(np.uint8).reshape(-1, narrow.itemsize).T)
+    return bytes([narrow.itemsize]) + zstandard.compress(planes.ravel(), 1)
 
 
 def decompress(data: bytes, dtype: type[np.integer]) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
-    return np.stack(planes, axis=1).view(dtype).ravel()
+    planes = np.frombuffer(zstandard.decompress(memoryview(data)[1:]), np.uint8).reshape(data[0], -1)
+    return np.stack(planes, axis=1).view(f"u{data[0]}").ravel().astype(dtype, copy=False)

@@ -2,52 +2,55 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
+from kerbstone.llm.arrays import offsets_of
+
 ROOT = 0
-LANE_TOKENS = 128
+LANE_TOKENS = 100
+
+
+class Arcs(NamedTuple):
+    sources: np.ndarray
+    labels: np.ndarray
+    targets: np.ndarray
+    weights: np.ndarray
 
 
 class BackoffAutomaton:
     """States and labels are numbers from 0, and weights add up along a path.
 
     A state that has no arc for a label follows its failure arc, pays that arc's weight, and tries again.
-    Failure arcs end at ``ROOT``, which must have an arc for every label that is read. A state depends on
+    Failure arcs end at ``ROOT``, which must have an arc for each of the labels. A state depends on
     no more than the last ``memory`` labels.
     """
 
-    def __init__(
-        self,
-        sources: np.ndarray,
-        labels: np.ndarray,
-        targets: np.ndarray,
-        weights: np.ndarray,
-        failure_targets: np.ndarray,
-        failure_weights: np.ndarray,
-        memory: int,
-    ):
-        keys = sources << 32 | labels
+    def __init__(self, arcs: Arcs, failure_targets: np.ndarray, failure_weights: np.ndarray, memory: int):
+        keys = arcs.sources.astype(np.int64) << 32 | arcs.labels
         order = np.argsort(keys)
-        self._keys, self._targets, self._weights = keys.take(order), targets.take(order), weights.take(order)
+        self._keys, self._targets, self._weights = keys.take(order), arcs.targets.take(order), arcs.weights.take(order)
+        self._first_arcs = offsets_of(np.bincount(arcs.sources, minlength=len(failure_targets)))
         self._failure_targets, self._failure_weights = failure_targets, failure_weights
         self._memory = memory
 
     def step(self, states: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read one label from each state. Returns the states reached and the weights paid."""
-        states, paid = states.copy(), np.zeros(len(states))
-        waiting = np.argsort(states)
-        while len(waiting):
-            wanted = states[waiting] << 32 | labels[waiting]
-            arcs = np.minimum(np.searchsorted(self._keys, wanted), len(self._keys) - 1)
-            found = self._keys[arcs] == wanted
-            moved, arcs, waiting = waiting[found], arcs[found], waiting[~found]
-            if (states[waiting] == ROOT).any():
+        wanted, arcs = states.astype(np.int64) << 32 | labels, self._first_arcs.take(states)
+        # Most contexts have a single arc, and the root has all of them, so neither needs a search.
+        branching = np.flatnonzero((self._first_arcs.take(states + 1) - arcs > 1) & (states != ROOT))
+        branching = branching.take(np.argsort(wanted.take(branching)))
+        arcs = np.where(states == ROOT, labels, arcs)
+        arcs[branching] = np.searchsorted(self._keys, wanted.take(branching))
+        targets, paid = self._targets.take(arcs, mode="clip"), self._weights.take(arcs, mode="clip")
+        if len(failed := np.flatnonzero(self._keys.take(arcs, mode="clip") != wanted)):
+            stuck = states.take(failed)
+            if (stuck == ROOT).any():
                 raise ValueError("The root has no arc for a label.")
-            paid[moved] += self._weights[arcs]
-            states[moved] = self._targets[arcs]
-            paid[waiting] += self._failure_weights[states[waiting]]
-            states[waiting] = self._failure_targets[states[waiting]]
-        return states, paid
+            targets[failed], onward = self.step(self._failure_targets.take(stuck), labels.take(failed))
+            paid[failed] = self._failure_weights.take(stuck) + onward
+        return targets, paid
 
     def traverse(self, labels: np.ndarray, opening: int) -> np.ndarray:
         """The weight paid for each label in one pass from left to right, after labels that were all ``opening``.

@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbstone.llm.arrays import compress, decompress, offsets_of, rank_values
+from kerbstone.llm.arrays import compress, decompress, offsets_of, rank_hashes
 from kerbstone.llm.batches import record_batch, schema_with, text_of, text_slices
 from kerbstone.llm.words import split_words, string_hashes
 from kerbstone.runtime import materialize, release, short_lived_shuffles, spread
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 SHARD_KEYS = 2_000_000
 
 _QUESTIONS = "block long, shard int, keys binary, counts binary"
@@ -124,14 +124,14 @@ def _questions(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) ->
         "block": np.full(len(starts), block),
         "shard": owners[starts],
         "keys": [compress(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, starts)[1:]],
-        "counts": [compress(part) for part in np.split(counts.astype(np.int32), starts)[1:]],
+        "counts": [compress(part) for part in np.split(counts, starts)[1:]],
     }
 
 
 def _answer(questions: pa.Table) -> pa.Table:
     asked = [np.cumsum(decompress(gaps.as_py(), np.uint64)) for gaps in questions["keys"]]
-    _, ranks = rank_values(np.concatenate(asked))
-    totals = np.bincount(ranks, _joined(questions["counts"], np.int32)).astype(np.int64)
+    _, ranks = rank_hashes(np.concatenate(asked))
+    totals = np.bincount(ranks, _joined(questions["counts"])).astype(np.int64)
     replies = np.split(totals.take(ranks), np.cumsum([len(keys) for keys in asked])[:-1])
     is_first = np.arange(len(asked)) == 0
     return pa.table(
@@ -145,5 +145,5 @@ def _answer(questions: pa.Table) -> pa.Table:
     )
 
 
-def _joined(parts: pa.ChunkedArray, dtype: type[np.integer] = np.int64) -> np.ndarray:
-    return np.concatenate([np.empty(0, dtype), *(decompress(part.as_py(), dtype) for part in parts)])
+def _joined(parts: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int64), *(decompress(part.as_py(), np.int64) for part in parts)])

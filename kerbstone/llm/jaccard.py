@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kerbstone.functions.sql import quoted
-from kerbstone.llm.arrays import offsets_of, owners_of, rank_values, sorted_distinct
+from kerbstone.llm.arrays import offsets_of, owners_of, rank_hashes, sorted_distinct
 from kerbstone.llm.batches import record_batch
 from kerbstone.llm.corpus_counts import Block, CodedCorpus
 from kerbstone.llm.shingle_groups import GROUP_SCHEMA, Group, ShingleClass, form_groups, link_groups
@@ -106,7 +106,7 @@ def _shingle_sets(width: int, block: Block) -> tuple[np.ndarray, np.ndarray, np.
     for step in range(1, width):
         keys = np.where(remaining > step, extend_hashes(keys, np.roll(words, -step)), keys)
     starts = np.flatnonzero(remaining >= np.minimum(np.diff(block.offsets), width).take(owners))
-    examples, ranks = rank_values(keys.take(starts))
+    examples, ranks = rank_hashes(keys.take(starts))
     entries = sorted_distinct(owners.take(starts) << 32 | ranks)
     offsets = np.searchsorted(entries, np.arange(len(block.offsets)) << 32)
     return keys.take(starts.take(examples)), entries & 0xFFFFFFFF, offsets

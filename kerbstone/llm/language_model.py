@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.sql import quoted
-from kerbstone.llm.arrays import rank_values, run_starts, sorted_distinct, spans
-from kerbstone.llm.automaton import ROOT, BackoffAutomaton
+from kerbstone.llm.arrays import rank_hashes
+from kerbstone.llm.automaton import ROOT, Arcs, BackoffAutomaton
 from kerbstone.llm.corpus_counts import Block, CodedCorpus
 from kerbstone.llm.words import extend_hashes
 
@@ -89,19 +89,18 @@ class _Tokens:
 
     def __init__(self, block: Block):
         self.end = len(block.vocabulary)
+        self.vocabulary = np.append(block.vocabulary, END_HASH)
         self.labels = np.insert(block.codes, block.offsets[1:], self.end)
         self.lengths = np.diff(block.offsets) + 1
-        self._hashes = np.append(block.vocabulary, END_HASH).take(self.labels)
 
     def ngrams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length up to ``order``: the positions at which such n-grams end, and their keys."""
-        history = spans(np.ones_like(self.lengths), self.lengths)
-        keys = self._hashes
-        for length in range(1, order + 1):
-            if length > 1:
-                keys = extend_hashes(np.roll(keys, 1), self._hashes)
-            positions = np.flatnonzero(history >= length - 1)
-            yield positions, keys.take(positions)
+        """For each length from 2 to ``order``: at which positions such an n-gram ends, and the keys of those."""
+        keys = hashes = self.vocabulary.take(self.labels)
+        fits = np.ones(len(keys), bool)
+        for _ in range(1, order):
+            keys = extend_hashes(np.roll(keys, 1), hashes)
+            yield fits, keys[fits]
+            fits = np.roll(fits & (self.labels != self.end), 1)
 
     def per_document(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, np.cumsum(self.lengths) - self.lengths)
@@ -110,56 +109,54 @@ class _Tokens:
 def _training_counts(length: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
     """All of a block's n-grams of one length, with how often its training documents have each."""
     tokens = _Tokens(block)
-    *_, (positions, keys) = tokens.ngrams(length)
     is_training = np.repeat(block.rows.field("is_training").to_numpy(zero_copy_only=False), tokens.lengths)
-    trained = np.sort(np.compress(is_training.take(positions), keys))
-    firsts = np.flatnonzero(run_starts(trained))
-    distinct = sorted_distinct(keys)
-    counts = np.zeros(len(distinct), np.int64)
-    counts[np.searchsorted(distinct, trained.take(firsts))] = np.diff(firsts, append=len(trained))
-    return distinct, counts
+    if length == 1:
+        order = np.argsort(tokens.vocabulary)
+        return tokens.vocabulary[order], np.bincount(tokens.labels[is_training], minlength=len(order))[order]
+    *_, (fits, keys) = tokens.ngrams(length)
+    firsts, ranks = rank_hashes(keys)
+    return keys.take(firsts), np.bincount(ranks[is_training[fits]], minlength=len(firsts))
 
 
 def _score_block(smoothing: Smoothing, block: Block, counts: list[np.ndarray]) -> dict[str, np.ndarray]:
     tokens = _Tokens(block)
-    word_counts = counts[0].take(rank_values(np.append(block.vocabulary, END_HASH))[1])
+    word_counts = counts[0].take(rank_hashes(tokens.vocabulary)[1])
+    automaton = _compile(tokens, [word_counts, *counts[1:]], smoothing)
     return {
         "n_tokens": tokens.lengths,
         "n_known": tokens.per_document(np.minimum(word_counts, 1).take(tokens.labels)),
         "base_score": tokens.per_document(np.log10(smoothing.word_probability(word_counts)).take(tokens.labels)),
-        "score": tokens.per_document(_compile(tokens, counts, smoothing).traverse(tokens.labels, tokens.end)),
+        "score": tokens.per_document(automaton.traverse(tokens.labels, tokens.end)),
     }
 
 
 def _compile(tokens: _Tokens, counts: list[np.ndarray], smoothing: Smoothing) -> BackoffAutomaton:
-    """Number the n-grams by length after the root. Each is the arc for its last word and the state after it."""
-    count = np.concatenate([[0], *counts])
-    context, label, suffix, target = (np.full(len(count), ROOT, np.int32) for _ in range(4))
-    probability, has_arc = np.ones(len(count)), count > 0
-    ending_at, first = np.full(len(tokens.labels), ROOT), 1
-    for length, (positions, keys) in enumerate(tokens.ngrams(len(counts)), 1):
-        examples, ranks = rank_values(keys)
-        at, new = positions.take(examples), slice(first, first + len(examples))
-        context[new], label[new], suffix[new] = ending_at.take(at - 1), tokens.labels.take(at), ending_at.take(at)
-        if length == 1:
-            probability[new], has_arc[new] = smoothing.word_probability(count[new]), True
-        else:
-            seen = count.take(context[new])
-            mass = smoothing.mass(seen)
-            probability[new] = (count[new] + mass * probability.take(suffix[new])) / (seen + mass)
-        # The longest n-grams are no contexts, and after an end token only that token is remembered.
-        is_state = (length < len(counts)) & ((length == 1) | (label[new] != tokens.end))
-        target[new] = np.where(is_state, np.arange(new.start, new.stop), target.take(suffix[new]))
-        ending_at[positions] = first + ranks
-        first = new.stop
-
-    mass, arcs = smoothing.mass(count), np.flatnonzero(has_arc)
-    return BackoffAutomaton(
-        sources=context.take(arcs).astype(np.int64),
-        labels=label.take(arcs),
-        targets=target.take(arcs),
-        weights=np.log10(probability.take(arcs)),
-        failure_targets=suffix,
-        failure_weights=np.log10(mass / (count + mass)),
-        memory=len(counts) - 1,
-    )
+    """Each n-gram is the arc for its last word and, unless it is of the greatest length, the state after it.
+
+    States are numbered by length and then in the order of the text, which keeps a traversal's reads close
+    together. ``reached`` is the longest n-gram so far that ends at each position.
+    """
+    words = np.arange(len(tokens.vocabulary), dtype=np.int32)
+    count, probability = np.append(0, counts[0]), np.append(1, smoothing.word_probability(counts[0]))
+    suffix, reached = np.full(len(count), ROOT, np.int32), tokens.labels + 1
+    arcs = [Arcs(suffix[1:], words, words + 1 if counts[1:] else suffix[1:], np.log10(probability[1:]))]
+    for length, (fits, keys) in enumerate(tokens.ngrams(len(counts)), 2):
+        firsts, ranks = rank_hashes(keys)
+        examples = np.sort(firsts[counts[length - 1] > 0].astype(np.int32))
+        at, own_ranks = np.flatnonzero(fits).take(examples), ranks.take(examples)
+        labels, contexts, shorter = tokens.labels.take(at), reached.take(at - 1), reached.take(at)
+        own, seen = counts[length - 1].take(own_ranks), count.take(contexts)
+        mass = smoothing.mass(seen)
+        likelihood, targets = (own + mass * probability.take(shorter)) / (seen + mass), shorter
+        if length < len(counts):
+            state_of_rank = np.full(len(firsts), ROOT, np.int32)
+            state_of_rank[own_ranks] = targets = len(count) + np.arange(len(at), dtype=np.int32)
+            reached[fits] = state_of_rank.take(ranks)
+            count, probability = np.append(count, own), np.append(probability, likelihood)
+            suffix = np.append(suffix, shorter)
+        # After an end token, only that token is remembered.
+        targets = np.where(labels == tokens.end, tokens.end + 1, targets)
+        arcs.append(Arcs(contexts, labels, targets, np.log10(likelihood)))
+
+    mass, every_arc = smoothing.mass(count), Arcs(*map(np.concatenate, zip(*arcs, strict=True)))
+    return BackoffAutomaton(every_arc, suffix, np.log10(mass / (count + mass)), memory=len(counts) - 1)

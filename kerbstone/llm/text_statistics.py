@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from kerbstone.llm.arrays import owners_of, rank_values, sorted_distinct
+from kerbstone.llm.arrays import owners_of, rank_hashes, sorted_distinct
 from kerbstone.llm.words import Words, code_points, extend_hashes
 
 CHARACTER_CLASSES = ("space", "letter", "capital", "digit", "stop", "exclamation", "punctuation", "symbol", "other")
@@ -55,7 +55,7 @@ def repeated_words(words: Words) -> np.ndarray:
     for step in range(REPEAT_WINDOW):
         keys = extend_hashes(keys, np.roll(codes, -step))
     starts = np.flatnonzero(np.arange(len(codes)) + REPEAT_WINDOW <= words.offsets[1:].take(owners))
-    _, windows = rank_values(keys.take(starts))
+    _, windows = rank_hashes(keys.take(starts))
     repeats = starts[np.bincount(windows).take(windows) > 1]
     is_covered = np.zeros(len(codes), bool)
     for step in range(REPEAT_WINDOW):
