@@ -1,14 +1,12 @@
 """Telling every document how often its n-grams occur in the whole corpus, without a row per n-gram.
 
-The corpus is stored as blocks of coded words. Each block sends its distinct 64-bit keys and their counts to
-shards that own ranges of keys. A shard adds them up and answers in the order in which it was asked, so keys
-travel one way only. A key comes once per block at most, however common it is, and blocks and shards have
-bounded sizes, so the counts can grow far beyond any one machine.
+The corpus is stored as blocks of coded words. Each block asks for the counts of its distinct n-grams and adds its
+own to them (see ``key_exchange``), and then meets the answers. Blocks have a bounded size, and so the counts can
+grow far beyond any one machine.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any, NamedTuple
 
@@ -17,18 +15,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from kerbstone.llm.arrays import compress, decompress, offsets_of, rank_hashes
+from kerbstone.llm.arrays import compress, decompress, offsets_of
 from kerbstone.llm.batches import record_batch, schema_with, text_of, text_slices
+from kerbstone.llm.key_exchange import QUESTIONS, Hop, resolve, totals_of
 from kerbstone.llm.words import split_words, string_hashes
 from kerbstone.runtime import materialize, release, short_lived_shuffles, spread
 
 BLOCK_BYTES = 2 << 20
-SHARD_KEYS = 2_000_000
-
-_QUESTIONS = "block long, shard int, keys binary, counts binary"
-_ANSWERS = "block long, shard int, counts binary, total long, distinct long"
 
 
 class Block(NamedTuple):
@@ -52,27 +46,21 @@ class CodedCorpus:
             return (record_batch(_encode_block(batch), schema) for batch in text_slices(batches, block_bytes))
 
         size = Observation()
-        blocks = texts.mapInArrow(encode, schema).withColumn("block", F.monotonically_increasing_id())
+        blocks = texts.mapInArrow(encode, schema).withColumn("asker", F.monotonically_increasing_id())
         self._rows = texts.select("row")
         self._blocks = materialize(blocks.observe(size, F.sum("n_words").alias("words")))
-        cores = docs.sparkSession.sparkContext.defaultParallelism
-        self._shards = max(math.ceil((size.get["words"] or 0) / SHARD_KEYS), cores)
+        self._hop = Hop.first(size.get["words"] or 0, docs.sparkSession.sparkContext.defaultParallelism)
 
     def count(self, local_counts: Callable[[Block], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-        """Add up the counts that each block gives for its ascending distinct keys, and store the answers.
-
-        The column ``total`` sums to all counts, and ``distinct`` to the number of keys with a count above 0.
-        """
-        shards, schema = self._shards, StructType.fromDDL(_QUESTIONS)
+        """Add up the counts that each block gives for its ascending distinct keys, and store the answers."""
+        hop = self._hop
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for stored in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-                keys, counts = local_counts(_decode_block(stored))
-                yield record_batch(_questions(stored["block"][0].as_py(), keys, counts, shards), schema)
+                asker, group = stored["asker"][0].as_py(), stored["group"][0].as_py()
+                yield from hop.questions(asker, group, *local_counts(_decode_block(stored))).to_batches()
 
-        questions = self._blocks.mapInArrow(ask, schema).repartitionById(shards, "shard")
-        with short_lived_shuffles(questions.sparkSession):
-            return materialize(questions.groupBy("shard").applyInArrow(_answer, _ANSWERS))
+        return resolve(self._blocks.withColumn("group", F.xxhash64("asker")).mapInArrow(ask, QUESTIONS), hop)
 
     def finish(
         self, answers: Sequence[DataFrame], work: Callable[[Block, list[np.ndarray]], Mapping[str, Any]], added: str
@@ -85,16 +73,16 @@ class CodedCorpus:
 
         def run(parts: pa.Table) -> pa.Table:
             block = _decode_block(parts.filter(parts["table"].is_null()))
-            replies = parts.select(["table", "shard", "counts"]).drop_null().sort_by("shard")
-            counts = [_joined(replies.filter(pc.equal(replies["table"], at))["counts"]) for at in range(n_tables)]
+            replies = parts.select(["table", "node", "counts"]).drop_null()
+            counts = [totals_of(replies.filter(pc.equal(replies["table"], at))) for at in range(n_tables)]
             return pa.table(record_batch({"row": block.rows, **work(block, counts)}, schema))
 
         parts = self._blocks
         for number, table in enumerate(answers):
-            replies = table.select("block", "shard", "counts", F.lit(number).alias("table"))
+            replies = table.select("asker", "node", "counts", F.lit(number).alias("table"))
             parts = parts.unionByName(replies, allowMissingColumns=True)
         with short_lived_shuffles(parts.sparkSession):
-            result = materialize(parts.groupBy("block").applyInArrow(run, schema))
+            result = materialize(parts.groupBy("asker").applyInArrow(run, schema))
         release(self._blocks, *answers)
         return result
 
@@ -114,36 +102,3 @@ def _decode_block(stored: pa.RecordBatch | pa.Table) -> Block:
     vocabulary, codes, lengths = (stored[name][0].as_py() for name in ("vocabulary", "codes", "lengths"))
     offsets = offsets_of(decompress(lengths, np.int64))
     return Block(stored["rows"][0].values, np.frombuffer(vocabulary, np.uint64), decompress(codes, np.int32), offsets)
-
-
-def _questions(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> dict[str, Any]:
-    """A message for each shard that owns some of the keys, which are sent as the gaps between them."""
-    owners = ((keys >> 32) * shards >> 32).astype(np.int64)
-    starts = np.flatnonzero(np.diff(owners, prepend=-1))
-    return {
-        "block": np.full(len(starts), block),
-        "shard": owners[starts],
-        "keys": [compress(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, starts)[1:]],
-        "counts": [compress(part) for part in np.split(counts, starts)[1:]],
-    }
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    asked = [np.cumsum(decompress(gaps.as_py(), np.uint64)) for gaps in questions["keys"]]
-    _, ranks = rank_hashes(np.concatenate(asked))
-    totals = np.bincount(ranks, _joined(questions["counts"])).astype(np.int64)
-    replies = np.split(totals.take(ranks), np.cumsum([len(keys) for keys in asked])[:-1])
-    is_first = np.arange(len(asked)) == 0
-    return pa.table(
-        {
-            "block": questions["block"],
-            "shard": questions["shard"],
-            "counts": pa.array(map(compress, replies), questions["counts"].type),
-            "total": is_first * totals.sum(),
-            "distinct": is_first * np.count_nonzero(totals),
-        }
-    )
-
-
-def _joined(parts: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([np.empty(0, np.int64), *(decompress(part.as_py(), np.int64) for part in parts)])

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kerbstone.llm import corpus_counts, queries, queries_sql
+from kerbstone.llm import corpus_counts, key_exchange, queries, queries_sql
 from kerbstone.llm.automaton import Arcs, BackoffAutomaton
 from kerbstone.llm.language_model import score_documents
 from tests.comparing import assert_matches_sql, assert_rows
@@ -58,10 +58,11 @@ def test_probabilities_after_any_context_sum_to_one():
         assert sum(model.probability((*context, word)) for word in [*model.vocabulary, "new"]) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_the_automaton_gives_the_formula_across_blocks_and_shards(spark, monkeypatch, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 2), (3, 3), (4, 512)])
+def test_the_automaton_gives_the_formula_across_blocks_and_hops(spark, monkeypatch, order, fan_out):
     monkeypatch.setattr(corpus_counts, "BLOCK_BYTES", 1500)
-    monkeypatch.setattr(corpus_counts, "SHARD_KEYS", 8000)
+    monkeypatch.setattr(key_exchange, "NODE_KEYS", 5000)
+    monkeypatch.setattr(key_exchange, "MAX_FAN_OUT", fan_out)
     chance = random.Random(order)
     texts = [" ".join(chance.choices("aAbcdeÉé", k=chance.choice([0, 1, 2, 3, 9, 300]))) for _ in range(60)]
     rows = [*enumerate(texts), *odd_rows()]
