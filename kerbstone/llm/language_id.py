@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from kerbstone.functions.draws import DEFAULT_SEED
 from kerbstone.functions.sql import quoted
 from kerbstone.functions.vectors import from_matrix, to_matrix
-from kerbstone.llm.arrays import owners_of, sorted_distinct
+from kerbstone.llm.arrays import binary_column, owners_of, sorted_distinct
 from kerbstone.llm.batches import annotate, text_of
 from kerbstone.llm.sampling import balanced_sample
 from kerbstone.llm.words import code_points
@@ -70,17 +70,17 @@ class LanguageIdentifier:
         labelled = docs.select(F.col(quoted(language)).cast("string").alias("label"), text_of(text).alias("text"))
         sample = balanced_sample(labelled.where(F.col("text").rlike(LETTER)), "text", sample_size, seed)
         chosen = sample.orderBy("rank", "label").limit(landmarks)
-        marks = annotate(chosen, "text", partial(_presence_bits, max_length), "bits binary").select("bits").collect()
+        marks = annotate(chosen, "text", partial(_spectra, max_length), "buckets binary").select("buckets").collect()
         if not marks:
             return cls([], np.empty(0, np.int64), np.empty((0, 0), np.float32), max_length)
 
-        basis = _Landmarks([np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8))) for (bits,) in marks])
-        kernel = partial(_kernel_rows, basis.bits, basis.norms, max_length)
-        rows = annotate(spread(sample), "text", kernel, "kernel array<float>", SLICE_BYTES).drop("text").toArrow()
-        rows = rows.sort_by([("rank", "ascending"), ("label", "ascending")])
+        spectra = [np.frombuffer(buckets, np.uint32) for (buckets,) in marks]
+        basis = _Landmarks(spectra, max_length)
+        rows = annotate(spread(sample), "text", basis.kernel_rows, "kernel array<float>", SLICE_BYTES).drop("text")
+        rows = rows.toArrow().sort_by([("rank", "ascending"), ("label", "ascending")])
         languages, classes = np.unique(rows["label"].to_numpy(), return_inverse=True)
-        coefficients = _solve(to_matrix(rows["kernel"]).astype(np.float64), np.eye(len(languages))[classes], ridge)
-        return cls(languages.tolist(), *basis.fold(coefficients), max_length)
+        coefficients = _solve(to_matrix(rows["kernel"]), np.eye(len(languages))[classes], ridge)
+        return cls(languages.tolist(), basis.buckets, _fold(spectra, basis.buckets, coefficients), max_length)
 
     def transform(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``lang_pred`` and its ``score``, a softmax of the regression outputs, from each whole text alone.
@@ -102,14 +102,12 @@ class LanguageIdentifier:
     def outputs(self, texts: pa.Array) -> np.ndarray:
         """The regression's output for each text and language."""
         buckets, offsets = spectrum(texts, self.max_length)
-        column_of = np.full(1 << BUCKET_BITS, len(self.buckets), np.int32)
-        column_of[self.buckets] = np.arange(len(self.buckets))
-        width = len(self.buckets) + 1
+        columns, width = _positions(buckets, self.buckets), len(self.buckets) + 1
         step, products = max(PRODUCT_CELLS // width, 1), []
         for first in range(0, len(texts), step):
             bounds = offsets[first : first + step + 1]
             presence = np.zeros((len(bounds) - 1, width), np.float32)
-            presence.put(owners_of(bounds) * width + column_of.take(buckets[bounds[0] : bounds[-1]]), 1)
+            presence.put(owners_of(bounds) * width + columns[bounds[0] : bounds[-1]], 1)
             products.append(presence[:, :-1] @ self.weights)
         return np.concatenate(products) / np.sqrt(np.diff(offsets))[:, None]
 
@@ -141,45 +139,54 @@ def spectrum(texts: pa.Array, max_length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Landmarks:
-    """The landmark texts, each as its buckets. Row ``b`` of ``bits`` tells which of them have bucket ``b``."""
+    """The landmark texts. Row ``i`` of a table of bits tells which of them have ``buckets[i]``; a last row is empty."""
 
-    def __init__(self, spectra: list[np.ndarray]):
-        self._spectra = spectra
-        self.norms = np.sqrt([len(buckets) for buckets in spectra])
-        self.bits = np.zeros((1 << BUCKET_BITS, -(-len(spectra) // 8)), np.uint8)
-        for number, buckets in enumerate(spectra):
-            self.bits[buckets, number // 8] |= 0x80 >> number % 8
+    def __init__(self, spectra: list[np.ndarray], max_length: int):
+        self.buckets = sorted_distinct(np.concatenate(spectra))
+        self._max_length = max_length
+        self._norms = np.sqrt([len(own) for own in spectra])
+        self._bits = np.zeros((len(self.buckets) + 1, -(-len(spectra) // 8)), np.uint8)
+        for number, own in enumerate(spectra):
+            self._bits[np.searchsorted(self.buckets, own), number // 8] |= 0x80 >> number % 8
 
-    def fold(self, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The buckets in use, and what each adds to the output for every language."""
-        used = np.flatnonzero(self.bits.any(axis=1))
-        weights = np.zeros((len(used), coefficients.shape[1]))
-        for buckets, row in zip(self._spectra, coefficients / self.norms[:, None], strict=True):
-            weights[np.searchsorted(used, buckets)] += row
-        # On this grid all sums are exact in single precision, so a score does not depend on its batch.
-        grid = 2.0 ** (np.frexp(np.abs(weights).sum(axis=0).max())[1] - 23)
-        return used, (np.rint(weights / grid) * grid).astype(np.float32)
+    def kernel_rows(self, texts: pa.Array) -> dict[str, pa.Array]:
+        buckets, offsets = spectrum(texts, self._max_length)
+        common = [
+            np.unpackbits(self._bits.take(own, axis=0), axis=1, count=len(self._norms)).sum(axis=0, dtype=np.uint32)
+            for own in np.split(_positions(buckets, self.buckets), offsets[1:-1])
+        ]
+        return {"kernel": from_matrix((common / np.outer(np.sqrt(np.diff(offsets)), self._norms)).astype(np.float32))}
 
 
-def _presence_bits(max_length: int, texts: pa.Array) -> dict[str, list[bytes]]:
-    buckets, offsets = spectrum(texts, max_length)
-    present = (np.bincount(own, minlength=1 << BUCKET_BITS) > 0 for own in np.split(buckets, offsets[1:-1]))
-    return {"bits": [np.packbits(row).tobytes() for row in present]}
+def _spectra(max_length: int, texts: pa.Array) -> dict[str, pa.Array]:
+    return {"buckets": binary_column(*spectrum(texts, max_length))}
 
 
-def _kernel_rows(bits: np.ndarray, norms: np.ndarray, max_length: int, texts: pa.Array) -> dict[str, pa.Array]:
-    buckets, offsets = spectrum(texts, max_length)
-    common = [
-        np.unpackbits(bits.take(own, axis=0), axis=1, count=len(norms)).sum(axis=0, dtype=np.uint32)
-        for own in np.split(buckets, offsets[1:-1])
-    ]
-    return {"kernel": from_matrix((common / np.outer(np.sqrt(np.diff(offsets)), norms)).astype(np.float32))}
+def _positions(buckets: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Each bucket's position among the ``known`` ones, or the position after the last."""
+    table = np.full(1 << BUCKET_BITS, len(known), np.int32)
+    table[known] = np.arange(len(known))
+    return table.take(buckets)
 
 
 def _solve(kernel: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:
     """Ridge regression on the Nyström features of a sample whose first rows are the landmarks themselves."""
-    values, vectors = np.linalg.eigh(kernel[: kernel.shape[1]])
+    landmarks = kernel.shape[1]
+    values, vectors = np.linalg.eigh(kernel[:landmarks].astype(np.float64))
     is_stable = values > 1e-6 * values.max()
     whitening = vectors[:, is_stable] / np.sqrt(values[is_stable])
-    features = kernel @ whitening
-    return whitening @ np.linalg.solve(features.T @ features + ridge * np.eye(features.shape[1]), features.T @ targets)
+    gram, moments = ridge * np.eye(is_stable.sum()), 0
+    for first in range(0, len(kernel), landmarks):
+        features = kernel[first : first + landmarks] @ whitening
+        gram, moments = gram + features.T @ features, moments + features.T @ targets[first : first + landmarks]
+    return whitening @ np.linalg.solve(gram, moments)
+
+
+def _fold(spectra: list[np.ndarray], buckets: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+    """What each of the landmarks' ``buckets`` adds to the output for every language."""
+    weights = np.zeros((len(buckets), coefficients.shape[1]))
+    for own, row in zip(spectra, coefficients, strict=True):
+        weights[np.searchsorted(buckets, own)] += row / np.sqrt(len(own))
+    # On this grid all sums are exact in single precision, so a score does not depend on its batch.
+    grid = 2.0 ** (np.frexp(np.abs(weights).sum(axis=0).max())[1] - 23)
+    return (np.rint(weights / grid) * grid).astype(np.float32)
