@@ -117,6 +117,10 @@ def test_the_workbook_job_goes_on_after_a_stop(spark, medium_dir, output_dir, mo
     assert not list(Path(output_dir).rglob("00000002-*"))
 
 
+def test_the_workbook_job_learns_well_from_enough_files(spark, large_dir):
+    assert held_out_f1(models.workbook_severity_model(spark, large_dir).toPandas()) >= 0.8
+
+
 def test_every_method_runs_from_configuration_and_learns_what_can_be_learned(spark, medium_dir):
     scores = models.classify_any_table(spark, medium_dir).toPandas().set_index("table_name")
     methods = {Task.from_config(config).method for _, config in models.CONFIGURED_RUNS}
