@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,18 @@ from kerbstone.llm.arrays import bounded_runs, bytes_of
 
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 4096
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Just under four slices, since Spark ends a batch with the row that passes the limit.
+BATCH_BYTES = 15 * SLICE_BYTES // 4
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches, unless its owner has chosen a limit.
+
+    Spark's default suits narrow rows. With texts, every task would hold several copies of 64 MB outside the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def text_of(name: str) -> Column:
@@ -29,6 +41,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES)
     for batch in batches:
         for first, end in bounded_runs(bytes_of(batch["text"])[1], max_bytes, SLICE_ROWS):
             yield batch.slice(first, end - first)
+        # A worker outlives its task, and Arrow would keep all that it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def record_batch(columns: Mapping[str, Any], schema: StructType) -> pa.RecordBatch:
@@ -57,6 +71,7 @@ def annotate(
 
     Only the text travels to Python, and only the new columns come back.
     """
+    prefer_small_batches(docs.sparkSession)
     struct = StructType.fromDDL(schema)
 
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

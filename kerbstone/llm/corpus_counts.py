@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kerbstone.llm.arrays import compress, decompress, offsets_of
-from kerbstone.llm.batches import record_batch, schema_with, text_of, text_slices
+from kerbstone.llm.batches import prefer_small_batches, record_batch, schema_with, text_of, text_slices
 from kerbstone.llm.key_exchange import QUESTIONS, Hop, resolve, totals_of
 from kerbstone.llm.words import split_words, string_hashes
 from kerbstone.runtime import materialize, release, short_lived_shuffles, spread
@@ -38,6 +38,7 @@ class CodedCorpus:
     """The words of all texts with A to Z in lower case. Each document carries its value of ``row`` along."""
 
     def __init__(self, docs: DataFrame, text: str, row: Column):
+        prefer_small_batches(docs.sparkSession)
         texts = spread(docs.select(row.alias("row"), text_of(text).alias("text")))
         coded = "n_words long, vocabulary binary, codes binary, lengths binary"
         schema, block_bytes = schema_with(texts.select(F.array("row").alias("rows")), coded), BLOCK_BYTES

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.sql import quoted
 from kerbstone.llm.arrays import binary_column, offsets_of, owners_of
-from kerbstone.llm.batches import record_batch, schema_with, text_of, text_slices
+from kerbstone.llm.batches import prefer_small_batches, record_batch, schema_with, text_of, text_slices
 from kerbstone.llm.bins import best_fit_decreasing, improve
 from kerbstone.llm.tokenizing import task_encoder
 from kerbstone.runtime import materialize_counted, spread
@@ -32,6 +32,7 @@ def cut_documents(
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
+    prefer_small_batches(docs.sparkSession)
     encoder = task_encoder(docs.sparkSession, tokenizer_file, end_id)
     rows = spread(docs.select(F.col(quoted(id_column)).alias("id"), text_of(text).alias("text")))
     schema = schema_with(rows.select("id"), "piece int, start long, length long, token_ids binary")

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from kerbstone.functions.sql import quoted
 from kerbstone.llm.arrays import owners_of
-from kerbstone.llm.batches import annotate, record_batch, text_of, text_slices
+from kerbstone.llm.batches import annotate, prefer_small_batches, record_batch, text_of, text_slices
 from kerbstone.llm.text_statistics import (
     CHARACTER_CLASSES,
     character_histograms,
@@ -92,6 +92,7 @@ class QualityFilter:
 
         A null language is one of its own. A language with fewer than ``min_reference_words`` gets no reference.
         """
+        prefer_small_batches(docs.sparkSession)
         schema = StructType.fromDDL("language string, kind string, item string, n long")
         texts = docs.select(F.col(quoted(language)).cast("string").alias("language"), text_of(text).alias("text"))
         counts = spread(texts).mapInArrow(partial(_reference_counts, rules, schema), schema)

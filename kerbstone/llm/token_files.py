@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.sql import quoted
 from kerbstone.llm.arrays import binary_column, bounded_runs, offsets_of
-from kerbstone.llm.batches import SLICE_ROWS, record_batch, schema_with, text_of, text_slices
+from kerbstone.llm.batches import SLICE_ROWS, prefer_small_batches, record_batch, schema_with, text_of, text_slices
 from kerbstone.llm.pfor import BLOCK_VALUES, decode_blocks, encode_blocks
 from kerbstone.llm.task_files import claim_folder, create_file, open_file
 from kerbstone.llm.tokenizing import TOKEN_TYPE, task_encoder
@@ -110,6 +110,7 @@ def write_token_files(
         raise ValueError("The percentile must be above 0 and at most 100.")
     spark = docs.sparkSession
     folder = claim_folder(spark, folder)
+    prefer_small_batches(spark)
     encoder = task_encoder(spark, tokenizer_file, end_id)
     rows = docs.select(F.col(quoted(id_column)).alias("id"), text_of(text).alias("text"))
     schema = schema_with(rows.select(F.col("id").alias("first_id")), "file string, n_documents long, n_tokens long")

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kerbstone.functions.sql import quoted
-from kerbstone.llm.batches import SLICE_BYTES, SLICE_ROWS
+from kerbstone.llm.batches import SLICE_BYTES, SLICE_ROWS, prefer_small_batches
 from kerbstone.llm.task_files import BUFFER_BYTES, claim_folder, create_file, open_file
 from kerbstone.llm.warc_records import Record, encode_record, records_in_range
 from kerbstone.operators.joins import salted_lookup
@@ -66,6 +66,7 @@ def write_warc(
     Other columns are ignored, and an empty table gives a folder without archives.
     """
     spark = pages.sparkSession
+    prefer_small_batches(spark)
     folder = claim_folder(spark, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     identity = F.col(quoted(id_column))
