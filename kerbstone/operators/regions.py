@@ -151,6 +151,7 @@ def _contract(arcs: DataFrame, limit: int) -> DataFrame:
         passes.append(groups)
         # Regions need not be maximal, so they are done once the size limit blocks nearly every merge.
         if merges * 1000 <= count:
+            release(links)
             break
         before, (links, count) = links, materialize_counted(_relink(links, groups))
         release(before)
@@ -206,9 +207,11 @@ def _halo(arcs: DataFrame, limit: int) -> DataFrame:
         ranked = grown.withColumn("rank", nearest_first)
         grown, count = materialize_counted(ranked.where(F.col("rank") <= limit).drop("rank"))
         release(halo)
+        halo = grown
         if count == size:
-            return grown
-        halo, size = grown, count
+            break
+        size = count
+    release(steps)
     return halo
 
 
