@@ -140,7 +140,9 @@ def _thresholds(sized: DataFrame, recipe: Recipe) -> DataFrame:
     plan = _targets(sized, recipe).withColumns(start)
     for level in reversed(range(LEVELS)):
         plan = _refine(sized, plan, level * BUCKET_BITS)
-    threshold = F.col("bucket") + (2 * F.col("missing") > F.col("words")).cast("long")
+    boundary = F.col("bucket") + (2 * F.col("missing") > F.col("words")).cast("long")
+    # Texts without words lie below the boundary even if no word is missing.
+    threshold = F.when(missing > 0, boundary).otherwise(0)
     return materialize(plan.select("key", "source_size", "target", "epochs", threshold.alias("threshold")))
 
 

@@ -63,3 +63,10 @@ def test_the_job_matches_its_sql_on_the_samples(spark, medium_dir):
     report = queries.source_mix(spark, medium_dir).toArrow()
     assert_matches_sql(report.select(range(4)), queries_sql.SOURCE_TARGETS, medium_dir)
     assert_near_targets(report.to_pylist())
+
+
+def test_a_source_that_needs_no_partial_epoch_gives_no_further_empty_texts(spark):
+    texts = {"wordless": [None], "unwanted": ["a b c"], "exhausted": ["a b"]}
+    rows = [(at, text, None, source) for source, own in texts.items() for at, text in enumerate([*own, *[""] * 40])]
+    report = mix_report(documents(spark, rows), Recipe({"wordless": 1, "exhausted": 1}, budget=9))
+    assert_rows(report.select("source", "copies").distinct(), [("wordless", 0), ("unwanted", 0), ("exhausted", 3)])
