@@ -9,39 +9,33 @@
 5. A query's overlap with a group's union bounds its overlap with every member. Only groups whose bound
    reaches the threshold are opened, and one matrix product gives the exact overlaps (see ``shingle_groups``).
 
-Shingles are compared by 64-bit hashes.
+``group_links`` runs steps 3 to 5. Shingles are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterator
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 from typing import Any
 
 import numpy as np
-import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from kerbstone.functions.sql import quoted
 from kerbstone.llm.arrays import offsets_of, owners_of, rank_hashes, sorted_distinct
-from kerbstone.llm.batches import record_batch
 from kerbstone.llm.corpus_counts import Block, CodedCorpus
-from kerbstone.llm.shingle_groups import GROUP_SCHEMA, Group, ShingleClass, form_groups, link_groups
+from kerbstone.llm.group_links import every_link, spanning_links
 from kerbstone.llm.words import extend_hashes
 from kerbstone.operators.components import component_labels
 from kerbstone.operators.joins import salted_lookup
 from kerbstone.runtime import materialize, release, short_lived_shuffles
 
-ROWS_PER_BATCH = 256
-
 _SET_COLUMNS = "size long, class binary, anchor long, shared binary, probes binary, is_clique boolean"
-_LINK_COLUMNS = "class binary, root binary, links long"
+
+Linker = Callable[[DataFrame, Fraction], DataFrame]
 
 
 def jaccard_components(
@@ -57,7 +51,7 @@ def jaccard_components(
     with each other. A null id names a component only if it has no other. Other columns are ignored, and
     no rows give no rows.
     """
-    return _join(docs, width, threshold, id_column, text).select(
+    return _join(docs, width, threshold, id_column, text, every_link).select(
         F.col("row.id").alias(id_column), "n_shingles", F.col("first.id").alias("component_id"), "n_links"
     )
 
@@ -67,9 +61,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row, with all its columns, of each component of ``jaccard_components``: that with the smallest id.
 
-    Of rows with the same id and text one stays, even if the text has no words.
+    Of rows with the same id and text one stays, even if the text has no words. Links are not counted here, so
+    a huge family of near copies is not compared pair by pair.
     """
-    kept = _join(docs, width, threshold, id_column, text).where("row = first").select("row").distinct()
+    kept = _join(docs, width, threshold, id_column, text, spanning_links).where("row = first").select("row").distinct()
     rows = docs.select(_identity(id_column, text).alias("row"), F.struct("*").alias("columns"))
     return rows.dropDuplicates(["row"]).join(kept, "row").select("columns.*")
 
@@ -80,8 +75,8 @@ def _identity(id_column: str, text: str) -> Column:
     return F.struct(identity.isNull().alias("no_id"), identity.alias("id"), F.xxhash64(quoted(text)).alias("hash"))
 
 
-def _join(docs: DataFrame, width: int, threshold: float, id_column: str, text: str) -> DataFrame:
-    """Each ``row`` with its ``n_shingles``, its ``n_links`` and the ``first`` row of its component."""
+def _join(docs: DataFrame, width: int, threshold: float, id_column: str, text: str, link: Linker) -> DataFrame:
+    """Each ``row`` with its ``n_shingles``, the ``n_links`` that ``link`` found and its component's ``first`` row."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("The width must be at least 1, and the threshold above 0 and at most 1.")
     least = Fraction(threshold).limit_denominator(1_000_000)
@@ -89,12 +84,11 @@ def _join(docs: DataFrame, width: int, threshold: float, id_column: str, text: s
     frequencies = corpus.count(partial(_local_frequencies, width))
     sets = corpus.finish([frequencies], partial(_describe_sets, width, least), _SET_COLUMNS)
     with short_lived_shuffles(docs.sparkSession):
-        groups = materialize(_groups(sets))
-        links = materialize(_links(groups, least))
+        links = link(_classes(sets), least)
         labels = component_labels(links.selectExpr("root AS src", "class AS dst"))
         classes = materialize(_class_totals(sets, links, labels))
         result = materialize(_members(sets, classes))
-    release(sets, groups, links, labels, classes)
+    release(sets, links, labels, classes)
     return result
 
 
@@ -138,62 +132,12 @@ def _describe_sets(width: int, threshold: Fraction, block: Block, counts: list[n
     return {"size": sizes, **columns}
 
 
-def _groups(sets: DataFrame) -> DataFrame:
-    schema = to_arrow_schema(StructType.fromDDL(GROUP_SCHEMA))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns, strict=True))
-        classes = (ShingleClass(*row[:3], *(np.frombuffer(data, np.uint64) for data in row[3:])) for row in rows)
-        for groups in itertools.batched(form_groups(classes), ROWS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(groups, schema)
-
+def _classes(sets: DataFrame) -> DataFrame:
     return (
         sets.where("class IS NOT NULL")
         .groupBy("class", "size", "anchor")
         .agg(F.count("*").alias("copies"), F.first("shared").alias("shared"), F.first("probes").alias("probes"))
-        .repartitionByRange("anchor", "size", "class")
-        .sortWithinPartitions("anchor", "size", "class")
-        .select("class", "copies", "size", "shared", "probes")
-        .mapInArrow(cut, GROUP_SCHEMA)
-        .withColumn("group", F.monotonically_increasing_id())
-    )
-
-
-def _candidates(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of different groups that meet in a probed column of the matrix and have sizes that can link."""
-    matrix = groups.select(F.explode("probes"), "group", F.array_min("sizes"), F.array_max("sizes"))
-    queries, targets = (matrix.toDF("shingle", side, f"{side}_min", f"{side}_max") for side in ("query", "target"))
-    above, below = threshold.as_integer_ratio()
-    return (
-        queries.join(targets, "shingle")
-        .where("query < target")
-        .where(f"query_max * {below} >= target_min * {above} AND target_max * {below} >= query_min * {above}")
-        .select("query", "target")
-        .distinct()
-    )
-
-
-def _links(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    schema = StructType.fromDDL(_LINK_COLUMNS)
-
-    def compare(queries: pa.Scalar, target: pa.Scalar) -> dict[str, Any] | None:
-        group = Group(target)
-        return link_groups(Group(queries) if queries.is_valid else group, group, threshold)
-
-    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (links for batch in batches for links in map(compare, batch["queries"], batch["targets"]) if links)
-        for some in itertools.batched(found, ROWS_PER_BATCH):
-            yield pa.concat_batches([record_batch(links, schema) for links in some])
-
-    stored = groups.select("group", F.struct("classes", "copies", "sizes", "union", "members").alias("targets"))
-    between = (
-        _candidates(groups, threshold)
-        .join(stored.toDF("query", "queries"), "query")
-        .join(stored.toDF("target", "targets"), "target")
-        .select("queries", "targets")
     )
-    within = stored.where("size(targets.sizes) > 1").select("targets")
-    return between.unionByName(within, allowMissingColumns=True).mapInArrow(compare_all, schema)
 
 
 def _class_totals(sets: DataFrame, links: DataFrame, labels: DataFrame) -> DataFrame:

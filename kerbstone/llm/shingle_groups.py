@@ -17,7 +17,8 @@ MAX_CELLS = 1 << 22
 COHESION = 2 / 3
 
 GROUP_SCHEMA = (
-    "probes array<long>, classes array<binary>, copies array<long>, sizes array<long>, union binary, members binary"
+    "probes array<long>, classes array<binary>, copies array<long>, sizes array<long>, union binary, members binary, "
+    "is_full boolean"
 )
 
 
@@ -35,7 +36,8 @@ def form_groups(classes: Iterable[ShingleClass]) -> Iterator[dict[str, Any]]:
     """Cut a stream in which similar sets are neighbours into rows of ``GROUP_SCHEMA``.
 
     A set joins the open group if it overlaps that group's first well, and the table of members by
-    shingles stays within its bounds. How sets are grouped affects only the cost of the join.
+    shingles stays within its bounds. A group ``is_full`` if it had to turn a similar set away. How sets
+    are grouped affects only the cost of the join.
     """
     members: list[ShingleClass] = []
     columns = 0
@@ -48,15 +50,15 @@ def form_groups(classes: Iterable[ShingleClass]) -> Iterator[dict[str, Any]]:
             if is_similar and has_room:
                 novel -= common
             else:
-                yield _stored(members)
+                yield _stored(members, is_full=is_similar)
                 members, columns = [], 0
         members.append(candidate)
         columns += novel
     if members:
-        yield _stored(members)
+        yield _stored(members, is_full=False)
 
 
-def _stored(members: list[ShingleClass]) -> dict[str, Any]:
+def _stored(members: list[ShingleClass], is_full: bool) -> dict[str, Any]:
     names, copies, sizes, shared, probes = zip(*members, strict=True)
     union = sorted_distinct(np.concatenate(shared))
     table = np.zeros((len(members), len(union)), bool)
@@ -69,6 +71,7 @@ def _stored(members: list[ShingleClass]) -> dict[str, Any]:
         "sizes": sizes,
         "union": union.tobytes(),
         "members": compress(np.packbits(table)),
+        "is_full": is_full,
     }
 
 

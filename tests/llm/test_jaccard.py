@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kerbstone.llm import corpus_counts, queries, shingle_groups
+from kerbstone.llm import corpus_counts, group_links, queries, shingle_groups
 from kerbstone.llm.jaccard import drop_near_duplicates, jaccard_components
 from kerbstone.llm.shingle_groups import Group, ShingleClass, form_groups, link_groups
 from tests.comparing import assert_rows, read_rows
@@ -75,6 +75,35 @@ def test_one_row_of_each_component_stays_with_its_columns(spark):
     assert_rows(drop_near_duplicates(docs), documents(spark, kept).collect())
 
 
+@pytest.fixture
+def tiny_groups(monkeypatch):
+    """Lets a few dozen near copies fill so many groups that they count as a family."""
+    monkeypatch.setattr(shingle_groups, "MAX_MEMBERS", 4)
+    monkeypatch.setattr(group_links, "FEW_FULL_GROUPS", 0)
+
+
+def test_sparing_the_pairs_within_families_loses_no_connection(spark, settings_of, tiny_groups):
+    settings_of({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    chain = [" ".join(f"c{number}" for number in range(at, at + 40)) for at in range(150)]
+    rows = list(enumerate([*families(random.Random(3)), *chain]))
+    firsts = {(component,) for _, _, component, _ in all_pairs(rows, 5, 80)}
+    assert_rows(drop_near_duplicates(documents(spark, rows)).select("doc_id"), firsts)
+
+
+def test_a_large_family_takes_about_one_comparison_per_group(spark, monkeypatch, tiny_groups):
+    compare, pairs_compared = group_links._compare, []
+
+    def counting(pairs, *others):
+        pairs_compared.append(pairs.count())
+        return compare(pairs, *others)
+
+    monkeypatch.setattr(group_links, "_compare", counting)
+    words = [f"w{number}" for number in range(400)]
+    rows = list(enumerate(" ".join(words[head : 400 - tail]) for head in range(20) for tail in range(20)))
+    assert_rows(drop_near_duplicates(documents(spark, rows)).select("doc_id"), [(0,)])
+    assert 0 < sum(pairs_compared) < 2 * len(rows) / shingle_groups.MAX_MEMBERS
+
+
 def test_an_empty_table_has_no_components(spark):
     assert jaccard_components(documents(spark, [])).isEmpty()
 
