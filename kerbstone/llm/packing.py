@@ -16,9 +16,11 @@ from kerbstone.llm.arrays import binary_column, offsets_of, owners_of
 from kerbstone.llm.batches import prefer_small_batches, record_batch, schema_with, text_of, text_slices
 from kerbstone.llm.bins import best_fit_decreasing, improve
 from kerbstone.llm.tokenizing import task_encoder
-from kerbstone.runtime import materialize_counted, spread
+from kerbstone.runtime import materialize_counted, spread, task_count
 
 POOL_PIECES = 8192
+# A huge corpus has millions of pools. They share at most this many times the session's number of tasks.
+MAX_WAVES = 16
 
 
 def cut_documents(
@@ -82,7 +84,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, length: str = "length", pool_p
     packed = (
         numbered.where(is_short)
         .withColumn("pool", F.pmod(F.xxhash64("number"), F.lit(pools)).cast("int"))
-        .repartitionById(pools, "pool")
+        .repartitionById(min(pools, MAX_WAVES * task_count(pieces.sparkSession)), "pool")
         .groupBy("pool")
         .applyInArrow(pack_pool, schema_with(numbered.select("row"), "sequence_id long, offset long"))
     )

@@ -10,10 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kerbstone.llm import queries
+from kerbstone.llm import packing, queries
 from kerbstone.llm.bins import best_fit_decreasing, improve
 from kerbstone.llm.packing import assemble_sequences, cut_documents, pack_pieces
-from kerbstone.runtime import materialize, small_frame
+from kerbstone.runtime import materialize, small_frame, task_count
 from tests.comparing import assert_rows, read_rows
 from tests.llm.corpora import documents, id_bytes, odd_rows, plain_ids, prose, with_clashing_columns
 
@@ -81,6 +81,15 @@ def test_odd_rows_are_packed_in_pools_and_assembled(spark, byte_vocabulary):
     )
 
 
+def test_many_pools_share_a_bounded_number_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr(packing, "MAX_WAVES", 1)
+    packed = pack_pieces(spark.range(2000).selectExpr("id", "1 + id % 9 AS length"), 10, pool_pieces=50)
+    pieces = packed.selectExpr("*", "spark_partition_id() AS task").toArrow().to_pylist()
+    assert sorted(piece["id"] for piece in pieces) == list(range(2000))
+    assert len({piece["task"] for piece in pieces}) == task_count(spark)
+    assert gapless_sequences(pieces, 10)
+
+
 def test_pieces_that_cannot_be_placed_get_nulls(spark):
     pieces = with_clashing_columns(small_frame(spark, [(None,), (0,), (11,), (10,), (3,)], "length long"))
     found = pack_pieces(pieces, 10).selectExpr("length", "sequence_id IS NULL", "offset", "size", "`odd.name`")
