@@ -1,15 +1,19 @@
 """Learned space partitions (Dong, Indyk, Razenshteyn and Wagner, 2020), fitted on a bounded sample of vectors.
 
 The sample's neighbour graph is cut into equal parts along few edges, and a softmax classifier learns those
-parts, which extends them to the whole space.
+parts, which extends them to the whole space. A part can be divided again by a classifier of its own, and the
+probability of a partition is then the product of those on the way to it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 import numpy as np
 
+from kerbstone.llm.arrays import offsets_of
+
 GRAPH_DEGREE = 12
 MIN_PART_ROWS = 16
 SMOOTHING_STEPS = 60
@@ -21,8 +25,14 @@ PRODUCT_ROWS = 512
 
 @dataclass(frozen=True)
 class Router:
+    """A classifier with a column of ``weights`` per part, and the ``children`` that divide some of those parts.
+
+    The partitions are the parts that are not divided, numbered from left to right through the tree.
+    """
+
     weights: np.ndarray
     biases: np.ndarray
+    children: Mapping[int, Router] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, sample: np.ndarray, partitions: int, seed: int) -> Router:
@@ -39,12 +49,33 @@ class Router:
 
     @property
     def partitions(self) -> int:
-        return len(self.biases)
+        return int(self._first_partitions()[-1])
+
+    def place(self, vectors: np.ndarray) -> np.ndarray:
+        """The partition that stores each vector, found by taking the likeliest part at every level."""
+        parts = self._logits(vectors).argmax(axis=1)
+        placed = self._first_partitions()[parts]
+        for part, child in self.children.items():
+            placed[parts == part] += child.place(vectors[parts == part])
+        return placed.astype(np.int32)
 
     def route(self, vectors: np.ndarray, probes: int) -> np.ndarray:
         """The ``probes`` most probable partitions of each vector, likeliest first."""
-        logits = _directions(vectors) @ self.weights + self.biases
-        return np.argsort(-logits, axis=1, kind="stable")[:, :probes].astype(np.int32)
+        return np.argsort(-self._log_probabilities(vectors), axis=1, kind="stable")[:, :probes].astype(np.int32)
+
+    def _first_partitions(self) -> np.ndarray:
+        parts = range(len(self.biases))
+        return offsets_of(np.array([self.children[part].partitions if part in self.children else 1 for part in parts]))
+
+    def _logits(self, vectors: np.ndarray) -> np.ndarray:
+        return _directions(vectors) @ self.weights + self.biases
+
+    def _log_probabilities(self, vectors: np.ndarray) -> np.ndarray:
+        logits, firsts = self._logits(vectors), self._first_partitions()
+        joint = np.repeat(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True), np.diff(firsts), axis=1)
+        for part, child in self.children.items():
+            joint[:, firsts[part] : firsts[part + 1]] += child._log_probabilities(vectors)
+        return joint
 
 
 def neighbor_graph(points: np.ndarray) -> np.ndarray:

@@ -1,29 +1,28 @@
 """Approximate search for the largest inner products, in partitions that a classifier has learned (see ``router``).
 
-Every row is indexed under its likeliest partition. A query visits its few likeliest, and the rows there are
-ranked by their exact inner products. How many partitions that takes depends on the data, so it is measured:
-a bounded sample of the queries is searched by brute force first.
+Every row is indexed under its likeliest partition, and large partitions are divided once more. A query visits
+its few likeliest, and the rows there are ranked by their exact inner products. How many partitions that takes
+depends on the data, so it is measured: a bounded sample of the queries is searched by brute force first.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbstone.functions.draws import DEFAULT_SEED, draw
+from kerbstone.functions.draws import DEFAULT_SEED, draw, unit_draw
 from kerbstone.functions.sql import quoted
 from kerbstone.functions.vectors import from_matrix, to_matrix
-from kerbstone.llm.arrays import run_starts
+from kerbstone.llm.arrays import offsets_of, run_starts
 from kerbstone.llm.router import Router
 from kerbstone.llm.sampling import balanced_sample
-from kerbstone.runtime import materialize, release
+from kerbstone.runtime import materialize, release, task_count
 
 # The vector components in one block of rows or queries, and the most rows in a block.
 BLOCK_VALUES = 1 << 20
@@ -53,7 +52,7 @@ def usable_vectors(rows: DataFrame, id_column: str = "vec_id", vector: str = "em
 
 @dataclass(frozen=True)
 class PartitionIndex:
-    """The stored ``rows`` (``id``, ``vector``, ``partition``) and the classifier that placed them.
+    """The stored ``rows`` (``id``, ``vector``, ``partition``), the router that placed them, and partition ``sizes``.
 
     Rows and queries are tables from ``usable_vectors``. Vectors of another length than the commonest
     among the rows, the shortest in a tie, take no part.
@@ -61,12 +60,22 @@ class PartitionIndex:
 
     rows: DataFrame
     router: Router
+    sizes: np.ndarray
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, partitions: int = 64, sample_size: int = 8192, seed: int = DEFAULT_SEED
+        cls,
+        vectors: DataFrame,
+        partitions: int = 64,
+        sample_size: int = 8192,
+        seed: int = DEFAULT_SEED,
+        partition_rows: int = 2048,
     ) -> PartitionIndex:
-        """Fit on at most ``sample_size`` distinct vectors, and index all."""
+        """Index all vectors. Each classifier learns up to ``partitions`` parts from at most ``sample_size`` of them.
+
+        A part with rows enough for several partitions of ``partition_rows`` gets a classifier of its own. So
+        the partitions grow in number with the table, up to ``partitions`` squared, which bounds the router.
+        """
         vectors = materialize(vectors)
         lengths = vectors.groupBy(F.size("vector").alias("length")).count()
         commonest = lengths.orderBy(F.desc("count"), "length").first()
@@ -74,16 +83,23 @@ class PartitionIndex:
         fitting = vectors.where(F.size("vector") == length).select("vector", F.lit(0).alias("label"))
         sample = balanced_sample(fitting, "vector", sample_size, seed).toArrow().sort_by("rank")["vector"]
         router = Router.fit(to_matrix(sample) if len(sample) else np.empty((0, length)), partitions, seed)
-        index = cls(materialize(_placed(_routed(vectors, router, 1))), router)
+        rows = materialize(_indexed(vectors, router))
         release(vectors)
-        return index
+        sizes = _partition_sizes(rows, router)
+        children = _fit_children(rows, sizes, np.minimum(sizes // partition_rows, partitions), sample_size, seed)
+        if not children:
+            return cls(rows, router, sizes)
+        router = replace(router, children=children)
+        divided = materialize(_indexed(rows, router))
+        release(rows)
+        return cls(divided, router, _partition_sizes(divided, router))
 
     def calibrate(
         self, queries: DataFrame, k: int, recall: float = 0.95, sample_size: int = 256, seed: int = DEFAULT_SEED
     ) -> Calibration:
         """The fewest probes that find ``recall`` of the true neighbours of at most ``sample_size`` queries."""
         sample = queries.orderBy(draw(seed, "calibration", "id"), "id").limit(sample_size)
-        routed = materialize(_routed(sample, self.router, self.router.partitions))
+        routed = materialize(_routed(sample, self.router, self.router.partitions, self.sizes, k))
         true = self._nearest(routed, k).join(F.broadcast(routed.selectExpr("id AS query_id", "route")), "query_id")
         depths = true.groupBy(F.expr("array_position(route, partition) AS depth")).count().toArrow()
         release(routed)
@@ -100,20 +116,15 @@ class PartitionIndex:
         partitions until they hold ``k`` other rows, so it gets fewer only from a smaller index. No
         queries or no rows give no rows.
         """
-        counts = dict(self.rows.groupBy("partition").count().collect())
-        sizes = np.array([counts.get(partition, 0) for partition in range(self.router.partitions)])
-        routed = materialize(_routed(queries, self.router, probes, sizes, k))
+        routed = materialize(_routed(queries, self.router, probes, self.sizes, k))
         return self._nearest(routed, k).select("query_id", "rank", "id", "score")
 
     def _nearest(self, routed: DataFrame, k: int) -> DataFrame:
         """Each block of a partition's queries meets each block of its rows under a key of its own."""
-        queries = _placed(routed)
+        queries = routed.select("id", "vector", F.explode("route").alias("partition"))
         block_rows = max(min(BLOCK_VALUES // len(self.router.weights), BLOCK_ROWS), 1)
-        blocks = {}
-        for side, members in (("queries", queries), ("rows", self.rows)):
-            counts = dict(members.groupBy("partition").count().collect())
-            needed = [math.ceil(counts.get(partition, 0) / block_rows) for partition in range(self.router.partitions)]
-            blocks[side] = F.expr(f"array({', '.join(map(str, needed))})[partition]")
+        sizes = {"queries": _partition_sizes(queries, self.router), "rows": self.sizes}
+        blocks = {side: _of_partition(-(-counts // block_rows)) for side, counts in sizes.items()}
 
         def packed(members: DataFrame, side: str, other: str) -> DataFrame:
             own_block = F.pmod(F.xxhash64("id"), blocks[side]).cast("int").alias(f"{side}_block")
@@ -134,24 +145,64 @@ class PartitionIndex:
         return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
 
 
-def _routed(vectors: DataFrame, router: Router, probes: int, sizes: np.ndarray | None = None, k: int = 0) -> DataFrame:
+def _indexed(vectors: DataFrame, router: Router) -> DataFrame:
+    def place(column: pa.Array) -> pa.Array:
+        return pa.array(router.place(to_matrix(column)))
+
+    fitting = vectors.where(F.size("vector") == len(router.weights))
+    return fitting.select("id", "vector", F.arrow_udf(place, "int").asNondeterministic()("vector").alias("partition"))
+
+
+def _partition_sizes(members: DataFrame, router: Router) -> np.ndarray:
+    counts = dict(members.groupBy("partition").count().collect())
+    return np.array([counts.get(partition, 0) for partition in range(router.partitions)])
+
+
+def _of_partition(numbers: np.ndarray) -> Column:
+    return F.expr(f"array({', '.join(map(str, numbers))})[partition]")
+
+
+def _fit_children(
+    rows: DataFrame, sizes: np.ndarray, parts: np.ndarray, sample_size: int, seed: int
+) -> dict[int, Router]:
+    """A classifier for each partition that is to have several ``parts``, fitted in a task on a sample of its rows."""
+    if parts.max() < 2:
+        return {}
+
+    def fit(drawn: pa.Table) -> pa.Table:
+        sample = np.unique(to_matrix(drawn.sort_by("draw")["vector"][:sample_size]), axis=0)
+        child = Router.fit(sample, int(parts[drawn["partition"][0].as_py()]), seed)
+        columns = {"weights": from_matrix(child.weights.T), "bias": child.biases, "part": np.arange(child.partitions)}
+        return pa.table({"partition": pa.repeat(drawn["partition"][0], child.partitions), **columns})
+
+    drawn = rows.where(_of_partition(parts) > 1).withColumn("draw", unit_draw(seed, "children", "id"))
+    samples = drawn.where(F.col("draw") * _of_partition(sizes) < sample_size)
+    by_partition = samples.repartitionById(min(len(sizes), task_count(rows.sparkSession)), "partition")
+    schema = "partition int, weights array<double>, bias double, part long"
+    fitted = by_partition.groupBy("partition").applyInArrow(fit, schema).toArrow().sort_by("part")
+    children = {}
+    for partition in fitted["partition"].unique().to_pylist():
+        own = fitted.filter(fitted["partition"].to_numpy() == partition)
+        children[partition] = Router(to_matrix(own["weights"]).T, own["bias"].to_numpy())
+    return children
+
+
+def _routed(vectors: DataFrame, router: Router, probes: int, sizes: np.ndarray, k: int) -> DataFrame:
     """Add each vector's ``route``: its likeliest partitions, and more while their ``sizes`` do not exceed ``k``."""
+    step = max(BLOCK_VALUES // len(sizes), 1)
+
+    def route_some(points: np.ndarray) -> pa.Array:
+        order = router.route(points, len(sizes))
+        visited = (np.arange(len(sizes)) < probes) | (np.cumsum(sizes[order], axis=1) - sizes[order] <= k)
+        return pa.ListArray.from_arrays(offsets_of(visited.sum(axis=1)), order[visited])
 
     def route(column: pa.Array) -> pa.Array:
-        if sizes is None:
-            return from_matrix(router.route(to_matrix(column), probes))
-        order = router.route(to_matrix(column), router.partitions)
-        visited = (np.arange(router.partitions) < probes) | (np.cumsum(sizes[order], axis=1) - sizes[order] <= k)
-        return pa.ListArray.from_arrays(np.append(0, np.cumsum(visited.sum(axis=1))), order[visited])
+        return pa.concat_arrays([route_some(to_matrix(column[at : at + step])) for at in range(0, len(column), step)])
 
     fitting = vectors.where(F.size("vector") == len(router.weights))
     return fitting.withColumn("route", F.arrow_udf(route, "array<int>").asNondeterministic()("vector"))
 
 
-def _placed(routed: DataFrame) -> DataFrame:
-    return routed.select("id", "vector", F.explode("route").alias("partition"))
-
-
 def _best_in_block(queries: pa.StructArray, rows: pa.StructArray, k: int) -> dict[str, np.ndarray]:
     """A matrix product shortlists, and a sum in component order scores, so that equal vectors tie exactly."""
     query_ids, row_ids = queries.field("id").to_numpy(), rows.field("id").to_numpy()

@@ -54,14 +54,28 @@ def test_clustered_vectors_need_few_probes(spark):
     assert len(found & true) >= 0.9 * len(true)
 
 
-def test_odd_rows_ties_and_a_hot_vector(spark, monkeypatch):
+def test_large_partitions_are_divided_so_that_a_query_meets_fewer_rows(spark):
+    vectors = dict(enumerate(clustered(4000, clusters=64).tolist()))
+    index = PartitionIndex.build(vectors_of(spark, vectors.items()), partitions=8, sample_size=900, partition_rows=50)
+    asking = index.rows.where("id % 41 = 0")
+    probes, _ = index.calibrate(asking, 10)
+    found = {(row[0], row[2]) for row in tuples(index.search(asking, 10, probes))}
+    true = {(row[0], row[2]) for row in brute_force(vectors, list(range(0, 4000, 41)), 10)}
+    assert 32 < index.router.partitions <= 64
+    assert index.sizes.sum() == 4000
+    assert index.sizes[index.router.route(np.array(list(vectors.values())), probes)].sum(axis=1).mean() < 4000 / 8
+    assert len(found & true) >= 0.9 * len(true)
+
+
+@pytest.mark.parametrize("partition_rows", [2048, 10], ids=["one level", "two levels"])
+def test_odd_rows_ties_and_a_hot_vector(spark, monkeypatch, partition_rows):
     monkeypatch.setattr(vector_search, "BLOCK_ROWS", 8)
     points = np.random.default_rng(2).integers(1, 4, (150, 5)) * [1, -1, 0.5, 2, -0.25]
     vectors = dict(enumerate(points.tolist(), -30)) | dict.fromkeys(range(200, 275), [3.0, -3.0, 1.5, 6.0, -0.75])
     unusable = [None, [], [0.0] * 5, [1.0, None, 1, 1, 1], [math.nan] * 5, [9, 9, 9, 9, math.inf], [9.0, 9.0]]
     rows = [*vectors.items(), (0, vectors[0]), (None, [9.0] * 5), *zip(range(300, 999, 5), unusable)]
     usable = vectors_of(spark, rows)
-    index, asking = PartitionIndex.build(usable), usable.where("id % 5 = 0")
+    index, asking = PartitionIndex.build(usable, partition_rows=partition_rows), usable.where("id % 5 = 0")
     ids = [key for key in vectors if key % 5 == 0]
     assert index.router.partitions > 1
     assert_rows(index.search(asking, 80, index.router.partitions), brute_force(vectors, ids, 80))
