@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions import text
 from kerbstone.operators.joins import salted_lookup
-from kerbstone.runtime import union_all
+from kerbstone.runtime import materialize, union_all
 
 BOTH_DIRECTIONS = "inline(array(struct(src, dst), struct(dst AS src, src AS dst)))"
 
@@ -115,9 +115,13 @@ def list_places(arcs: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def extend_routes(routes: DataFrame, arcs: DataFrame) -> DataFrame:
-    """Lengthen each route by every arc that leads from its end to a place it has not visited."""
-    onward = routes.join(arcs, F.expr("end_place = src")).where("NOT array_contains(route, dst)")
-    return onward.selectExpr(
+    """Lengthen each route by every arc that leads from its end to a place it has not visited.
+
+    Very many routes may end at one hub, so the lookup is salted, and ``routes`` should be a stored table.
+    """
+    leaving = arcs.selectExpr("src AS end_place", "dst", "weight")
+    onward = salted_lookup(routes, leaving, ["end_place"], ["route"], "inner")
+    return onward.where("NOT array_contains(route, dst)").selectExpr(
         "concat(route, array(dst)) AS route",
         "start_place",
         "dst AS end_place",
@@ -133,6 +137,7 @@ def short_routes(starts: DataFrame, arcs: DataFrame, max_hops: int) -> DataFrame
             "array(start_place) AS route", "start_place", "start_place AS end_place", "0 AS hops", "0D AS total_cost"
         )
     ]
-    for _ in range(max_hops):
-        levels.append(extend_routes(levels[-1], arcs))
+    for hops in range(1, max_hops + 1):
+        longer = extend_routes(levels[-1], arcs)
+        levels.append(materialize(longer) if hops < max_hops else longer)
     return union_all(levels[1:])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions import text
 from kerbstone.operators.arcs import mark_known
+from kerbstone.operators.joins import salted_lookup
 from kerbstone.operators.regions import RegionalNetwork
 from kerbstone.operators.routing import find_routes
 from kerbstone.runtime import materialize
@@ -95,7 +96,7 @@ def _with_answer(requests: DataFrame, routes: DataFrame, guided: bool, name: str
       ELSE 'ok'
     END"""
     total_cost = f"if({status} = 'unreachable', double('inf'), total_cost)"
-    joined = requests.join(routes.where(F.col("guided") == guided).drop("guided"), ENDS, "left")
+    joined = salted_lookup(requests, routes.where(F.col("guided") == guided).drop("guided"), ENDS, ["request_id"])
     return joined.selectExpr(
         *requests.columns, f"struct({status} AS status, route, {total_cost} AS total_cost) AS {name}"
     )

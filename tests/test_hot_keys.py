@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.operators.arcs import mark_known
+from kerbstone.operators import neighbor_blocks
+from kerbstone.operators.arcs import mark_known, short_routes
 from kerbstone.operators.balancing import smote
 from kerbstone.operators.joins import salted_lookup
 from kerbstone.operators.regions import RegionalNetwork
+from kerbstone.operators.requests import cheapest_answers
+from kerbstone.runtime import materialize
 from tests.comparing import assert_rows, tuples
 
 
@@ -51,3 +54,22 @@ def test_a_place_with_half_the_rows_is_spread(spark, visits):
 def test_the_synthetic_rows_of_a_class_of_one_are_spread(spark):
     rows = spark.range(4001).selectExpr("id", "if(id = 0, 'lone', 'big') AS kind", "array(double(id)) AS features")
     assert largest_share(smote(rows, "id", "kind"), "is_synthetic") < 0.4
+
+
+def test_the_requests_for_one_popular_trip_are_spread(spark, visits):
+    network = RegionalNetwork.build(spark.range(1).selectExpr("'3' AS src", "'hub' AS dst", "1D AS weight"))
+    asked = visits.selectExpr("id AS request_id", "'3' AS start_place", "'hub' AS goal_place", "'valid' AS status")
+    assert largest_share(cheapest_answers(materialize(asked), network), "total_cost = 1") < 0.4
+
+
+def test_the_routes_through_a_hub_are_spread(spark):
+    inward = spark.range(2000).selectExpr("string(id) AS src", "'hub' AS dst", "1D AS weight")
+    arcs = inward.union(spark.range(1).selectExpr("'hub'", "'beyond'", "2D"))
+    routes = short_routes(inward.selectExpr("src AS start_place"), arcs, max_hops=2)
+    assert largest_share(routes, "end_place = 'beyond' AND total_cost = 3") < 0.4
+
+
+def test_no_task_searches_two_blocks_while_another_has_none(spark, monkeypatch):
+    monkeypatch.setattr(neighbor_blocks, "BLOCK_ROWS", 50)
+    points = spark.range(800).selectExpr("id", "string(id % 2) AS class", "array(1D * id) AS features", "true AS asks")
+    assert largest_share(neighbor_blocks.hosted_blocks(points), "block = host") == 1 / 16
