@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -17,10 +18,19 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Training and routing repeat their plans many times. With one class loader and room for all of a round's
+    # generated code, each plan is compiled once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Spark describes a plan anew after every stage, and the long form of a wide one is slow to print.
+    "spark.sql.ui.explainMode": "simple",
 }
+# A Python task starts sooner over a socket file. On a cluster, a container's paths may be too long for one.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("kerbstone").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and master.partition("[")[0] == "local" else {}
+    builder = SparkSession.builder.appName("kerbstone").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
