@@ -147,3 +147,26 @@ def test_smote_oversample(spark, small_dir):
 
 def test_balanced_weights():
     assert balanced_weights({"a": 6, "b": 3, "c": 1}) == pytest.approx({"a": 10 / 18, "b": 10 / 9, "c": 10 / 3})
+
+
+def scattered_points(spark, size: int):
+    vector = "transform(sequence(1, 8), axis -> xxhash64(id, axis) / 1e19) AS features"
+    return materialize(spark.range(size).selectExpr("id", "'a' AS class", vector, "true AS asks"))
+
+
+def test_the_copies_of_the_exact_search_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(neighbor_blocks, "BLOCK_ROWS", 50)
+    hosted = [neighbor_blocks.hosted_blocks(scattered_points(spark, size)) for size in (1000, 4000)]
+    few, many = (blocks.selectExpr("sum(size(members))").first()[0] for blocks in hosted)
+    assert many == 4 * few
+
+
+@pytest.mark.parametrize("scale", [1e-9, 1.0, 1e12])
+def test_boxes_rule_out_pairs_but_no_neighbor(scale):
+    points = (np.random.default_rng(3).integers(0, 6, (6000, 5)) + 1000) * scale
+    queries = points[:300]
+    expected = geometry.nearest(queries, points, np.full(len(queries), np.inf), 6)
+    radius = expected[2][5::6]
+    assert all(map(np.array_equal, geometry.nearest_by_boxes(queries, points, radius, 6), expected))
+    pairs = sum(len(asking) * len(members) for asking, members in geometry.boxes_in_reach(queries, points, radius))
+    assert pairs < len(queries) * len(points) / 3
