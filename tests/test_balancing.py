@@ -170,3 +170,11 @@ def test_boxes_rule_out_pairs_but_no_neighbor(scale):
     assert all(map(np.array_equal, geometry.nearest_by_boxes(queries, points, radius, 6), expected))
     pairs = sum(len(asking) * len(members) for asking, members in geometry.boxes_in_reach(queries, points, radius))
     assert pairs < len(queries) * len(points) / 3
+
+
+def test_exact_smote_on_a_class_that_takes_several_waves(spark, monkeypatch):
+    monkeypatch.setattr(neighbor_blocks, "BLOCK_ROWS", 10)
+    monkeypatch.setattr(neighbor_blocks, "HOST_VALUES", 70)
+    rows = tied_and_piled_points()
+    balanced = smote(spark.createDataFrame(rows, POINTS), "id", "kind", exact_neighbors=True)
+    assert_balanced_by_interpolation(tuples(balanced), rows)
