@@ -183,3 +183,17 @@ def test_a_saved_model_scores_alike_and_an_incomplete_one_is_refused(spark, tmp_
     (tmp_path / "part" / "_SUCCESS").touch()
     with pytest.raises(FileNotFoundError, match="layers is missing or incomplete"):
         Classifier.load(spark, str(tmp_path / "part"))
+
+
+@pytest.mark.parametrize("plan", [DEEP, COMPACT])
+def test_stacked_replicas_end_exactly_where_they_would_alone(plan):
+    random = np.random.default_rng(4)
+    start = epochs.Optimizer.start(Network.initial(5, plan.hidden, 3, seed=1))
+    lesson = epochs.Lesson(1, 0.01, plan.batch_size, 42)
+    shards = [
+        np.hstack([random.standard_normal((rows, 5)), random.integers(0, 3, (rows, 2))], dtype=np.float32)
+        for rows in (128, 200, 331)
+    ]
+    for number, stacked in enumerate(epochs._train(start, lesson, range(3), shards)):
+        (alone,) = epochs._train(start, lesson, [number], [shards[number]])
+        assert all(map(np.array_equal, stacked, alone))
