@@ -197,3 +197,18 @@ def test_stacked_replicas_end_exactly_where_they_would_alone(plan):
     for number, stacked in enumerate(epochs._train(start, lesson, range(3), shards)):
         (alone,) = epochs._train(start, lesson, [number], [shards[number]])
         assert all(map(np.array_equal, stacked, alone))
+
+
+def test_many_replicas_are_averaged_before_they_are_collected(rings, monkeypatch):
+    plan, to_arrow, collected = replace(QUICK, max_epochs=1, replicas=12), type(rings).toArrow, []
+
+    def recorded(frame):
+        collected.append(to_arrow(frame))
+        return collected[-1]
+
+    monkeypatch.setattr(type(rings), "toArrow", recorded)
+    merged = train(rings, 3, plan)
+    assert max(table.nbytes for table in collected) < 3.1 * merged.best.weights.nbytes
+    monkeypatch.setattr(epochs, "MAX_COLLECTED_STATES", 12)
+    direct = train(rings, 3, plan)
+    assert merged.history == direct.history and np.array_equal(merged.best.weights, direct.best.weights)
