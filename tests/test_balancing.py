@@ -178,3 +178,13 @@ def test_exact_smote_on_a_class_that_takes_several_waves(spark, monkeypatch):
     rows = tied_and_piled_points()
     balanced = smote(spark.createDataFrame(rows, POINTS), "id", "kind", exact_neighbors=True)
     assert_balanced_by_interpolation(tuples(balanced), rows)
+
+
+def test_a_row_travels_once_per_bundle_and_lanes_change_no_neighbor(spark, monkeypatch):
+    monkeypatch.setattr(neighbor_cells, "CELL_ROWS", 200)
+    points = scattered_points(spark, 2000)
+    travelling = neighbor_cells.bundled_points(points, neighbor_cells.PROBES)
+    assert travelling.count() <= 2000 * spark.sparkContext.defaultParallelism
+    found = tuples(neighbors.class_neighbors(points, "id", "class", exact=False))
+    monkeypatch.setattr(neighbor_cells, "PROBES_PER_LANE", 3000)
+    assert_rows(neighbors.class_neighbors(points, "id", "class", exact=False), found)
