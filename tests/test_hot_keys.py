@@ -73,3 +73,12 @@ def test_no_task_searches_two_blocks_while_another_has_none(spark, monkeypatch):
     monkeypatch.setattr(neighbor_blocks, "BLOCK_ROWS", 50)
     points = spark.range(800).selectExpr("id", "string(id % 2) AS class", "array(1D * id) AS features", "true AS asks")
     assert largest_share(neighbor_blocks.hosted_blocks(points), "block = host") == 1 / 16
+
+
+def test_a_lookup_salts_only_its_hot_keys(spark):
+    rows = spark.range(4000).selectExpr("id", "int(if(id % 2 = 0, 0, id % 200)) AS key")
+    joined = salted_lookup(rows, spark.range(200).selectExpr("id AS key", "-id AS value"), ["key"], ["id"], "inner")
+    dealt = tuples(joined.select("key", F.spark_partition_id()))
+    assert len(dealt) == 4000
+    assert len({(key, task) for key, task in dealt if key}) == 100
+    assert largest_share(joined, "key = 0") < 0.4
