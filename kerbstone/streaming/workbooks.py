@@ -21,13 +21,15 @@ def stream_workbook_ingest(
 ) -> DataFrame:
     """Append the crashes of arriving workbooks to a table, and keep a ledger of what each file gave.
 
-    Every delivery has a new ``workbook_id``, so the files' bytes are never shuffled to look for repeats.
+    Every delivery has a new ``workbook_id``, so there are no repeats to look for. A batch may arrive as a
+    single file, so its workbooks are dealt out to all cores before they are decoded.
     """
     outputs = Outputs(spark, output_dir)
     feed = feed or Feed.replay(data_dir, "crash_workbooks", outputs)
+    cores = spark.sparkContext.defaultParallelism
 
     def load(batch: DataFrame, number: int) -> None:
-        rows = materialize(workbooks.sheet_rows(batch))
+        rows = materialize(workbooks.sheet_rows(batch.repartition(cores, "workbook_id")))
         results = {
             "crashes": workbooks.typed_records(rows, CRASH_SCHEMA),
             "unfit_cells": workbooks.unfit_cells(rows, CRASH_SCHEMA),

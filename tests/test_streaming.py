@@ -6,9 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kerbstone.sources import workbooks
 from kerbstone.sources.tables import StoredTable
 from kerbstone.streaming import feeds, predictions, results_sql, roads, scene
 from kerbstone.streaming.feeds import Feed
+from kerbstone.streaming.workbooks import stream_workbook_ingest
 from tests.comparing import assert_matches_sql
 
 
@@ -52,3 +54,15 @@ def test_later_deliveries_overlap_and_the_table_is_compacted(spark, awkward_dir,
         counts = scene.stream_hourly_severity(spark, awkward_dir, output_dir, Feed(str(inbox)))
     assert_matches_sql(counts, results_sql.HOURLY_SEVERITY, awkward_dir)
     assert len(StoredTable(spark, f"{output_dir}/hourly_counts").folders()) == 2
+
+
+def test_a_delivery_of_one_file_is_decoded_by_all_cores(spark, medium_dir, monkeypatch):
+    sheet_rows, tasks = workbooks.sheet_rows, []
+
+    def counted(batch):
+        tasks.append(batch.selectExpr("spark_partition_id()").distinct().count())
+        return sheet_rows(batch)
+
+    monkeypatch.setattr(workbooks, "sheet_rows", counted)
+    stream_workbook_ingest(spark, medium_dir)
+    assert max(tasks) == spark.sparkContext.defaultParallelism
