@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.operators.cost_trees import costs_to_goals
 from kerbstone.operators.joins import salted_lookup
+from kerbstone.runtime import materialize
 
 # Spark sorts NaN above infinity, so this is false for NaN too.
 _IS_FINITE = "abs(estimate) < double('inf')"
@@ -24,7 +25,7 @@ def check_consistency(estimates: DataFrame, arcs: DataFrame) -> DataFrame:
     """
     finite = estimates.where(_IS_FINITE).selectExpr("goal", "place", "estimate AS h")
     onward = finite.selectExpr("goal", "place AS dst", "h AS onward_h")
-    steps = finite.join(arcs.selectExpr("src AS place", "dst", "weight"), "place", "left")
+    steps = materialize(finite.join(arcs.selectExpr("src AS place", "dst", "weight"), "place", "left"))
     return (
         salted_lookup(steps, onward, ["goal", "dst"], ["place"])
         .groupBy("goal", "place", "h")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kerbstone.operators import neighbor_blocks
 from kerbstone.operators.arcs import mark_known, short_routes
 from kerbstone.operators.balancing import smote
+from kerbstone.operators.estimates import check_consistency
 from kerbstone.operators.joins import salted_lookup
 from kerbstone.operators.regions import RegionalNetwork
 from kerbstone.operators.requests import cheapest_answers
@@ -82,3 +83,18 @@ def test_a_lookup_salts_only_its_hot_keys(spark):
     assert len(dealt) == 4000
     assert len({(key, task) for key, task in dealt if key}) == 100
     assert largest_share(joined, "key = 0") < 0.4
+
+
+def test_checking_estimates_reads_the_arcs_once(spark):
+    arcs = spark.range(50).selectExpr("string(id + 1) AS src", "string(id) AS dst", "1D AS weight")
+    estimates = spark.range(51).selectExpr("'0' AS goal", "string(id) AS place", "double(id) AS estimate")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    checked = check_consistency(estimates, arcs.mapInArrow(count_rows, arcs.schema)).collect()
+    assert [row.is_consistent for row in checked] == [True] * 51
+    assert rows_read.value == 50
