@@ -64,7 +64,7 @@ def _tally(pairs: DataFrame, model: Classifier) -> DataFrame:
     own = model.preprocessor.transform(coded).selectExpr("_label", "features AS _own", "donor.*")
     both = model.preprocessor.transform(own).select("_label", "_own", "features")
     readers = np.array([slot.column_name for slot in model.preprocessor.slots])
-    return both.mapInArrow(partial(_score_variants, model.network, readers, model.classes), _TALLY_SCHEMA)
+    return both.mapInArrow(partial(_score_variants, model.network.folded(), readers, model.classes), _TALLY_SCHEMA)
 
 
 def _score_variants(
@@ -74,8 +74,14 @@ def _score_variants(
     for batch in batches:
         labels = batch["_label"].to_numpy()
         own, donated = vectors.to_matrix(batch["_own"]), vectors.to_matrix(batch["features"])
+        unshuffled, differs = network.predict(own), own != donated
         for column in [None, *np.unique(readers).tolist()]:
-            probabilities = network.predict(np.where(readers == column, donated, own))
+            # A row whose donor has the same value keeps its probabilities.
+            slots = np.flatnonzero(readers == column)
+            changed = np.flatnonzero(differs[:, slots].any(axis=1))
+            shuffled, probabilities = own[changed], unshuffled.copy()
+            shuffled[:, slots] = donated[np.ix_(changed, slots)]
+            probabilities[changed] = network.predict(shuffled)
             cells = labels * len(classes) + probabilities.argmax(axis=1)
             counts, losses = np.bincount(cells), np.bincount(cells, cross_entropy(probabilities, labels))
             used = np.flatnonzero(counts)

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from kerbstone.operators import metrics
+from kerbstone.functions.network import Network
+from kerbstone.operators import importance, metrics
 from kerbstone.operators.classifier import score_with_all
 from kerbstone.operators.importance import permutation_importance
+from kerbstone.operators.training import COMPACT, DEEP
 from kerbstone.plans import scoring
 from kerbstone.plans.inputs import labelled_crashes, stored_models
 from kerbstone.plans.register import KEYS, SEVERITIES
@@ -35,3 +38,27 @@ def test_importance_equals_scoring_a_shuffled_table(spark, small_dir):
 def test_no_rows_give_no_importances(spark, small_dir):
     nothing = labelled_crashes(spark, small_dir).where("row_id IS NULL")
     assert permutation_importance(nothing, stored_models(spark, small_dir), "severity", KEYS).isEmpty()
+
+
+def test_only_the_rows_that_a_shuffle_changes_are_scored_again(monkeypatch):
+    predict, scored = Network.predict, []
+
+    def counted(network, rows):
+        scored.append(len(rows))
+        return predict(network, rows)
+
+    monkeypatch.setattr(Network, "predict", counted)
+    batch = pa.record_batch({"_label": [0, 1], "_own": [[1.0, 2.0], [1.0, 3.0]], "features": [[1.0, 2.0], [1.0, 4.0]]})
+    network = Network.initial(2, COMPACT.hidden, 2, seed=1)
+    tallies = importance._score_variants(network, np.array(["a", "b"]), ["no", "yes"], [batch])
+    assert [sum(tally["n"].to_pylist()) for tally in tallies] == [2, 2, 2]
+    assert scored == [2, 0, 0, 1]
+
+
+@pytest.mark.parametrize(("plan", "absorbed"), [(DEEP, 3), (COMPACT, 0)])
+def test_a_folded_network_predicts_the_same(plan, absorbed):
+    random, shape = np.random.default_rng(0), Network.initial(5, plan.hidden, 3, seed=1)
+    network = Network(5, shape.layers, shape.weights + random.normal(0, 0.1, len(shape.weights)))
+    rows = random.standard_normal((40, 5))
+    assert len(network.layers) - len(network.folded().layers) == absorbed
+    assert network.folded().predict(rows) == pytest.approx(network.predict(rows), rel=1e-10)
