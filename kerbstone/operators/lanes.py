@@ -19,12 +19,14 @@ MAX_FAN_OUT = 1024
 class Lanes:
     """Work rows, salted so that each key has as many lanes as its count needs.
 
-    Rows with the same ``unit`` stay together. The data that the work of a key needs, which must be of
-    bounded size, is copied to each of its lanes; keys without work get no copy.
+    Rows with the same ``unit`` stay together, so a key gets about as many lanes as it has units at most.
+    The data that the work of a key needs, which must be of bounded size, is copied to each of its lanes;
+    keys without work get no copy.
     """
 
     def __init__(self, work: DataFrame, key: str, unit: str, rows_per_lane: int):
-        counts = work.groupBy(key).agg(F.expr(f"ceil(count(*) / {rows_per_lane}) AS lanes"))
+        units = F.greatest(F.approx_count_distinct(F.xxhash64(unit), rsd=0.2), F.lit(1))
+        counts = work.groupBy(key).agg(F.least(F.ceil(F.count("*") / rows_per_lane), units).alias("lanes"))
         self._key = key
         self._counts, self._very_hot_keys = materialize_counted(counts, f"lanes > {MAX_FAN_OUT}")
         self._work = work.join(self._counts, key).withColumn("lane", F.pmod(F.xxhash64(unit), "lanes")).drop("lanes")

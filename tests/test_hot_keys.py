@@ -11,6 +11,7 @@ from kerbstone.operators.arcs import mark_known, short_routes
 from kerbstone.operators.balancing import smote
 from kerbstone.operators.estimates import check_consistency
 from kerbstone.operators.joins import salted_lookup
+from kerbstone.operators.lanes import Lanes
 from kerbstone.operators.regions import RegionalNetwork
 from kerbstone.operators.requests import cheapest_answers
 from kerbstone.runtime import materialize
@@ -98,3 +99,9 @@ def test_checking_estimates_reads_the_arcs_once(spark):
     checked = check_consistency(estimates, arcs.mapInArrow(count_rows, arcs.schema)).collect()
     assert [row.is_consistent for row in checked] == [True] * 51
     assert rows_read.value == 50
+
+
+def test_work_that_cannot_be_divided_gets_one_copy_of_its_data(spark):
+    work = spark.range(2000).selectExpr("if(id < 1000, 'single', 'many') AS region", "greatest(id, 999) AS tree")
+    copies = Lanes(work, "region", "tree", 100).copied(work.select("region").distinct())
+    assert_rows(copies.groupBy("region").count(), [("single", 1), ("many", 10)])
