@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -188,3 +189,32 @@ def test_a_row_travels_once_per_bundle_and_lanes_change_no_neighbor(spark, monke
     found = tuples(neighbors.class_neighbors(points, "id", "class", exact=False))
     monkeypatch.setattr(neighbor_cells, "PROBES_PER_LANE", 3000)
     assert_rows(neighbors.class_neighbors(points, "id", "class", exact=False), found)
+
+
+def test_blocks_are_compressed_before_they_are_copied(spark):
+    vector = "transform(sequence(1, 20), axis -> sqrt(pmod(xxhash64(id, axis), 3) + axis)) AS features"
+    points = materialize(spark.range(4000).selectExpr("id", "'a' AS class", vector, "true AS asks"))
+    (size,) = neighbor_blocks.hosted_blocks(points).selectExpr("sum(length(vectors))").first()
+    assert size < 4000 * 20 * 8 / 5
+
+
+def test_samples_between_the_same_parents_travel_as_one_row(spark, monkeypatch):
+    stored = []
+
+    def recorded(frame):
+        stored.append(materialize(frame))
+        return stored[-1]
+
+    monkeypatch.setattr("kerbstone.operators.balancing.materialize", recorded)
+    rows = [(number, "pair" if number < 2 else "big", [float(number)]) for number in range(204)]
+    assert_balanced_by_interpolation(tuples(smote(spark.createDataFrame(rows, POINTS), "id", "kind")), rows)
+    assert sum(table.count() for table in stored) == 4
+
+
+def test_oversampling_leaves_no_scratch_tables(spark, small_dir, output_dir, tmp_path, monkeypatch):
+    scratch = tmp_path / "shared"
+    monkeypatch.setattr("kerbstone.runtime.shared_folder", lambda _: str(scratch))
+    monkeypatch.setattr("kerbstone.runtime._state.by_application", {})
+    assert sampling.smote_oversample(spark, small_dir, output_dir).where("is_synthetic").count()
+    left = {name for path in scratch.rglob("*.parquet") for name in pq.read_schema(path).names}
+    assert scratch.is_dir() and not left & {"features", "base_id"}
