@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kerbstone.functions import network as arithmetic
 from kerbstone.functions.network import DENSE, RELU, Layer, Network, backpropagate, cross_entropy
 from kerbstone.operators import epochs
 from kerbstone.operators.classifier import Classifier
@@ -212,3 +213,17 @@ def test_many_replicas_are_averaged_before_they_are_collected(rings, monkeypatch
     monkeypatch.setattr(epochs, "MAX_COLLECTED_STATES", 12)
     direct = train(rings, 3, plan)
     assert merged.history == direct.history and np.array_equal(merged.best.weights, direct.best.weights)
+
+
+def test_shards_of_indicator_features_are_kept_small(spark):
+    rows = spark.range(4000).selectExpr(
+        "id AS identity",
+        "transform(sequence(0, 99), slot -> if(slot = id % 100, 9.9D, -0.1D)) AS features",
+        "int(id % 2) AS label",
+        "1D AS weight",
+        "id < 400 AS is_validation",
+    )
+    shards = epochs.Shards.pack(rows, epochs.Layout(2, 1), seed=1)
+    (size,) = shards.stored.selectExpr("sum(length(training) + length(validation))").first()
+    shards.release()
+    assert size < 4000 * 102 * 4 / 5
