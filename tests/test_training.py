@@ -227,3 +227,14 @@ def test_shards_of_indicator_features_are_kept_small(spark):
     (size,) = shards.stored.selectExpr("sum(length(training) + length(validation))").first()
     shards.release()
     assert size < 4000 * 102 * 4 / 5
+
+
+def test_one_gate_does_the_work_of_a_relu_and_the_dropout_after_it():
+    x, run = np.random.default_rng(5).standard_normal((2, 64, 32), np.float32), DEEP.hidden[2:4]
+
+    def gate(layers):
+        return arithmetic._gate(layers, [np.random.default_rng(number) for number in range(2)], x)
+
+    assert np.array_equal(x * gate(run), np.maximum(x, 0) * gate(run[1:]))
+    assert np.mean(gate(run[1:]) == 0) == pytest.approx(0.3, abs=0.03)
+    assert np.mean(gate(run[1:])) == pytest.approx(1, abs=0.04)
