@@ -238,3 +238,11 @@ def test_one_gate_does_the_work_of_a_relu_and_the_dropout_after_it():
     assert np.array_equal(x * gate(run), np.maximum(x, 0) * gate(run[1:]))
     assert np.mean(gate(run[1:]) == 0) == pytest.approx(0.3, abs=0.03)
     assert np.mean(gate(run[1:])) == pytest.approx(1, abs=0.04)
+
+
+def test_batches_that_are_gathered_together_keep_their_rows(monkeypatch):
+    monkeypatch.setattr(epochs, "GATHERED_STEPS", 3)
+    cells, order = np.arange(150, dtype=np.float32).reshape(50, 3), np.random.default_rng(6).permutation(50)
+    firsts = range(8, 50, 4)
+    labels = [batch[1].tolist() for batch in epochs._batches([cells], [order], firsts)]
+    assert labels == [[cells[order[first : first + 4], 1].tolist()] for first in firsts]
