@@ -3,7 +3,8 @@
 A component that fits is a region as it stands, and a larger one is contracted. In each pass every group of
 places names a leader, itself or a well-linked neighbour, by a hash that changes from pass to pass. Groups with
 the same leader merge, which leaves about a third of them (Lacki et al., "Connected components at scale via local
-contractions", 2018). Passes are plain joins and aggregations, so regions depend on the network alone.
+contractions", 2018). Passes are plain joins and aggregations, so regions depend on the network alone. Where the
+component has *hubs*, places with many arcs, the pieces that only hubs hold together merge at once before those passes.
 
 A group's size is the number of arc ends in it. A link's strength is the sum of ``1 / weight`` over its arcs,
 so groups joined by many short roads merge first: towns stay whole, and borders fall on few, long roads.
@@ -21,14 +22,15 @@ from kerbstone.functions.vectors import flat_rows
 from kerbstone.operators.arcs import list_places
 from kerbstone.operators.components import component_labels
 from kerbstone.operators.joins import salted_lookup
-from kerbstone.runtime import materialize, materialize_counted, release, union_all
+from kerbstone.runtime import in_parallel, materialize, materialize_counted, release, union_all
 
 # The arc ends in one region. A task holds one region in memory, with its halo.
 REGION_SIZE = 100_000
-# A halo reaches this many arcs beyond the border, but not to places with many neighbours.
+# A place with more arc ends than this is a hub.
+MAX_QUIET_ENDS = 32
+# A halo reaches this many arcs beyond the border, but neither to a hub nor from one.
 HALO_HOPS = 16
 HOPS_PER_JOB = 4
-MAX_HALO_DEGREE = 16
 
 Roads = dict[str, list[tuple[str, float]]]
 
@@ -47,6 +49,7 @@ class RegionalNetwork:
     regions: DataFrame
     spans: DataFrame
     halo: DataFrame | None
+    has_crossings: bool
 
     @classmethod
     def build(cls, arcs: DataFrame, region_size: int = REGION_SIZE) -> RegionalNetwork:
@@ -56,23 +59,26 @@ class RegionalNetwork:
         release(arcs)
         oversized = labelled.groupBy("region").count().where(2 * F.col("count") > region_size)
         oversized, any_oversized = materialize_counted(oversized)
+        whole = [*_ARC[:-1], "region AS dst_region", "region AS territory", "true AS has_src", "true AS has_dst"]
         if not any_oversized:
-            whole = ["region AS dst_region", "region AS territory", "true AS has_src", "true AS has_dst"]
-            return cls(components, labelled.selectExpr("*", *whole), None)
-
-        cut = _contract(salted_lookup(labelled, oversized, ["region"], ["src", "dst"], "inner"), region_size)
+            return cls(components, labelled.selectExpr(whole), None, False)
+
+        marked = salted_lookup(labelled, oversized, ["region"], ["src", "dst"])
+        large = materialize(marked.where("count IS NOT NULL").select("src", "dst", "weight"))
+        sizes = large.selectExpr("stack(2, src, dst) AS member").groupBy("member").agg(F.count("*").alias("size"))
+        sizes, any_hubs = materialize_counted(sizes, f"size > {MAX_QUIET_ENDS}")
+        hubs = materialize(sizes.where(F.col("size") > MAX_QUIET_ENDS)) if any_hubs else None
+        cut = _contract(large, sizes, hubs, region_size)
         sized = salted_lookup(components.toDF("member", "region"), oversized, ["region"], ["member"])
-        regions = materialize(sized.where("count IS NULL").select("member", "region").union(cut))
-        located = _with_group(_with_group(labelled, "src", regions, "region"), "dst", regions, "dst_region")
-        located = materialize(located)
-        halo = _halo(located, 2 * region_size // MAX_HALO_DEGREE)
-        spans = materialize(_spans(located, halo))
-        release(components, labelled, cut, located)
-        return cls(regions, spans, halo)
-
-    @property
-    def has_crossings(self) -> bool:
-        return self.halo is not None
+        regions, located = in_parallel(
+            large.sparkSession,
+            lambda: materialize(sized.where("count IS NULL").select("member", "region").union(cut)),
+            lambda: materialize(_with_group(_with_group(large, "src", cut, "region"), "dst", cut, "dst_region")),
+        )
+        halo = _halo(_between_hubs(located, hubs), 4 * region_size // MAX_QUIET_ENDS)
+        spans = materialize(marked.where("count IS NULL").selectExpr(whole).unionByName(_spans(located, halo)))
+        release(components, labelled, large, sizes, cut, located, *filter(None, [hubs]))
+        return cls(regions, spans, halo, True)
 
     def reversed(self) -> RegionalNetwork:
         """The same regions with every arc turned around."""
@@ -142,10 +148,21 @@ def _with_group(rows: DataFrame, column: str, groups: DataFrame, name: str) -> D
     return joined.select(*rows.columns, "_group").withColumn(name, F.coalesce("_group", column)).drop("_group")
 
 
-def _contract(arcs: DataFrame, limit: int) -> DataFrame:
-    """``(member, group)`` for groups up to the size ``limit``, each named by its smallest place."""
-    links, count = materialize_counted(arcs.selectExpr("src", "dst", "1 / weight AS strength", "1L AS arcs"))
-    passes = []
+def _between_hubs(arcs: DataFrame, hubs: DataFrame | None) -> DataFrame:
+    """The arcs that touch no hub."""
+    for end in ("src", "dst") if hubs else ():
+        marked = salted_lookup(arcs, hubs.toDF(end, "_ends"), [end], ["src", "dst"])
+        arcs = marked.where("_ends IS NULL").select(arcs.columns)
+    return arcs
+
+
+def _contract(arcs: DataFrame, sizes: DataFrame, hubs: DataFrame | None, limit: int) -> DataFrame:
+    """``(member, group)`` for groups up to the size ``limit``, each named by one of its places."""
+    links, passes = arcs.selectExpr("src", "dst", "1 / weight AS strength", "1L AS arcs"), []
+    if hubs:
+        passes.append(_merge_pieces(_between_hubs(arcs, hubs), sizes, limit))
+        links = _relink(links, passes[0])
+    links, count = materialize_counted(links)
     while True:
         groups, merges = _merge_by_leader(links, limit, len(passes))
         passes.append(groups)
@@ -164,6 +181,17 @@ def _contract(arcs: DataFrame, limit: int) -> DataFrame:
     return groups
 
 
+def _merge_pieces(arcs: DataFrame, sizes: DataFrame, limit: int) -> DataFrame:
+    """The stored ``(member, group)`` for all of ``sizes``: a group is a component of ``arcs`` that fits, or a place."""
+    labels = component_labels(arcs)
+    members = materialize(_with_group(sizes, "member", labels, "piece"))
+    oversized = materialize(members.groupBy("piece").agg(F.sum("size").alias("total")).where(F.col("total") > limit))
+    joined = salted_lookup(members, oversized, ["piece"], ["member"])
+    groups = materialize(joined.selectExpr("member", "if(total IS NULL, piece, member) AS group"))
+    release(labels, members, oversized)
+    return groups
+
+
 def _merge_by_leader(links: DataFrame, limit: int, salt: int) -> tuple[DataFrame, int]:
     """One pass: the stored ``(member, group)``, and how many members joined another."""
     ends = links.selectExpr("stack(2, src, dst, dst, src) AS (member, other)", "strength", "arcs")
@@ -189,13 +217,17 @@ def _relink(links: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.agg(F.sum("strength").alias("strength"), F.sum("arcs").alias("arcs"))
 
 
-def _halo(arcs: DataFrame, limit: int) -> DataFrame:
-    """For each ``region``, up to ``limit`` of the nearest ``place``s outside it, directions ignored."""
+def _halo(arcs: DataFrame, limit: int) -> DataFrame | None:
+    """For each ``region``, up to ``limit`` of the nearest ``place``s outside it, directions ignored.
+
+    There is no halo if none of ``arcs`` crosses a border.
+    """
+    if arcs.where("region != dst_region").isEmpty():
+        return None
     ends = arcs.selectExpr(
         "stack(2, src, region, dst, dst_region, dst, dst_region, src, region) AS (place, region, other, other_region)"
-    ).distinct()
-    quiet = ends.groupBy("place").count().where(F.col("count") <= MAX_HALO_DEGREE).selectExpr("place AS other")
-    steps = materialize(salted_lookup(ends, quiet, ["other"], ["place"], "inner"))
+    )
+    steps = materialize(ends.distinct())
     nearest_first = F.row_number().over(Window.partitionBy("region").orderBy("hops", "place"))
     halo, size = steps.where("region != other_region").selectExpr("region", "other AS place", "1 AS hops"), None
     for first in range(1, HALO_HOPS, HOPS_PER_JOB):
@@ -215,7 +247,10 @@ def _halo(arcs: DataFrame, limit: int) -> DataFrame:
     return halo
 
 
-def _spans(arcs: DataFrame, halo: DataFrame) -> DataFrame:
+def _spans(arcs: DataFrame, halo: DataFrame | None) -> DataFrame:
+    if halo is None:
+        held = arcs.selectExpr(*_ARC, "explode(array_distinct(array(region, dst_region))) AS territory")
+        return held.selectExpr("*", "territory = region AS has_src", "territory = dst_region AS has_dst")
     holders = []
     for end, owner in (("src", "region"), ("dst", "dst_region")):
         near = arcs.join(halo.selectExpr(f"place AS {end}", "region AS territory"), end)

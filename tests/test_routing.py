@@ -9,7 +9,7 @@ from collections import Counter
 
 import pytest
 
-from kerbstone.operators import cost_trees, lanes, routing
+from kerbstone.operators import cost_trees, lanes, regions, routing
 from kerbstone.operators.arcs import arcs_from_adjacency, arcs_from_lines, reverse
 from kerbstone.operators.estimates import estimates_from_maps
 from kerbstone.operators.regions import RegionalNetwork, connected_components
@@ -254,3 +254,36 @@ def test_rerouting_upserts_the_changed_answers(spark, awkward_dir, output_dir):
     )
     assert changed
     assert_rows(stored, [(number, *answer[2:]) for number, answer in expected.items() if answer[1] != "invalid"])
+
+
+def towns_joined_by_a_busy_hub(sides: list[int]) -> list[tuple[str, str, float]]:
+    chance = random.Random(7)
+    towns = [grid_town(chance, side, f"town{number}-") for number, side in enumerate(sides)]
+    gates = [gate for town in towns for gate in places_of(town)[:3]]
+    spokes = [(*ends, 2.0) for gate in gates for ends in itertools.permutations([gate, "hub"])]
+    return [*itertools.chain(*towns), *spokes, ("leaf", "hub", 1.0), ("island", "shore", 1.0)]
+
+
+def test_towns_that_only_a_hub_joins_take_one_pass_and_share_no_arcs(spark, monkeypatch):
+    arcs, merge, passes = towns_joined_by_a_busy_hub([4] * 8), regions._merge_by_leader, []
+
+    def counted(*arguments):
+        passes.append(merge(*arguments))
+        return passes[-1]
+
+    monkeypatch.setattr(regions, "_merge_by_leader", counted)
+    network = RegionalNetwork.build(spark.createDataFrame(arcs, ARCS), region_size=110)
+    local = network.spans.where("src != 'hub' AND dst != 'hub'").select("src", "dst", "weight")
+    assert_rows(local, [arc for arc in arcs if "hub" not in arc])
+    assert len(passes) == 1
+
+
+@pytest.mark.parametrize("largest_side", [3, 6])
+def test_searches_through_a_busy_hub_equal_sequential_ones(spark, largest_side):
+    arcs = towns_joined_by_a_busy_hub([largest_side, 3, 3, 3, 3, 3])
+    graph, places = adjacency(arcs), places_of(arcs)
+    pairs = list(itertools.product(places, ["hub", "leaf", "shore", "town0-7", "town4-8"]))
+    network = RegionalNetwork.build(spark.createDataFrame(arcs, ARCS), region_size=150)
+    found = routing.find_routes(network, spark.createDataFrame([(*pair, False) for pair in pairs], WANTED))
+    answers = [(*pair, False, *search(graph, *pair)) for pair in pairs]
+    assert_rows(found, [answer for answer in answers if answer[3]])
