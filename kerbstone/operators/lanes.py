@@ -21,12 +21,15 @@ class Lanes:
 
     Rows with the same ``unit`` stay together, so a key gets about as many lanes as it has units at most.
     The data that the work of a key needs, which must be of bounded size, is copied to each of its lanes;
-    keys without work get no copy.
+    keys without work get no copy. Further copies gain nothing once every task has one, so from then on the
+    lanes of a key fill up to ``max_rows_per_lane``.
     """
 
-    def __init__(self, work: DataFrame, key: str, unit: str, rows_per_lane: int):
+    def __init__(self, work: DataFrame, key: str, unit: str, rows_per_lane: int, max_rows_per_lane: int | None = None):
         units = F.greatest(F.approx_count_distinct(F.xxhash64(unit), rsd=0.2), F.lit(1))
-        counts = work.groupBy(key).agg(F.least(F.ceil(F.count("*") / rows_per_lane), units).alias("lanes"))
+        wanted, needed = (F.ceil(F.count("*") / rows) for rows in (rows_per_lane, max_rows_per_lane or rows_per_lane))
+        useful = F.greatest(needed, F.lit(task_count(work.sparkSession)))
+        counts = work.groupBy(key).agg(F.least(wanted, useful, units).alias("lanes"))
         self._key = key
         self._counts, self._very_hot_keys = materialize_counted(counts, f"lanes > {MAX_FAN_OUT}")
         self._work = work.join(self._counts, key).withColumn("lane", F.pmod(F.xxhash64(unit), "lanes")).drop("lanes")

@@ -40,6 +40,7 @@ from kerbstone.operators.regions import RegionalNetwork, Roads, read_interior
 from kerbstone.runtime import materialize, materialize_counted, release
 
 ROWS_PER_LANE = 1000
+MAX_ROWS_PER_LANE = 16_000
 
 _TURN = "array<struct<priority: double, cost: double, place: string>>"
 # A search is its start and, if it is guided, the goal whose estimates guide it. It has ``goals`` goals.
@@ -116,7 +117,7 @@ class RegionalSearch:
         """Step 1: bring the entering routes together with their region's goals, arcs and estimates."""
         local_goals = goals.join(entering, _VISIT, "left_semi")
         visits = entering.select(_OFFER).unionByName(local_goals).withColumn("guide", F.col("search.guide"))
-        lanes = Lanes(visits, "region", "search", ROWS_PER_LANE)
+        lanes = Lanes(visits, "region", "search", ROWS_PER_LANE, MAX_ROWS_PER_LANE)
         shared = lanes.copied(self.network.interior())
         if self.estimates is not None:
             shared = shared.unionByName(lanes.copied(self.estimates, only_for="guide"), allowMissingColumns=True)

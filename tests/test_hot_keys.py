@@ -105,3 +105,9 @@ def test_work_that_cannot_be_divided_gets_one_copy_of_its_data(spark):
     work = spark.range(2000).selectExpr("if(id < 1000, 'single', 'many') AS region", "greatest(id, 999) AS tree")
     copies = Lanes(work, "region", "tree", 100).copied(work.select("region").distinct())
     assert_rows(copies.groupBy("region").count(), [("single", 1), ("many", 10)])
+
+
+def test_lanes_fill_up_once_every_task_has_a_copy(spark):
+    work = spark.range(5050).selectExpr("if(id < 50, 'calm', if(id < 1050, 'busy', 'packed')) AS region", "id AS trip")
+    copies = Lanes(work, "region", "trip", 10, max_rows_per_lane=100).copied(work.select("region").distinct())
+    assert_rows(copies.groupBy("region").count(), [("calm", 5), ("busy", 16), ("packed", 40)])
