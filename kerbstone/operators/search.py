@@ -98,12 +98,14 @@ class RegionalSearch:
         Only the tables of the latest round are kept.
         """
         spent: list[DataFrame] = []
+        known = self._entry_estimates()
         while True:
-            ledger, stale = materialize_counted(_compare_offers(self._offers(reached), explored, reached), "is_stale")
+            offers = self._offers(reached, known)
+            ledger, stale = materialize_counted(_compare_offers(offers, explored, reached), "is_stale")
             release(*spent)
             if not stale:
                 results = materialize(reached.where("kind != 'exit'"))
-                release(ledger, reached)
+                release(ledger, reached, *filter(None, [known]))
                 return results
             revisits = materialize(ledger.where("is_stale").select(_VISIT).distinct())
             running = _searches(revisits, "is_running")
@@ -124,7 +126,17 @@ class RegionalSearch:
         schema = StructType.fromDDL(_REACHED)
         return lanes.apply(shared, partial(_explore_lane, to_arrow_schema(schema), self.slack, self.budget), schema)
 
-    def _offers(self, reached: DataFrame) -> DataFrame:
+    def _entry_estimates(self) -> DataFrame | None:
+        """The stored estimates of the places at which territories are entered, which are all that offers need."""
+        if self.estimates is None:
+            return None
+        entries = materialize(self.network.spans.where("NOT has_src").selectExpr("dst AS place").distinct())
+        own = self.estimates.where("is_own").select("guide", "place", "estimate")
+        known = materialize(salted_lookup(own, entries, ["place"], ["guide"], "inner"))
+        release(entries)
+        return known
+
+    def _offers(self, reached: DataFrame, known: DataFrame | None) -> DataFrame:
         """Step 2: the exits, each extended by the arcs that enter a territory from there."""
         onward = self.network.onward(reached.where("kind = 'exit'"))
         offers = onward.where("NOT array_contains(route, dst)").selectExpr(
@@ -138,8 +150,7 @@ class RegionalSearch:
             "turn",
         )
         estimate = "double('inf')"
-        if self.estimates is not None:
-            known = self.estimates.where("is_own").select("guide", "place", "estimate")
+        if known is not None:
             offers = salted_lookup(offers, known, ["guide", "place"], ["search"])
             estimate = f"coalesce(estimate, {estimate})"
         key = F.expr(f"struct(cost + if(guide IS NULL, 0, {estimate}) AS priority, cost, place)")

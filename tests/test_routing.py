@@ -13,6 +13,7 @@ from kerbstone.operators import cost_trees, lanes, regions, routing
 from kerbstone.operators.arcs import arcs_from_adjacency, arcs_from_lines, reverse
 from kerbstone.operators.estimates import estimates_from_maps
 from kerbstone.operators.regions import RegionalNetwork, connected_components
+from kerbstone.operators.search import RegionalSearch
 from kerbstone.plans import roads, roads_sql, routes, routes_sql
 from kerbstone.sources.tables import Outputs
 from tests.brute_force import adjacency, search
@@ -287,3 +288,11 @@ def test_searches_through_a_busy_hub_equal_sequential_ones(spark, largest_side):
     found = routing.find_routes(network, spark.createDataFrame([(*pair, False) for pair in pairs], WANTED))
     answers = [(*pair, False, *search(graph, *pair)) for pair in pairs]
     assert_rows(found, [answer for answer in answers if answer[3]])
+
+
+def test_offers_look_only_among_the_estimates_of_entry_places(spark):
+    arcs = towns_joined_by_a_busy_hub([4] * 8)
+    network = RegionalNetwork.build(spark.createDataFrame(arcs, ARCS), region_size=110)
+    listed = spark.createDataFrame([("hub", place, 1.0) for place in places_of(arcs)], ESTIMATES)
+    known = RegionalSearch(network, network.cover(listed.withColumnRenamed("goal", "guide")))._entry_estimates()
+    assert_rows(known.select("place"), {(arc[1],) for arc in arcs if "hub" in arc})
