@@ -246,3 +246,31 @@ def test_batches_that_are_gathered_together_keep_their_rows(monkeypatch):
     firsts = range(8, 50, 4)
     labels = [batch[1].tolist() for batch in epochs._batches([cells], [order], firsts)]
     assert labels == [[cells[order[first : first + 4], 1].tolist()] for first in firsts]
+
+
+@pytest.mark.parametrize("plan", [DEEP, COMPACT])
+def test_masks_are_drawn_for_many_batches_at_once_and_training_ends_as_without(plan, monkeypatch):
+    random, size = np.random.default_rng(7), plan.batch_size
+    rows = 40 * size + 5
+    cells = np.hstack([random.standard_normal((rows, 5)), random.integers(0, 3, (rows, 2))], dtype=np.float32)
+    start = epochs.Optimizer.start(Network.initial(5, plan.hidden, 3, seed=1))
+    network, stream = start.network, np.random.default_rng([42, 1, 0])
+    weights, (momentum, energy, gradient) = network.weights.copy(), np.zeros((3, len(network.weights)), np.float32)
+    for step, picked in enumerate(np.split(cells[stream.permutation(rows)], range(size, rows, size)), 1):
+        views = network.tensors(weights[None]), network.tensors(gradient[None])
+        backpropagate(network.layers, *views, epochs._columns(picked[None]), stream)
+        momentum += (gradient - momentum) * (1 - 0.9)
+        energy += (gradient * gradient - energy) * (1 - 0.999)
+        weights -= momentum * (0.01 * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)) / (np.sqrt(energy) + 1e-7)
+
+    draw, batches = arithmetic._dropout_masks, []
+
+    def counted(dropouts, randoms, count):
+        batches.append(count)
+        return draw(dropouts, randoms, count)
+
+    monkeypatch.setattr(arithmetic, "_dropout_masks", counted)
+    monkeypatch.setattr(epochs, "ADAM_BLOCK", 1000)
+    ((_, state),) = epochs._train(start, epochs.Lesson(1, 0.01, size, 42), [0], [cells])
+    assert batches[:3] == [16, 16, 8]
+    assert np.array_equal(state, [weights, momentum, energy])
