@@ -144,3 +144,12 @@ def test_a_foreign_table_with_clashing_names_and_a_compound_key(spark, output_di
     rows = classification.classify(table, task, Outputs(spark, output_dir)).toPandas()
     assert list(rows.columns) == ["shop no", "till", "class_name", "split_name", "p_0", "p_1", "predicted"]
     assert (rows.predicted == rows.class_name).all()
+
+
+def test_training_rows_are_picked_without_cleaning_the_label_for_every_cut_point(spark):
+    table = spark.range(500).selectExpr("id", "concat(' kind', id % 5) AS kind")
+    task = Task.from_config({"method": "one_hot", "keys": ["id"], "label": {"source": "kind", "strip": True}})
+    labelled, split = task.label.labelled(table), classification.fit_split(table, task)
+    rows = classification._training_rows(labelled, split).select("id")
+    assert_rows(rows, tuples(split.assign(labelled).where("split_name = 'train'").select("id")))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("trim(") <= 2

@@ -274,3 +274,17 @@ def test_masks_are_drawn_for_many_batches_at_once_and_training_ends_as_without(p
     ((_, state),) = epochs._train(start, epochs.Lesson(1, 0.01, size, 42), [0], [cells])
     assert batches[:3] == [16, 16, 8]
     assert np.array_equal(state, [weights, momentum, energy])
+
+
+def test_a_core_gets_one_task_for_several_stacks_of_replicas(spark, rings):
+    cores = spark.sparkContext.defaultParallelism
+    shards = epochs.Shards.pack(rings, epochs.Layout(2 * cores * epochs.STACKED_REPLICAS, 1), seed=1)
+    tasks = shards.rounds[0].rdd.getNumPartitions()
+    shards.release()
+    assert tasks == cores
+
+
+def test_rows_of_a_known_width_are_counted_without_reading_their_features(rings):
+    unreadable = rings.withColumn("features", F.expr("if(identity < 0, features, raise_error('read'))"))
+    with pytest.raises(ValueError, match="one validation row"):
+        train(unreadable.where("NOT is_validation"), 3, width=2)
