@@ -218,3 +218,12 @@ def test_oversampling_leaves_no_scratch_tables(spark, small_dir, output_dir, tmp
     assert sampling.smote_oversample(spark, small_dir, output_dir).where("is_synthetic").count()
     left = {name for path in scratch.rglob("*.parquet") for name in pq.read_schema(path).names}
     assert scratch.is_dir() and not left & {"features", "base_id"}
+
+
+@pytest.mark.parametrize("pile", [5, 6, 50])
+def test_only_rows_in_piles_are_ranked_among_their_copies(spark, pile):
+    rows = spark.range(100 + pile).selectExpr("id", "'a' AS class", "array(double(least(id div 2, 50))) AS features")
+    kept, piles = neighbors._first_copies(rows, 6)
+    ranked = [(100 + index, index + 1 if pile >= 6 else 1) for index in range(min(pile, 6))]
+    assert_rows(kept.select("id", "copy_no"), [*[(number, 1) for number in range(100)], *ranked])
+    assert piles == (pile >= 6)
