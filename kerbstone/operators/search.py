@@ -20,14 +20,16 @@ so neither a long search nor a popular region can overload a task.
 from __future__ import annotations
 
 import heapq
+import itertools
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -37,7 +39,7 @@ from kerbstone.functions.vectors import flat_rows
 from kerbstone.operators.joins import salted_lookup
 from kerbstone.operators.lanes import Lanes
 from kerbstone.operators.regions import RegionalNetwork, Roads, read_interior
-from kerbstone.runtime import materialize, materialize_counted, release
+from kerbstone.runtime import in_parallel, materialize, materialize_counted, release, union_all
 
 ROWS_PER_LANE = 1000
 MAX_ROWS_PER_LANE = 16_000
@@ -95,25 +97,35 @@ class RegionalSearch:
     def _follow_exits(self, reached: DataFrame, explored: DataFrame, goals: DataFrame) -> DataFrame:
         """Repeat the three steps for the searches that are not over, and return everyone's goals and halts.
 
-        Only the tables of the latest round are kept.
+        A search that is over has its results set aside and takes no part in later rounds. Of the other tables,
+        only those of the latest round are kept.
         """
         spent: list[DataFrame] = []
-        known = self._entry_estimates()
+        results: list[DataFrame] = []
+        spark, known = goals.sparkSession, self._entry_estimates()
+        explored = _with_search(explored, _searches(reached.where("kind = 'exit'"), "has_exits")).where("has_exits")
         while True:
             offers = self._offers(reached, known)
             ledger, stale = materialize_counted(_compare_offers(offers, explored, reached), "is_stale")
             release(*spent)
             if not stale:
-                results = materialize(reached.where("kind != 'exit'"))
+                results.append(materialize(reached.where("kind != 'exit'")))
                 release(ledger, reached, *filter(None, [known]))
-                return results
+                return union_all(results)
             revisits = materialize(ledger.where("is_stale").select(_VISIT).distinct())
-            running = _searches(revisits, "is_running")
-            kept = _with_search(reached, running).where("is_running OR kind != 'exit'").drop("is_running")
+            fresh = materialize(self._explore(ledger.where("is_stale AND is_offered"), goals))
+            # A search that gained no exit and lost no report would only make the same offers again.
+            changes = fresh.where("kind = 'exit'").unionByName(reached.join(revisits, _VISIT, "left_semi"))
+            running, any_running = materialize_counted(_searches(changes, "is_running"))
+            marked = _with_search(reached.join(revisits, _VISIT, "left_anti").unionByName(fresh), running)
+            spent = [ledger, revisits, reached, fresh, running]
+            parts = [marked.where(part) for part in ("is_running IS NULL AND kind != 'exit'", "is_running")]
+            over, reached = in_parallel(spark, *[partial(materialize, part.drop("is_running")) for part in parts])
+            results.append(over)
+            if not any_running:
+                release(*spent, reached, *filter(None, [known]))
+                return union_all(results)
             explored = _with_search(ledger, running).where("is_running AND if(is_stale, is_offered, was_explored)")
-            fresh = self._explore(ledger.where("is_stale AND is_offered"), goals)
-            spent = [ledger, revisits, reached]
-            reached = materialize(kept.join(revisits, _VISIT, "left_anti").unionByName(fresh))
 
     def _explore(self, entering: DataFrame, goals: DataFrame) -> DataFrame:
         """Step 1: bring the entering routes together with their region's goals, arcs and estimates."""
@@ -206,10 +218,10 @@ class _Visit:
     goals_here: set[str] = field(default_factory=set)
     all_goals: int = 0
 
-    def report(self, events: Iterator[Event], exits: set[str], budget: float) -> Iterator[tuple]:
-        """Place, cost, route, turn and kind of the events that matter outside, for as long as any can."""
+    def report(self, events: Iterable[tuple[int, Event]], exits: set[str], budget: float) -> Iterator[tuple]:
+        """Place, cost, route, turn and kind of the numbered events that matter outside, for as long as any can."""
         pending, has_all_goals = set(self.goals_here), len(self.goals_here) == self.all_goals
-        for used, (turn, route, cost, settles) in enumerate(events):
+        for used, (turn, route, cost, settles) in events:
             place = route[-1]
             if used >= budget:
                 yield place, cost, route, turn, "halt"
@@ -233,24 +245,80 @@ def _explore_lane(schema: pa.Schema, slack: float, budget: float, visits: pa.Tab
 
     region, rows = visits["region"][0].as_py(), []
     for (start, guide), visit in _read_visits(visits).items():
-        events = _in_turn(visit.entering, roads, None if guide is None else estimates[guide], visit.goals_here, slack)
+        remaining = None if guide is None else estimates[guide]
+        if len(visit.entering) == 1 and not slack:
+            events = _from_entry(visit.entering[0], roads, remaining, visit.goals_here, exits, budget)
+        else:
+            events = enumerate(_in_turn(visit.entering, roads, remaining, visit.goals_here, slack))
         rows += [((start, guide), visit.all_goals, region, *found) for found in visit.report(events, exits, budget)]
     return pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
 def _read_visits(rows: pa.Table) -> dict[tuple[str, str | None], _Visit]:
     visits: dict[tuple[str, str | None], _Visit] = defaultdict(_Visit)
-    for row in rows.to_pylist():
-        visit = visits[row["search"]["start"], row["search"]["guide"]]
-        if row["route"] is None:
-            visit.goals_here.add(row["place"])
-        else:
-            turn = tuple(tuple(key.values()) for key in row["turn"])
-            visit.entering.append((turn, tuple(row["route"]), row["cost"], True))
-            visit.all_goals = row["goals"]
+    rows = rows.flatten()
+    goals, offers = rows.filter(rows["route"].is_null()), rows.filter(rows["route"].is_valid())
+    for start, guide, place in flat_rows(goals, "search.start", "search.guide", "place"):
+        visits[start, guide].goals_here.add(place)
+    keys = pa.Table.from_struct_array(pc.list_flatten(offers["turn"].combine_chunks()))
+    turns = _regrouped(offers["turn"], flat_rows(keys, *keys.column_names))
+    routes = _regrouped(offers["route"], iter(pc.list_flatten(offers["route"]).to_numpy().tolist()))
+    facts = flat_rows(offers, "search.start", "search.guide", "cost", "goals")
+    for (start, guide, cost, all_goals), turn, route in zip(facts, turns, routes, strict=True):
+        visit = visits[start, guide]
+        visit.entering.append((turn, route, cost, True))
+        visit.all_goals = all_goals
     return visits
 
 
+def _regrouped(lists: pa.ChunkedArray, items: Iterator) -> list[tuple]:
+    """``items`` cut into tuples with the lengths of ``lists``."""
+    return [tuple(itertools.islice(items, length)) for length in pc.list_value_length(lists).to_numpy().tolist()]
+
+
+def _from_entry(
+    entry: Event, roads: Roads, remaining: Mapping[str, float] | None, goals: set[str], exits: set[str], budget: float
+) -> Iterator[tuple[int, Event]]:
+    """Those numbered events of ``_in_turn`` that reach a goal, an exit or the budget, for a single entering route.
+
+    From one entry, a plain best-first search already settles places in the order of their turns. So the queue
+    holds only keys, and a turn is worked out for just the few routes that are reported. The search ends
+    with the region's last goal or exit.
+    """
+    turn, entering, cost, _ = entry
+    waiting: list[Key] = [(cost, cost, entering[-1])]
+    settled: dict[str, Key] = {}
+    ceilings: dict[str, float] = {}
+    # Per waiting place, the best route to it without that place itself.
+    approaches = {entering[-1]: entering[:-1]}
+    unreported = len(exits) + len(goals - exits)
+    while waiting and unreported:
+        _, cost, end = key = heapq.heappop(waiting)
+        if end in settled:
+            continue
+        settled[end], ceilings[end], route = key, -math.inf, approaches.pop(end) + (end,)
+        if end in goals or end in exits or len(settled) > budget:
+            keys = [*turn, *map(settled.get, route[len(entering) :])]
+            yield len(settled) - 1, (_turn_of(keys), route, cost, True)
+            unreported -= 1
+        for place, weight in roads.get(end, ()):
+            total, ceiling = cost + weight, ceilings.get(place)
+            if ceiling is None or total < ceiling:
+                ceilings[place], approaches[place] = total, route
+                priority = total if remaining is None else total + remaining.get(place, math.inf)
+                heapq.heappush(waiting, (priority, total, place))
+            elif total == ceiling and route + (place,) < approaches[place] + (place,):
+                approaches[place] = route
+
+
+def _turn_of(keys: Sequence[Key]) -> Turn:
+    peaks: list[Key] = []
+    for key in reversed(keys):
+        if not peaks or key > peaks[-1]:
+            peaks.append(key)
+    return tuple(reversed(peaks))
+
+
 def _in_turn(
     waiting: list[Event], roads: Roads, remaining: Mapping[str, float] | None, goals: set[str], slack: float
 ) -> Iterator[Event]:

@@ -13,7 +13,7 @@ from kerbstone.operators import cost_trees, lanes, regions, routing
 from kerbstone.operators.arcs import arcs_from_adjacency, arcs_from_lines, reverse
 from kerbstone.operators.estimates import estimates_from_maps
 from kerbstone.operators.regions import RegionalNetwork, connected_components
-from kerbstone.operators.search import RegionalSearch
+from kerbstone.operators.search import RegionalSearch, _compare_offers, _from_entry, _in_turn
 from kerbstone.plans import roads, roads_sql, routes, routes_sql
 from kerbstone.sources.tables import Outputs
 from tests.brute_force import adjacency, search
@@ -296,3 +296,34 @@ def test_offers_look_only_among_the_estimates_of_entry_places(spark):
     listed = spark.createDataFrame([("hub", place, 1.0) for place in places_of(arcs)], ESTIMATES)
     known = RegionalSearch(network, network.cover(listed.withColumnRenamed("goal", "guide")))._entry_estimates()
     assert_rows(known.select("place"), {(arc[1],) for arc in arcs if "hub" in arc})
+
+
+@pytest.mark.parametrize("guided", [False, True])
+def test_a_search_from_one_entry_gives_just_the_events_at_goals_and_exits(guided):
+    for seed in range(200):
+        chance = random.Random(seed)
+        arcs = grid_town(chance, 6)
+        streets, places = {place: list(onward.items()) for place, onward in adjacency(arcs).items()}, places_of(arcs)
+        remaining = {place: chance.choice([-2.0, 0.0, 1.0, 3.0, 8.0]) for place in places[3:]} if guided else None
+        start, goals, exits = chance.choice(places), set(chance.sample(places, 9)), set(chance.sample(places, 4))
+        entry = chance.choice([(), ((9.0, 1.0, "far"), (4.0, 2.0, start))]), ("far", start), 2.0, True
+        events = enumerate(_in_turn([entry], streets, remaining, goals, 0.0))
+        expected = [(number, event) for number, event in events if event[1][-1] in goals | exits]
+        assert list(_from_entry(entry, streets, remaining, goals, exits, math.inf)) == expected
+
+
+def test_searches_that_end_at_a_hub_compare_their_offers_once(spark, monkeypatch):
+    arcs = [arc for arc in towns_joined_by_a_busy_hub([4] * 12) if arc[0] != "hub"]
+    graph, compared = adjacency(arcs), []
+
+    def recorded(offers, explored, reached):
+        compared.append({start for (start,) in tuples(explored.select("search.start"))})
+        return _compare_offers(offers, explored, reached)
+
+    monkeypatch.setattr("kerbstone.operators.search._compare_offers", recorded)
+    network = RegionalNetwork.build(spark.createDataFrame(arcs, ARCS), region_size=110)
+    wanted = [(place, "hub", False) for place in places_of(arcs)]
+    found = routing.find_routes(network, spark.createDataFrame(wanted, WANTED))
+    answers = [(*ask, *search(graph, *ask[:2])) for ask in wanted]
+    assert_rows(found, [answer for answer in answers if answer[3]])
+    assert len(compared) == 1 and "leaf" in compared[0] and "island" not in compared[0]
